@@ -99,3 +99,10 @@ class Moments:
     def r2(self, coefficients: np.ndarray) -> np.ndarray:
         """The share of the target's variation that `coefficients` explain; 0 if it has none."""
         return 1 - ratio(self.rss(coefficients), self.tss, 1.0)
+
+    def residual_trend(self, coefficients: np.ndarray) -> tuple[float, float]:
+        """The slope and intercept of the least-squares line of the residuals on the fitted values."""
+        slopes, mean = coefficients[1:], self.mean
+        mean_fitted = coefficients[0] + slopes @ mean[:-1]
+        slope = float(ratio(slopes @ self.scatter[:-1, -1], slopes @ self.scatter[:-1, :-1] @ slopes)) - 1
+        return slope, mean[-1] - (1 + slope) * mean_fitted

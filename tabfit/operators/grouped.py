@@ -32,7 +32,9 @@ MAX_FAN_IN = 128
 # The share of the target's sum of squares that an exact fit leaves through floating-point error.
 _EXACT_FIT = 1e-26
 
-_RECORD = "n_terms int, n_seen bigint, n bigint, block array<double>, low array<double>, high array<double>"
+# `block` holds a record's rows, flattened. If it stands for several input rows, the minima and maxima
+# of their columns follow as two more; a lone row is its own extremes, and travels without them.
+_RECORD = "n_terms int, n_seen bigint, n bigint, block array<double>"
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,6 @@ def factorise(
         n_seen="1L",
         n="if(_usable, 1L, 0L)",
         block="if(_usable, concat(_terms, array(_target, 1D)), array_repeat(0D, size(_terms) + 2))",
-        low="CAST(NULL AS ARRAY<DOUBLE>)",
-        high="CAST(NULL AS ARRAY<DOUBLE>)",
     )
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(_RECORD)])
     group = [*keys, "n_terms"]
@@ -176,22 +176,28 @@ def _condense(records: pa.RecordBatch, group: Sequence[str]) -> pa.RecordBatch:
     codes = _group_codes(records, group)
     order = np.lexsort(codes)
     records, starts = records.take(order), _group_starts(codes[:, order])
-    width = _width(records)
-    heights = np.add.reduceat(_heights(records), starts)
-    rows = _shorten(_matrix(records["block"], width), heights)
-    n_seen = np.add.reduceat(np.asarray(records["n_seen"]), starts)
-    low, high = _extremes(records)
-    return pa.record_batch(
-        {
-            **{name: records[name].take(starts) for name in group},
-            "n_seen": n_seen,
-            "n": np.add.reduceat(np.asarray(records["n"]), starts),
-            "block": _lists(rows, np.minimum(heights, width) * width),
-            # A lone row is its own extremes, so it travels without them.
-            "low": _lists(np.minimum.reduceat(low, starts)[n_seen > 1], (n_seen > 1) * width),
-            "high": _lists(np.maximum.reduceat(high, starts)[n_seen > 1], (n_seen > 1) * width),
-        }
-    )
+    rows, heights, low, high = _open(records)
+    heights, width = np.add.reduceat(heights, starts), rows.shape[1]
+    rows, heights = _shorten(rows, heights), np.minimum(heights, width)
+    counts = {name: np.add.reduceat(np.asarray(records[name]), starts) for name in ("n_seen", "n")}
+    several = counts["n_seen"] > 1
+    extremes = np.hstack([np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)])[several]
+    rows = np.insert(rows, np.cumsum(heights)[several].repeat(2), extremes.reshape(-1, width), axis=0)
+    keys = {name: records[name].take(starts) for name in group}
+    return pa.record_batch({**keys, **counts, "block": _lists(rows, (heights + 2 * several) * width)})
+
+
+def _open(records: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of records of one width, and per record its number of rows, minima and maxima."""
+    width = records["n_terms"][0].as_py() + 2
+    stored = np.asarray(records["block"].flatten()).reshape(-1, width)
+    lengths = np.asarray(pc.list_value_length(records["block"])) // width
+    several, unused = np.asarray(records["n_seen"]) > 1, np.asarray(records["n"]) == 0
+    last = np.cumsum(lengths) - 1
+    low, high = stored[last - several], stored[last]
+    low[unused], high[unused] = np.inf, -np.inf
+    rows = np.delete(stored, np.append(last[several] - 1, last[several]), axis=0)
+    return rows, lengths - 2 * several, low, high
 
 
 def _shorten(rows: np.ndarray, heights: np.ndarray) -> np.ndarray:
@@ -216,19 +222,8 @@ def _stack(rows: np.ndarray, firsts: np.ndarray, heights: np.ndarray) -> np.ndar
 
 
 def _as_groups(records: pa.RecordBatch) -> Groups:
-    heights = _heights(records)
-    rows = _stack(_matrix(records["block"], _width(records)), np.cumsum(heights) - heights, heights)
-    return Groups(np.asarray(records["n"]), rows, *_extremes(records))
-
-
-def _extremes(records: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    used = np.asarray(records["n"])[:, None] > 0
-
-    def side(name: str, neutral: float) -> np.ndarray:
-        stated = pc.coalesce(records[name], records["block"].cast(records[name].type))
-        return np.where(used, _matrix(stated, _width(records)), neutral)
-
-    return side("low", np.inf), side("high", -np.inf)
+    rows, heights, low, high = _open(records)
+    return Groups(np.asarray(records["n"]), _stack(rows, np.cumsum(heights) - heights, heights), low, high)
 
 
 def _by_width(records: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -245,23 +240,9 @@ def _group_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
 
-def _width(records: pa.RecordBatch) -> int:
-    return records["n_terms"][0].as_py() + 2
-
-
-def _heights(records: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(pc.list_value_length(records["block"])) // _width(records)
-
-
-def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    return np.asarray(lists.flatten()).reshape(-1, width)
-
-
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut `values` into lists of the given lengths; length 0 gives null."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    entries = pa.array(values.ravel(), from_pandas=True)
-    return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(lengths == 0))
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
 
 
 def _to_arrow(values: np.ndarray) -> pa.Array:

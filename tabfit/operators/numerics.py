@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from tabfit.frames import aggregate, extend
 from tabfit.functions import aggregates
-from tabfit.functions.sql import array, number, struct
+from tabfit.functions.sql import array, number
 from tabfit.functions.values import finite, to_log
 from tabfit.operators.quantiles import quantiles
 from tabfit.session import concurrently
@@ -45,7 +45,7 @@ class NumericState:
     def prepared(self, scale: bool = True) -> str:
         """The expression that fills the column, takes its logarithm if asked to, and scales it."""
         value = filled(self.feature, self.median)
-        value = to_log(value) if self.log else value
+        value = f"log1p(greatest({value}, 0D))" if self.log else value
         return standardised(value, self.scaler_mean, self.scaler_std) if scale else value
 
 
@@ -86,13 +86,12 @@ def learn_numerics(rows: DataFrame, requests: Sequence[NumericRequest]) -> list[
 
 
 def _moments_of_present(rows: DataFrame, requests: Sequence[NumericRequest]) -> dict[int, Row]:
-    cells = [
-        struct(slot=slot, counts=request.within, logged=request.log, raw=finite(request.column))
-        for slot, request in enumerate(requests)
-    ]
-    long = rows.selectExpr(f"inline({array(cells)})").where("counts")
+    # Null marks the rows outside a request, and NaN its gaps.
+    values = array(f"if({own.within}, coalesce({finite(own.column)}, double('nan')), NULL)" for own in requests)
+    long = rows.selectExpr(f"posexplode({values}) AS (slot, value)").where("value IS NOT NULL")
+    entering = f"if({array(own.log for own in requests)}[slot], {to_log('raw')}, raw)"
     moments = aggregate(
-        extend(long, entering=f"if(logged, {to_log('raw')}, raw)"),
+        extend(extend(long, raw="nanvl(value, NULL)"), entering=entering),
         ["slot"],
         n="count(*)",
         present="count(raw)",

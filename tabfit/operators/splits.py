@@ -17,8 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tabfit.frames import aggregate, extend, extend_once, fetch, project
-from tabfit.functions.sql import any_of, ident, text
+from tabfit.frames import aggregate, extend, fetch, project
+from tabfit.functions.sql import ident, text
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.partitioning import repeat_rows
 
@@ -99,7 +99,7 @@ def cut_rows(rows: DataFrame, id_column: str, cuts: Mapping[str, Cut], seed: int
     Rows that share an id are interchangeable; if a border falls among them, they are divided so
     that the sizes are still exact.
     """
-    keyed = extend_once(rows, "_key", order_key(id_column, seed))
+    keyed = extend(rows, _key=order_key(id_column, seed))
     borders = _find_borders(keyed, list(cuts.values()))
     divided = [border for border in borders if border.skip]
     if divided:
@@ -170,6 +170,7 @@ def _find_borders(keyed: DataFrame, cuts: Sequence[Cut]) -> list[_Border]:
     """Lengthen each border's key prefix until it is a whole key or no row precedes it there."""
     digits: int | None = _DIGITS_PER_PASS
     counts = _count_prefixes(keyed, cuts, digits)
+    n_rows = counts["n"].sum()
     totals = [int(counts[f"n{index}"].sum()) for index in range(len(cuts))]
     borders = [
         _Border(index, label, end) if end < totals[index] else _Border(index, label, 0, None)
@@ -185,7 +186,7 @@ def _find_borders(keyed: DataFrame, cuts: Sequence[Cut]) -> list[_Border]:
             return borders
         near = keyed.where(f"substring(_key, 1, {digits}) IN ({', '.join(map(text, prefixes))})")
         # Digests are uniform over different ids, so this bounds the keys under each prefix.
-        few_keys = max(totals) <= 16 ** (digits + _DIGITS_PER_PASS)
+        few_keys = n_rows <= 16 ** (digits + _DIGITS_PER_PASS)
         digits = None if few_keys else digits + _DIGITS_PER_PASS
         counts = _count_prefixes(near, cuts, digits)
 
@@ -203,10 +204,9 @@ def _stretches(cut: Cut, n: int) -> list[tuple[str, int]]:
 
 
 def _count_prefixes(keyed: DataFrame, cuts: Sequence[Cut], digits: int | None) -> pd.DataFrame:
-    members = keyed.where(any_of(cut.within for cut in cuts))
-    prefixed = extend(members, _prefix=f"substring(_key, 1, {digits})" if digits else "_key")
+    prefixed = extend(keyed, _prefix=f"substring(_key, 1, {digits})" if digits else "_key")
     counts = {f"n{index}": f"count_if({cut.within})" for index, cut in enumerate(cuts)}
-    return fetch(aggregate(prefixed, ["_prefix"], **counts)).sort_values("_prefix")
+    return fetch(aggregate(prefixed, ["_prefix"], n="count(*)", **counts)).sort_values("_prefix")
 
 
 def _narrow(border: _Border, counts: pd.DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabfit.errors import DesignTooWideError
 from tabfit.frames import aggregate, extend, local_frame, project
-from tabfit.functions.sql import array, text, texts
+from tabfit.functions.sql import array, ident, text, texts
 from tabfit.functions.values import level
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.partitioning import join_lookup
@@ -17,7 +17,7 @@ from tabfit.session import checkpoint
 
 # Vocabularies up to this many levels are held in memory; larger ones stay tables.
 MAX_LOCAL_LEVELS = 2048
-# A literal map is searched from the front, so columns with more levels are joined instead.
+# A literal array is searched from the front, so columns with more levels are joined instead.
 MAX_INLINE_LEVELS = 256
 UNSEEN = -1
 
@@ -98,10 +98,10 @@ def count_levels(
 ) -> DataFrame:
     """Per `category` (a place in `columns`) and `level`, the rows `n0`, `n1`... of each population."""
     flags = {f"_in{index}": condition for index, condition in enumerate(populations)}
-    levels = f"posexplode({array(map(level, columns), 'STRING')}) AS (category, level)"
-    long = project(rows, *columns, **flags).selectExpr(*flags, levels)
+    written = array((f"string({ident(column)})" for column in columns), "STRING")
+    long = project(rows, *columns, **flags).selectExpr(*flags, f"posexplode({written}) AS (category, written)")
     counts = {f"n{index}": f"count_if({flag})" for index, flag in enumerate(flags)}
-    return aggregate(long, ["category", "level"], **counts)
+    return aggregate(extend(long, level=level("written")), ["category", "level"], **counts)
 
 
 def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -150,8 +150,6 @@ def _coded(counts: DataFrame, count: str) -> DataFrame:
 
 
 def _inline_code(column: str, counts: dict[str, int]) -> str:
-    if not counts:
-        return str(UNSEEN)
     commonest_first = sorted(enumerate(counts), key=lambda entry: -counts[entry[1]])
-    pairs = ", ".join(f"{text(name)}, {code}" for code, name in commonest_first)
-    return f"coalesce(try_element_at(map({pairs}), {level(column)}), {UNSEEN})"
+    place = f"array_position({texts(name for _, name in commonest_first)}, {level(column)})"
+    return f"{array([UNSEEN, *(code for code, _ in commonest_first)])}[{place}]"

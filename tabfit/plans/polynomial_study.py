@@ -12,14 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import ElasticNet, Fit, MinimumNormOls
-from tabfit.frames import aggregate, local_frame, project
-from tabfit.functions.sql import array, texts
+from tabfit.frames import local_frame, project
 from tabfit.operators.cross_products import design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.models import largest_first
 from tabfit.operators.packed import PackedRows, Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
-from tabfit.operators.residuals import normal_percentiles, trend_line
+from tabfit.operators.residuals import normal_percentiles
 from tabfit.operators.scoring import LinearPredictor, measure_errors
 from tabfit.operators.splits import SEED, inner_fold_columns, with_folds, with_inner_folds
 from tabfit.operators.validation import SCORES, FoldMoments, Grid, choose_by_squared_error, elastic_net_grid
@@ -144,7 +143,7 @@ def _refit_reports(
         "ols_linear": by_name["linear"].widened(ols, design.n_terms),
         **{f"enet_{name}": by_name[name].widened(refits[name], design.n_terms) for name in ("linear", best)},
     }
-    residuals = _residuals(design, packed, plotted)
+    trends = [(model, *everything.residual_trend(own)) for model, own in plotted.items()]
     return {
         "tuned_models": local_frame(
             spark, tuned, "term_set string, alpha double, l1_ratio double, n_kept int, kept_terms string"
@@ -154,20 +153,19 @@ def _refit_reports(
         "best_degree": local_frame(
             spark, [{"degree": DEGREES[best], "enet_r2": r2[best]}], "degree int, enet_r2 double"
         ),
-        "residual_trends": aggregate(residuals, ["model"], **trend_line()),
-        "normal_quantiles": normal_percentiles(residuals, ["model"]),
+        "residual_trends": local_frame(
+            spark,
+            pd.DataFrame(trends, columns=["model", "trend_slope", "trend_intercept"]),
+            "model string, trend_slope double, trend_intercept double",
+        ),
+        "normal_quantiles": normal_percentiles(_residuals(design, packed, plotted), ["model"]),
     }
 
 
 def _residuals(design: Design, packed: PackedRows, models: dict[str, np.ndarray]) -> DataFrame:
-    """Each row's `fitted` and `residual` per `model`. Without indicators, packed rows are encoded rows."""
-    fitted = f"posexplode({array(map(design.linear, models.values()))}) AS (place, fitted)"
-    return project(
-        packed.frame.selectExpr(TARGET.column, fitted),
-        model=f"{texts(models)}[place]",
-        fitted="fitted",
-        residual=f"{TARGET.column} - fitted",
-    )
+    """Each row's `residual` per `model`. Without indicators, packed rows are encoded rows."""
+    residuals = {model: f"{TARGET.column} - {design.linear(own)}" for model, own in models.items()}
+    return project(packed.frame, **residuals).unpivot([], list(models), "model", "residual")
 
 
 def _side_by_side(spark: SparkSession, design: Design, ols: Fit, elastic_net: Fit) -> DataFrame:

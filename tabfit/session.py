@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
 
+# These change no result, only speed. Jobs apply them to any session that leaves them unset.
+SPEED_SETTINGS = {
+    # Encoding dozens of columns fuses into one Java method. The JVM is slow to compile a long one and
+    # never compiles one above 8000 bytes; past this limit, Spark generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "4500",
+    # Category columns compress so well that a megabyte of Parquet is already a task's worth of rows.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 SETTINGS = {
+    **SPEED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Category columns compress so well that a megabyte of Parquet is already a task's worth.
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Message ids are remembered for good, so stream state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +43,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_speed_settings(spark: SparkSession) -> None:
+    """Apply those of the `SPEED_SETTINGS` for which the session has no value of its own."""
+    for name, value in SPEED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

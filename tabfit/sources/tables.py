@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import aggregate, project
 from tabfit.functions.csv_text import decimal, unless_missing
 from tabfit.functions.sql import ident
+from tabfit.session import apply_speed_settings
 from tabfit.sources.files import exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `name.parquet` from `folder`, or `name.csv` if only that exists; file or folder alike."""
+    apply_speed_settings(spark)
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     if not exists(spark, parquet) and exists(spark, csv):
         return read_csv(spark, csv)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfit.roles import require_columns
+from tabfit.sources.tables import read_table
 
 # A backlog is worked off in batches of about this much input per core, so a stop loses little work.
 BATCH_BYTES_PER_CORE = 512 << 20
@@ -18,7 +19,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema: str, needed
 
     A declared column that the files lack would read as null, so the `needed` ones are checked first.
     """
-    require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), needed, name)
+    require_columns(read_table(spark, folder, name), needed, name)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a pattern may match a single file too.

@@ -8,18 +8,45 @@ import pytest
 
 from tabfit.cli import JOBS
 from tabfit.plans import sql
+from tests import odd_tables
 from tests.compare import assert_same
 
 STATED = sorted(file.name.removesuffix(".sql") for file in files(sql).iterdir() if file.name.endswith(".sql"))
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_statement(spark, data_dir, job):
+def assert_matches_statement(spark, folder, job):
     with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
+        for table in Path(folder).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         expected = database.sql(sql.statement(job)).to_arrow_table()
-    result = JOBS[job](spark, data_dir)
+    result = JOBS[job](spark, folder)
     assert result.columns == expected.column_names
     exact = [name for name, kind in result.dtypes if kind != "double" and not kind.startswith("array")]
     assert_same(result, expected.to_pandas(), key=exact)
+
+
+@pytest.fixture(scope="module")
+def degenerate_dir(tmp_path_factory):
+    """Five training trips whose numerics have no value, one, two, and a constant one."""
+    train = odd_tables.with_columns(
+        odd_tables.trips(5, 1, "trip"),
+        total_female=None,
+        total_male=[3.0, None, None, None, None],
+        night_mainland=[1.0, 4.0, None, None, None],
+        night_zanzibar=0.1,
+        country=None,
+        total_cost=0.7,
+    )
+    tables = odd_tables.all_tables() | {"trips_train": train}
+    tables |= {name: tables[name].slice(0, 0) for name in ("design_rows", "trip_feed")}
+    return odd_tables.write_tables(tmp_path_factory.mktemp("degenerate"), **tables)
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_job_matches_its_statement(spark, data_dir, job):
+    assert_matches_statement(spark, data_dir, job)
+
+
+@pytest.mark.parametrize("job", [job for job in STATED if job != "prepare_listwise"])
+def test_job_matches_its_statement_on_empty_and_constant_columns(spark, degenerate_dir, job):
+    assert_matches_statement(spark, degenerate_dir, job)
