@@ -7,19 +7,22 @@ spelled out as columns: a row carries one code per category instead.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.errors import SchemaError
 from tabfit.frames import extend, local_frame, project
 from tabfit.functions.sql import array, number, numbers, texts
+from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.vocabulary import Vocabulary, code_column
 from tabfit.roles import require_columns
 
 INTERCEPT = "intercept"
+MAX_INLINE_EFFECTS = 2048
 NO_CATEGORIES = Vocabulary.from_counts((), ())
 
 
@@ -149,16 +152,29 @@ class Design:
         ]
         return f"array_remove({array(positions, 'INT')}, -1)"
 
-    def linear(self, coefficients: Sequence[float]) -> str:
-        """The sum of an encoded row's terms times `coefficients`: one lookup per category."""
-        parts = [
-            f"{number(coefficients[position])} * {self.term_value(position)}"
-            for position in range(len(self.monomials))
-        ]
-        for category, start in enumerate(self.indicator_starts):
-            effects = coefficients[start : start + self.indicator_counts[category]]
-            parts.append(f"{numbers([0.0, *effects])}[{self.slot(category)}]")
-        return f"({' + '.join(parts)})"
+    def with_linear(self, encoded: DataFrame, sums: Mapping[str, np.ndarray]) -> DataFrame:
+        """Append, under each name in `sums`, the sum of an encoded row's terms times those coefficients.
+
+        That takes one lookup per category: in a literal array, or by a join if it would be too long.
+        """
+        parts = {
+            name: [f"{number(own[at])} * {self.term_value(at)}" for at in range(len(self.monomials))]
+            for name, own in sums.items()
+        }
+        scored = encoded
+        for category, (start, count) in enumerate(zip(self.indicator_starts, self.indicator_counts)):
+            for index, (name, own) in enumerate(sums.items()):
+                effects = own[start : start + count]
+                if count <= MAX_INLINE_EFFECTS:
+                    parts[name].append(f"{numbers([0.0, *effects])}[{self.slot(category)}]")
+                    continue
+                code, effect = code_column(category), f"_effect{category}_{index}"
+                columns = {code: np.arange(count) + self.drop_first, effect: effects}
+                lookup = local_frame(encoded.sparkSession, columns, f"{code} int, {effect} double")
+                scored = join_lookup(scored, lookup, code, "left")
+                parts[name].append(f"coalesce({effect}, 0D)")
+        others = (name for name in encoded.columns if name not in sums)
+        return project(scored, *others, **{name: " + ".join(own) for name, own in parts.items()})
 
     def _monomial_names(self) -> list[str]:
         names = list(self.numerics)

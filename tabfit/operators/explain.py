@@ -121,13 +121,13 @@ class Explanation:
 
     def by_row(self, id_column: str) -> DataFrame:
         """One row per explained row: `prediction`, and `shap_<rank>` and `scaled_<rank>` per top term."""
-        design = self.model.design
-        columns = {"prediction": design.linear(self.model.fit.coefficients)}
+        design, columns = self.model.design, {}
         for term in self.top.itertuples():
             value = design.term_value(term.position)
             columns[f"shap_{term.rank}"] = _shap(value, number(term.coefficient), number(term.centre))
             columns[f"scaled_{term.rank}"] = _scaled(value, number(term.low), number(term.high))
-        return project(design.encode(self.rows), id_column, **columns)
+        scored = design.with_linear(design.encode(self.rows), {"prediction": self.model.fit.coefficients})
+        return project(scored, id_column, "prediction", **columns)
 
     def waterfalls(self, by_row: DataFrame, id_column: str, steps: int = 10) -> DataFrame:
         """Running sums from the base value for the lowest, median and highest prediction.

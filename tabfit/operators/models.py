@@ -8,12 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.algebra.estimators import Estimator, Fit
+from tabfit.algebra.estimators import Estimator, Fit, Ridge
 from tabfit.frames import extend, local_frame, project
+from tabfit.functions.sql import ident
 from tabfit.functions.values import is_finite
-from tabfit.operators.cross_products import design_moments
+from tabfit.operators.cross_products import MAX_TERMS, design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.packed import Target, pack
+from tabfit.operators.wide_ridge import fit_wide_ridge
 
 
 @dataclass(frozen=True)
@@ -30,34 +32,34 @@ class LinearModel:
 
     def residuals(self, rows: DataFrame) -> DataFrame:
         """Append `fitted` and `residual`, on the scale on which the model was fitted."""
-        fitted = self.design.linear(self.fit.coefficients)
-        scored = project(self.design.encode(rows), *rows.columns, fitted=fitted)
-        return extend(scored, residual=f"{self.target.response} - fitted")
+        scored = self.design.with_linear(self.design.encode(rows), {"fitted": self.fit.coefficients})
+        return project(scored, *rows.columns, "fitted", residual=f"{self.target.response} - fitted")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Every term's position, name, kind and coefficient."""
-        columns = {
-            "position": range(self.design.n_terms),
-            "term": self.design.terms,
-            "kind": self.design.kinds,
-            "coefficient": self.fit.coefficients,
-        }
-        return local_frame(spark, columns, "position int, term string, kind string, coefficient double")
+        columns = {"position": range(self.design.n_terms), "coefficient": self.fit.coefficients}
+        coefficients = local_frame(spark, columns, "position int, coefficient double")
+        return self.design.term_table(spark).join(coefficients, "position")
 
 
 def fit_model(design: Design, rows: DataFrame, target: Target, estimator: Estimator) -> LinearModel:
-    """Fit one model on the rows that have a target, in one pass."""
-    moments = design_moments(pack(design, rows.where(is_finite(target.column)), target))
-    return LinearModel(design, target, estimator.fit(moments))
+    """Fit one model on the rows that have a target, in one pass.
+
+    A design too wide for that can still be fitted by ridge, iteratively.
+    """
+    packed = pack(design, rows.where(is_finite(target.column)), target)
+    if design.n_terms > MAX_TERMS and isinstance(estimator, Ridge) and estimator.penalty > 0:
+        return LinearModel(design, target, fit_wide_ridge(packed, estimator))
+    return LinearModel(design, target, estimator.fit(design_moments(packed)))
 
 
 def predict_with_each(design: Design, target: Target, fits: Mapping[str, Fit], rows: DataFrame) -> DataFrame:
-    """Append one column of predictions per fit, null for a failed one. No Python, no shuffle."""
+    """Append one column of predictions per fit, null for a failed one. Runs entirely in the JVM."""
+    fitted = design.with_linear(design.encode(rows), {name: fit.coefficients for name, fit in fits.items()})
     predictions = {
-        name: target.prediction(design.linear(fit.coefficients)) if fit.success else "double(NULL)"
-        for name, fit in fits.items()
+        name: target.prediction(ident(name)) if fit.success else "double(NULL)" for name, fit in fits.items()
     }
-    return project(design.encode(rows), *(name for name in rows.columns if name not in fits), **predictions)
+    return project(fitted, *(name for name in rows.columns if name not in fits), **predictions)
 
 
 def largest_first(sizes: np.ndarray, limit: int | None = None) -> np.ndarray:

@@ -126,6 +126,12 @@ class Block:
             product += np.concatenate([nothing, weights[span]]).take(slots, axis=0)
         return product
 
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        """Per term, the sum of its values times `values`, which has one entry per row."""
+        spans = zip(self.layout.indicators, self.slots)
+        indicators = [np.bincount(slots, values, span.stop - span.start + 1)[1:] for span, slots in spans]
+        return np.concatenate([self.monomials() @ values, *indicators])
+
 
 @dataclass(frozen=True)
 class PackedRows:

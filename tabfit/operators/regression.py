@@ -127,8 +127,26 @@ class Regression:
 
     def leverage(self) -> str:
         """A used row's diagonal entry of the hat matrix, which itself is never formed."""
-        whitened = (self.formula.linear(list(map(number, w))) for w in self.solved.inverse_factor.T)
-        return f"({' + '.join(f'pow({value}, 2)' for value in whitened)})"
+        return self._squared_length(self.solved.inverse_factor)
+
+    def hat_matrix_checks(self) -> DataFrame:
+        """One row that shows the hat matrix to be a projection, and how unevenly it weighs the rows.
+
+        Its `trace` must equal the `rank`, and each of its rows' squares must add up to that row's
+        leverage; `idempotency_error` is the largest gap. `n_high_leverage` counts the rows with more
+        than twice the mean leverage.
+        """
+        whitening, rank = self.solved.inverse_factor, int(self.solved.n_terms)
+        row_squares = self._squared_length(whitening @ whitening.T @ self.moments.factor()[:-1, :-1].T)
+        return aggregate(
+            project(self.rows, leverage=self.leverage(), row_squares=row_squares),
+            n="count(*)",
+            rank=str(rank),
+            trace="sum(leverage)",
+            idempotency_error="max(abs(row_squares - leverage))",
+            max_leverage="max(leverage)",
+            n_high_leverage=f"count_if(leverage * {self.moments.n} > {2 * rank})",
+        ).where("n > 0")
 
     def coefficient_table(self, alpha: float = 0.05) -> DataFrame:
         """Each term's estimate, t test, confidence interval and variance inflation factor."""
@@ -158,6 +176,11 @@ class Regression:
         schema = ", ".join(["n bigint, dof bigint", *(f"{name} double" for name in statistics)])
         return self._table([counts | {name: np.float64(v) for name, v in statistics.items()}], schema)
 
+    def _squared_length(self, weights: np.ndarray) -> str:
+        """The squared length of a row's terms times the matrix `weights`."""
+        products = (self.formula.linear(list(map(number, column))) for column in weights.T)
+        return f"({' + '.join(f'pow({product}, 2)' for product in products)})"
+
     def _table(self, data: object, schema: str) -> DataFrame:
         return local_frame(self.rows.sparkSession, data if self.solved.success else [], schema)
 

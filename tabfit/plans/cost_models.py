@@ -14,12 +14,12 @@ from tabfit.algebra.estimators import Estimator, Ols
 from tabfit.algebra.moments import Moments
 from tabfit.frames import aggregate, extend, local_frame, materialise, project
 from tabfit.functions.aggregates import error_metrics
-from tabfit.functions.sql import number, texts
+from tabfit.functions.sql import texts
 from tabfit.functions.values import level
 from tabfit.operators import kernel, residuals
 from tabfit.operators.cross_products import cross_products, design_moments
 from tabfit.operators.design import Design
-from tabfit.operators.models import LinearModel, importance_table
+from tabfit.operators.models import LinearModel, fit_model, importance_table
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.regression import COEFFICIENT_TESTS
@@ -51,6 +51,11 @@ class Training:
         return LinearModel(self.design, self.target, estimator.fit(self.moments))
 
 
+def ridge_cost_model(trips: DataFrame) -> LinearModel:
+    """The standard model for predictions: ridge on the log cost, with terms that `trips` teach."""
+    return fit_model(Preparation(ROLES).fit(trips).design, trips, LOG_COST, COST_RIDGE)
+
+
 def trip_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero sums of products of the unscaled terms and the log cost, each pair once."""
     trips = read_labelled(spark, data_dir)
@@ -121,7 +126,7 @@ def ridge_submission(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = OutputFolder(spark, output_dir, "ridge_submission")
     test = read_test(spark, data_dir)
     requested = project(read_table(spark, data_dir, "submission_template"), id=ID, listed="true")
-    model = Training.on(read_labelled(spark, data_dir)).model(COST_RIDGE)
+    model = ridge_cost_model(read_labelled(spark, data_dir))
     predicted = project(model.predict(test, COST), ID, COST, has_trip="true")
     status = "CASE WHEN has_trip IS NULL THEN 'no_trip' WHEN listed THEN 'ok' ELSE 'not_listed' END"
     checked = outputs.table("checked", project(predicted.join(requested, ID, "full"), ID, COST, status=status))
@@ -137,7 +142,7 @@ def ridge_submission(spark: SparkSession, data_dir: str, output_dir: str | None
 def holdout_errors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ridge model on dev, and score it on the whole holdout and on each home country."""
     dev, holdout = _dev_and_holdout(read_labelled(spark, data_dir))
-    predicted = Training.on(dev).model(COST_RIDGE).predict(holdout)
+    predicted = ridge_cost_model(dev).predict(holdout)
     scopes = project(predicted, "prediction", actual=LOG_COST.actual, own=level("country")).selectExpr(
         "prediction", "actual", "stack(2, 'country', own, 'all', '') AS (scope, country)"
     )
@@ -204,5 +209,5 @@ def _drawn(trips: DataFrame, size: int) -> DataFrame:
 
 
 def _ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = Training.on(read_labelled(spark, data_dir))
-    return training.model(COST_RIDGE).residuals(training.trips)
+    trips = read_labelled(spark, data_dir)
+    return ridge_cost_model(trips).residuals(trips)

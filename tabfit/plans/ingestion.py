@@ -1,4 +1,4 @@
-"""Jobs that check and load trip questionnaires delivered as CSV files."""
+"""Jobs that check, load and score trip questionnaires delivered as CSV files."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import project
 from tabfit.operators import ingest
 from tabfit.operators.partitioning import join_lookup
+from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.session import concurrently
 from tabfit.sources.files import exists
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.tables import read_table
-from tabfit.sources.trips import COST, CSV_ID, FEATURES, ID, NUMERICS
+from tabfit.sources.trips import COST, CSV_ID, FEATURES, ID, NUMERICS, read_labelled
 
 TRIP_FILES = ingest.FileFormat(CSV_ID, FEATURES, COST, numbers=(*NUMERICS, COST))
 
@@ -70,6 +71,23 @@ def ensure_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.record_ids(_delivered_lines(spark, data_dir), CSV_ID)
 
 
+def score_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the cost of every record that `ingest_trip_files` accepts, under its own or a generated id.
+
+    The model is the ridge model of the training trips. Writes the result as `predictions`.
+    """
+    outputs = OutputFolder(spark, output_dir, "score_trip_files")
+    lines = _delivered_lines(spark, data_dir)
+    model, (typed, _), ids = concurrently(
+        spark,
+        lambda: ridge_cost_model(read_labelled(spark, data_dir)),
+        lambda: ingest.parse_files(lines, TRIP_FILES),
+        lambda: ingest.record_ids(lines, CSV_ID),
+    )
+    predicted = model.predict(typed, "predicted_cost").select("file_name", "line_no", "predicted_cost")
+    return outputs.table("predictions", ids.join(predicted, ["file_name", "line_no"]))
+
+
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the folder `trip_files` or, without one, the table of their lines."""
     files = f"{data_dir}/trip_files"

@@ -164,8 +164,9 @@ def _refit_reports(
 
 def _residuals(design: Design, packed: PackedRows, models: dict[str, np.ndarray]) -> DataFrame:
     """Each row's `residual` per `model`. Without indicators, packed rows are encoded rows."""
-    residuals = {model: f"{TARGET.column} - {design.linear(own)}" for model, own in models.items()}
-    return project(packed.frame, **residuals).unpivot([], list(models), "model", "residual")
+    fitted = design.with_linear(packed.frame, models)
+    residuals = project(fitted, **{model: f"{TARGET.column} - {model}" for model in models})
+    return residuals.unpivot([], list(models), "model", "residual")
 
 
 def _side_by_side(spark: SparkSession, design: Design, ols: Fit, elastic_net: Fit) -> DataFrame:

@@ -73,6 +73,11 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir).statistics()
 
 
+def hat_matrix_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the fit's hat matrix is a projection, and count the readings with high leverage."""
+    return _fit(spark, data_dir).hat_matrix_checks()
+
+
 def residual_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading its fitted value and residuals, for residual and scale-location plots."""
     scored = _fit(spark, data_dir).residuals()

@@ -42,7 +42,8 @@ def read_csv(folder: str, name: str, **options: object) -> pd.DataFrame:
     """An output that was written as CSV parts."""
     parts = sorted((Path(folder) / name).glob("part-*.csv"))
     assert parts, f"{name} was not written"
-    return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
+    tables = [pd.read_csv(part, **options) for part in parts]
+    return pd.concat(list(filter(len, tables)) or tables, ignore_index=True)
 
 
 def read_parquet(folder: str, name: str) -> pd.DataFrame:

@@ -82,6 +82,12 @@ def test_fit_statistics(spark, data_dir):
     assert_same(readings.fit_statistics(spark, data_dir), [expected])
 
 
+def test_hat_matrix_checks(spark, data_dir):
+    leverage = (np.linalg.qr(arrays(usable(data_dir))[0]).Q ** 2).sum(axis=1)
+    expected = (len(leverage), 7, 7, 0, leverage.max(), (leverage > 2 * leverage.mean()).sum())
+    assert readings.hat_matrix_checks(spark, data_dir).collect() == [pytest.approx(expected)]
+
+
 def test_residual_table(spark, data_dir):
     rows = with_residuals(data_dir)[["obs_id", "fitted", "residual", "standardized"]]
     expected = rows.assign(scale_location=rows["standardized"].abs() ** 0.5)
@@ -233,6 +239,7 @@ def test_a_failed_fit_gives_no_rows_and_says_why(spark, tmp_path, out, flaw):
     assert not status["success"] and ("dependent" if flaw == "dependent" else "rows") in status["message"]
     for job in (
         readings.fit_statistics,
+        readings.hat_matrix_checks,
         readings.residual_table,
         readings.qq_table,
         readings.residual_histogram,

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 
 from tabfit.algebra.estimators import Ridge
+from tabfit.errors import DesignTooWideError
 from tabfit.frames import aggregate
 from tabfit.operators import grouped, kernel, partitioning, validation
 from tabfit.operators.cross_products import design_moments, moments_by_part
+from tabfit.operators.models import fit_model
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.preparation import Preparation
 from tabfit.operators.regression import Formula, Regression
@@ -51,6 +53,25 @@ def test_cross_products_equal_those_of_the_dense_matrix(small_batches, table):
     np.testing.assert_allclose(design_moments(packed).gram, dense.T @ dense, atol=1e-9)
 
 
+def test_ridge_on_more_levels_than_memory_holds_is_still_exact(spark):
+    rng, n = np.random.default_rng(0), 5000
+    shop = rng.integers(3000, size=n)
+    table = pd.DataFrame({"id": range(n), "a": rng.random(n), "shop": shop.astype(str), "y": np.sin(shop)})
+    table = table.assign(y=table["y"] + table["a"], kind=rng.choice(list("pqr"), n))
+    rows = spark.createDataFrame(table).coalesce(2)
+    design = Preparation(Roles("id", "y", ("a",), ("shop", "kind"))).fit(rows).design
+    model = fit_model(design, rows, TARGET, Ridge(2.0))
+    assert design.vocabulary.local is None and model.fit.iterations > 0
+
+    terms = brute.Terms(table, numerics=("a",), categories=("shop", "kind"))
+    x = terms.matrix(table)
+    b = np.linalg.solve(x.T @ x + np.diag([0.0] + [2.0] * (x.shape[1] - 1)), x.T @ table["y"])
+    assert_same(model.coefficient_table(spark), {"term": terms.names, "coefficient": b}, ["term"], all_columns=False)
+    assert_same(model.predict(rows), table.assign(prediction=x @ b), ["id"])
+    with pytest.raises(DesignTooWideError):
+        fit_model(design, rows, TARGET, Ridge(0))
+
+
 def test_grids_score_the_same_wherever_they_are_fitted_and_however_far_the_target_is_from_zero(
     spark, table, monkeypatch
 ):
