@@ -161,24 +161,21 @@ def check_assumptions(factors: DataFrame) -> DataFrame:
 
     schema = "full_rank boolean, mean double, rss double, coefficients array<double>"
     fits = solve_groups(factors.where("n > n_terms + 1"), ["design", "n", "n_terms"], solve, schema)
-    fits = extend(
-        fits,
-        zero_mean=f"abs(mean) < {number(NEGLIGIBLE_MEAN)}",
-        sigma2="rss / (n - n_terms)",
-        residual_var="greatest(rss - n * mean * mean, 0D) / (n - n_terms - 1)",
-    )
+    fits = extend(fits, mean=f"if(abs(mean) < {number(NEGLIGIBLE_MEAN)}, 0D, mean)", dof="n - n_terms")
+    # The relative gap between the two variances, in a form that is exact when the mean is 0.
+    gap = "abs(1 - try_divide(dof * (n * mean * mean), rss)) / (dof - 1)"
     return project(
-        fits,
+        extend(fits, variance="greatest(rss - n * mean * mean, 0D) / (dof - 1)"),
         "design",
         "n",
         width="n_terms",
         full_rank="full_rank",
-        residual_mean="if(zero_mean, 0D, mean)",
-        zero_mean="zero_mean",
-        sigma2="sigma2",
-        residual_var="residual_var",
-        residual_se="sqrt(residual_var)",
-        variance_ok=f"sigma2 = 0 OR abs(residual_var - sigma2) < {number(VARIANCE_TOLERANCE)} * sigma2",
+        residual_mean="mean",
+        zero_mean="mean = 0",
+        sigma2="rss / dof",
+        residual_var="variance",
+        residual_se="sqrt(variance)",
+        variance_ok=f"rss = 0 OR {gap} < {number(VARIANCE_TOLERANCE)}",
         coefficients="coefficients",
     )
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import Estimator, Fit, Ridge
+from tabfit.algebra.least_squares import ratio
 from tabfit.frames import extend, local_frame, project
 from tabfit.functions.sql import ident
 from tabfit.functions.values import is_finite
@@ -62,9 +63,13 @@ def predict_with_each(design: Design, target: Target, fits: Mapping[str, Fit], r
     return project(fitted, *(name for name in rows.columns if name not in fits), **predictions)
 
 
-def largest_first(sizes: np.ndarray, limit: int | None = None) -> np.ndarray:
-    """The places of the `limit` values that are largest in size; ties keep their order."""
-    return np.argsort(-np.abs(sizes), kind="stable")[:limit]
+def largest_first(values: np.ndarray, limit: int) -> np.ndarray:
+    """The places of the `limit` values that are largest in size.
+
+    Ties keep their order, also where floating-point noise has told them apart.
+    """
+    sizes = np.abs(values)
+    return np.argsort(-ratio(sizes, sizes.max()).round(11), kind="stable")[:limit]
 
 
 def importance_table(

@@ -120,7 +120,7 @@ class Block:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The design matrix times `weights`, which has one row per term."""
-        product = self.monomials().T @ weights[: len(self.layout.monomials)]
+        product = row_products(self.monomials().T, weights[: len(self.layout.monomials)])
         nothing = np.zeros((1, weights.shape[1]))
         for span, slots in zip(self.layout.indicators, self.slots):
             product += np.concatenate([nothing, weights[span]]).take(slots, axis=0)
@@ -176,3 +176,8 @@ def pack(
         _actual=target.actual if target else "double(NULL)",
     )
     return PackedRows(frame, layout, target)
+
+
+def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`rows @ weights`. BLAS sums a lone row in another order, so it is doubled: equal rows stay equal."""
+    return (rows.repeat(2, axis=0) @ weights)[:1] if len(rows) == 1 else rows @ weights

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.least_squares import LeastSquares
-from tabfit.frames import aggregate, extend, local_frame, project
+from tabfit.frames import aggregate, cached, extend, local_frame, project
 from tabfit.functions import aggregates
 from tabfit.functions.distributions import normal_density, reported_p, with_normal_quantile
 from tabfit.functions.sql import ident, number, numbers
@@ -106,28 +106,22 @@ def serial_diagnostics(residuals: DataFrame, time: str, tie_breaker: str) -> Dat
     return extend(tested, is_normal=f"p_value > {NORMALITY_LEVEL}")
 
 
-def trend_line() -> dict[str, str]:
-    """Aggregates for the least-squares line of the residuals on the fitted values."""
-    slope = aggregates.slope("residual", "fitted")
-    return {
-        "n": "count(*)",
-        "trend_slope": slope,
-        "trend_intercept": f"avg(residual) - {slope} * avg(fitted)",
-    }
-
-
 def plot_lines(residuals: DataFrame) -> DataFrame:
     """One row: the trend line, and the slope and correlation of the normal probability plot."""
-    ranked, n = with_row_number(residuals.select("residual", "fitted"), ["residual"], "rank")
+    with cached(residuals.select("residual", "fitted")) as scored:
+        ranked, n = with_row_number(scored, ["residual"], "rank")
     # Filliben's (1975) estimates of the medians of uniform order statistics.
     last = 0.5 ** (1 / max(n, 1))
     position = (
         f"CASE rank WHEN {n} THEN {number(last)} WHEN 1 THEN {number(1 - last)}"
         f" ELSE (rank - 0.3175D) / {number(n + 0.365)} END"
     )
+    trend = aggregates.slope("residual", "fitted")
     return aggregate(
         with_normal_quantile(extend(ranked, position=position), "position", "normal"),
-        **trend_line(),
+        n="count(*)",
+        trend_slope=trend,
+        trend_intercept=f"avg(residual) - {trend} * avg(fitted)",
         normal_slope=aggregates.slope("residual", "normal"),
         normal_r=aggregates.correlation("residual", "normal"),
     )

@@ -6,6 +6,7 @@ candidates are fitted without the rows. The second pass scores all of them on th
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -151,23 +152,23 @@ def cross_validate(packed: PackedRows, grids: Mapping[str, Sequence[Grid]]) -> V
 
 
 def choose_by_squared_error(
-    spark: SparkSession, moments: FoldMoments, searches: Sequence[tuple[Grid, str]]
-) -> list[int]:
-    """Per grid and scheme: the candidate with the lowest mean held-out MSE of the fitted response.
+    spark: SparkSession, moments: FoldMoments, grids: Sequence[Grid]
+) -> dict[str, dict[str, int]]:
+    """Per model and scheme: the candidate with the lowest mean held-out MSE of the fitted response.
 
     Squared errors follow from the held-out moments, so this reads no rows at all.
     """
-    folds = [
-        (search, grid, (scheme, fold))
-        for search, (grid, scheme) in enumerate(searches)
-        for fold in moments.folds(scheme)
-    ]
     training = {part: moments.training(*part) for part in moments.parts}
-    fitted = fit_grids(spark, [(grid, training[part]) for _, grid, part in folds])
-    losses = [0.0] * len(searches)
-    for (search, _, part), (coefficients, _) in zip(folds, fitted):
-        losses[search] += moments.parts[part].rss(coefficients) / moments.parts[part].n
-    return [int(mark_lowest(loss).argmax()) for loss in losses]
+    trials = [(grid, part) for grid in grids for part in training]
+    fitted = fit_grids(spark, [(grid, training[part]) for grid, part in trials])
+    losses = {grid.model: defaultdict(float) for grid in grids}
+    for (grid, (scheme, fold)), (coefficients, _) in zip(trials, fitted):
+        held_out = moments.parts[scheme, fold]
+        losses[grid.model][scheme] += held_out.rss(coefficients) / held_out.n
+    return {
+        model: {scheme: int(mark_lowest(loss).argmax()) for scheme, loss in schemes.items()}
+        for model, schemes in losses.items()
+    }
 
 
 def fit_grids(

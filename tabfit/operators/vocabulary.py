@@ -97,10 +97,10 @@ def count_levels(
     rows: DataFrame, columns: Sequence[str], populations: Sequence[str] = ("true",)
 ) -> DataFrame:
     """Per `category` (a place in `columns`) and `level`, the rows `n0`, `n1`... of each population."""
-    flags = {f"_in{index}": condition for index, condition in enumerate(populations)}
+    flagged = project(rows, *columns, _populations=array(populations))
     written = array((f"string({ident(column)})" for column in columns), "STRING")
-    long = project(rows, *columns, **flags).selectExpr(*flags, f"posexplode({written}) AS (category, written)")
-    counts = {f"n{index}": f"count_if({flag})" for index, flag in enumerate(flags)}
+    long = flagged.selectExpr("_populations", f"posexplode({written}) AS (category, written)")
+    counts = {f"n{index}": f"count_if(_populations[{index}])" for index in range(len(populations))}
     return aggregate(extend(long, level=level("written")), ["category", "level"], **counts)
 
 

@@ -20,7 +20,7 @@ from tabfit.operators import kernel, residuals
 from tabfit.operators.cross_products import cross_products, design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.models import LinearModel, fit_model, importance_table
-from tabfit.operators.packed import Target, pack
+from tabfit.operators.packed import Block, Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.regression import COEFFICIENT_TESTS
 from tabfit.operators.scoring import predict_columns
@@ -151,13 +151,10 @@ def holdout_errors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every test trip with the exact kernel model, which 1200 support rows define."""
-    trips, test = read_labelled(spark, data_dir), read_test(spark, data_dir)
-    preparation, sample = concurrently(
-        spark, lambda: Preparation(ROLES).fit(trips), lambda: _drawn(trips, settings.KERNEL_SUPPORT)
-    )
-    support = kernel.support_of(preparation.design, sample, LOG_COST)
+    test = read_test(spark, data_dir)
+    design, support = _design_and_support(read_labelled(spark, data_dir))
     model = kernel.fit_exact(support, LOG_COST, [COST_KERNEL])
-    packed = pack(preparation.design, test, keep=[ID]).spread()
+    packed = pack(design, test, keep=[ID]).spread()
     fitted = predict_columns(packed, model.fitted, ["log_prediction"], keep=[ID])
     return extend(fitted, predicted_cost=LOG_COST.prediction("log_prediction"))
 
@@ -165,11 +162,8 @@ def kernel_ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def kernel_ridge_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the kernel model on every dev row by the Nystroem method, and predict each holdout trip."""
     dev, holdout = _dev_and_holdout(read_labelled(spark, data_dir))
-    preparation, sample = concurrently(
-        spark, lambda: Preparation(ROLES).fit(dev), lambda: _drawn(dev, settings.KERNEL_LANDMARKS)
-    )
-    design = preparation.design
-    landmarks = kernel.support_of(design, sample, LOG_COST)
+    design, support = _design_and_support(dev)
+    landmarks = kernel.first_different(support, settings.KERNEL_LANDMARKS)
     model = kernel.fit_nystroem(pack(design, dev, LOG_COST).spread(), landmarks, COST_KERNEL)
     packed = pack(design, extend(holdout, log_cost=LOG_COST.response), keep=[ID, "log_cost"])
     return predict_columns(packed.distinct(), model.fitted, ["log_prediction"], keep=[ID, "log_cost"])
@@ -204,8 +198,13 @@ def _dev_and_holdout(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sides.where("side = 0"), sides.where("side = 1")
 
 
-def _drawn(trips: DataFrame, size: int) -> DataFrame:
-    return materialise(sample_rows(trips, ID, size))
+def _design_and_support(trips: DataFrame) -> tuple[Design, Block]:
+    preparation, sample = concurrently(
+        trips.sparkSession,
+        lambda: Preparation(ROLES).fit(trips),
+        lambda: materialise(sample_rows(trips, ID, settings.KERNEL_SUPPORT)),
+    )
+    return preparation.design, kernel.support_of(preparation.design, sample, LOG_COST)
 
 
 def _ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,17 @@ The response is ln(1 + cost), and scores are on that scale. Every feature is z-s
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import ElasticNet, Fit, MinimumNormOls
+from tabfit.algebra.moments import Moments
 from tabfit.frames import local_frame, project
 from tabfit.operators.cross_products import design_moments
 from tabfit.operators.design import Design
-from tabfit.operators.models import largest_first
 from tabfit.operators.packed import PackedRows, Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.residuals import normal_percentiles
@@ -34,12 +34,28 @@ DEGREES = {"poly2": 2, "poly3": 3}
 TOP_FEATURES = 15
 
 _INNER = inner_fold_columns(FOLDS)
+_SCHEMES = ("fold", *_INNER)
 _COMPARISON = (
     "term_set string, n_features int, ols_r2 double, ols_rmse double, ols_mae double,"
     " enet_r2 double, enet_rmse double, enet_mae double"
 )
 
 
+@dataclass(frozen=True)
+class TermSet:
+    """Some terms of the design, and the elastic net candidate that each fold scheme chose for them."""
+
+    grid: Grid
+    chosen: dict[str, int]
+
+    def fits(self, training: Moments, scheme: str = "fold") -> dict[str, Fit]:
+        """Both methods, fitted on the rows that `scheme` divides."""
+        return {
+            "ols": MinimumNormOls().fit(training.select(self.grid.terms)),
+            "enet": self.grid.fit(self.chosen[scheme], training),
+        }
+
+
 def compare_polynomial_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate least squares and an elastic net, tuned inside each fold, on three sets of terms.
 
@@ -55,16 +71,17 @@ def compare_polynomial_models(spark: SparkSession, data_dir: str, output_dir: st
         lambda: with_inner_folds(with_folds(trips, ID, FOLDS), ID, FOLDS, FOLDS, SEED),
     )
     design = linear.with_products(max(DEGREES.values()), of_first=len(NUMERICS))
-    grids = _term_sets(design)
-    with pack(design, folded, TARGET, keep=["fold", *_INNER, TARGET.column]).cached() as packed:
-        moments = FoldMoments.collect(packed, ["fold", *_INNER])
-        searches = [(grid, scheme) for grid in grids for scheme in ("fold", *_INNER)]
-        choices = choose_by_squared_error(spark, moments, searches)
-        chosen = {(grid.model, scheme): choice for (grid, scheme), choice in zip(searches, choices)}
-        comparison = _compare(packed, moments, grids, chosen)
+    with pack(design, folded, TARGET, keep=[*_SCHEMES, TARGET.column]).cached() as packed:
+        moments = FoldMoments.collect(packed, _SCHEMES)
+        term_sets = _tune(spark, design, moments)
+        comparison = _compare(packed, moments, term_sets)
+        r2 = comparison["enet_r2"][list(DEGREES)]
+        best, everything = r2.idxmax(), moments.training("fold")
         outputs.reports(
             comparison=local_frame(spark, comparison, _COMPARISON),
-            **_refit_reports(design, packed, moments, grids, chosen, comparison),
+            best_degree=local_frame(spark, [{"degree": DEGREES[best], "r2": r2[best]}], "degree int, r2 double"),
+            **_refit_reports(spark, design, term_sets, everything),
+            **_residual_reports(design, packed, term_sets, best, everything),
         )
     return local_frame(spark, comparison, _COMPARISON)
 
@@ -81,97 +98,78 @@ def _label_design(trips: DataFrame) -> Design:
     return Preparation(ROLES, Recipe(log_numerics=False)).fit(trips).label_design
 
 
-def _term_sets(design: Design) -> list[Grid]:
-    """The search on all features, then on the numerics' monomials up to each degree."""
-    term_sets = {"linear": design.linear_terms}
+def _tune(spark: SparkSession, design: Design, moments: FoldMoments) -> dict[str, TermSet]:
+    """Search on all features, and on the numerics' monomials up to each degree."""
+    positions = {"linear": design.linear_terms}
     for name, degree in DEGREES.items():
-        term_sets[name] = tuple(
+        positions[name] = tuple(
             position
             for position, factors in enumerate(design.monomials)
             if len(factors) <= degree and all(place < len(NUMERICS) for place in factors)
         )
-    return [replace(SEARCH, model=name, terms=terms) for name, terms in term_sets.items()]
+    grids = [replace(SEARCH, model=name, terms=terms) for name, terms in positions.items()]
+    chosen = choose_by_squared_error(spark, moments, grids)
+    return {grid.model: TermSet(grid, chosen[grid.model]) for grid in grids}
 
 
-def _compare(
-    packed: PackedRows, moments: FoldMoments, grids: list[Grid], chosen: dict[tuple[str, str], int]
-) -> pd.DataFrame:
+def _compare(packed: PackedRows, moments: FoldMoments, term_sets: dict[str, TermSet]) -> pd.DataFrame:
     predictors = {}
     for fold, scheme in enumerate(_INNER):
-        training = moments.training("fold", fold)
         coefficients = [
-            grid.widened(fit, moments.n_terms)
-            for grid in grids
-            for fit in (
-                MinimumNormOls().fit(training.select(grid.terms)),
-                grid.fit(chosen[grid.model, scheme], training),
-            )
+            terms.grid.widened(fit, moments.n_terms)
+            for terms in term_sets.values()
+            for fit in terms.fits(moments.training("fold", fold), scheme).values()
         ]
         predictors["fold", fold] = LinearPredictor(np.stack(coefficients), TARGET)
     means = measure_errors(packed, predictors).groupby("candidate")[list(SCORES)].mean()
     columns = [f"{method}_{score}" for method in ("ols", "enet") for score in SCORES]
-    return pd.DataFrame(means.to_numpy().reshape(len(grids), -1), columns=columns).assign(
-        term_set=[grid.model for grid in grids], n_features=[len(grid.terms) - 1 for grid in grids]
+    return pd.DataFrame(means.to_numpy().reshape(len(term_sets), -1), list(term_sets), columns).assign(
+        term_set=list(term_sets), n_features=[len(terms.grid.terms) - 1 for terms in term_sets.values()]
     )
 
 
 def _refit_reports(
-    design: Design,
-    packed: PackedRows,
-    moments: FoldMoments,
-    grids: list[Grid],
-    chosen: dict[tuple[str, str], int],
-    comparison: pd.DataFrame,
+    spark: SparkSession, design: Design, term_sets: dict[str, TermSet], everything: Moments
 ) -> dict[str, DataFrame]:
-    spark, everything, names = packed.frame.sparkSession, moments.training("fold"), np.array(design.terms)
-    by_name = {grid.model: grid for grid in grids}
-    refits = {name: grid.fit(chosen[name, "fold"], everything) for name, grid in by_name.items()}
-    tuned = [
-        {
-            "term_set": name,
-            **vars(SEARCH.candidates[chosen[name, "fold"]]),
-            "n_kept": fit.nonzero,
-            "kept_terms": "; ".join(names[list(by_name[name].terms)][1:][fit.selected[1:]]),
-        }
-        for name, fit in refits.items()
-    ]
-    ols = MinimumNormOls().fit(everything.select(design.linear_terms))
-    coefficients = _side_by_side(spark, design, ols, refits["linear"])
-    r2 = comparison.set_index("term_set")["enet_r2"]
-    best = r2[list(DEGREES)].idxmax()
-    plotted = {
-        "ols_linear": by_name["linear"].widened(ols, design.n_terms),
-        **{f"enet_{name}": by_name[name].widened(refits[name], design.n_terms) for name in ("linear", best)},
-    }
-    trends = [(model, *everything.residual_trend(own)) for model, own in plotted.items()]
+    tuned = []
+    for name, terms in term_sets.items():
+        fit, candidate = terms.fits(everything)["enet"], SEARCH.candidates[terms.chosen["fold"]]
+        kept = np.take(design.terms, terms.grid.terms[1:])[fit.selected[1:]]
+        tuned.append({"term_set": name, **vars(candidate), "n_kept": len(kept), "kept_terms": "; ".join(kept)})
+    coefficients = _side_by_side(spark, design, **term_sets["linear"].fits(everything))
     return {
         "tuned_models": local_frame(
             spark, tuned, "term_set string, alpha double, l1_ratio double, n_kept int, kept_terms string"
         ),
         "linear_coefficients": coefficients,
         "dropped_features": coefficients.where("dropped").select("feature"),
-        "best_degree": local_frame(
-            spark, [{"degree": DEGREES[best], "enet_r2": r2[best]}], "degree int, enet_r2 double"
-        ),
-        "residual_trends": local_frame(
-            spark,
-            pd.DataFrame(trends, columns=["model", "trend_slope", "trend_intercept"]),
-            "model string, trend_slope double, trend_intercept double",
-        ),
-        "normal_quantiles": normal_percentiles(_residuals(design, packed, plotted), ["model"]),
     }
 
 
-def _residuals(design: Design, packed: PackedRows, models: dict[str, np.ndarray]) -> DataFrame:
-    """Each row's `residual` per `model`. Without indicators, packed rows are encoded rows."""
+def _residual_reports(
+    design: Design, packed: PackedRows, term_sets: dict[str, TermSet], best: str, everything: Moments
+) -> dict[str, DataFrame]:
+    models = {}
+    for method, name in [("ols", "linear"), ("enet", "linear"), ("enet", best)]:
+        terms = term_sets[name]
+        models[f"{method}_{name}"] = terms.grid.widened(terms.fits(everything)[method], design.n_terms)
+    trends = pd.DataFrame(map(everything.residual_trend, models.values()), columns=["trend_slope", "trend_intercept"])
+    # The design has no indicators, so its packed rows are encoded rows as well.
     fitted = design.with_linear(packed.frame, models)
     residuals = project(fitted, **{model: f"{TARGET.column} - {model}" for model in models})
-    return residuals.unpivot([], list(models), "model", "residual")
+    return {
+        "residual_trends": local_frame(
+            fitted.sparkSession,
+            trends.assign(model=list(models)),
+            "model string, trend_slope double, trend_intercept double",
+        ),
+        "normal_quantiles": normal_percentiles(residuals.unpivot([], list(models), "model", "residual"), ["model"]),
+    }
 
 
-def _side_by_side(spark: SparkSession, design: Design, ols: Fit, elastic_net: Fit) -> DataFrame:
-    penalised = elastic_net.coefficients[1:]
-    rank = np.argsort(largest_first(penalised)) + 1
+def _side_by_side(spark: SparkSession, design: Design, ols: Fit, enet: Fit) -> DataFrame:
+    penalised = enet.coefficients[1:]
+    rank = pd.Series(np.abs(penalised)).rank(method="first", ascending=False)
     columns = {
         "feature": list(design.numerics),
         "ols_coef": ols.coefficients[1:],

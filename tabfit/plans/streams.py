@@ -17,7 +17,7 @@ from tabfit.sources import observations
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.trips import COST, FEATURES, FEED_SCHEMA, ID, NUMERICS, ROLES, read_labelled, read_train
 from tabfit.streaming import daily, frozen
-from tabfit.streaming.feeds import append_to_table, read_stream, run_batches
+from tabfit.streaming.feeds import append_to_table, read_stream, run_batches, without_redeliveries
 from tabfit.streaming.refit import RunningFit
 from tabfit.streaming.upserts import UpsertTable
 
@@ -32,7 +32,7 @@ def stream_score_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = OutputFolder(spark, output_dir, "stream_score_trips")
     feed = _feed(spark, data_dir, ID, *FEATURES)
     scored = _cost_model(outputs, data_dir).predict(feed, "predicted_cost")
-    once = scored.select(MESSAGE_ID, ID, "predicted_cost").dropDuplicates([MESSAGE_ID])
+    once = without_redeliveries(scored.select(MESSAGE_ID, ID, "predicted_cost"), MESSAGE_ID)
     return append_to_table(once, outputs.path("predictions"), outputs.path("checkpoint"))
 
 
@@ -61,7 +61,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = OutputFolder(spark, output_dir, "stream_drift_monitor")
     feed = project(_feed(spark, data_dir, EVENT_TIME, *NUMERICS), MESSAGE_ID, EVENT_TIME, *NUMERICS)
     profile = frozen.numeric_profile(spark, outputs.path("profile"), lambda: read_train(spark, data_dir), NUMERICS)
-    shifts = daily.drift(feed.dropDuplicates([MESSAGE_ID]), EVENT_TIME, profile)
+    shifts = daily.drift(without_redeliveries(feed, MESSAGE_ID), EVENT_TIME, profile)
     return _keep_current(outputs, shifts, ["day", "feature"])
 
 
@@ -71,7 +71,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     feed = _feed(spark, data_dir, EVENT_TIME, *FEATURES, COST)
     scored = _cost_model(outputs, data_dir).predict(feed)
     messages = project(scored, MESSAGE_ID, EVENT_TIME, "prediction", actual=LOG_COST.actual)
-    errors = daily.errors(messages.dropDuplicates([MESSAGE_ID]), EVENT_TIME, "actual", "prediction")
+    errors = daily.errors(without_redeliveries(messages, MESSAGE_ID), EVENT_TIME, "actual", "prediction")
     return _keep_current(outputs, errors, ["day"])
 
 

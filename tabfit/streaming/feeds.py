@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +28,20 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema: str, needed
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of `key` once, however late its copies come.
+
+    Spark shuffles a stream's duplicates before it drops them, so each task drops its own first:
+    a flood of one message then never reaches a single state partition.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append what has arrived to a Parquet table, exactly once, and return the whole table."""
     _run(stream.writeStream.format("parquet").option("path", path), checkpoint)

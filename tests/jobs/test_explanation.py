@@ -36,8 +36,8 @@ class Explained:
 
     def check_waterfalls(self, result):
         predictions, top = self.base + self.shap.sum(axis=1), self.top
-        ordered, expected = np.sort(predictions), []
-        for example, wanted in {"low": ordered[0], "median": ordered[(len(ordered) - 1) // 2], "high": ordered[-1]}.items():
+        picked, expected = np.sort(predictions)[[0, (len(predictions) - 1) // 2, -1]], []
+        for example, wanted in zip(("low", "median", "high"), picked):
             (trip,) = set(result[result["example"] == example]["id"])
             row = np.flatnonzero(self.ids == trip)[0]
             assert predictions[row] == pytest.approx(wanted)

@@ -142,7 +142,8 @@ def test_row_ids_when_files_span_blocks_and_headers_are_too_many_to_broadcast(sp
 def test_every_accepted_record_is_scored_under_its_id(spark, data_dir):
     trips = expected_trips(data_dir)
     predicted = trips[LINE].assign(predicted_cost=brute.ridge_costs(brute.labelled(data_dir), trips))
-    assert_same(ingestion.score_trip_files(spark, data_dir), predicted.merge(pd.DataFrame(expected_ids(data_dir))), LINE)
+    expected = predicted.merge(pd.DataFrame(expected_ids(data_dir)))
+    assert_same(ingestion.score_trip_files(spark, data_dir), expected, LINE)
 
 
 def test_real_files_give_the_same_trips_as_the_table_of_their_lines(spark, odd_dir, tmp_path):

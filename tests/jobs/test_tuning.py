@@ -10,7 +10,7 @@ from tabfit.algebra.estimators import Fit
 from tabfit.plans import baselines, model_suite, tuning
 from tabfit.sources.trips import CATEGORIES
 from tests import brute_force as brute
-from tests.compare import assert_same, read_csv, read_parquet, to_pandas
+from tests.compare import assert_same, read_csv, read_parquet
 
 PENALTIES = [0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0]
 LASSO = [(alpha, 1.0) for alpha in np.logspace(-4, 0, 9)]
@@ -270,15 +270,15 @@ def test_raw_cost_search(spark, data_dir, out):
         return np.linalg.lstsq(x[rows], cost[rows], rcond=1e-9)[0]
 
     scores = pd.DataFrame(
-        {"candidate": penalty, "fold": own, **brute.scores(cost[fold == own], x[fold == own] @ fit(fold != own, penalty))}
+        {"candidate": penalty, "fold": own, **brute.scores(cost[test], x[test] @ fit(~test, penalty))}
         for penalty in penalties
-        for own in range(5)
+        for own, test in enumerate(fold == np.arange(5)[:, None])
     )
     expected = brute.summary_by_candidate(scores).assign(penalty=penalties)
     expected["best"] = [False, *brute.lowest(-expected["r2_mean"][1:])]
     assert_same(baselines.evaluate_and_tune(spark, data_dir, out), expected, ["penalty"])
     by_fold = scores.rename(columns={"candidate": "penalty"})
     assert_same(read_csv(out, "fold_scores"), by_fold, ["penalty", "fold"], all_columns=False)
-    importance = to_pandas(read_csv(out, "feature_importance"))
+    importance = read_csv(out, "feature_importance")
     assert importance["abs_coefficient"].tolist() == pytest.approx(np.sort(np.abs(fit(fold >= 0, 0)))[::-1][:20])
     assert set(importance["term"]) <= set(terms.names)
