@@ -75,7 +75,7 @@ def parse_files(lines: DataFrame, expected: FileFormat) -> tuple[DataFrame, Data
         width="size(names)",
         places=array(_place_of(name) for name in expected.columns),
     )
-    judged = extend(
+    classified = extend(
         _with_fields(join_lookup(_data_lines(lines), layouts, "file_name", "left")),
         reason="CASE WHEN width IS NULL THEN 'file lacks features'"
         f" WHEN NOT {is_sound('line', 'fields')} THEN 'broken quoting'"
@@ -83,14 +83,14 @@ def parse_files(lines: DataFrame, expected: FileFormat) -> tuple[DataFrame, Data
     )
     places = range(len(expected.columns))
     keys = ("file_name", "line_no")
-    accepted = judged.where("reason IS NULL")
+    accepted = classified.where("reason IS NULL")
     written = project(accepted, *keys, **{f"f{at}": f"get(fields, places[{at}])" for at in places})
     plain = project(written, *keys, **{f"f{at}": unquoted(f"f{at}") for at in places})
     typed = {
         name: decimal(f"f{at}") if name in expected.numbers else unless_missing(f"f{at}")
         for at, name in enumerate(expected.columns)
     }
-    rejected = judged.where("reason IS NOT NULL").select(*keys, "reason", "line")
+    rejected = classified.where("reason IS NOT NULL").select(*keys, "reason", "line")
     return project(plain, *keys, **typed), rejected
 
 

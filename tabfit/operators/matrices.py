@@ -67,8 +67,8 @@ def unusable_rows(rows: DataFrame, audit: DataFrame) -> DataFrame:
         f"CASE WHEN NOT ({_LENGTH} <=> width) THEN 'ragged' WHEN NOT {_FINITE_X} THEN 'bad_x'"
         f" WHEN NOT {_FINITE_Y} THEN 'bad_y' END"
     )
-    judged = project(join_lookup(rows, flawed, "design"), *rows.columns, reason=reason)
-    return judged.where("reason IS NOT NULL")
+    classified = project(join_lookup(rows, flawed, "design"), *rows.columns, reason=reason)
+    return classified.where("reason IS NOT NULL")
 
 
 def factorise_designs(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ from tabfit.session import checkpoint
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in `order`, ties in any order. Also returns how many there are."""
-    blocked = _in_blocks(rows, order)
+    # The source partition breaks ties, so that a very common value is split over several blocks. Their
+    # number is fixed: equal rows compress so well that adaptive execution would merge them again.
+    sourced = extend(rows, _source="spark_partition_id()")
+    blocked = _in_blocks(sourced, [*order, "_source"], blocks=rows.rdd.getNumPartitions())
     blocks = _block_summaries(blocked, size="count(*)", first="min(_serial)")
     blocks["_shift"] = blocks["size"].cumsum() - blocks["size"] - blocks["first"] + 1
     shifts = local_frame(rows.sparkSession, blocks, "_block int, _shift bigint")
@@ -28,7 +31,7 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> tuple[D
 
 
 def with_previous(rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Append the number that `column` holds in the row before, in `order`; null for the first."""
+    """Append the number that `column` holds in the row before, in an `order` without ties; null for the first."""
     blocked = _in_blocks(rows, order)
     blocks = _block_summaries(blocked, last=f"max_by({ident(column)}, _serial)", _first="min(_serial)")
     blocks["_carried"] = blocks["last"].shift()
@@ -48,8 +51,8 @@ def with_running_totals(
     """Sum each of `amounts` up to and including every row, within the non-null groups `by`.
 
     Each name in `amounts` gives two columns: the running total, and `<name>_total` for the group.
-    `block` may give an expression that rises with `order` and cuts groups into pieces of bounded
-    size; that saves sampling the rows for range borders and storing the result.
+    `order` must tell a group's rows apart. `block` may give an expression that rises with it and cuts
+    groups into pieces of bounded size; that saves sampling for range borders and storing the result.
     """
     blocked = extend(rows, _block=block) if block else _in_blocks(rows, [by, *order])
     group = f"PARTITION BY {ident(by)}"
@@ -65,14 +68,13 @@ def with_running_totals(
     return project(blocked.join(blocks, [by, "_block"]), *rows.columns, **running)
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Add `_block`, which rises with `order`, and `_serial`, which counts on within a block.
 
-    The source partition breaks ties, so that a very common value is split over several blocks.
     Range borders come from a sample, so the result is stored: every later pass sees the same ones.
     """
     keys = list(map(ident, order))
-    ranged = extend(rows, _source="spark_partition_id()").repartitionByRange(*keys, "_source")
+    ranged = rows.repartitionByRange(blocks, *keys) if blocks else rows.repartitionByRange(*keys)
     return checkpoint(
         project(
             ranged.sortWithinPartitions(*keys),

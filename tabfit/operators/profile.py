@@ -101,7 +101,7 @@ class Profile:
     def with_tails(self) -> pd.DataFrame:
         """`summary` with box-plot whiskers and the counts of outliers, from one more pass."""
         tails = aggregate(
-            self._judged(),
+            self._classified(),
             ["place"],
             lowest_inside="min(if(below, NULL, value))",
             highest_inside="max(if(above, NULL, value))",
@@ -119,7 +119,7 @@ class Profile:
     def outliers(self, *keep: str) -> DataFrame:
         """Every value beyond a quartile fence or `Z_LIMIT` deviations, with the columns `keep`."""
         flagged = project(
-            self._judged(*keep),
+            self._classified(*keep),
             *keep,
             column_name=f"{texts(self.variables)}[place]",
             value="value",
@@ -129,7 +129,7 @@ class Profile:
         )
         return flagged.where("by_iqr OR by_z")
 
-    def _judged(self, *keep: str) -> DataFrame:
+    def _classified(self, *keep: str) -> DataFrame:
         summary = self.summary
 
         def own(values: pd.Series) -> str:

@@ -21,6 +21,7 @@ from tabfit.frames import aggregate, extend, fetch, project
 from tabfit.functions.sql import ident, text
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.partitioning import repeat_rows
+from tabfit.session import checkpoint
 
 SEED = 42
 _DIGEST_LENGTH = 32
@@ -231,7 +232,7 @@ def _number_copies(
     distinct = aggregate(keyed.where(is_divided), keyed.columns, _copies="count(*)")
     amounts = {f"_end_{cut}": f"if({within}, _copies, 0)" for cut, within in populations.items()}
     order = [name for name in keyed.columns if name != "_key"]
-    copies = repeat_rows(with_running_totals(distinct, "_key", order, amounts), "_copies", "_nth")
+    copies = repeat_rows(checkpoint(with_running_totals(distinct, "_key", order, amounts)), "_copies", "_nth")
     numbers = {f"_copy_{cut}": f"_end_{cut} - _copies + _nth" for cut in populations}
     numbered = project(copies, *keyed.columns, **numbers)
     return keyed.where(f"NOT ({is_divided})").unionByName(numbered, allowMissingColumns=True)

@@ -79,7 +79,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the cost before and after the logarithm, to judge its skew and outliers."""
+    """Profile the cost before and after the logarithm, to assess its skew and outliers."""
     return _target_table(spark, Profile.of(read_train(spark, data_dir), COST_VALUES).with_tails())
 
 

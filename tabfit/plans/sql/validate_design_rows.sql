@@ -4,7 +4,7 @@ WITH widths AS (
     GROUP BY design, width
     QUALIFY row_number() OVER (PARTITION BY design ORDER BY count(*) DESC, width) = 1
 ),
-judged AS (
+classified AS (
     SELECT design, width, x[1] AS first_entry,
         CASE WHEN NOT coalesce(len(x) = width, false) THEN 'ragged'
             WHEN len([v FOR v IN x IF isfinite(v)]) < width THEN 'bad_x'
@@ -17,4 +17,4 @@ SELECT design, width::INT AS width, count(*) AS n_rows, count(*) FILTER (class =
     count(*) FILTER (class = 'usable') AS n_usable,
     coalesce(bool_and(first_entry = 1) FILTER (class = 'usable'), false) AS has_intercept,
     coalesce(n_usable > width, false) AS enough_rows
-FROM judged GROUP BY design, width
+FROM classified GROUP BY design, width

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Jobs repeat the same few passes; keeping their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Message ids are remembered for good, so stream state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
