@@ -86,5 +86,5 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None)
 
 
 def _block_summaries(blocked: DataFrame, **summaries: str) -> pd.DataFrame:
-    """One row per block, in order: at most as many as there are shuffle partitions."""
+    """One row per block, in order: at most as many as there are partitions."""
     return fetch(aggregate(blocked, ["_block"], **summaries)).sort_values("_block")

@@ -8,14 +8,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabfit.algebra.estimators import Estimator, Lasso, Ridge
 from tabfit.algebra.least_squares import LeastSquares, ratio
 from tabfit.algebra.moments import Moments
 from tabfit.frames import aggregate, extend, fetch, local_frame, project
 from tabfit.functions import aggregates
+from tabfit.functions.distributions import f_pvalue, reported_p
 from tabfit.functions.sql import all_of, array, ident, number, numbers, struct
-from tabfit.functions.values import is_finite
+from tabfit.functions.values import finite, is_finite
 from tabfit.operators.cross_products import design_moments, moments_from_sums, sums_of_products
 from tabfit.operators.design import INTERCEPT, Design
 from tabfit.operators.packed import Target, pack
@@ -151,38 +153,57 @@ class Regression:
     def coefficient_table(self, alpha: float = 0.05) -> DataFrame:
         """Each term's estimate, t test, confidence interval and variance inflation factor."""
         vif = np.append(np.nan, np.diag(self.moments.scatter)[:-1] * self.solved.unit_variance[1:])
-        table = self._table(
-            {"term": self.formula.terms, **self.solved.coefficient_tests(alpha), "vif": vif},
-            f"term string, {COEFFICIENT_TESTS}, vif double",
-        )
+        terms = {"term": self.formula.terms, **self.solved.coefficient_tests(alpha), "vif": vif}
+        schema = f"term string, {COEFFICIENT_TESTS}, vif double"
+        table = local_frame(self.rows.sparkSession, terms if self.solved.success else [], schema)
         return extend(table, collinear=f"vif > {number(VIF_LIMIT)}")
 
     def statistics(self) -> DataFrame:
-        """One row of sums of squares, R2, error measures and the overall F test."""
-        solved = self.solved
-        statistics = {
-            "rss": solved.rss,
-            "tss": solved.tss,
-            "ess": solved.tss - solved.rss,
-            "r2": solved.r2,
-            "adj_r2": solved.adjusted_r2,
-            "sigma2": solved.sigma2,
-            "residual_se": np.sqrt(solved.sigma2),
-            "rmse": np.sqrt(ratio(solved.rss, solved.n)),
-            "mae": aggregate(self.residuals(), mae="avg(abs(residual))").first()["mae"],
-            **solved.f_test(),
-        }
-        counts = {"n": int(solved.n), "dof": int(solved.dof)}
-        schema = ", ".join(["n bigint, dof bigint", *(f"{name} double" for name in statistics)])
-        return self._table([counts | {name: np.float64(v) for name, v in statistics.items()}], schema)
+        """The fit's `goodness_of_fit`."""
+        return goodness_of_fit(self.residuals(), self.formula.response, "fitted", len(self.formula.predictors))
 
     def _squared_length(self, weights: np.ndarray) -> str:
         """The squared length of a row's terms times the matrix `weights`."""
         products = (self.formula.linear(list(map(number, column))) for column in weights.T)
         return f"({' + '.join(f'pow({product}, 2)' for product in products)})"
 
-    def _table(self, data: object, schema: str) -> DataFrame:
-        return local_frame(self.rows.sparkSession, data if self.solved.success else [], schema)
+
+def goodness_of_fit(
+    rows: DataFrame, actual: str, predicted: str, n_predictors: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sums of squares, R2, error measures and the overall F test of any model's fitted values.
+
+    The model has an intercept and `n_predictors` slopes. Gives one row per group `by` that has rows.
+    """
+    labelled = rows.where(is_finite(actual))
+    sums = aggregate(
+        project(labelled, *by, _actual=finite(actual), _error=f"{finite(actual)} - {ident(predicted)}"),
+        by,
+        n="count(*)",
+        dof=f"count(*) - {n_predictors + 1}",
+        rss="sum(_error * _error)",
+        tss=f"{aggregates.variance('_actual')} * count(*)",
+        mae="avg(abs(_error))",
+    ).where("n > 0")
+    sums = extend(sums, rss=f"if(rss > {number(_EXACT_FIT)} * tss, rss, 0D)")
+    statistics = project(
+        extend(sums, sigma2="if(dof > 0, rss / dof, NULL)"),
+        *by,
+        "n",
+        "dof",
+        "rss",
+        "tss",
+        ess="tss - rss",
+        r2="if(tss > 0, 1 - rss / tss, 0D)",
+        adj_r2="if(tss > 0, 1 - sigma2 * (n - 1) / tss, 0D)",
+        sigma2="sigma2",
+        residual_se="sqrt(sigma2)",
+        rmse="sqrt(rss / n)",
+        mae="mae",
+        f_stat=f"try_divide(greatest(tss - rss, 0D), {n_predictors} * sigma2)",
+    )
+    tail = f_pvalue("f_stat", F.lit(max(n_predictors, 1)), F.expr("greatest(dof, 1)"))
+    return extend(statistics.withColumn("f_pvalue", tail), f_pvalue=reported_p("f_pvalue"))
 
 
 def collinearity(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

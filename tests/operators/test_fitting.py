@@ -12,7 +12,7 @@ from tabfit.operators.cross_products import design_moments, moments_by_part
 from tabfit.operators.models import fit_model
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.preparation import Preparation
-from tabfit.operators.regression import Formula, Regression
+from tabfit.operators.regression import Formula, Regression, goodness_of_fit
 from tabfit.operators.series import fit_each_series
 from tabfit.operators.splits import sample_rows
 from tabfit.roles import Roles
@@ -123,3 +123,18 @@ def test_the_rss_of_a_close_fit_comes_from_its_residuals(spark, table, noise):
     rss = np.sum((close["y"] - x @ brute.ols(x, close["y"])) ** 2)
     assert statistics.rss == pytest.approx(rss if noise else 0, rel=1e-6, abs=0)
     assert (statistics.f_stat is None) == (noise == 0)
+
+
+def test_goodness_of_fit_of_given_predictions_per_group(spark):
+    rows = [("a", y, p) for y, p in [(1.0, 2.0), (3.0, 2.0), (5.0, 6.0), (7.0, 6.0), (None, 9.0)]] + [("b", 1.0, 2.0)]
+    result = goodness_of_fit(spark.createDataFrame(rows, "model string, y double, p double"), "y", "p", 1, ["model"])
+    expected = {
+        "model": ["a", "b"],
+        "dof": [2, -1],
+        "rss": [4, 1],
+        "r2": [0.8, 0],
+        "adj_r2": [0.7, 0],
+        "f_stat": [8, None],
+        "f_pvalue": [brute.f_tail(8, 1, 2), None],
+    }
+    assert_same(result, expected, ["model"], all_columns=False)
