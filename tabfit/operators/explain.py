@@ -37,10 +37,9 @@ def describe_terms(
     """
     n_dense = len(design.monomials)
     centres = np.zeros(len(design.terms)) if centres is None else np.asarray(centres)
-    encoded = design.encode(rows)
     values = array(map(design.term_value, range(n_dense)))
     summaries = aggregate(
-        encoded.selectExpr(f"posexplode({values}) AS (place, value)"),
+        design.encode(rows).selectExpr(f"posexplode({values}) AS (place, value)"),
         ["place"],
         n="count(*)",
         mean=aggregates.mean("value"),
@@ -51,12 +50,9 @@ def describe_terms(
     )
 
     def count_ones() -> list[int]:
-        if taught:
-            counts = dict(zip(design.vocabulary.columns, design.vocabulary.counts))
-            return [counts[column][level] for column, level in design.indicator_levels]
-        ones = project(encoded, position=f"explode({design.ones()})")
-        counts = dict(aggregate(ones, ["position"], n="count(*)").collect())
-        return [counts.get(position, 0) for position in range(n_dense, design.n_terms)]
+        vocabulary = design.vocabulary
+        counts = dict(zip(vocabulary.columns, vocabulary.counts if taught else vocabulary.counts_in(rows)))
+        return [counts[column][level] for column, level in design.indicator_levels]
 
     dense, ones = concurrently(rows.sparkSession, lambda: per_variable(summaries, range(n_dense)), count_ones)
     share, centre = np.divide(ones, dense["n"][0]), centres[n_dense:]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tabfit.errors import DesignTooWideError
 from tabfit.frames import aggregate, extend, local_frame, project
@@ -78,6 +79,14 @@ class Vocabulary:
         ]
         return local_frame(spark, entries, _ENTRIES)
 
+    def counts_in(self, rows: DataFrame) -> tuple[dict[str, int], ...]:
+        """Like `counts`, but for other rows. Their unseen levels, however many, are not collected."""
+        counts = tuple(dict.fromkeys(levels, 0) for levels in self.counts)
+        known = F.broadcast(self.entries(rows.sparkSession))
+        for row in count_levels(rows, self.columns).join(known, ["category", "level"]).collect():
+            counts[row["category"]][row["level"]] = row["n0"]
+        return counts
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Append each category's code, or `UNSEEN`. Works on streams as well."""
         codes = {}

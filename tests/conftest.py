@@ -30,8 +30,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests spend their time planning, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Tiny tables would otherwise collapse into one partition, and hide mistakes at the borders.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
