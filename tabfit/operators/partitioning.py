@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.frames import aggregate, extend, materialise, project
+from tabfit.functions.sql import ident
 
 MAX_BROADCAST_BYTES = 32 << 20
 # Once this many of the commonest keys are salted, no other key holds a thousandth of the rows.
@@ -24,14 +25,32 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a table fits into `MAX_BROADCAST_BYTES`. Columns of fixed width are not read."""
+    sizes = [str(8 * (len(table.columns) + 1))]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({ident(name)}), 0)")
+        elif "<" in kind:
+            sizes.append(f"coalesce(4L * octet_length(to_json({ident(name)})), 0)")
+    return (aggregate(table, size=f"sum({' + '.join(sizes)})").first()["size"] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcast if it measures small.
+
+    Otherwise the join is shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very common, to a table with one row per key.
 
     The lookup is measured, and broadcast if it is small. Otherwise the join is shuffled, with the
     commonest keys salted in proportion to their rows. A stream is joined plainly, batch by batch.
     """
-    size = aggregate(lookup, size="sum(octet_length(to_json(struct(*))))").first()["size"]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
         return rows.join(lookup, key, how)

@@ -10,11 +10,22 @@ from pyspark.sql import SparkSession
 from tabfit.frames import local_frame
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path as that system takes it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its scheme, so that it means the same on every machine."""
+    files, hadoop_path = file_system(spark, path)
+    return files.makeQualified(hadoop_path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, path = file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
