@@ -6,35 +6,52 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabfit.llm.tokens import borders, expand_ranges
+
 MAX_STEPS = 200
 ENTERING_PER_STEP = 24
 RIDGE = 0.05
 
 
 class Sparse(NamedTuple):
-    """A matrix as the row, column and value of each entry that is not zero."""
+    """A matrix of `n_rows` by columns: the entries of column `j` are those from `starts[j]` up to `starts[j + 1]`."""
 
+    starts: np.ndarray
     rows: np.ndarray
-    columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> Sparse:
+        order = np.argsort(columns.astype(np.min_scalar_type(shape[1])), kind="stable")
+        return cls(borders(np.bincount(columns, minlength=shape[1])), rows[order], values[order], shape[0])
+
+    @property
+    def n_columns(self) -> int:
+        return len(self.starts) - 1
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        columns, entries = self._entries(weights != 0)
+        return np.bincount(self.rows[entries], self.values[entries] * weights[weights != 0][columns], self.n_rows)
 
     def column_sums(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * weights[self.rows], self.shape[1])
+        products, filled, sums = weights[self.rows], np.diff(self.starts) > 0, np.zeros(self.n_columns)
+        products *= self.values
+        sums[filled] = np.add.reduceat(products, self.starts[:-1][filled])
+        return sums
 
     def only_rows(self, chosen: np.ndarray) -> Sparse:
-        kept = chosen[self.rows]
-        rows = (np.cumsum(chosen) - 1)[self.rows[kept]]
-        return Sparse(rows, self.columns[kept], self.values[kept], (int(chosen.sum()), self.shape[1]))
+        kept, numbers = np.flatnonzero(chosen[self.rows]), np.cumsum(chosen, dtype=self.rows.dtype) - 1
+        return Sparse(np.searchsorted(kept, self.starts), numbers[self.rows[kept]], self.values[kept], chosen.sum())
 
     def dense_columns(self, chosen: np.ndarray) -> np.ndarray:
-        kept, dense = chosen[self.columns], np.zeros((self.shape[0], chosen.sum()))
-        dense[self.rows[kept], (np.cumsum(chosen) - 1)[self.columns[kept]]] = self.values[kept]
+        (columns, entries), dense = self._entries(chosen), np.zeros((self.n_rows, chosen.sum()))
+        dense[self.rows[entries], columns] = self.values[entries]
         return dense
 
+    def _entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return expand_ranges(self.starts[:-1][chosen], self.starts[1:][chosen])
+
 
 class Logistic(NamedTuple):
     """Weights for a few dense features and for many sparse ones."""
@@ -62,7 +79,7 @@ def fit_logistic(
         squares = model.dense @ model.dense + model.sparse @ model.sparse
         return np.logaddexp(0, margins).sum() - labels @ margins + penalty * model.sparse.sum() + RIDGE * squares / 2
 
-    model, fixed = Logistic(np.zeros(dense.shape[1]), np.zeros(sparse.shape[1])), dense.shape[1]
+    model, fixed = Logistic(np.zeros(dense.shape[1]), np.zeros(sparse.n_columns)), dense.shape[1]
     for _ in range(MAX_STEPS):
         chances = model.predict(dense, sparse)
         slopes = sparse.column_sums(chances - labels) + penalty + RIDGE * model.sparse

@@ -66,8 +66,8 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The probabilities of the texts, one array per category."""
-        lengths, counts = _encode(texts, self.features)
-        chances = []
+        lengths, *entries = _encode(texts, self.features)
+        counts, chances = Sparse.of(*entries, (len(texts), len(self.features))), []
         for link in self.links:
             chances.append(link.predict(_dense_features(lengths, chances), counts) * (lengths > 0))
         return chances
@@ -116,8 +116,8 @@ def fit_chain(
         features = _telling_features(sample, len(categories), folds, max_features, store)
 
         def encode(texts: pa.Array) -> tuple:
-            lengths, counts = _encode(texts, features)
-            return lengths, *(lists(part, counts.rows, len(texts)) for part in (counts.columns, counts.values))
+            lengths, rows, columns, values = _encode(texts, features)
+            return lengths, lists(columns, rows, len(texts)), lists(values, rows, len(texts))
 
         schema = "length bigint, columns array<int>, values array<float>"
         encoded = map_texts(sample, encode, schema, ["key", "fold", "labels"]).toArrow().sort_by("key")
@@ -132,8 +132,8 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5)
 
 def _fit_links(encoded: pa.Table, categories: int, width: int, penalty: float) -> tuple[Logistic, ...]:
     flat = {name: pc.list_flatten(encoded[name]).to_numpy() for name in ("labels", "columns", "values")}
-    rows = np.repeat(np.arange(len(encoded)), pc.list_value_length(encoded["columns"]).to_numpy())
-    counts = Sparse(rows, flat["columns"], flat["values"], (len(encoded), width))
+    rows = np.repeat(np.arange(len(encoded), dtype=np.int32), pc.list_value_length(encoded["columns"]).to_numpy())
+    counts = Sparse.of(rows, flat["columns"], flat["values"], (len(encoded), width))
     lengths, folds = encoded["length"].to_numpy(), encoded["fold"].to_numpy()
     links, out_of_fold = [], []
     for labels in flat["labels"].astype(float).reshape(-1, categories).T:
@@ -153,8 +153,8 @@ def _fit_link(dense: np.ndarray, counts: Sparse, labels: np.ndarray, penalty: fl
     known = ~np.isnan(labels)
     dense, counts, labels = dense[known], counts.only_rows(known), labels[known]
     if not labels.any():
-        return Logistic(-20 * np.eye(dense.shape[1])[0], np.zeros(counts.shape[1]))
-    present, rate = counts._replace(values=np.ones(len(counts.values))), labels.mean()
+        return Logistic(-20 * np.eye(dense.shape[1])[0], np.zeros(counts.n_columns))
+    present, rate = counts._replace(values=np.sign(counts.values)), labels.mean()
     spread = np.sqrt(present.column_sums(np.full(len(labels), rate * (1 - rate))))
     allowed = present.column_sums(labels - rate) > MIN_ASSOCIATION * spread
     return fit_logistic(dense, counts, labels, allowed & (present.column_sums(labels) >= 2), penalty)
@@ -198,14 +198,14 @@ def _distinct_features(texts: pa.Array) -> list[list[np.ndarray]]:
     return [[hashes[(np.diff(hashes, prepend=0) != 0) & (hashes != 0)] for hashes in found]]
 
 
-def _encode(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, Sparse]:
-    """Each text's number of words, and the damped counts of the `chosen` features in it."""
+def _encode(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's number of words, then the text, column and damped count of each `chosen` feature found."""
     words, features = _word_features(texts)
     columns = pc.index_in(features.ravel(), pa.array(chosen)).fill_null(-1).to_numpy().reshape(features.shape)
     telling = np.flatnonzero((columns >= 0).any(axis=1)[words.codes])
     columns = columns[words.codes[telling]]
     cells, counts = np.unique((words.owners()[telling, None] * len(chosen) + columns)[columns >= 0], return_counts=True)
-    return words.counts(), Sparse(*np.divmod(cells, len(chosen)), np.log2(1 + counts), (len(texts), len(chosen)))
+    return words.counts(), *np.divmod(cells, len(chosen)), np.log2(1 + counts)
 
 
 def _dense_features(lengths: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
