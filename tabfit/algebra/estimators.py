@@ -1,4 +1,4 @@
-"""The linear estimators: each turns the `Moments` of its training rows into coefficients."""
+"""The linear estimators: each turns the `Sums` of its training rows into coefficients."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from typing import Protocol
 
 import numpy as np
 
-from tabfit.algebra.least_squares import DEPENDENCE
-from tabfit.algebra.moments import Moments
+from tabfit.algebra.moments import Moments, Sums
 from tabfit.algebra.penalised import minimise_with_l1, solve_positive
 
 # Coefficients up to this size count as zero in reports.
@@ -19,7 +18,7 @@ NEGLIGIBLE = 1e-10
 class Fit:
     """Coefficients, the intercept first. A failed fit has NaN for all, and a message saying why.
 
-    `n_terms` counts the terms that the estimator fitted, with the intercept.
+    `n_terms` counts the terms that the estimator fitted, with the intercept; a failed fit has none.
     """
 
     coefficients: np.ndarray
@@ -29,8 +28,8 @@ class Fit:
     converged: bool = True
 
     @classmethod
-    def failed(cls, moments: Moments, message: str, n_terms: int | None = None) -> Fit:
-        return cls(np.full(moments.n_terms, np.nan), n_terms, str(message), converged=False)
+    def failed(cls, moments: Sums, message: str) -> Fit:
+        return cls(np.full(moments.n_terms, np.nan), None, str(message), converged=False)
 
     @property
     def success(self) -> bool:
@@ -50,7 +49,7 @@ class Fit:
 class Estimator(Protocol):
     """Implement this to fit, tune and cross-validate a linear model of your own."""
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         """`start` is the fit of a similar estimator on the same rows, and may be ignored."""
 
 
@@ -58,10 +57,10 @@ class Estimator(Protocol):
 class Ols:
     """Least squares. All-zero terms get coefficient 0; any other dependence fails the fit."""
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         solved = moments.least_squares(skip_zero_terms=True)
         if not solved.success:
-            return Fit.failed(moments, solved.message, moments.n_terms)
+            return Fit.failed(moments, solved.message)
         return Fit(solved.coefficients, moments.n_terms)
 
 
@@ -69,13 +68,11 @@ class Ols:
 class MinimumNormOls:
     """Least squares that takes the shortest of all solutions when terms are dependent."""
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         solved = moments.least_squares()
         coefficients = solved.coefficients
         if not solved.full_rank:
-            terms = moments.factor(DEPENDENCE)[:-1, :-1]
-            relations = np.eye(moments.n_terms) - solved.inverse_factor @ terms
-            null_space = np.linalg.qr(relations[:, solved.dependent]).Q
+            null_space = np.linalg.qr(moments.relations(solved)).Q
             coefficients = coefficients - null_space @ (null_space.T @ coefficients)
         return Fit(coefficients, moments.n_terms)
 
@@ -86,7 +83,7 @@ class SelectedOls:
 
     threshold: float = 0.05
 
-    def select(self, moments: Moments) -> tuple[np.ndarray, np.ndarray] | None:
+    def select(self, moments: Sums) -> tuple[np.ndarray, np.ndarray] | None:
         """Each term's p-value in the full fit and whether it is kept; None if that fit fails."""
         solved = moments.least_squares(skip_zero_terms=True)
         if not solved.success:
@@ -98,7 +95,7 @@ class SelectedOls:
         kept[0] = True
         return p_values, kept
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         selection = self.select(moments)
         if selection is None:
             return Fit.failed(moments, Ols().fit(moments).message)
@@ -119,29 +116,30 @@ class Ridge:
         if self.penalty < 0:
             raise ValueError("a ridge penalty cannot be negative")
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         if self.penalty == 0 or moments.n == 0:
             solved = moments.least_squares()
             if not solved.success:
-                return Fit.failed(moments, solved.message, moments.n_terms)
+                return Fit.failed(moments, solved.message)
             return Fit(solved.coefficients, moments.n_terms)
-        if self.penalise_intercept:
-            factor = moments.factor()
-            gram = factor.T @ factor
-            return Fit(self._shrink(gram[:-1, :-1], gram[:-1, -1]), moments.n_terms)
-        scatter = moments.scatter
-        slopes = self._shrink(scatter[:-1, :-1], scatter[:-1, -1])
-        return Fit(moments.with_intercept(slopes), moments.n_terms)
+        slopes = self._shrink(moments, moments.pull)
+        if not self.penalise_intercept:
+            return Fit(moments.with_intercept(slopes), moments.n_terms)
+        # A penalised intercept leaves a share of its work to the slopes: a correction of rank one.
+        share, means = moments.n / (moments.n + self.penalty), moments.mean[:-1]
+        along = self._shrink(moments, means)
+        slopes = slopes + along * moments.with_intercept(slopes)[0] / (1 / (share * self.penalty) + means @ along)
+        return Fit(np.append(share * moments.with_intercept(slopes)[0], slopes), moments.n_terms)
 
     def effective_df(self, moments: Moments) -> float:
         """The trace of the hat matrix, for a fit whose intercept is not penalised."""
         if self.penalty == 0:
             return float((~moments.least_squares().dependent).sum())
         predictors = moments.scatter[:-1, :-1]
-        return 1 + float(np.trace(self._shrink(predictors, predictors)))
+        return 1 + float(np.trace(solve_positive(predictors + self.penalty * np.eye(len(predictors)), predictors)))
 
-    def _shrink(self, products: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return solve_positive(products + self.penalty * np.eye(len(products)), right)
+    def _shrink(self, moments: Sums, right: np.ndarray) -> np.ndarray:
+        return moments.curvature.solve(np.arange(len(right)), np.full(len(right), self.penalty), right)
 
 
 @dataclass(frozen=True)
@@ -166,7 +164,7 @@ class ElasticNet:
     def l2(self) -> float:
         return self.alpha * (1 - self.l1_ratio)
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         return Lasso(2 * moments.n * self.l1, moments.n * self.l2).fit(moments, start)
 
     def objective(self, coefficients: np.ndarray, rss: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -186,15 +184,15 @@ class Lasso:
         if min(self.l1, self.l2) < 0:
             raise ValueError("penalties cannot be negative")
 
-    def fit(self, moments: Moments, start: Fit | None = None) -> Fit:
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
         if moments.n == 0:
-            return Fit.failed(moments, "there are no rows", moments.n_terms)
-        scatter, n_slopes = moments.scatter, moments.n_terms - 1
+            return Fit.failed(moments, "there are no rows")
         slopes, iterations, converged = minimise_with_l1(
-            scatter[:-1, :-1] + self.l2 * np.eye(n_slopes),
-            scatter[:-1, -1],
-            np.full(n_slopes, self.l1 / 2),
+            moments.curvature,
+            moments.pull,
+            np.full(moments.n_terms - 1, self.l1 / 2),
             start.coefficients[1:] if start and start.success else None,
+            self.l2,
         )
         message = "ok" if converged else "stopped before convergence"
         return Fit(moments.with_intercept(slopes), moments.n_terms, message, iterations, converged)

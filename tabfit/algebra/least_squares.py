@@ -27,7 +27,7 @@ class LeastSquares:
     """The projection of a target on the independent terms; the other terms get coefficient 0.
 
     `set_aside` marks terms that were left out on purpose: they neither fail the fit nor use up a
-    degree of freedom. `inverse_factor` times its transpose is the inverse of X'X.
+    degree of freedom. `inverse_factor` times its transpose, plus `inverse_diagonal`, is the inverse of X'X.
     """
 
     n: np.ndarray
@@ -37,6 +37,7 @@ class LeastSquares:
     set_aside: np.ndarray
     rss: np.ndarray
     tss: np.ndarray
+    inverse_diagonal: np.ndarray
 
     @classmethod
     def from_factor(
@@ -55,6 +56,7 @@ class LeastSquares:
             set_aside=set_aside,
             rss=factor[..., -1, -1] ** 2,
             tss=np.asarray(tss),
+            inverse_diagonal=np.zeros(unused.shape),
         )
 
     @property
@@ -96,7 +98,7 @@ class LeastSquares:
     @property
     def unit_variance(self) -> np.ndarray:
         """The diagonal of the inverse of X'X: each coefficient's variance per unit of noise."""
-        return np.square(self.inverse_factor).sum(-1)
+        return np.square(self.inverse_factor).sum(-1) + self.inverse_diagonal
 
     def if_successful(self, values: ArrayLike) -> np.ndarray:
         """`values`, given per fit or per term, with NaN for the fits that failed."""

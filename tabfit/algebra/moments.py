@@ -2,53 +2,137 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 
 from tabfit.algebra.least_squares import DEPENDENCE, LeastSquares, factor_of_gram, ratio
+from tabfit.algebra.penalised import Curvature, Dense
 
 # The share of a sum of squares that floating-point summation alone can leave behind.
-_NOISE = 1e-13
+NOISE = 1e-13
+
+
+class Sums(ABC):
+    """Sums of products over `n` rows, in the order intercept, other terms, target.
+
+    Sums of disjoint row sets add up and any subset of terms is a submatrix, so folds, term selections
+    and penalties need no further pass over the data. `n_terms` counts the intercept, and `mean` has the
+    columns after it. Once centred, the slopes' products are the `curvature`, their products with the
+    target are the `pull`, and the target's own is `tss`.
+    """
+
+    n: int
+    n_terms: int
+    mean: np.ndarray
+    curvature: Curvature
+    pull: np.ndarray
+    tss: float
+
+    @abstractmethod
+    def __add__(self, other: Self) -> Self:
+        """The sums over both sets of rows."""
+
+    @abstractmethod
+    def __mul__(self, times: int) -> Self:
+        """The sums if every row counted so many times."""
+
+    def __sub__(self, other: Self) -> Self:
+        return self + other * -1
+
+    @abstractmethod
+    def entries(self) -> dict[str, np.ndarray]:
+        """The non-zero sums `total` of term `i` times term `j`, for i <= j."""
+
+    @abstractmethod
+    def select(self, terms: Sequence[int]) -> Self:
+        """The sums for some terms, the intercept first."""
+
+    @abstractmethod
+    def penalised(self, penalty: float) -> Self:
+        """The sums on which least squares is ridge regression."""
+
+    @abstractmethod
+    def least_squares(self, skip_zero_terms: bool = False, dependence: float = DEPENDENCE) -> LeastSquares:
+        """Fit the target on the terms. All-zero terms fail the fit unless they are skipped."""
+
+    @abstractmethod
+    def relations(self, solved: LeastSquares) -> np.ndarray:
+        """Columns of coefficients that fit 0 to every row, for the terms that `solved` found dependent."""
+
+    @abstractmethod
+    def rss(self, coefficients: np.ndarray) -> np.ndarray:
+        """The residual sum of squares on these rows, of one set of coefficients or one per row."""
+
+    def r2(self, coefficients: np.ndarray) -> np.ndarray:
+        """The share of the target's variation that `coefficients` explain; 0 if it has none."""
+        return 1 - ratio(self.rss(coefficients), self.tss, 1.0)
+
+    def with_intercept(self, slopes: np.ndarray) -> np.ndarray:
+        """Coefficients: the intercept that leaves a mean residual of 0, then `slopes`."""
+        mean = self.mean
+        return np.concatenate([[mean[-1] - mean[:-1] @ slopes], slopes])
 
 
 @dataclass(frozen=True)
-class Moments:
-    """Sums of products over a set of rows, in the order intercept, other terms, target.
+class Moments(Sums):
+    """The sums as one matrix.
 
-    Sums of disjoint row sets add up and any subset of terms is a submatrix, so folds, term
-    selections and penalties need no further pass over the data. `origin` was subtracted from
-    the columns after the intercept before summing, which keeps digits when they are far from 0.
+    `origin` was subtracted from the columns after the intercept before summing, which keeps digits
+    when they are far from 0.
     """
 
     gram: np.ndarray
     origin: np.ndarray | float = 0.0
 
     def __add__(self, other: Moments) -> Moments:
-        return Moments(self.gram + other.gram, self.origin)
+        if np.array_equal(self.origin, other.origin):
+            return Moments(self.gram + other.gram, self.origin)
+        origin = self.mean + other.n / max(self.n + other.n, 1) * (other.mean - self.mean)
+        return Moments(self._around(origin) + other._around(origin), origin)
 
-    def __sub__(self, other: Moments) -> Moments:
-        return Moments(self.gram - other.gram, self.origin)
+    def __mul__(self, times: int) -> Moments:
+        return Moments(self.gram * times, self.origin)
 
     @classmethod
     def empty(cls, n_terms: int) -> Moments:
         """The sums over no rows."""
         return cls(np.zeros((n_terms + 1, n_terms + 1)))
 
+    @classmethod
+    def from_centred(cls, centred: Sequence[float | None]) -> Moments:
+        """Read a row count, the columns' means, and the upper triangle of their population covariances."""
+        values, size = np.nan_to_num(np.array(centred, float)), int(np.sqrt(2 * len(centred)))
+        gram = np.zeros((size, size))
+        gram[np.triu_indices(size)] = values[0] * np.concatenate([[1], np.zeros(size - 1), values[size:]])
+        return cls(gram + np.triu(gram, 1).T, values[1:size])
+
+    def centred(self) -> np.ndarray:
+        """What `from_centred` reads."""
+        return np.concatenate([[self.n], self.mean, self.scatter[np.triu_indices(self.n_terms)] / max(self.n, 1)])
+
+    def entries(self) -> dict[str, np.ndarray]:
+        gram = self._around(0.0)
+        i, j = np.nonzero(np.triu(gram))
+        return {"i": i, "j": j, "total": gram[i, j]}
+
+    def penalised(self, penalty: float) -> Moments:
+        return Moments(self.gram + np.diag([0, *[penalty] * (self.n_terms - 1), 0]), self.origin)
+
     @property
     def n(self) -> int:
         return int(self.gram[0, 0])
 
     @property
     def n_terms(self) -> int:
-        """The number of terms, with the intercept."""
         return len(self.gram) - 1
 
     @property
     def mean(self) -> np.ndarray:
-        """The means of the columns after the intercept."""
         return self.gram[0, 1:] / max(self.n, 1) + self.origin
 
     @cached_property
@@ -56,28 +140,31 @@ class Moments:
         """Centred cross products of the columns after the intercept; exactly 0 for constants."""
         sums, products = self.gram[0, 1:], self.gram[1:, 1:]
         scatter = products - np.outer(sums, sums) / max(self.n, 1)
-        varies = np.diag(scatter) > _NOISE * np.diag(products)
+        varies = np.diag(scatter) > NOISE * np.diag(products)
         return scatter * np.outer(varies, varies)
 
     @property
     def tss(self) -> float:
         return float(self.scatter[-1, -1])
 
+    @property
+    def pull(self) -> np.ndarray:
+        return self.scatter[:-1, -1]
+
+    @cached_property
+    def curvature(self) -> Dense:
+        return Dense(np.ascontiguousarray(self.scatter[:-1, :-1]))
+
     def select(self, terms: Sequence[int], target: int = -1) -> Moments:
         """The sums for some terms, the intercept first, and the column `target` as the target."""
         places = np.arange(len(self.gram))[[*terms, target]]
         origin = np.broadcast_to(self.origin, self.n_terms)[places[1:] - 1]
         return Moments(self.gram[np.ix_(places, places)], origin)
 
-    def with_intercept(self, slopes: np.ndarray) -> np.ndarray:
-        """Coefficients: the intercept that leaves a mean residual of 0, then `slopes`."""
-        mean = self.mean
-        return np.concatenate([[mean[-1] - mean[:-1] @ slopes], slopes])
-
     def factor(self, dependence: float = 0.0) -> np.ndarray:
         """An upper-triangular matrix with the same cross products as the rows themselves."""
         scatter, mean = self.scatter, self.mean
-        floors = _NOISE * np.diag(self.gram)[1:]
+        floors = NOISE * np.diag(self.gram)[1:]
         squares = np.diag(scatter) + self.n * mean**2
         floors[:-1] = np.maximum(floors, dependence * squares)[:-1]
         factor = np.zeros_like(self.gram)
@@ -85,24 +172,26 @@ class Moments:
         factor[1:, 1:] = factor_of_gram(scatter, floors)
         return factor
 
-    def least_squares(self, skip_zero_terms: bool = False) -> LeastSquares:
-        """Fit the target on the terms. All-zero terms fail the fit unless they are skipped."""
+    def least_squares(self, skip_zero_terms: bool = False, dependence: float = DEPENDENCE) -> LeastSquares:
         all_zero = (np.diag(self.scatter) == 0) & (self.mean == 0)
         set_aside = np.concatenate([[False], all_zero[:-1] & skip_zero_terms])
-        return LeastSquares.from_factor(self.factor(DEPENDENCE), self.n, self.tss, set_aside)
+        return LeastSquares.from_factor(self.factor(dependence), self.n, self.tss, set_aside)
+
+    def relations(self, solved: LeastSquares) -> np.ndarray:
+        return (np.eye(self.n_terms) - solved.inverse_factor @ self.factor(DEPENDENCE)[:-1, :-1])[:, solved.dependent]
 
     def rss(self, coefficients: np.ndarray) -> np.ndarray:
-        """The residual sum of squares on these rows, of one set of coefficients or one per row."""
         factor = self.factor()
         return np.square(coefficients @ factor[:, :-1].T - factor[:, -1]).sum(-1)
 
-    def r2(self, coefficients: np.ndarray) -> np.ndarray:
-        """The share of the target's variation that `coefficients` explain; 0 if it has none."""
-        return 1 - ratio(self.rss(coefficients), self.tss, 1.0)
-
     def residual_trend(self, coefficients: np.ndarray) -> tuple[float, float]:
         """The slope and intercept of the least-squares line of the residuals on the fitted values."""
         slopes, mean = coefficients[1:], self.mean
         mean_fitted = coefficients[0] + slopes @ mean[:-1]
         slope = float(ratio(slopes @ self.scatter[:-1, -1], slopes @ self.scatter[:-1, :-1] @ slopes)) - 1
         return slope, mean[-1] - (1 + slope) * mean_fitted
+
+    def _around(self, origin: np.ndarray | float) -> np.ndarray:
+        shift = np.eye(len(self.gram))
+        shift[0, 1:] = self.origin - origin
+        return shift.T @ self.gram @ shift

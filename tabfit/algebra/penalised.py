@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -17,6 +18,51 @@ class Minimum(NamedTuple):
     converged: bool
 
 
+class Curvature(Protocol):
+    """A positive semi-definite matrix, known only by what it can do."""
+
+    def diagonal(self) -> np.ndarray: ...
+
+    def times(self, values: np.ndarray) -> np.ndarray: ...
+
+    def solve(self, free: np.ndarray, added: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Solve the system of the rising places `free`, with `added` on its diagonal."""
+
+
+class Dense(NamedTuple):
+    """A `Curvature` that is spelled out."""
+
+    matrix: np.ndarray
+
+    def diagonal(self) -> np.ndarray:
+        return np.diag(self.matrix)
+
+    def times(self, values: np.ndarray) -> np.ndarray:
+        return self.matrix @ values
+
+    def solve(self, free: np.ndarray, added: np.ndarray, right: np.ndarray) -> np.ndarray:
+        system = self.matrix.take(free, axis=0).take(free, axis=1)
+        system.flat[:: len(free) + 1] += added
+        return solve_positive(system, right)
+
+
+def conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """Solve a positive definite system by multiplying with it, and say how many products that took."""
+    solution, direction = np.zeros(len(right)), right / diagonal
+    first = remaining = right @ direction
+    for steps in range(100 + 20 * len(right)):
+        if remaining <= _TOLERANCE**2 * first:
+            return solution, steps
+        curved = times(direction)
+        step = remaining / (direction @ curved)
+        solution, right = solution + step * direction, right - step * curved
+        previous, remaining = remaining, right @ (right / diagonal)
+        direction = right / diagonal + remaining / previous * direction
+    raise ArithmeticError("conjugate gradients did not converge")
+
+
 def solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve a positive definite system, scaled to a unit diagonal so that units don't matter."""
     scale = np.sqrt(np.diag(matrix))
@@ -25,28 +71,33 @@ def solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def minimise_with_l1(
-    curvature: np.ndarray, pull: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
+    curvature: Curvature, pull: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None, ridge: float = 0
 ) -> Minimum:
-    """Minimise b'(curvature)b / 2 - pull'b + sum(penalties * |b|), from `start` if given.
+    """Minimise b'(curvature + ridge)b / 2 - pull'b + sum(penalties * |b|), from `start` if given.
 
     An active-set method: guess the signs, solve the linear system that they imply, and correct the
     guess. The objective falls at every step and the result is exact, with true zeros, also for
     strongly correlated terms, on which coordinate descent crawls.
     """
-    scale = np.sqrt(np.diag(curvature))
+    scale = np.sqrt(curvature.diagonal() + ridge)
     used = scale > 0
     scale = np.where(used, scale, 1.0)
-    curvature = curvature / np.outer(scale, scale)
     pull, penalties = pull * used / scale, penalties / scale
     b = np.zeros(len(pull)) if start is None else start * used * scale
 
+    def curved(point: np.ndarray) -> np.ndarray:
+        return (curvature.times(point / scale) + ridge * point / scale) / scale
+
+    def solve(free: np.ndarray, force: np.ndarray) -> np.ndarray:
+        return curvature.solve(free, ridge + _DAMPING * scale[free] ** 2, force * scale[free]) * scale[free]
+
     def objective(point: np.ndarray) -> float:
-        return point @ (curvature @ point / 2 - pull) + penalties @ np.abs(point)
+        return point @ (curved(point) / 2 - pull) + penalties @ np.abs(point)
 
     max_iterations = 100 + 20 * len(b)
     signs_held = True
     for iteration in range(max_iterations):
-        force = pull - curvature @ b
+        force = pull - curved(b)
         signs = np.sign(b)
         excess = np.where(b != 0, np.abs(force - penalties * signs), np.abs(force) - penalties)
         unmet = excess > _TOLERANCE * (np.abs(pull).max(initial=0) + np.abs(b).sum())
@@ -54,7 +105,7 @@ def minimise_with_l1(
             return Minimum(b / scale, iteration, True)
         if signs_held:
             signs = np.where(unmet & (b == 0), np.sign(force), signs)
-        goal = b + _newton_step(curvature, force - penalties * signs, signs, entering=b == 0)
+        goal = b + _newton_step(solve, force - penalties * signs, signs, entering=b == 0)
         crossing = (goal * signs < 0) & (penalties > 0)
         signs_held = not crossing.any()
         if signs_held:
@@ -65,14 +116,12 @@ def minimise_with_l1(
 
 
 def _newton_step(
-    curvature: np.ndarray, force: np.ndarray, signs: np.ndarray, entering: np.ndarray
+    solve: Callable[[np.ndarray, np.ndarray], np.ndarray], force: np.ndarray, signs: np.ndarray, entering: np.ndarray
 ) -> np.ndarray:
     """The step of the signed terms, without those that would enter in the wrong direction."""
     free = np.flatnonzero(signs)
     while True:
-        system = curvature[free][:, free]
-        system.flat[:: len(free) + 1] += _DAMPING
-        moves = np.linalg.solve(system, force[free])
+        moves = solve(free, force[free])
         backwards = entering[free] & (moves * signs[free] < 0)
         if not backwards.any():
             step = np.zeros(len(force))

@@ -52,8 +52,8 @@ def t_critical(dof: ArrayLike, alpha: float = 0.05) -> np.ndarray:
         step = (t_tail(t, 2 * half) - alpha) / (2 * density)
         t += step
         if not (step > 1e-7 * t).any():
-            break
-    return t[places].reshape(np.shape(dof))
+            return t[places].reshape(np.shape(dof))
+    raise ArithmeticError("the search for a critical value did not converge")
 
 
 def _half(dof: ArrayLike) -> np.ndarray:
@@ -76,15 +76,21 @@ def _incomplete_beta(odds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
         value, last_top, last_bottom = (top + even * value) / scale, top / scale, bottom / scale
         if not (np.abs(value - before) > 1e-15 * (10 + a) * value).any():
             break
+    else:
+        raise ArithmeticError("the continued fraction of a tail probability did not converge")
     log_front = -a * np.log1p(odds) - b * np.log1p(1 / odds) - _log_beta(a, b)
     return np.exp(log_front) * value / a
 
 
 def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
     large, small = np.maximum(a, b), np.minimum(a, b)
     both = large + small
     # Two huge log-gammas cancel; the difference of their Stirling series does not.
     stirling = (large - 0.5) * np.log1p(small / large) + small * (np.log(both) - 1)
     stirling += (1 / both - 1 / large) / 12
-    return log_gamma(small) - np.where(large > 1e3, stirling, log_gamma(both) - log_gamma(large))
+    return _log_gamma(small) - np.where(large > 1e3, stirling, _log_gamma(both) - _log_gamma(large))
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    distinct, places = np.unique(values, return_inverse=True)
+    return np.array([math.lgamma(value) for value in distinct])[places].reshape(np.shape(values))

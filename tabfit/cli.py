@@ -21,6 +21,7 @@ from tabfit.plans import (
     model_suite,
     polynomial_study,
     readings,
+    reliability,
     sampling,
     streams,
     tuning,
@@ -39,6 +40,7 @@ _MODULES = (
     tuning,
     polynomial_study,
     explanation,
+    reliability,
     any_table,
     readings,
     design_matrices,
@@ -54,28 +56,43 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 }
 
+# How a job's parameter of each type is read from the command line. Others can only be passed in Python.
+_OPTION_TYPES = {
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "Sequence[float]": {"type": float, "nargs": "+"},
+    "Sequence[str]": {"type": str, "nargs": "*"},
+}
+
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, /, **options: object) -> DataFrame:
     """Run a job, and store what it returns as the table `result` beside its other outputs."""
     job = JOBS[name]
     writes = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return OutputFolder(spark, output_dir, name).table("result", job(spark, data_dir, **writes))
+    return OutputFolder(spark, output_dir, name).table("result", job(spark, data_dir, **writes, **options))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
-    parser = argparse.ArgumentParser(
-        prog="tabfit",
-        description=__doc__,
-        epilog=f"jobs:\n{listing}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
-    parser.add_argument("input", help="the folder that holds the input tables")
-    parser.add_argument("output", help="the folder to write to; a rerun replaces the job's outputs")
-    options = parser.parse_args(arguments)
+    parser = argparse.ArgumentParser(prog="tabfit", description=__doc__)
+    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in JOBS.items():
+        about = inspect.getdoc(job)
+        _add_arguments(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
+    options = vars(parser.parse_args(arguments))
     try:
-        result = run_job(build_session(), options.job, options.input, options.output)
+        result = run_job(build_session(), options.pop("job"), options.pop("input"), options.pop("output"), **options)
     except SchemaError as refusal:
         parser.exit(1, f"tabfit: {refusal}\n")
     result.show()
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.add_argument("input", help="the folder that holds the input tables")
+    command.add_argument("output", help="the folder to write to; a rerun replaces the job's outputs")
+    for name, parameter in inspect.signature(job).parameters.items():
+        reading = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
+        if reading and name not in ("data_dir", "output_dir"):
+            flag = f"--{name.replace('_', '-')}"
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

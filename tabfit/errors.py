@@ -7,7 +7,3 @@ class SchemaError(ValueError):
 
 class NotFittedError(RuntimeError):
     """Something that must first learn from training rows was used before it did."""
-
-
-class DesignTooWideError(ValueError):
-    """The design has too many terms for a method that needs its whole cross-product matrix."""

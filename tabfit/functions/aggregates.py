@@ -24,15 +24,6 @@ def sample_deviation(value: str) -> str:
     return f"sqrt(try_divide({variance(value)} * count({value}), count({value}) - 1))"
 
 
-def sample_skewness(value: str) -> str:
-    """Bias-corrected skewness: null below three values, 0 for a constant column."""
-    n = f"double(count({value}))"
-    return (
-        f"CASE WHEN {n} < 3 THEN NULL WHEN {_is_constant(value)} THEN 0D"
-        f" ELSE skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2) END"
-    )
-
-
 def correlation(a: str, b: str) -> str:
     """Pearson's correlation of two columns that are null together; null if either is constant."""
     ratio = f"try_divide(covar_pop({a}, {b}), sqrt({variance(a)} * {variance(b)}))"

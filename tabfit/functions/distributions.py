@@ -73,16 +73,6 @@ def reported_p(probability: str) -> str:
     return f"if({probability} < {number(tails.SMALLEST_P)}, 0D, {probability})"
 
 
-def t_pvalue(statistic: Column | str, dof: Column | str) -> Column:
-    """The two-sided Student t p-value of each row."""
-    return _vectorised(tails.t_tail)(statistic, dof)
-
-
-def t_critical(dof: Column | str, alpha: float = 0.05) -> Column:
-    """The half-width, in standard errors, of each row's 1 - `alpha` confidence interval."""
-    return _vectorised(lambda values: tails.t_critical(values, alpha))(dof)
-
-
 def f_pvalue(statistic: Column | str, model_dof: Column | str, error_dof: Column | str) -> Column:
     """The upper F tail of each row."""
     return _vectorised(tails.f_tail)(statistic, model_dof, error_dof)

@@ -49,11 +49,5 @@ def soft_threshold(value: str, threshold: str) -> str:
     return f"(signum({value}) * greatest(abs({value}) - ({threshold}), 0D))"
 
 
-def rbf_similarity(left: str, right: str, gamma: float) -> str:
-    """exp(-gamma * squared distance) between two arrays of numbers."""
-    squares = f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))"
-    return f"exp({number(-gamma)} * aggregate({squares}, 0D, (total, square) -> total + square))"
-
-
 def _as_double(column: str) -> str:
     return f"try_cast({ident(column)} AS DOUBLE)"

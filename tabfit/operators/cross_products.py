@@ -7,18 +7,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabfit.algebra.moments import Moments
-from tabfit.errors import DesignTooWideError
+from tabfit.algebra.moments import Moments, Sums
+from tabfit.algebra.sparse_moments import SparseMoments
 from tabfit.frames import aggregate, extend, fetch
-from tabfit.functions.sql import array
-from tabfit.operators.packed import Block, PackedRows, Part
+from tabfit.operators.packed import Block, Layout, PackedRows, Part
 from tabfit.operators.partitioning import in_chunks
 
-# Each task holds one terms-by-terms matrix per part: about 40 MB at this width.
-MAX_TERMS = 2200
+# Up to this many indicators, sums are a whole matrix; beyond, only those of levels that occur together.
+MAX_DENSE_INDICATORS = 512
 
 _EVERYTHING: Part = ("_everything", 0)
 
@@ -29,37 +29,35 @@ def cross_products(packed: PackedRows) -> DataFrame:
     return sums.where("total != 0").select("i", "j", "total")
 
 
-def design_moments(packed: PackedRows) -> Moments:
+def design_moments(packed: PackedRows) -> Sums:
     """The moments of all rows."""
     parts = moments_by_part(_as_one_part(packed), [_EVERYTHING[0]])
-    return parts.get(_EVERYTHING, Moments.empty(packed.layout.n_terms))
+    return parts.get(_EVERYTHING, moments_of(packed.layout))
 
 
-def moments_by_part(packed: PackedRows, columns: Sequence[str]) -> dict[Part, Moments]:
+def moments_by_part(packed: PackedRows, columns: Sequence[str]) -> dict[Part, Sums]:
     """The moments of every part of every one of `columns`, such as folds, from one pass.
 
     A null means that a row is in no part of that column.
     """
-    moments = {}
-    for (column, value), sums in fetch(_sums_by_part(packed, columns)).groupby(["column", "value"]):
-        gram = Moments.empty(packed.layout.n_terms).gram
-        gram[sums["i"], sums["j"]] = gram[sums["j"], sums["i"]] = sums["total"]
-        moments[columns[column], int(value)] = Moments(gram)
-    return moments
+    parts = fetch(_sums_by_part(packed, columns)).groupby(["column", "value"])
+    return {(columns[column], int(value)): moments_of(packed.layout, sums) for (column, value), sums in parts}
 
 
-def sums_of_products(values: Sequence[str]) -> str:
-    """An aggregate of the cross products of 1 and a few `values`. It also works on streams."""
-    terms = ["1D", *values]
-    return array(f"sum({a} * {b})" for i, a in enumerate(terms) for b in terms[i:])
+def moments_of(layout: Layout, sums: pd.DataFrame | None = None) -> Sums:
+    """Read rows of `cross_products`; without any, give the moments of no rows."""
+    i, j, total = np.zeros((3, 0), int) if sums is None else (sums[name].to_numpy() for name in ("i", "j", "total"))
+    if _is_narrow(layout):
+        gram = Moments.empty(layout.n_terms).gram
+        gram[i, j] = gram[j, i] = total
+        return Moments(gram)
+    exclusive = np.zeros(layout.n_terms + 1, bool)
+    exclusive[max(layout.indicators, key=lambda span: span.stop - span.start)] = True
+    return SparseMoments.from_entries(i, j, total, exclusive)
 
 
-def moments_from_sums(sums: Sequence[float | None], origin: np.ndarray | float = 0.0) -> Moments:
-    """Read a result of `sums_of_products` over values from which `origin` was subtracted."""
-    size = int(np.sqrt(2 * len(sums)))
-    gram = np.zeros((size, size))
-    gram[np.triu_indices(size)] = [total or 0.0 for total in sums]
-    return Moments(gram + np.triu(gram, 1).T, origin)
+def _is_narrow(layout: Layout) -> bool:
+    return layout.n_terms - len(layout.monomials) <= MAX_DENSE_INDICATORS
 
 
 def _as_one_part(packed: PackedRows) -> PackedRows:
@@ -67,14 +65,22 @@ def _as_one_part(packed: PackedRows) -> PackedRows:
 
 
 def _sums_by_part(packed: PackedRows, columns: Sequence[str]) -> DataFrame:
-    """Each task sums all of its rows and emits the non-zero entries once; Spark adds those up."""
+    """Each task emits the non-zero sums of all its rows, or of each chunk if they are sparse; Spark adds those up."""
     layout, target = packed.layout, packed.target
-    if layout.n_terms > MAX_TERMS:
-        raise DesignTooWideError(
-            f"{layout.n_terms} terms are more than the {MAX_TERMS} whose cross products fit in memory"
-        )
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(part: tuple[int, int], i: np.ndarray, j: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        places = np.int32([np.full(len(i), part[0]), np.full(len(i), part[1]), i, j])
+        return pa.record_batch([*places, total], ["column", "value", "i", "j", "total"])
+
+    def sum_sparsely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            block = layout.unpack(chunk)
+            for place, column in enumerate(columns):
+                for ((_, value),), rows in _cells(chunk, [column]):
+                    entries = _sparse_products(block.take(rows), target.responses(block.actual[rows]))
+                    yield labelled((place, value), *map(np.concatenate, zip(*entries)))
+
+    def sum_densely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple[int, int], np.ndarray] = defaultdict(float)
         for chunk in in_chunks(batches):
             block = layout.unpack(chunk)
@@ -83,12 +89,11 @@ def _sums_by_part(packed: PackedRows, columns: Sequence[str]) -> DataFrame:
                 products = _upper_products(cell, target.responses(cell.actual))
                 for part in parts:
                     totals[part] += products
-        for (column, value), products in totals.items():
-            i, j = np.int32(np.nonzero(products))
-            labels = {"column": np.full_like(i, column), "value": np.full_like(i, value)}
-            yield pa.record_batch({**labels, "i": i, "j": j, "total": products[i, j]})
+        for part, products in totals.items():
+            yield labelled(part, *np.nonzero(products), products[products != 0])
 
-    partial_sums = packed.frame.mapInArrow(sum_partition, "column int, value int, i int, j int, total double")
+    schema = "column int, value int, i int, j int, total double"
+    partial_sums = packed.frame.mapInArrow(sum_densely if _is_narrow(layout) else sum_sparsely, schema)
     return aggregate(partial_sums, ["column", "value", "i", "j"], total="sum(total)")
 
 
@@ -123,3 +128,24 @@ def _upper_products(block: Block, responses: np.ndarray) -> np.ndarray:
             pairs = np.bincount(slots * later_size + later_slots, minlength=size * later_size)
             products[span, later_span] = pairs.reshape(size, later_size)[1:, 1:]
     return products
+
+
+def _sparse_products(block: Block, responses: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same triangle as lists of i, j and total, in memory that follows the rows and not the levels."""
+    dense = np.vstack([block.monomials(), responses])
+    places = np.append(np.arange(len(dense) - 1), block.layout.n_terms)
+    i, j = np.triu_indices(len(dense))
+    yield places[i], places[j], (dense @ dense.T)[i, j]
+    earlier = []
+    for span, slots in zip(block.layout.indicators, block.slots):
+        codes, present = pd.factorize(slots)
+        terms = np.where(present > 0, present + span.start - 1, -1)
+        for place, values in zip(places, dense):
+            own = terms[terms > 0]
+            yield np.minimum(own, place), np.maximum(own, place), np.bincount(codes, values)[terms > 0]
+        earlier.append((codes, terms))
+        for other_codes, other_terms in earlier:
+            pairs, counts = np.unique(other_codes * len(terms) + codes, return_counts=True)
+            i, j = other_terms[pairs // len(terms)], terms[pairs % len(terms)]
+            both = (i > 0) & (j > 0)
+            yield i[both], j[both], counts[both]

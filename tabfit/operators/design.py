@@ -7,7 +7,7 @@ spelled out as columns: a row carries one code per category instead.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, combinations_with_replacement
 
@@ -23,7 +23,7 @@ from tabfit.roles import require_columns
 
 INTERCEPT = "intercept"
 MAX_INLINE_EFFECTS = 2048
-NO_CATEGORIES = Vocabulary.from_counts((), ())
+NO_CATEGORIES = Vocabulary((), (), ())
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,23 @@ class Design:
         terms = leading.unionByName(project(indicators, "position", "term", kind="'categorical'"))
         return terms if self.vocabulary.local is None else terms.coalesce(1)
 
+    def names(self, positions: Sequence[int]) -> list[str]:
+        """The names of a few terms. A stored vocabulary is asked for those only."""
+        if self.vocabulary.stored is None:
+            terms = self.terms
+        else:
+            wanted = self.term_table(self.vocabulary.stored.sparkSession)
+            terms = dict(wanted.where(f"array_contains({array(positions, 'INT')}, position)").drop("kind").collect())
+        return [terms[position] for position in positions]
+
+    def per_term(self, spark: SparkSession, columns: Mapping[str, object], schema: str) -> DataFrame:
+        """The `term_table` with more `columns`, which hold one value per term or one for all."""
+        values = {**columns, "position": range(self.n_terms)}
+        if self.vocabulary.stored is None:
+            values |= {"term": self.terms, "kind": self.kinds}
+            return local_frame(spark, values, f"position int, term string, kind string, {schema}")
+        return self.term_table(spark).join(local_frame(spark, values, f"position int, {schema}"), "position")
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Append the working columns that the expressions below read. Works on streams as well."""
         coded = self.vocabulary.encode(require_columns(rows, self.inputs))
@@ -163,16 +180,17 @@ class Design:
         }
         scored = encoded
         for category, (start, count) in enumerate(zip(self.indicator_starts, self.indicator_counts)):
-            for index, (name, own) in enumerate(sums.items()):
-                effects = own[start : start + count]
-                if count <= MAX_INLINE_EFFECTS:
-                    parts[name].append(f"{numbers([0.0, *effects])}[{self.slot(category)}]")
-                    continue
-                code, effect = code_column(category), f"_effect{category}_{index}"
-                columns = {code: np.arange(count) + self.drop_first, effect: effects}
-                lookup = local_frame(encoded.sparkSession, columns, f"{code} int, {effect} double")
+            effects = {f"_effect{category}_{at}": own[start : start + count] for at, own in enumerate(sums.values())}
+            if count <= MAX_INLINE_EFFECTS:
+                looked_up = [f"{numbers([0.0, *values])}[{self.slot(category)}]" for values in effects.values()]
+            else:
+                code = code_column(category)
+                schema = ", ".join([f"{code} int", *(f"{effect} double" for effect in effects)])
+                lookup = local_frame(encoded.sparkSession, effects | {code: np.arange(count) + self.drop_first}, schema)
                 scored = join_lookup(scored, lookup, code, "left")
-                parts[name].append(f"coalesce({effect}, 0D)")
+                looked_up = [f"coalesce({effect}, 0D)" for effect in effects]
+            for name, effect in zip(sums, looked_up):
+                parts[name].append(effect)
         others = (name for name in encoded.columns if name not in sums)
         return project(scored, *others, **{name: " + ".join(own) for name, own in parts.items()})
 

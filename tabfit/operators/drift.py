@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,17 +21,18 @@ _GRID_ACCURACY = 2000
 _SCHEMA = "variable string, n_first bigint, n_second bigint, ks_stat double"
 
 
-def shift_tests(first: DataFrame, second: DataFrame, variables: Mapping[str, str]) -> DataFrame:
-    """Per variable: the exact distance, its limiting p-value, and whether that is significant.
-
-    Equal values are counted together before anything is shuffled or ordered.
-    """
-    counts = aggregate(
+def count_values(first: DataFrame, second: DataFrame, variables: Mapping[str, str]) -> DataFrame:
+    """Each different `value` of the variable at each `place`, with its rows `in_first` and `in_second`."""
+    return aggregate(
         _both_sides(first, second, variables),
         ["place", "value"],
         in_first="count_if(_is_first)",
         in_second="count_if(NOT _is_first)",
     )
+
+
+def shift_tests(counts: DataFrame, variables: Collection[str]) -> DataFrame:
+    """Per variable of `count_values`: the exact distance, its limiting p-value, and whether that is significant."""
     shares = with_running_totals(counts, "place", ["value"], {"a": "in_first", "b": "in_second"})
     distances = aggregate(
         shares,
@@ -42,7 +43,7 @@ def shift_tests(first: DataFrame, second: DataFrame, variables: Mapping[str, str
     )
     table = per_variable(distances, variables, ["n_first", "n_second"]).assign(variable=list(variables))
     scaled = "ks_stat * sqrt(try_divide(double(n_first) * n_second, n_first + n_second))"
-    tested = extend(local_frame(first.sparkSession, table, _SCHEMA), p_value=kolmogorov_tail(scaled))
+    tested = extend(local_frame(counts.sparkSession, table, _SCHEMA), p_value=kolmogorov_tail(scaled))
     return extend(tested, p_value=reported_p("p_value"), shifted=f"p_value < {SIGNIFICANCE}")
 
 

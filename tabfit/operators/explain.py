@@ -8,62 +8,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tabfit.algebra.moments import Moments
-from tabfit.frames import aggregate, cached, extend, local_frame, project
+from tabfit.algebra.moments import Sums
+from tabfit.frames import aggregate, cached, extend, fetch, local_frame, project
 from tabfit.functions import aggregates
 from tabfit.functions.sql import array, ident, number, numbers, struct, texts
 from tabfit.operators.design import Design
 from tabfit.operators.models import LinearModel, largest_first
-from tabfit.operators.profile import per_variable
 from tabfit.operators.quantiles import order_statistics
-from tabfit.session import concurrently
 
 # Keeps the 0-to-1 scale of a constant term defined.
 _RANGE_PADDING = 1e-9
 
 
-def describe_terms(
-    design: Design, rows: DataFrame, centres: Sequence[float] | None = None, taught: bool = False
-) -> pd.DataFrame:
-    """Per term over `rows`: `mean`, population `std`, `low`, `high`, and mean `distance` from its centre.
+def term_statistics(design: Design, rows: DataFrame, centres: Sequence[float] = (), taught: bool = False) -> DataFrame:
+    """Per `position`, over `rows`: `mean`, population `std`, `low` and `high`; no statistics without rows.
 
-    If the design was `taught` by these very rows, its own level counts spare reading the categories.
+    The terms before the indicators also get their mean `distance` from their `centres`. If the design was
+    `taught` by these very rows, its own level counts spare reading the categories.
     """
-    n_dense = len(design.monomials)
-    centres = np.zeros(len(design.terms)) if centres is None else np.asarray(centres)
-    values = array(map(design.term_value, range(n_dense)))
-    summaries = aggregate(
-        design.encode(rows).selectExpr(f"posexplode({values}) AS (place, value)"),
-        ["place"],
-        n="count(*)",
+    values = array(map(design.term_value, range(len(design.monomials))))
+    leading = aggregate(
+        design.encode(rows).selectExpr(f"posexplode({values}) AS (position, value)"),
+        ["position"],
         mean=aggregates.mean("value"),
         std=f"sqrt({aggregates.variance('value')})",
         low="min(value)",
         high="max(value)",
-        distance=f"avg(abs(value - {numbers(centres[:n_dense])}[place]))",
+        distance=f"avg(abs(value - get({numbers(centres)}, position)))",
     )
-
-    def count_ones() -> list[int]:
-        vocabulary = design.vocabulary
-        counts = dict(zip(vocabulary.columns, vocabulary.counts if taught else vocabulary.counts_in(rows)))
-        return [counts[column][level] for column, level in design.indicator_levels]
-
-    dense, ones = concurrently(rows.sparkSession, lambda: per_variable(summaries, range(n_dense)), count_ones)
-    share, centre = np.divide(ones, dense["n"][0]), centres[n_dense:]
-    indicators = {
-        "mean": share,
-        "std": np.sqrt(share * (1 - share)),
-        "low": np.floor(share),
-        "high": np.ceil(share),
-        "distance": share * np.abs(1 - centre) + (1 - share) * np.abs(centre),
-    }
-    return pd.DataFrame({name: np.append(dense[name], values) for name, values in indicators.items()})
+    counted = design if taught else replace(design, vocabulary=design.vocabulary.counted_in(rows))
+    levels = counted.level_table(rows.sparkSession).where("position IS NOT NULL" if design.indicators else "false")
+    shares = project(levels, "position", mean=f"try_divide(n_rows, {number(rows.count())})")
+    indicators = extend(shares, std="sqrt(mean * (1 - mean))", low="double(floor(mean))", high="double(ceil(mean))")
+    return leading.unionByName(indicators, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -82,16 +65,18 @@ class Explanation:
 
     @classmethod
     def of(
-        cls, model: LinearModel, background: Moments, rows: DataFrame, limit: int, taught: bool = False
+        cls, model: LinearModel, background: Sums, rows: DataFrame, limit: int, taught: bool = False
     ) -> Explanation:
-        """Rank the terms by mean absolute SHAP value over `rows`; see `describe_terms` for `taught`."""
+        """Rank the terms by mean absolute SHAP value over `rows`; see `term_statistics` for `taught`."""
         centres, coefficients = np.append(1.0, background.mean[:-1]), model.fit.coefficients
-        terms = describe_terms(model.design, rows, centres, taught).assign(
-            position=range(len(centres)), term=model.design.terms, coefficient=coefficients, centre=centres
-        )
-        terms["mean_abs_shap"] = terms["distance"] * np.abs(coefficients)
-        top = terms.iloc[largest_first(terms["mean_abs_shap"].to_numpy(), limit)]
-        return cls(model, rows, float(centres @ coefficients), top.assign(rank=range(1, len(top) + 1)))
+        statistics = term_statistics(model.design, rows, centres[: len(model.design.monomials)], taught)
+        terms = fetch(statistics).set_index("position").reindex(range(len(centres))).reset_index()
+        of_indicators = terms["mean"] * np.abs(1 - centres) + (1 - terms["mean"]) * np.abs(centres)
+        shaps = terms["distance"].fillna(of_indicators).to_numpy() * np.abs(coefficients)
+        terms = terms.assign(coefficient=coefficients, centre=centres, mean_abs_shap=shaps)
+        top = terms.iloc[largest_first(shaps, limit)]
+        top = top.assign(rank=range(1, len(top) + 1), term=model.design.names(top["position"]))
+        return cls(model, rows, float(centres @ coefficients), top)
 
     def importance(self) -> DataFrame:
         """The top terms with their rank, coefficient and mean absolute SHAP value."""

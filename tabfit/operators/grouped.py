@@ -10,7 +10,7 @@ far less than their cross products would weigh, and without the digits that squa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tabfit.algebra.estimators import ElasticNet
 from tabfit.algebra.least_squares import DEPENDENCE, LeastSquares, factor_of_rows
-from tabfit.algebra.penalised import minimise_with_l1
+from tabfit.algebra.penalised import Dense, minimise_with_l1
 from tabfit.frames import project
 from tabfit.functions.sql import ident
 from tabfit.operators.partitioning import in_chunks
@@ -73,12 +73,25 @@ class Groups:
 
     def least_squares(self, set_aside: np.ndarray | None = None) -> LeastSquares:
         """Fit each group's target on its terms, leaving out those marked in `set_aside`."""
-        columns = self.rows[:, :, :-1].copy()
-        if set_aside is not None:
-            columns[:, :, :-1] *= ~set_aside[:, None, :]
-        floors = np.square(columns).sum(axis=1) * ([DEPENDENCE] * self.n_terms + [_EXACT_FIT])
-        factor = factor_of_rows(columns, floors)
-        return LeastSquares.from_factor(factor, self.n, self.centred_squares[:, -1], set_aside)
+        return LeastSquares.from_factor(self._factor(set_aside), self.n, self.centred_squares[:, -1], set_aside)
+
+    def shortest_fit(self, set_aside: np.ndarray | None = None) -> LeastSquares:
+        """Like `least_squares`, but with the shortest solution and a factor of the Moore-Penrose inverse.
+
+        Both are the ordinary ones, projected onto the span of the factor's rows.
+        """
+        factor = self._factor(set_aside)
+        solved = LeastSquares.from_factor(factor, self.n, self.centred_squares[:, -1], set_aside)
+        unused = solved.dependent | solved.set_aside
+        used_first = np.argsort(unused, axis=-1, kind="stable")
+        spanning = np.take_along_axis(factor[:, :-1, :-1], used_first[:, :, None], axis=1).mT
+        # Householder reflections keep the digits of small terms only if the large ones come first.
+        by_size = np.argsort(-np.abs(spanning).max(axis=-1), axis=-1)[:, :, None]
+        basis = np.linalg.qr(np.take_along_axis(spanning, by_size, axis=1)).Q * ~np.sort(unused)[:, None, :]
+        basis = np.take_along_axis(basis, np.argsort(by_size, axis=1), axis=1)
+        projection = np.where(unused.any(axis=-1)[:, None, None], basis @ basis.mT, np.eye(self.n_terms))
+        coefficients = (projection @ solved.coefficients[:, :, None])[:, :, 0]
+        return replace(solved, coefficients=coefficients, inverse_factor=projection @ solved.inverse_factor)
 
     def residual_sums(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sum of each group's residuals under `coefficients`, and the sum of their squares."""
@@ -91,7 +104,7 @@ class Groups:
         products = np.einsum("ghi,ghj->gij", self.rows, self.rows) / self.n[:, None, None]
         ridge = np.diag(model.l2 * penalised)
         minima = [
-            minimise_with_l1(gram[:-2, :-2] + ridge, gram[:-2, -2], model.l1 * penalised) for gram in products
+            minimise_with_l1(Dense(gram[:-2, :-2] + ridge), gram[:-2, -2], model.l1 * penalised) for gram in products
         ]
         coefficients, iterations, converged = map(np.array, zip(*minima))
         return {
@@ -101,6 +114,12 @@ class Groups:
             "converged": converged,
         }
 
+    def _factor(self, set_aside: np.ndarray | None) -> np.ndarray:
+        columns = self.rows[:, :, :-1].copy()
+        if set_aside is not None:
+            columns[:, :, :-1] *= ~set_aside[:, None, :]
+        return factor_of_rows(columns, np.square(columns).sum(axis=1) * ([DEPENDENCE] * self.n_terms + [_EXACT_FIT]))
+
 
 def factorise(
     rows: DataFrame, keys: Sequence[str], terms: str, target: str, usable: str = "true"

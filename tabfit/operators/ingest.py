@@ -17,6 +17,7 @@ from tabfit.functions.csv_text import decimal, is_sound, leading_fields, unless_
 from tabfit.functions.sql import array, text, texts
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.partitioning import join_lookup
+from tabfit.sources.scratch import stored
 
 LINES_PER_BLOCK = 1 << 14
 
@@ -47,10 +48,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
-def check_headers(lines: DataFrame, expected: FileFormat) -> DataFrame:
+def read_headers(lines: DataFrame) -> DataFrame:
+    """The `names` in each file's first line; none if it is empty or unreadable."""
+    names = f"transform(fields, field -> {unquoted('field')})"
+    readable = f"line != '' AND {is_sound('line', 'fields')}"
+    return project(_with_fields(lines.where("line_no = 1")), "file_name", names=f"if({readable}, {names}, {texts([])})")
+
+
+def check_headers(headers: DataFrame, lines: DataFrame, expected: FileFormat) -> DataFrame:
     """Per file: its data lines, what its header lacks and adds, and what it can be used for."""
     files = aggregate(lines, ["file_name"], n_lines="count_if(line_no > 1 AND line != '')")
-    named = extend(files.join(_headers(lines), "file_name", "left"), names=f"coalesce(names, {texts([])})")
+    named = extend(files.join(headers, "file_name", "full").na.fill(0), names=f"coalesce(names, {texts([])})")
     return project(
         extend(named, missing=_missing(expected)),
         "file_name",
@@ -63,14 +71,15 @@ def check_headers(lines: DataFrame, expected: FileFormat) -> DataFrame:
     )
 
 
-def parse_files(lines: DataFrame, expected: FileFormat) -> tuple[DataFrame, DataFrame]:
-    """Divide the non-empty data lines into typed rows, and rejected lines with their `reason`.
+def parse_lines(headers: DataFrame, lines: DataFrame, expected: FileFormat) -> DataFrame:
+    """Parse each non-empty data line, once, into typed columns; a rejected one keeps its `line` and a `reason`.
 
     A file that lacks a feature is rejected whole. Where it lacks the id or the target, those are
-    null. Of equal names the first counts, and a value that is no number becomes null.
+    null. Of equal names the first counts, and a value that is no number becomes null. The columns
+    `own_id` and `generated` are for `with_record_ids`.
     """
     layouts = project(
-        _headers(lines).where(f"size({_missing(expected)}) = 0"),
+        headers.where(f"size({_missing(expected)}) = 0"),
         "file_name",
         width="size(names)",
         places=array(_place_of(name) for name in expected.columns),
@@ -82,16 +91,15 @@ def parse_files(lines: DataFrame, expected: FileFormat) -> tuple[DataFrame, Data
         " WHEN size(fields) != width THEN 'wrong field count' END",
     )
     places = range(len(expected.columns))
-    keys = ("file_name", "line_no")
-    accepted = classified.where("reason IS NULL")
-    written = project(accepted, *keys, **{f"f{at}": f"get(fields, places[{at}])" for at in places})
-    plain = project(written, *keys, **{f"f{at}": unquoted(f"f{at}") for at in places})
+    kept = ("file_name", "line_no", "reason", "line", "generated")
+    marked = extend(classified, line="if(reason IS NULL, NULL, line)", generated="places[0] < 0")
+    written = project(marked, *kept, **{f"f{at}": f"get(fields, places[{at}])" for at in places})
+    plain = project(written, *kept, **{f"f{at}": unquoted(f"f{at}") for at in places})
     typed = {
         name: decimal(f"f{at}") if name in expected.numbers else unless_missing(f"f{at}")
         for at, name in enumerate(expected.columns)
     }
-    rejected = classified.where("reason IS NOT NULL").select(*keys, "reason", "line")
-    return project(plain, *keys, **typed), rejected
+    return project(plain, *kept, own_id="nullif(f0, '')", **typed)
 
 
 def column_roles(
@@ -117,7 +125,7 @@ def column_roles(
         n_values="count(value)",
         n_not_numeric=f"count(value) - count({decimal('value')})",
     )
-    columns = _headers(lines).selectExpr(
+    columns = read_headers(lines).selectExpr(
         "file_name", "size(names) AS width", "posexplode(names) AS (position, column_name)"
     )
     counted = columns.join(counts, ["file_name", "width", "position"], "left").na.fill(0)
@@ -141,27 +149,19 @@ def column_roles(
 
 def record_ids(lines: DataFrame, id_name: str) -> DataFrame:
     """A text `id` for every well-formed record: its own, or its `generated` number in its file."""
-    layouts = project(_headers(lines), "file_name", width="size(names)", place=_place_of(id_name))
+    layouts = project(read_headers(lines), "file_name", width="size(names)", place=_place_of(id_name))
     paired = join_lookup(_data_lines(lines), layouts, "file_name")
     records = _sound_records(paired).where("size(fields) = width")
-    keys = ("file_name", "line_no")
-    own = project(
-        records.where("place >= 0"), *keys, id=f"nullif({unquoted('fields[place]')}, '')", generated="false"
-    )
-    numbered = with_running_totals(
-        records.where("place < 0").select(*keys),
-        "file_name",
-        ["line_no"],
-        {"number": "1"},
-        block=f"line_no DIV {LINES_PER_BLOCK}",
-    )
-    return own.unionByName(project(numbered, *keys, id="string(number)", generated="true"))
+    own_id = f"nullif({unquoted('get(fields, place)')}, '')"
+    return with_record_ids(stored(project(records, "file_name", "line_no", own_id=own_id, generated="place < 0")))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """The `names` of each file that has a readable header."""
-    records = _sound_records(lines.where("line_no = 1 AND line != ''"))
-    return project(records, "file_name", names=f"transform(fields, field -> {unquoted('field')})")
+def with_record_ids(records: DataFrame) -> DataFrame:
+    """Turn `own_id` into `id`, which is a record's number in its file where it is to be `generated`."""
+    block = f"line_no DIV {LINES_PER_BLOCK}"
+    numbered = with_running_totals(records.where("generated"), "file_name", ["line_no"], {"number": "1"}, block)
+    generated = extend(numbered, own_id="string(number)").select(records.columns)
+    return records.where("NOT generated").unionByName(generated).withColumnRenamed("own_id", "id")
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

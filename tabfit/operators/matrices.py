@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.estimators import ElasticNet
+from tabfit.algebra.tails import reported_p, t_tail
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.sql import number
 from tabfit.functions.values import finite
@@ -22,6 +23,8 @@ from tabfit.operators.regression import VIF_LIMIT
 NEGLIGIBLE_ENTRY = 1e-12
 NEGLIGIBLE_MEAN = 1e-10
 VARIANCE_TOLERANCE = 0.2
+# Keeps the tests of an exact fit defined.
+SMALLEST_VARIANCE = 1e-15
 
 _LENGTH = "coalesce(array_size(x), 0)"
 # NaN sorts above infinity, and looking for an absent value gives null if any entry is null.
@@ -118,6 +121,33 @@ def least_squares_fits(factors: DataFrame) -> DataFrame:
     return solve_groups(factors, ["design", "n"], solve, schema).withColumnRenamed("n", "n_rows")
 
 
+def significant_columns(factors: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Per design and position: its p-value in the shortest least-squares fit, and a refit on those `kept`.
+
+    Any rank will do. Position 0 is always kept, and of the others the significant ones, or else the best.
+    """
+
+    def solve(groups: Groups) -> dict[str, np.ndarray]:
+        full = groups.shortest_fit()
+        rank = (~full.dependent).sum(axis=-1)
+        dof = np.maximum(groups.n - rank, 1)
+        noise = np.where(groups.n > rank, full.rss, 0.0) / dof
+        t_stats = full.coefficients / np.sqrt(np.maximum(noise[:, None] * full.unit_variance, SMALLEST_VARIANCE))
+        p_values = np.where(groups.largest_entries > 0, reported_p(t_tail(t_stats, dof[:, None])), 1.0)
+        kept = p_values < threshold
+        kept[:, 0] = True
+        if groups.n_terms > 1:
+            kept[np.arange(len(kept)), 1 + p_values[:, 1:].argmin(axis=-1)] = True
+        refit = groups.shortest_fit(set_aside=~kept).coefficients
+        return {"rank": rank, "dof": dof, "p_value": p_values, "kept": kept, "coefficient": np.where(kept, refit, 0.0)}
+
+    schema = "rank int, dof bigint, p_value array<double>, kept array<boolean>, coefficient array<double>"
+    by_position = solve_groups(factors, ["design", "n"], solve, schema).selectExpr(
+        "design", "posexplode(arrays_zip(p_value, kept, coefficient)) AS (position, own)", "n AS n_rows", "rank", "dof"
+    )
+    return by_position.select("design", "position", "n_rows", "rank", "dof", "own.*")
+
+
 def elastic_net_fits(factors: DataFrame, model: ElasticNet) -> DataFrame:
     """Per design: the elastic net's coefficients and objective, and how its search went."""
     schema = "coefficients array<double>, objective double, iterations int, converged boolean"

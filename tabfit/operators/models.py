@@ -13,11 +13,14 @@ from tabfit.algebra.least_squares import ratio
 from tabfit.frames import extend, local_frame, project
 from tabfit.functions.sql import ident
 from tabfit.functions.values import is_finite
-from tabfit.operators.cross_products import MAX_TERMS, design_moments
+from tabfit.operators.cross_products import design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.wide_ridge import fit_wide_ridge
 
+# Beyond this many terms, a lone ridge fit takes more passes instead of collecting the cross products.
+MAX_ONE_PASS_TERMS = 50_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -38,18 +41,13 @@ class LinearModel:
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Every term's position, name, kind and coefficient."""
-        columns = {"position": range(self.design.n_terms), "coefficient": self.fit.coefficients}
-        coefficients = local_frame(spark, columns, "position int, coefficient double")
-        return self.design.term_table(spark).join(coefficients, "position")
+        return self.design.per_term(spark, {"coefficient": self.fit.coefficients}, "coefficient double")
 
 
 def fit_model(design: Design, rows: DataFrame, target: Target, estimator: Estimator) -> LinearModel:
-    """Fit one model on the rows that have a target, in one pass.
-
-    A design too wide for that can still be fitted by ridge, iteratively.
-    """
+    """Fit one model on the rows that have a target, in one pass unless it is ridge on very many terms."""
     packed = pack(design, rows.where(is_finite(target.column)), target)
-    if design.n_terms > MAX_TERMS and isinstance(estimator, Ridge) and estimator.penalty > 0:
+    if design.n_terms > MAX_ONE_PASS_TERMS and isinstance(estimator, Ridge) and estimator.penalty > 0:
         return LinearModel(design, target, fit_wide_ridge(packed, estimator))
     return LinearModel(design, target, estimator.fit(design_moments(packed)))
 
@@ -73,14 +71,20 @@ def largest_first(values: np.ndarray, limit: int) -> np.ndarray:
 
 
 def importance_table(
-    spark: SparkSession, fits: Mapping[str, tuple[Sequence[str], Fit]], limit: int
+    spark: SparkSession,
+    design: Design,
+    fits: Mapping[str, Fit],
+    limit: int,
+    positions: Mapping[str, Sequence[int]] | None = None,
 ) -> DataFrame:
-    """The `limit` largest coefficients of each successful fit, given with its term names."""
+    """The `limit` largest coefficients of each successful fit. `positions` gives its terms, if not all."""
     ranked = [
-        {"model": model, "rank": rank, "term": terms[place], "coefficient": fit.coefficients[place]}
-        for model, (terms, fit) in fits.items()
+        {"model": model, "rank": rank, "place": place, "coefficient": fit.coefficients[place]}
+        for model, fit in fits.items()
         if fit.success
         for rank, place in enumerate(largest_first(fit.coefficients, limit), start=1)
     ]
+    names = design.names([positions[row["model"]][row["place"]] if positions else row["place"] for row in ranked])
+    ranked = [row | {"term": name} for row, name in zip(ranked, names)]
     table = local_frame(spark, ranked, "model string, rank int, term string, coefficient double")
     return extend(table, abs_coefficient="abs(coefficient)")

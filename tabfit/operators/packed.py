@@ -123,7 +123,10 @@ class Block:
         product = row_products(self.monomials().T, weights[: len(self.layout.monomials)])
         nothing = np.zeros((1, weights.shape[1]))
         for span, slots in zip(self.layout.indicators, self.slots):
-            product += np.concatenate([nothing, weights[span]]).take(slots, axis=0)
+            if span.stop - span.start <= len(self):
+                product += np.concatenate([nothing, weights[span]]).take(slots, axis=0)
+            else:
+                product += np.where(slots[:, None] > 0, weights[span.start - 1 + slots], nothing)
         return product
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:

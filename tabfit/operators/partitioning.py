@@ -15,6 +15,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # Once this many of the commonest keys are salted, no other key holds a thousandth of the rows.
 SALTED_KEYS = 1000
 ROWS_PER_SALT = 1 << 20
+STREAM_SALTS = 32
 ROWS_PER_RUN = 1 << 16
 CHUNK_BYTES = 8 << 20
 
@@ -48,12 +49,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join `rows`, in which one key may be very common, to a table with one row per key.
 
     The lookup is measured, and broadcast if it is small. Otherwise the join is shuffled, with the
-    commonest keys salted in proportion to their rows. A stream is joined plainly, batch by batch.
+    commonest keys salted in proportion to their rows. A stream cannot be counted, so all its keys are salted.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
-        return rows.join(lookup, key, how)
+        scattered = extend(rows, _salt=f"pmod(spark_partition_id(), {STREAM_SALTS})")
+        copied = extend(lookup, _salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
+        return scattered.join(copied, [key, "_salt"], how).drop("_salt")
     salts = aggregate(rows, [key], _salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))")
     commonest = F.broadcast(materialise(salts.orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
 

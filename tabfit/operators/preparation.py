@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.errors import NotFittedError
-from tabfit.frames import project
+from tabfit.frames import aggregate, project
 from tabfit.functions.sql import any_of
 from tabfit.functions.values import finite, is_missing
 from tabfit.operators.design import Design
@@ -19,7 +19,7 @@ from tabfit.roles import Roles, require_columns
 from tabfit.session import concurrently
 from tabfit.sources.files import has_document, read_document, write_document
 
-MISSING_METHODS = ("median", "listwise")
+MISSING_METHODS = ("median", "mean", "listwise")
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Recipe:
 
     `missing` is `median` (fill numerics with their median and categories with 'Unknown') or
     `listwise` (drop every incomplete row). Numerics become ln(1 + max(x, 0)) with `log_numerics`,
-    and are then z-scored with `scale`.
+    and are then z-scored with `scale`. `mean` is an older name for `median`, and also fills medians.
     """
 
     missing: str = "median"
@@ -70,14 +70,10 @@ class Preparation:
     @property
     def label_design(self) -> Design:
         """The intercept, the prepared numerics, and each category's code as one z-scored term."""
-        design = self.design
-        codes = {}
-        for category, levels in enumerate(self.vocabulary.counts):
-            weights = list(levels.values()) or [1]
-            mean = np.average(np.arange(len(weights)), weights=weights)
-            variance = np.average((np.arange(len(weights)) - mean) ** 2, weights=weights)
-            name = self.roles.categories[category]
-            codes[name] = standardised(code_column(category), mean, np.sqrt(variance))
+        design, codes = self.design, {}
+        for category, (n, total, squares) in enumerate(_code_sums(design.vocabulary)):
+            mean, deviation = total / max(n, 1), math.sqrt(n * squares - total**2) / max(n, 1)
+            codes[self.roles.categories[category]] = standardised(code_column(category), mean, deviation)
         return replace(design, numerics=design.numerics | codes, indicators=False)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -149,3 +145,13 @@ def fit_preparations(
         Preparation(roles, recipe, tuple(map(states.get, group)), vocabularies[within])
         for (recipe, within), group in zip(variants, requests)
     ]
+
+
+def _code_sums(vocabulary: Vocabulary) -> list[list[int]]:
+    """Per category, the exact sums over the training rows of its code to the powers 0, 1 and 2."""
+    if vocabulary.stored is None:
+        counts = [list(enumerate(levels.values())) for levels in vocabulary.counts]
+        return [[sum(n * code**power for code, n in own) for power in range(3)] for own in counts]
+    n_rows = "CAST(n_rows AS DECIMAL(18, 0))"
+    sums = {"n": f"sum({n_rows})", "total": f"sum({n_rows} * code)", "squares": f"sum({n_rows} * code * code)"}
+    return [list(map(int, row[1:])) for row in sorted(aggregate(vocabulary.stored, ["category"], **sums).collect())]

@@ -30,10 +30,13 @@ def finite_columns(columns: Sequence[str]) -> dict[str, str]:
     return {name: finite(name) for name in columns}
 
 
-def long_values(rows: DataFrame, variables: Mapping[str, str], *keep: str) -> DataFrame:
-    """One row per non-null `value`, with the `place` of its variable and the columns `keep`."""
+def long_values(rows: DataFrame, variables: Mapping[str, str], *keep: str, copies: str = "1L") -> DataFrame:
+    """One row per non-null `value`, with the `place` of its variable and the columns `keep`.
+
+    Where `rows` are counts of values, `copies` says how many rows of the original table each stands for.
+    """
     values = f"posexplode({array(variables.values())}) AS (place, value)"
-    return rows.selectExpr(*map(ident, keep), values).where("value IS NOT NULL")
+    return rows.selectExpr(*map(ident, keep), f"{copies} AS copies", values).where("value IS NOT NULL")
 
 
 def per_variable(summary: DataFrame, variables: Sized, counts: Sequence[str] = ()) -> pd.DataFrame:
@@ -43,8 +46,13 @@ def per_variable(summary: DataFrame, variables: Sized, counts: Sequence[str] = (
 
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
-    """One row: how many rows there are, how many differ, and how many repeat another in full."""
-    copies = aggregate(rows, rows.columns, _copies="count(*)")
+    """One row: how many rows there are, how many differ, and how many repeat another in full.
+
+    Only a 128-bit hash of each row is shuffled. Hashing skips nulls, so their places are hashed as well.
+    """
+    cells = ", ".join(f"{ident(name)}, {ident(name)} IS NULL" for name in rows.columns)
+    hashed = project(rows, high=f"xxhash64(0, {cells})", low=f"xxhash64(1, {cells})")
+    copies = aggregate(hashed, ["high", "low"], _copies="count(*)")
     counts = aggregate(copies, n_rows="coalesce(sum(_copies), 0)", n_distinct="count(*)")
     return extend(counts, n_duplicates="n_rows - n_distinct")
 
@@ -75,28 +83,19 @@ class Profile:
     rows: DataFrame
     variables: Mapping[str, str]
     summary: pd.DataFrame
+    copies: str
 
     @classmethod
-    def of(cls, rows: DataFrame, variables: Mapping[str, str]) -> Profile:
-        moments = aggregate(
-            long_values(rows, variables),
-            ["place"],
-            n="count(*)",
-            min_value="min(value)",
-            max_value="max(value)",
-            mean=aggregates.mean("value"),
-            std=aggregates.sample_deviation("value"),
-            deviation=f"sqrt({aggregates.variance('value')})",
-            skew=aggregates.sample_skewness("value"),
-        )
+    def of(cls, rows: DataFrame, variables: Mapping[str, str], copies: str = "1L") -> Profile:
+        """Profile the rows; see `long_values` for `copies`."""
         summary, quartiles = concurrently(
             rows.sparkSession,
-            lambda: per_variable(moments, variables, counts=["n"]),
-            lambda: quantiles(rows, variables, [0.25, 0.5, 0.75]),
+            lambda: _moments(long_values(rows, variables, copies=copies), variables),
+            lambda: quantiles(rows, variables, [0.25, 0.5, 0.75], copies),
         )
         summary[["q1", "median", "q3"]] = list(quartiles.values())
         summary = summary.assign(variable=list(variables), iqr=summary["q3"] - summary["q1"])
-        return cls(rows, variables, summary)
+        return cls(rows, variables, summary, copies)
 
     def with_tails(self) -> pd.DataFrame:
         """`summary` with box-plot whiskers and the counts of outliers, from one more pass."""
@@ -105,9 +104,9 @@ class Profile:
             ["place"],
             lowest_inside="min(if(below, NULL, value))",
             highest_inside="max(if(above, NULL, value))",
-            n_below="count_if(below)",
-            n_above="count_if(above)",
-            z_outliers=f"count_if(abs(z_score) > {Z_LIMIT})",
+            n_below="sum(if(below, copies, 0))",
+            n_above="sum(if(above, copies, 0))",
+            z_outliers=f"sum(if(abs(z_score) > {Z_LIMIT}, copies, 0))",
         )
         table = self.summary.join(per_variable(tails, self.variables, ["n_below", "n_above", "z_outliers"]))
         return table.assign(
@@ -136,7 +135,7 @@ class Profile:
             return f"{numbers(values)}[place]"
 
         return extend(
-            long_values(self.rows, self.variables, *keep),
+            long_values(self.rows, self.variables, *keep, copies=self.copies),
             below=f"value < {own(summary['q1'] - FENCE_IQRS * summary['iqr'])}",
             above=f"value > {own(summary['q3'] + FENCE_IQRS * summary['iqr'])}",
             z_score=f"try_divide(value - {own(summary['mean'])}, {own(summary['deviation'])})",
@@ -170,13 +169,15 @@ def correlations(rows: DataFrame, variables: Mapping[str, str]) -> pd.DataFrame:
     return pd.concat([upper, lower], ignore_index=True)
 
 
-def equal_width_bins(rows: DataFrame, variables: Mapping[str, str], bins: Mapping[str, int]) -> pd.DataFrame:
+def equal_width_bins(
+    rows: DataFrame, variables: Mapping[str, str], bins: Mapping[str, int], copies: str = "1L"
+) -> pd.DataFrame:
     """Count each variable into its number of `bins` between its extremes, empty bins included.
 
     Gives `variable`, `bin`, `left_edge`, `right_edge` and `n`. Only the last bin includes its right
     edge. The range of a constant variable is widened by 0.5 on each side.
     """
-    values = long_values(rows, variables)
+    values = long_values(rows, variables, copies=copies)
     margin = "if(min(value) = max(value), 0.5D, 0D)"
     extremes = aggregate(values, ["place"], low=f"min(value) - {margin}", high=f"max(value) + {margin}")
     ranges = per_variable(extremes, variables).assign(variable=list(variables))
@@ -184,7 +185,7 @@ def equal_width_bins(rows: DataFrame, variables: Mapping[str, str], bins: Mappin
     count, low, span = (f"{numbers(ranges[name])}[place]" for name in ("bins", "low", "span"))
     position = f"try_divide({count} * (value - {low}), {span})"
     binned = extend(values, bin=f"bigint(least(floor({position}), {count} - 1))")
-    counts = fetch(aggregate(binned, ["place", "bin"], n="count(*)"))
+    counts = fetch(aggregate(binned, ["place", "bin"], n="sum(copies)"))
 
     grid = ranges.dropna().reset_index()
     grid = grid.assign(bin=grid["bins"].map(range)).explode("bin").astype({"bin": "int64"})
@@ -214,3 +215,20 @@ def sketch_profile(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
         "column_name string, n bigint, min_value double, max_value double,"
         " q1 double, median double, q3 double, n_unique bigint",
     )
+
+
+def _moments(values: DataFrame, variables: Sized) -> pd.DataFrame:
+    """Counts, extremes and means from one pass, and deviations and skew around those means from a second."""
+    mean = "if(min(value) = max(value), min(value), sum(copies * value) / sum(copies))"
+    first = aggregate(values, ["place"], n="sum(copies)", min_value="min(value)", max_value="max(value)", mean=mean)
+    summary = per_variable(first, variables, counts=["n"])
+    offsets = extend(values, offset=f"value - {numbers(summary['mean'])}[place]")
+    powers = {f"m{power}": f"sum(copies * pow(offset, {power})) / sum(copies)" for power in (2, 3)}
+    second = project(
+        aggregate(offsets, ["place"], n="double(sum(copies))", **powers),
+        "place",
+        std="sqrt(try_divide(m2 * n, n - 1))",
+        deviation="sqrt(m2)",
+        skew="if(n < 3, NULL, nvl(try_divide(m3, pow(m2, 1.5)), 0) * sqrt(n * (n - 1)) / (n - 2))",
+    )
+    return summary.join(per_variable(second, variables))

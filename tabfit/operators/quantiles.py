@@ -33,11 +33,11 @@ class OrderStatistics:
 
 
 def quantiles(
-    rows: DataFrame, variables: Mapping[str, str], shares: Sequence[float]
+    rows: DataFrame, variables: Mapping[str, str], shares: Sequence[float], copies: str = "1L"
 ) -> dict[str, list[float]]:
     """Exact quantiles, interpolated at position share * (n - 1); NaN where there are no values.
 
-    `variables` maps names to expressions whose values are finite or null.
+    `variables` maps names to expressions whose values are finite or null. Each row counts `copies` times.
     """
 
     def neighbours(n: int) -> list[int]:
@@ -52,15 +52,15 @@ def quantiles(
 
     return {
         name: [interpolate(found, share) for share in shares]
-        for name, found in order_statistics(rows, variables, neighbours).items()
+        for name, found in order_statistics(rows, variables, neighbours, copies).items()
     }
 
 
 def order_statistics(
-    rows: DataFrame, variables: Mapping[str, str], ranks: Callable[[int], Iterable[int]]
+    rows: DataFrame, variables: Mapping[str, str], ranks: Callable[[int], Iterable[int]], copies: str = "1L"
 ) -> dict[str, OrderStatistics]:
     """Find, for every variable, the values at `ranks(n)`, where n is its number of values."""
-    values = project(rows, **{f"v{i}": value for i, value in enumerate(variables.values())})
+    values = project(rows, **{f"v{i}": value for i, value in enumerate(variables.values())}, copies=copies)
     found = [OrderStatistics() for _ in variables]
     # Maps (variable, low, high) to its open ranks, each with its rank among the values in there.
     windows: dict[tuple[int, float, float], dict[int, int]] = {}
@@ -78,7 +78,7 @@ def order_statistics(
             else:
                 windows.setdefault((variable, lows[at], highs[at]), {})[rank] = inside
 
-    for variable, buckets in _count_buckets(values, values.columns, _FIRST_BUCKETS).items():
+    for variable, buckets in _count_buckets(values, values.columns[:-1], _FIRST_BUCKETS).items():
         found[variable].n = int(buckets["size"].sum())
         narrow(variable, buckets, {rank: rank for rank in ranks(found[variable].n)})
 
@@ -105,7 +105,7 @@ def _count_buckets(values: DataFrame, slots: Sequence[str], bucket: str) -> dict
     """For each of the expressions `slots` that has values: its buckets' sizes and extremes."""
     if not slots:
         return {}
-    long = values.selectExpr(f"posexplode({array(slots)}) AS (slot, value)")
+    long = values.selectExpr("copies", f"posexplode({array(slots)}) AS (slot, value)")
     bucketed = extend(long.where("value IS NOT NULL"), bucket=bucket)
-    counts = aggregate(bucketed, ["slot", "bucket"], size="count(*)", low="min(value)", high="max(value)")
+    counts = aggregate(bucketed, ["slot", "bucket"], size="sum(copies)", low="min(value)", high="max(value)")
     return dict(iter(fetch(counts).sort_values("bucket").groupby("slot")))

@@ -1,8 +1,8 @@
-"""Least squares on columns that are numeric already, with its statistics and validation."""
+"""Least squares on columns that are numeric already, with its statistics."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,26 +10,26 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.algebra.estimators import Estimator, Lasso, Ridge
+from tabfit.algebra.estimators import Lasso, Ridge
 from tabfit.algebra.least_squares import LeastSquares, ratio
 from tabfit.algebra.moments import Moments
-from tabfit.frames import aggregate, extend, fetch, local_frame, project
+from tabfit.frames import aggregate, extend, local_frame, project
 from tabfit.functions import aggregates
 from tabfit.functions.distributions import f_pvalue, reported_p
-from tabfit.functions.sql import all_of, array, ident, number, numbers, struct
+from tabfit.functions.sql import all_of, array, ident, number
 from tabfit.functions.values import finite, is_finite
-from tabfit.operators.cross_products import design_moments, moments_from_sums, sums_of_products
+from tabfit.operators.cross_products import design_moments
 from tabfit.operators.design import INTERCEPT, Design
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.validation import mark_lowest
 
 VIF_LIMIT = 10.0
 MODERATE_VIF = 5.0
-MAX_FOLDS = 1000
 
 # Beyond this many columns, one aggregate per pair costs more to compile than numpy does to run.
 _MAX_SQL_COLUMNS = 12
-_ROWS_FOR_ORIGIN = 31
+# Running means cost a digit for every factor of ten by which a mean exceeds its column's deviation.
+_FAR_FROM_ZERO = 100
 # Below this share of the total sum of squares, an RSS from the moments has too few digits left.
 _CLOSE_FIT = 1e-7
 _EXACT_FIT = 1e-24
@@ -56,8 +56,14 @@ class Formula:
 
     @property
     def sums(self) -> str:
-        """The aggregate of usable rows that `moments_from_sums` reads."""
-        return sums_of_products([ident(name) for name in self.columns])
+        """The aggregate of usable rows that `Moments.from_centred` reads. It also works on streams.
+
+        Spark keeps covariances around their running means, so no digits go to how far the values are from 0.
+        """
+        values = [ident(name) for name in self.columns]
+        pairs = [(a, b) for at, a in enumerate(values) for b in values[at:]]
+        covariances = (aggregates.variance(a) if a == b else f"covar_pop({a}, {b})" for a, b in pairs)
+        return array(["double(count(*))", *map(aggregates.mean, values), *covariances])
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows whose values are all finite, with those values as doubles."""
@@ -70,30 +76,19 @@ class Formula:
         return f"({' + '.join([coefficients[0], *slopes])})"
 
     def moments(self, rows: DataFrame) -> Moments:
-        """The moments of the usable rows, from one pass."""
-        shifted, origin = self._shifted(rows)
+        """The moments of all usable rows around their means: one pass, or two for many or far-off columns."""
+        usable = self.usable(rows)
         if len(self.columns) <= _MAX_SQL_COLUMNS:
-            return moments_from_sums(aggregate(shifted, sums=self.sums).first()["sums"], origin)
+            moments = Moments.from_centred(aggregate(usable, sums=self.sums).first()["sums"])
+            means, deviations = moments.mean, np.sqrt(np.diag(moments.scatter) / max(moments.n, 1))
+            if (ratio(np.abs(means), deviations, 0.0) <= _FAR_FROM_ZERO).all():
+                return moments
+        else:
+            averages = array(f"nvl({aggregates.mean(ident(name))}, 0D)" for name in self.columns)
+            means = np.array(aggregate(usable, means=averages).first()["means"])
+        centred = extend(usable, **{name: f"{ident(name)} - {number(at)}" for name, at in zip(self.columns, means)})
         design = Design(self.predictors, {name: ident(name) for name in self.predictors})
-        return replace(design_moments(pack(design, shifted, Target(self.response))), origin=origin)
-
-    def moments_by_fold(self, rows: DataFrame, fold: str) -> dict[int, Moments]:
-        """The moments of the usable rows in each fold. Every such row must be in one."""
-        shifted, origin = self._shifted(rows)
-        folds = dict(aggregate(shifted, [fold], _sums=self.sums).limit(MAX_FOLDS + 1).collect())
-        if None in folds:
-            raise ValueError(f"every row needs a fold, but {fold} is null in some")
-        if not 2 <= len(folds) <= MAX_FOLDS:
-            raise ValueError(f"{fold} must name at least 2 folds and at most {MAX_FOLDS}")
-        return {name: moments_from_sums(folds[name], origin) for name in sorted(folds)}
-
-    def _shifted(self, rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        """The usable rows around a typical row. Any origin gives the same fit; this one, more digits."""
-        usable = self.usable(rows)
-        typical = project(usable, *self.columns).take(_ROWS_FOR_ORIGIN)
-        origin = np.median(np.array(list(map(tuple, typical)) or [[0.0] * len(self.columns)]), axis=0)
-        shifts = {name: f"{ident(name)} - {number(at)}" for name, at in zip(self.columns, origin)}
-        return extend(usable, **shifts), origin
+        return replace(design_moments(pack(design, centred, Target(self.response))), origin=means)
 
 
 @dataclass(frozen=True)
@@ -139,7 +134,7 @@ class Regression:
         than twice the mean leverage.
         """
         whitening, rank = self.solved.inverse_factor, int(self.solved.n_terms)
-        row_squares = self._squared_length(whitening @ whitening.T @ self.moments.factor()[:-1, :-1].T)
+        row_squares = self._squared_length(whitening @ (self.moments.factor()[:-1, :-1] @ whitening).T)
         return aggregate(
             project(self.rows, leverage=self.leverage(), row_squares=row_squares),
             n="count(*)",
@@ -268,52 +263,3 @@ def lasso_trace(moments: Moments, penalties: Sequence[float]) -> pd.DataFrame:
             }
         )
     return pd.DataFrame(steps)
-
-
-def fold_scores(formula: Formula, rows: DataFrame, fold: str, estimator: Estimator) -> pd.DataFrame:
-    """Per value of the column `fold` and metric: the scores of a fit on the other folds.
-
-    `train_score` is over those folds and `test_score` over the held-out one; both are NaN where the
-    fit fails. Takes two passes, whatever the number of folds.
-    """
-    folds = formula.moments_by_fold(rows, fold)
-    fits = {name: estimator.fit(_outside(folds, name)) for name in folds}
-    models = array(struct(_fold=name, _b=numbers(fit.coefficients)) for name, fit in fits.items())
-    scored = project(
-        formula.usable(rows).selectExpr("*", f"inline({models})"),
-        fold="_fold",
-        held_out=f"{ident(fold)} = _fold",
-        actual=ident(formula.response),
-        fitted=formula.linear([f"_b[{place}]" for place in range(len(formula.terms))]),
-    )
-    metrics = {name: aggregates.metric(name, "actual", "fitted") for name in aggregates.METRICS}
-    scores = fetch(aggregate(scored, ["fold", "held_out"], n="count(*)", **metrics))
-
-    def side(held_out: bool, name: str) -> pd.DataFrame:
-        own = scores[scores["held_out"] == held_out].rename(columns={"n": f"n_{name}"})
-        return own.melt(["fold", f"n_{name}"], list(metrics), "metric", f"{name}_score")
-
-    return side(False, "train").merge(side(True, "test")).sort_values("fold", kind="stable")
-
-
-def select_model(
-    formula: Formula, rows: DataFrame, fold: str, models: Mapping[str, Estimator]
-) -> pd.DataFrame:
-    """Compare `models` by held-out RMSE over their successful folds, from a single pass."""
-    folds = formula.moments_by_fold(rows, fold)
-    summaries = []
-    for model, estimator in models.items():
-        rmse = pd.Series(
-            np.sqrt(held_out.rss(estimator.fit(_outside(folds, name)).coefficients) / held_out.n)
-            for name, held_out in folds.items()
-        )
-        summaries.append(
-            {"model": model, "n_folds": rmse.count(), "rmse_mean": rmse.mean(), "rmse_std": rmse.std()}
-        )
-    summary = pd.DataFrame(summaries)
-    return summary.assign(best=mark_lowest(summary["rmse_mean"]))
-
-
-def _outside(folds: Mapping[int, Moments], held_out: int) -> Moments:
-    first, *others = (moments for name, moments in folds.items() if name != held_out)
-    return sum(others, first)

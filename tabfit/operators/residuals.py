@@ -11,11 +11,11 @@ from tabfit.algebra.least_squares import LeastSquares
 from tabfit.frames import aggregate, cached, extend, local_frame, project
 from tabfit.functions import aggregates
 from tabfit.functions.distributions import normal_density, reported_p, with_normal_quantile
-from tabfit.functions.sql import ident, number, numbers
+from tabfit.functions.sql import array, ident, number, numbers, texts
 from tabfit.operators.ordering import with_previous, with_row_number, with_running_totals
 from tabfit.operators.packed import Block, PackedRows
 from tabfit.operators.profile import QUANTILE_ACCURACY, equal_width_bins
-from tabfit.operators.scoring import predict_columns
+from tabfit.operators.scoring import Predictor, predict_columns
 
 NORMALITY_LEVEL = 0.05
 # A row with more leverage determines its own fitted value, which leaves its influence undefined.
@@ -106,19 +106,23 @@ def serial_diagnostics(residuals: DataFrame, time: str, tie_breaker: str) -> Dat
     return extend(tested, is_normal=f"p_value > {NORMALITY_LEVEL}")
 
 
+def probability_plots(residuals: DataFrame) -> DataFrame:
+    """Every value of every column, none null, by `model` (its column) and `rank`, beside its normal quantile."""
+    long = residuals.selectExpr(f"posexplode({array(map(ident, residuals.columns))}) AS (place, residual)")
+    numbered, total = with_row_number(long, ["place", "residual"], "number")
+    n = total // len(residuals.columns)
+    ranked = extend(extend(numbered, rank=f"number - place * {n}L"), position=_plotting_position(n))
+    paired = with_normal_quantile(ranked, "position", "theoretical_quantile")
+    return paired.selectExpr(f"{texts(residuals.columns)}[place] AS model", "rank", "theoretical_quantile", "residual")
+
+
 def plot_lines(residuals: DataFrame) -> DataFrame:
     """One row: the trend line, and the slope and correlation of the normal probability plot."""
     with cached(residuals.select("residual", "fitted")) as scored:
         ranked, n = with_row_number(scored, ["residual"], "rank")
-    # Filliben's (1975) estimates of the medians of uniform order statistics.
-    last = 0.5 ** (1 / max(n, 1))
-    position = (
-        f"CASE rank WHEN {n} THEN {number(last)} WHEN 1 THEN {number(1 - last)}"
-        f" ELSE (rank - 0.3175D) / {number(n + 0.365)} END"
-    )
     trend = aggregates.slope("residual", "fitted")
     return aggregate(
-        with_normal_quantile(extend(ranked, position=position), "position", "normal"),
+        with_normal_quantile(extend(ranked, position=_plotting_position(n)), "position", "normal"),
         n="count(*)",
         trend_slope=trend,
         trend_intercept=f"avg(residual) - {trend} * avg(fitted)",
@@ -127,15 +131,24 @@ def plot_lines(residuals: DataFrame) -> DataFrame:
     )
 
 
+def fitted_with_leverage(solved: LeastSquares) -> Predictor:
+    """Gives each row's fitted value, and the variance of that value per unit of noise."""
+    weights = np.column_stack([solved.coefficients, solved.inverse_diagonal, solved.inverse_factor])
+
+    def measure(block: Block) -> np.ndarray:
+        product = block.times(weights)
+        return np.column_stack([product[:, 0], product[:, 1] + np.einsum("rk,rk->r", product[:, 2:], product[:, 2:])])
+
+    return measure
+
+
 def influence(packed: PackedRows, solved: LeastSquares, keep: Sequence[str]) -> DataFrame:
     """The columns `keep` with each row's `leverage` and `cooks_distance` in the fit `solved`."""
-    weights = np.column_stack([solved.inverse_factor, solved.coefficients])
-    target = packed.target
+    target, spread = packed.target, fitted_with_leverage(solved)
 
     def measure(block: Block) -> np.ndarray:
-        product = block.times(weights)
-        leverage = np.einsum("rk,rk->r", product[:, :-1], product[:, :-1])
-        return np.column_stack([leverage, target.responses(block.actual) - product[:, -1]])
+        fitted, leverage = spread(block).T
+        return np.column_stack([leverage, target.responses(block.actual) - fitted])
 
     measured = predict_columns(packed, measure, ["leverage", "residual"], keep)
     scale = f"{number(solved.n_terms * solved.sigma2)} * pow(1 - leverage, 2)"
@@ -151,3 +164,12 @@ def check_leverages(total: float, solved: LeastSquares) -> None:
     """Fail unless the leverages of a successful fit add up to its number of terms, as they must."""
     if solved.success and not np.isclose(total, solved.n_terms, rtol=1e-4):
         raise ArithmeticError(f"the leverages add up to {total}, not to {solved.n_terms}")
+
+
+def _plotting_position(n: int) -> str:
+    """Filliben's (1975) estimate of the median of the uniform order statistic of a `rank` among `n`."""
+    last = 0.5 ** (1 / max(n, 1))
+    return (
+        f"CASE rank WHEN {n} THEN {number(last)} WHEN 1 THEN {number(1 - last)}"
+        f" ELSE (rank - 0.3175D) / {number(n + 0.365)} END"
+    )

@@ -52,6 +52,16 @@ def predict_columns(
     return packed.frame.mapInArrow(predict, StructType(fields))
 
 
+def with_residuals(packed: PackedRows, coefficients: np.ndarray) -> DataFrame:
+    """The packed rows with their `residual`, on the scale on which models are fitted."""
+    target = packed.target
+
+    def residuals(block: Block) -> np.ndarray:
+        return target.responses(block.actual)[:, None] - block.times(coefficients[:, None])
+
+    return predict_columns(packed, residuals, ["residual"], packed.frame.columns)
+
+
 def measure_errors(
     packed: PackedRows, predictors: Mapping[Part, Predictor], typical: float = 0.0
 ) -> pd.DataFrame:

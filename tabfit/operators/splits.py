@@ -125,11 +125,11 @@ def inner_fold_columns(outer_folds: int) -> list[str]:
 
 
 def with_inner_folds(
-    folded: DataFrame, id_column: str, outer_folds: int, k: int, seed: int = SEED + 1
+    folded: DataFrame, id_column: str, outer_folds: int, k: int, seed: int = SEED + 1, outer: str = "fold"
 ) -> DataFrame:
-    """Cut the rows outside each value of `fold` into `k` balanced folds of their own."""
+    """Cut the rows outside each value of the column `outer` into `k` balanced folds of their own."""
     cuts = {
-        name: Cut(balanced_folds(k), within=f"fold != {fold}")
+        name: Cut(balanced_folds(k), within=f"{outer} != {fold}")
         for fold, name in enumerate(inner_fold_columns(outer_folds))
     }
     return cut_rows(folded, id_column, cuts, seed)
@@ -138,12 +138,12 @@ def with_inner_folds(
 def sample_rows(rows: DataFrame, id_column: str, size: int, seed: int = SEED) -> DataFrame:
     """The first `size` rows, or all if there are fewer, with their place as `sample_rank`.
 
-    The rows are picked where they lie; only the `size` picked ones meet in one task to be ranked.
+    One pass picks each task's first rows; only those meet to be ranked.
     """
-    marked = cut_rows(rows, id_column, {"_drawn": Cut(lambda n: [n], limit=size)}, seed)
+    drawn = extend(rows, _key=order_key(id_column, seed)).orderBy("_key").limit(size)
     return project(
-        marked.where("_drawn IS NOT NULL"),
-        sample_rank=f"row_number() OVER (PARTITION BY _drawn ORDER BY {order_key(id_column, seed)})",
+        drawn,
+        sample_rank="row_number() OVER (PARTITION BY length(_key) > 0 ORDER BY _key)",
         **{name: ident(name) for name in rows.columns},
     )
 

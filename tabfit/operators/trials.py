@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -12,19 +12,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.estimators import Estimator
-from tabfit.algebra.moments import Moments
+from tabfit.algebra.moments import Sums
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.aggregates import error_metrics
-from tabfit.functions.sql import any_of, array, number, text
+from tabfit.functions.sql import array, number
 from tabfit.functions.values import level
-from tabfit.operators.cross_products import moments_by_part
+from tabfit.operators.cross_products import moments_by_part, moments_of
 from tabfit.operators.design import Design
-from tabfit.operators.packed import Target, pack
+from tabfit.operators.packed import PackedRows, Target, pack
 from tabfit.operators.partitioning import join_lookup
-from tabfit.operators.preparation import Preparation, Recipe, fit_preparations
-from tabfit.operators.scoring import LinearPredictor, measure_errors
+from tabfit.operators.preparation import Recipe, fit_preparations
+from tabfit.operators.scoring import LinearPredictor, measure_errors, predict_columns
 from tabfit.operators.validation import SCORES
-from tabfit.operators.vocabulary import Vocabulary
+from tabfit.operators.vocabulary import learn_vocabulary
 from tabfit.roles import Roles
 from tabfit.session import concurrently
 
@@ -90,14 +90,23 @@ def cross_validate_learners(
 
 def run_trials(
     rows: DataFrame, roles: Roles, target: Target, estimator: Estimator, trials: Sequence[Trial]
-) -> tuple[pd.DataFrame, list[Preparation]]:
+) -> pd.DataFrame:
     """Prepare, fit and score each trial on its own rows; all trials share the same passes.
 
-    Returns one row per trial with `n_train`, `n_rows` (held out), `n_terms`, `mae`, `rmse` and `r2`,
-    and each trial's fitted preparation.
+    Returns one row per trial with `n_train`, `n_terms`, and for its held-out rows `n_rows`, `mae`, `rmse`,
+    `r2` and `n_unseen`, those with a level that it never saw. The rows are encoded once, with every
+    trial's numerics and all levels; a trial's own levels are those that its sums have counted.
     """
-    preparations = fit_preparations(rows, roles, [(trial.recipe, trial.training) for trial in trials])
-    shared, positions = _shared_design([preparation.design for preparation in preparations])
+    variants = [(trial.recipe, trial.training) for trial in trials]
+    vocabulary, preparations = concurrently(
+        rows.sparkSession,
+        lambda: learn_vocabulary(rows, roles.categories),
+        lambda: fit_preparations(rows, replace(roles, categories=()), variants),
+    )
+    own_numerics = [list(preparation.design.numerics.values()) for preparation in preparations]
+    numerics = list(dict.fromkeys(value for own in own_numerics for value in own))
+    named = {f"numeric_{place}": value for place, value in enumerate(numerics)}
+    shared = Design(roles.features, named, vocabulary, drop_first=False)
     sides = {
         f"trial_{index}": (
             f"CASE WHEN {trial.training} THEN {_TRAINING} WHEN {trial.held_out} THEN {_HELD_OUT} END"
@@ -106,54 +115,33 @@ def run_trials(
     }
     with pack(shared, extend(rows, **sides), target, keep=list(sides)).cached() as packed:
         moments = moments_by_part(packed, list(sides))
-        training = [moments.get((side, _TRAINING), Moments.empty(shared.n_terms)) for side in sides]
-        predictors = {}
-        for side, own, terms in zip(sides, training, positions):
+        training = {side: moments.get((side, _TRAINING), moments_of(packed.layout)) for side in sides}
+        predictors, sizes = {}, []
+        for (side, own), values in zip(training.items(), own_numerics):
+            terms = [0, *(1 + numerics.index(value) for value in values), *_taught_indicators(packed, own)]
             coefficients = np.zeros((1, shared.n_terms))
             coefficients[0, terms] = estimator.fit(own.select(terms)).coefficients
             predictors[side, _HELD_OUT] = LinearPredictor(coefficients, target)
-        errors = measure_errors(packed, predictors, target.predictions(training[0].mean[-1]))
+            sizes.append({"n_train": own.n, "n_terms": len(terms)})
+        errors, unseen = concurrently(
+            rows.sparkSession,
+            lambda: measure_errors(packed, predictors, target.predictions(training["trial_0"].mean[-1])),
+            lambda: _count_unseen(packed, training),
+        )
     scores = errors.set_index("scheme").reindex(list(sides))[["n_rows", *SCORES]].fillna({"n_rows": 0})
-    scores = scores.assign(n_train=[own.n for own in training], n_terms=list(map(len, positions)))
-    return scores.reset_index(drop=True), preparations
+    return scores.reset_index(drop=True).join(pd.DataFrame(sizes)).assign(n_unseen=unseen)
 
 
-def count_unseen(rows: DataFrame, trials: Sequence[Trial], preparations: Sequence[Preparation]) -> list[int]:
-    """For folds that cover all rows: each one's held-out rows with a level that it never saw.
+def _taught_indicators(packed: PackedRows, training: Sums) -> list[int]:
+    """The positions of the levels that occur in training, without the first of each category."""
+    seen = np.append(1, training.mean) > 0
+    return [span.start + slot for span in packed.layout.indicators for slot in np.flatnonzero(seen[span])[1:]]
 
-    Such levels were seen by the other folds, so only the columns that have any are read.
-    """
-    known = _all_levels([preparation.vocabulary for preparation in preparations])
-    counts = []
-    for trial, preparation in zip(trials, preparations):
-        unseen = [
-            f"{level(column)} IN ({', '.join(map(text, sorted(everything.keys() - own.keys())))})"
-            for column, everything, own in zip(known.columns, known.counts, preparation.vocabulary.counts)
-            if len(own) < len(everything)
-        ]
-        counts.append(f"count_if({any_of(unseen)} AND {trial.held_out})")
-    return aggregate(rows, counts=array(counts)).first()["counts"]
-
-
-def _all_levels(vocabularies: Sequence[Vocabulary]) -> Vocabulary:
-    merged = [
-        {name: n_rows for levels in category for name, n_rows in levels.items()}
-        for category in zip(*(vocabulary.counts for vocabulary in vocabularies))
-    ]
-    return Vocabulary.from_counts(vocabularies[0].columns, merged)
-
-
-def _shared_design(designs: Sequence[Design]) -> tuple[Design, list[list[int]]]:
-    """One design that has the terms of all `designs`, and where each of them finds its own."""
-    numerics = list(dict.fromkeys(value for design in designs for value in design.numerics.values()))
-    shared = Design(
-        designs[0].inputs,
-        {f"numeric_{place}": value for place, value in enumerate(numerics)},
-        _all_levels([design.vocabulary for design in designs]),
-        drop_first=False,
-    )
-    position = {term: at for at, term in enumerate([*numerics, *shared.indicator_levels], start=1)}
-    return shared, [
-        [0, *(position[term] for term in [*design.numerics.values(), *design.indicator_levels])]
-        for design in designs
-    ]
+
+def _count_unseen(packed: PackedRows, training: Mapping[str, Sums]) -> list[int]:
+    absent = np.column_stack([np.append(1, own.mean[:-1]) == 0 for own in training.values()]).astype(float)
+    absent[: len(packed.layout.monomials)] = 0
+    names = [f"in_{side}" for side in training]
+    counted = predict_columns(packed, lambda block: block.times(absent), names, keep=list(training))
+    counts = array(f"count_if({side} = {_HELD_OUT} AND in_{side} > 0)" for side in training)
+    return aggregate(counted, counts=counts).first()["counts"]

@@ -13,20 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from tabfit.algebra.estimators import ElasticNet, Estimator, Fit, Ridge
-from tabfit.algebra.moments import Moments
-from tabfit.operators.cross_products import moments_by_part
-from tabfit.operators.packed import PackedRows, Part
+from tabfit.algebra.moments import Sums
+from tabfit.operators.cross_products import moments_by_part, moments_of
+from tabfit.operators.packed import Layout, PackedRows, Part
 from tabfit.operators.scoring import LinearPredictor, measure_errors
 
 SCORES = ("mae", "rmse", "r2")
 SCORES_SCHEMA = ", ".join(f"{score} double" for score in SCORES)
 SUMMARY_SCHEMA = ", ".join(f"{score}_mean double, {score}_std double" for score in SCORES)
 
-# Up to this many fits take less time than starting the tasks that would share them.
-MAX_LOCAL_FITS = 150
+# Fitting this many coefficients takes less time than starting the tasks that would share the work.
+MAX_LOCAL_COEFFICIENTS = 30_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,11 @@ class Grid:
     candidates: tuple[Estimator, ...]
     terms: tuple[int, ...] | None = None
 
-    def fit(self, candidate: int, moments: Moments) -> Fit:
+    def fit(self, candidate: int, moments: Sums) -> Fit:
         """Fit one candidate; its coefficients belong to the grid's own terms."""
         return self.candidates[candidate].fit(self._own(moments))
 
-    def fit_all(self, moments: Moments) -> list[Fit]:
+    def fit_all(self, moments: Sums) -> list[Fit]:
         """Fit all candidates from the sparsest to the densest, each starting from the one before."""
         own, fits, previous = self._own(moments), {}, None
         strengths = [getattr(candidate, "l1", 0.0) for candidate in self.candidates]
@@ -59,7 +60,7 @@ class Grid:
         coefficients[self.positions(n_terms)] = fit.coefficients
         return coefficients
 
-    def _own(self, moments: Moments) -> Moments:
+    def _own(self, moments: Sums) -> Sums:
         return moments if self.terms is None else moments.select(self.terms)
 
 
@@ -77,20 +78,24 @@ def elastic_net_grid(model: str, alphas: Sequence[float], l1_ratios: Sequence[fl
 class FoldMoments:
     """The moments of every fold of some schemes. A scheme is a column of fold numbers."""
 
-    parts: dict[Part, Moments]
-    n_terms: int
+    parts: dict[Part, Sums]
+    layout: Layout
 
     @classmethod
     def collect(cls, packed: PackedRows, schemes: Sequence[str]) -> FoldMoments:
-        return cls(moments_by_part(packed, schemes), packed.layout.n_terms)
+        return cls(moments_by_part(packed, schemes), packed.layout)
+
+    @property
+    def n_terms(self) -> int:
+        return self.layout.n_terms
 
     def folds(self, scheme: str) -> list[int]:
         return sorted(fold for column, fold in self.parts if column == scheme)
 
-    def training(self, scheme: str, held_out: int | None = None) -> Moments:
+    def training(self, scheme: str, held_out: int | None = None) -> Sums:
         """The rows of a scheme outside the fold `held_out`, or all of them."""
         others = (self.parts[scheme, fold] for fold in self.folds(scheme) if fold != held_out)
-        return sum(others, Moments.empty(self.n_terms))
+        return sum(others, moments_of(self.layout))
 
 
 @dataclass(frozen=True)
@@ -108,21 +113,20 @@ class Validation:
         """Per candidate: its parameters, its summarised scores, and whether it is `chosen`."""
         return rank_candidates(self.of(grid, scheme), grid.candidates, by)
 
-    def choice(self, grid: Grid, scheme: str) -> tuple[int, float]:
-        """The candidate with the lowest mean RMSE, and that mean."""
-        rmse = self.of(grid, scheme).pivot(index="fold", columns="candidate", values="rmse")
-        means = rmse.to_numpy().mean(axis=0)
-        chosen = int(mark_lowest(means).argmax())
+    def choice(self, grid: Grid, scheme: str, by: str = "rmse") -> tuple[int, float]:
+        """The candidate with the best mean score, and that mean."""
+        means = self.of(grid, scheme).pivot(index="fold", columns="candidate", values=by).to_numpy().mean(axis=0)
+        chosen = int(mark_lowest(loss_sign(by) * means).argmax())
         return chosen, means[chosen]
 
-    def nested(self, grid: Grid, outer: str, inner: Sequence[str]) -> pd.DataFrame:
+    def nested(self, grid: Grid, outer: str, inner: Sequence[str], by: str = "rmse") -> pd.DataFrame:
         """Per outer fold: the candidate that its own inner scheme chose, and how that scored."""
         outer_scores = self.of(grid, outer).set_index(["fold", "candidate"], drop=False)
         folds = []
         for fold, scheme in enumerate(inner):
-            chosen, inner_rmse = self.choice(grid, scheme)
+            chosen, inner_score = self.choice(grid, scheme, by)
             parameters = vars(grid.candidates[chosen])
-            folds.append({**outer_scores.loc[fold, chosen], **parameters, "inner_rmse": inner_rmse})
+            folds.append({**outer_scores.loc[fold, chosen], **parameters, f"inner_{by}": inner_score})
         return pd.DataFrame(folds)
 
 
@@ -172,28 +176,29 @@ def choose_by_squared_error(
 
 
 def fit_grids(
-    spark: SparkSession, trials: Sequence[tuple[Grid, Moments]]
+    spark: SparkSession, trials: Sequence[tuple[Grid, Sums]]
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per trial: its candidates' coefficients for the whole design, and how many terms each fitted.
 
-    Large searches are shared among the executors.
+    Large searches are shared among the executors, as a table in which each task finds only its own trials.
     """
     tasks = min(len(trials), spark.sparkContext.defaultParallelism)
 
-    def solve(grid: Grid, moments: Moments) -> np.ndarray:
+    def solve(grid: Grid, moments: Sums) -> np.ndarray:
         fits = grid.fit_all(moments)
         coefficients = np.stack([grid.widened(fit, moments.n_terms) for fit in fits])
         return np.column_stack([coefficients, np.array([fit.n_terms for fit in fits], float)])
 
     def solve_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            for trial in range(task, len(trials), tasks):
-                yield pa.record_batch({"trial": [trial], "fits": [solve(*trials[trial]).ravel()]})
+        for share in (share for batch in batches for share in batch["share"]):
+            for trial, own in cloudpickle.loads(share.as_buffer()).items():
+                yield pa.record_batch({"trial": [trial], "fits": [solve(*own).ravel()]})
 
-    if sum(len(grid.candidates) for grid, _ in trials) <= MAX_LOCAL_FITS:
+    if sum(len(grid.candidates) * moments.n_terms for grid, moments in trials) <= MAX_LOCAL_COEFFICIENTS:
         solved = [solve(*trial) for trial in trials]
     else:
-        shares = spark.range(tasks, numPartitions=tasks)
+        dealt = [{trial: trials[trial] for trial in own} for own in np.array_split(range(len(trials)), tasks)]
+        shares = spark.createDataFrame(pa.table({"share": list(map(cloudpickle.dumps, dealt))}))
         results = shares.mapInArrow(solve_share, "trial bigint, fits array<double>").toArrow()
         flat = results.sort_by("trial")["fits"].to_numpy()
         solved = [fits.reshape(len(grid.candidates), -1) for fits, (grid, _) in zip(flat, trials)]
@@ -210,12 +215,16 @@ def summarise_folds(scores: pd.DataFrame, by: str) -> pd.DataFrame:
 
 def rank_candidates(scores: pd.DataFrame, candidates: Sequence[object], by: str = "rmse") -> pd.DataFrame:
     """Summarise fold scores per candidate, add its parameters, and mark the best as `chosen`."""
-    if by not in SCORES:
-        raise ValueError(f"unknown score {by!r}; choose from {', '.join(SCORES)}")
     summary = summarise_folds(scores.sort_values(["candidate", "fold"]), "candidate")
     parameters = pd.DataFrame([vars(candidate) for candidate in candidates])
-    losses = -summary["r2_mean"] if by == "r2" else summary[f"{by}_mean"]
-    return summary.join(parameters).assign(chosen=mark_lowest(losses))
+    return summary.join(parameters).assign(chosen=mark_lowest(loss_sign(by) * summary[f"{by}_mean"]))
+
+
+def loss_sign(score: str) -> int:
+    """1 for a score of which less is better, and -1 for R2."""
+    if score not in SCORES:
+        raise ValueError(f"unknown score {score!r}; choose from {', '.join(SCORES)}")
+    return -1 if score == "r2" else 1
 
 
 def mark_lowest(losses: Sequence[float]) -> np.ndarray:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tabfit.errors import DesignTooWideError
 from tabfit.frames import aggregate, extend, local_frame, project
 from tabfit.functions.sql import array, ident, texts
-from tabfit.functions.values import level
+from tabfit.functions.values import UNKNOWN, level
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.partitioning import join_lookup
 from tabfit.session import checkpoint
@@ -32,7 +32,7 @@ def code_column(category: int) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each category's exact texts, coded from 0 in code-point order.
+    """Each category's exact texts, coded from 0 in code-point order; a column of numbers goes by value, null last.
 
     Exactly one of `local` (per category, its levels in order with their row counts) and `stored`
     (the same as a table) is set.
@@ -43,29 +43,20 @@ class Vocabulary:
     local: tuple[dict[str, int], ...] | None = None
     stored: DataFrame | None = None
 
-    @classmethod
-    def from_counts(cls, columns: Sequence[str], counts: Sequence[dict[str, int]]) -> Vocabulary:
-        """Build from each category's levels and their row counts."""
-        ordered = tuple(dict(sorted(levels.items())) for levels in counts)
-        return cls(tuple(columns), tuple(map(len, ordered)), ordered)
-
     @classmethod
     def from_entries(cls, columns: Sequence[str], entries: DataFrame) -> Vocabulary:
         """Build from a table that `entries` returned."""
         head = entries.limit(MAX_LOCAL_LEVELS + 1).collect()
         if len(head) <= MAX_LOCAL_LEVELS:
-            return _from_rows(columns, head, "n_rows")
+            return _from_rows(columns, sorted(head, key=lambda row: row["code"]), "n_rows")
         sizes = dict(aggregate(entries, ["category"], size="count(*)").collect())
         return cls(tuple(columns), tuple(sizes[i] for i in range(len(columns))), stored=entries)
 
     @property
     def counts(self) -> tuple[dict[str, int], ...]:
-        """Per category, its levels in order with their row counts."""
+        """Per category, its levels in order with their row counts. Collects a stored vocabulary; see `entries`."""
         if self.local is None:
-            raise DesignTooWideError(
-                f"{sum(self.sizes)} category levels are more than the {MAX_LOCAL_LEVELS} that are "
-                f"held in memory; levels per column: {dict(zip(self.columns, self.sizes))}"
-            )
+            return _from_rows(self.columns, self.stored.orderBy("code").collect(), "n_rows").local
         return self.local
 
     def entries(self, spark: SparkSession) -> DataFrame:
@@ -79,21 +70,19 @@ class Vocabulary:
         ]
         return local_frame(spark, entries, _ENTRIES)
 
-    def counts_in(self, rows: DataFrame) -> tuple[dict[str, int], ...]:
-        """Like `counts`, but for other rows. Their unseen levels, however many, are not collected."""
-        counts = tuple(dict.fromkeys(levels, 0) for levels in self.counts)
-        known = F.broadcast(self.entries(rows.sparkSession))
-        for row in count_levels(rows, self.columns).join(known, ["category", "level"]).collect():
-            counts[row["category"]][row["level"]] = row["n0"]
-        return counts
+    def counted_in(self, rows: DataFrame) -> Vocabulary:
+        """The same levels and codes, as a table, with their counts in other rows."""
+        known = self.entries(rows.sparkSession)
+        counted = known.join(count_levels(rows, self.columns), ["category", "level"], "left")
+        return Vocabulary(self.columns, self.sizes, stored=extend(counted, n_rows="nvl(n0, 0)").select(known.columns))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Append each category's code, or `UNSEEN`. Works on streams as well."""
         codes = {}
         for category, column in enumerate(self.columns):
             code = code_column(category)
-            if self.local is not None and self.sizes[category] <= MAX_INLINE_LEVELS:
-                codes[code] = _inline_code(column, self.local[category])
+            if self.sizes[category] <= MAX_INLINE_LEVELS:
+                codes[code] = _inline_code(column, self._narrow_counts[category])
                 continue
             entries = self.entries(rows.sparkSession).where(f"category = {category}")
             lookup = project(entries, _level="level", **{code: "code"})
@@ -101,6 +90,14 @@ class Vocabulary:
             codes[code] = f"coalesce({code}, {UNSEEN})"
         return extend(rows, **codes)
 
+    @cached_property
+    def _narrow_counts(self) -> tuple[dict[str, int], ...]:
+        """`counts`, at least for the categories that are coded inline."""
+        if self.stored is None:
+            return self.local
+        narrow = self.stored.where(f"{array(self.sizes)}[category] <= {MAX_INLINE_LEVELS}").collect()
+        return _from_rows(self.columns, sorted(narrow, key=lambda row: row["code"]), "n_rows").local
+
 
 def count_levels(
     rows: DataFrame, columns: Sequence[str], populations: Sequence[str] = ("true",)
@@ -122,10 +119,13 @@ def learn_vocabularies(
     rows: DataFrame, columns: Sequence[str], populations: Sequence[str]
 ) -> list[Vocabulary]:
     """Learn one vocabulary per condition in `populations`, all in a single pass."""
-    counts = count_levels(rows, columns, populations)
+    by_value = array((isinstance(rows.schema[column].dataType, NumericType) for column in columns), "BOOLEAN")
+    value = f"if({by_value}[category], nanvl(double(replace(level, '{UNKNOWN}', 'NaN')), double('inf')), 0D)"
+    counts = extend(count_levels(rows, columns, populations), value=value)
     head = counts.limit(MAX_LOCAL_LEVELS + 1).collect() if columns else []
     names = [f"n{index}" for index in range(len(populations))]
     if len(head) <= MAX_LOCAL_LEVELS:
+        head.sort(key=lambda row: (row["value"], row["level"]))
         return [_from_rows(columns, head, name) for name in names]
     counts = checkpoint(counts)
     return [Vocabulary.from_entries(columns, _coded(counts, name)) for name in names]
@@ -145,17 +145,18 @@ def find_unseen_levels(train: DataFrame, new: DataFrame, columns: Sequence[str])
 
 
 def _from_rows(columns: Sequence[str], rows: Sequence[Row], count: str) -> Vocabulary:
+    """Build from rows that are in the order of their codes."""
     counts: list[dict[str, int]] = [{} for _ in columns]
     for row in rows:
         if row[count]:
             counts[row["category"]][row["level"]] = row[count]
-    return Vocabulary.from_counts(columns, counts)
+    return Vocabulary(tuple(columns), tuple(map(len, counts)), tuple(counts))
 
 
 def _coded(counts: DataFrame, count: str) -> DataFrame:
-    present = project(counts.where(f"{count} > 0"), "category", "level", n_rows=count)
-    ranked = with_running_totals(present, "category", ["level"], {"rank": "1"})
-    return checkpoint(project(ranked, *present.columns, code="int(rank - 1)"))
+    present = project(counts.where(f"{count} > 0"), "category", "value", "level", n_rows=count)
+    ranked = with_running_totals(present, "category", ["value", "level"], {"rank": "1"})
+    return checkpoint(project(ranked, "category", "level", "n_rows", code="int(rank - 1)"))
 
 
 def _inline_code(column: str, counts: dict[str, int]) -> str:

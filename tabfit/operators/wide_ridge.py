@@ -1,4 +1,4 @@
-"""Ridge regression on designs too wide for a cross-product matrix, such as ids used as categories.
+"""Ridge regression on designs too wide even for sparse cross products, such as ids used as categories.
 
 Conjugate gradients solve the same equations, but only ever need X'X times a vector. That is one
 pass over the cached rows, with memory that grows with the terms and not with their square.
@@ -12,41 +12,25 @@ import numpy as np
 import pyarrow as pa
 
 from tabfit.algebra.estimators import Fit, Ridge
-from tabfit.errors import DesignTooWideError
+from tabfit.algebra.penalised import conjugate_gradients
 from tabfit.frames import aggregate, fetch
 from tabfit.operators.packed import Block, PackedRows
 from tabfit.operators.partitioning import in_chunks
 
-# Every pass sends one number per term to the executors: 32 MB at this width.
-MAX_WIDE_TERMS = 1 << 22
-MAX_PASSES = 1000
-_TOLERANCE = 1e-13
-
 
 def fit_wide_ridge(packed: PackedRows, ridge: Ridge) -> Fit:
     """Fit `ridge`, whose penalty must be positive. Expect some dozens of passes."""
     n_terms, target = packed.layout.n_terms, packed.target
-    if n_terms > MAX_WIDE_TERMS:
-        raise DesignTooWideError(f"{n_terms} terms are more than the {MAX_WIDE_TERMS} that can be broadcast")
     penalties = np.full(n_terms, ridge.penalty)
     penalties[0] *= ridge.penalise_intercept
 
     with packed.cached() as rows:
-        residual = _sum_over_rows(rows, lambda block: block.transposed_times(target.responses(block.actual)))
+        pull = _sum_over_rows(rows, lambda block: block.transposed_times(target.responses(block.actual)))
         diagonal = _sum_over_rows(rows, _squared_terms) + penalties
         if not diagonal[0]:
-            return Fit(np.full(n_terms, np.nan), n_terms, "there are no rows", converged=False)
-        coefficients, direction = np.zeros(n_terms), residual / diagonal
-        first = remaining = residual @ direction
-        for passes in range(MAX_PASSES):
-            if remaining <= _TOLERANCE**2 * first:
-                return Fit(coefficients, n_terms, iterations=passes)
-            curved = _gram_times(rows, direction) + penalties * direction
-            step = remaining / (direction @ curved)
-            coefficients, residual = coefficients + step * direction, residual - step * curved
-            previous, remaining = remaining, residual @ (residual / diagonal)
-            direction = residual / diagonal + remaining / previous * direction
-    raise ArithmeticError(f"the ridge fit did not converge in {MAX_PASSES} passes")
+            return Fit(np.full(n_terms, np.nan), None, "there are no rows", converged=False)
+        coefficients, passes = conjugate_gradients(lambda own: _gram_times(rows, own) + penalties * own, diagonal, pull)
+    return Fit(coefficients, n_terms, iterations=passes)
 
 
 def _gram_times(rows: PackedRows, vector: np.ndarray) -> np.ndarray:

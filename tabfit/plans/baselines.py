@@ -15,7 +15,7 @@ from tabfit.operators.splits import Cut, cut_rows, folds_with_rest_last
 from tabfit.operators.validation import SCORES_SCHEMA, SUMMARY_SCHEMA, Grid, mark_lowest
 from tabfit.plans.cost_models import Training
 from tabfit.plans.settings import FOLDS, RAW_COST
-from tabfit.plans.tuning import validate_on_trips
+from tabfit.plans.tuning import prepare_and_validate
 from tabfit.session import concurrently
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.trips import COST, ID, read_labelled, read_test
@@ -67,7 +67,7 @@ def evaluate_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None
     largest least-squares coefficients of a fit on all trips.
     """
     outputs = OutputFolder(spark, output_dir, "evaluate_and_tune")
-    design, validation = validate_on_trips(
+    design, validation = prepare_and_validate(
         read_labelled(spark, data_dir),
         lambda trips: cut_rows(trips, ID, {"fold": Cut(folds_with_rest_last(FOLDS))}),
         {"fold": [PENALTY_GRID]},
@@ -78,7 +78,7 @@ def evaluate_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None
     overall = PENALTY_GRID.fit(0, validation.moments.training("fold"))
     outputs.reports(
         fold_scores=local_frame(spark, scores, f"penalty int, fold int, n_rows bigint, {SCORES_SCHEMA}"),
-        feature_importance=importance_table(spark, {"ols": (design.terms, overall)}, TOP_COEFFICIENTS),
+        feature_importance=importance_table(spark, design, {"ols": overall}, TOP_COEFFICIENTS),
     )
     ranking = validation.ranking(PENALTY_GRID, "fold").assign(penalty=penalties)
     ranking["best"] = mark_lowest(-ranking["r2_mean"].where(penalties > 0))

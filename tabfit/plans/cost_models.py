@@ -5,22 +5,24 @@ Models learn from the training trips that have a cost, on the terms of the defau
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import Estimator, Ols
-from tabfit.algebra.moments import Moments
+from tabfit.algebra.moments import Sums
 from tabfit.frames import aggregate, extend, local_frame, materialise, project
 from tabfit.functions.aggregates import error_metrics
-from tabfit.functions.sql import texts
-from tabfit.functions.values import level
+from tabfit.functions.sql import number
+from tabfit.functions.values import level, soft_threshold
 from tabfit.operators import kernel, residuals
 from tabfit.operators.cross_products import cross_products, design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.models import LinearModel, fit_model, importance_table
 from tabfit.operators.packed import Block, Target, pack
+from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.regression import COEFFICIENT_TESTS
 from tabfit.operators.scoring import predict_columns
@@ -40,7 +42,7 @@ class Training:
     trips: DataFrame
     design: Design
     target: Target
-    moments: Moments
+    moments: Sums
 
     @classmethod
     def on(cls, trips: DataFrame, target: Target = LOG_COST) -> Training:
@@ -50,6 +52,10 @@ class Training:
     def model(self, estimator: Estimator) -> LinearModel:
         return LinearModel(self.design, self.target, estimator.fit(self.moments))
 
+    def per_term(self, columns: Mapping[str, object], schema: str) -> DataFrame:
+        """One row per `term`, with its value in each of `columns`."""
+        return self.design.per_term(self.trips.sparkSession, columns, schema).drop("position", "kind")
+
 
 def ridge_cost_model(trips: DataFrame) -> LinearModel:
     """The standard model for predictions: ridge on the log cost, with terms that `trips` teach."""
@@ -60,16 +66,18 @@ def trip_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero sums of products of the unscaled terms and the log cost, each pair once."""
     trips = read_labelled(spark, data_dir)
     design = Preparation(ROLES, Recipe(scale=False)).fit(trips).design
-    names = texts([*design.terms, "target"])
+    target = local_frame(spark, [{"position": design.n_terms, "term": "target"}], "position int, term string")
+    names = design.term_table(spark).drop("kind").unionByName(target)
     sums = cross_products(pack(design, trips, LOG_COST))
-    return project(sums, "i", "j", term_i=f"{names}[i]", term_j=f"{names}[j]", total="total")
+    for side in ("i", "j"):
+        sums = join_lookup(sums, names.toDF(side, f"term_{side}"), side)
+    return sums.select("i", "j", "term_i", "term_j", "total")
 
 
 def trip_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate and test every term's effect on the log cost. All numbers are null if the fit fails."""
     training = Training.on(read_labelled(spark, data_dir))
-    tests = {"term": training.design.terms, **training.moments.least_squares().coefficient_tests()}
-    return local_frame(spark, tests, f"term string, {COEFFICIENT_TESTS}")
+    return training.per_term(training.moments.least_squares().coefficient_tests(), COEFFICIENT_TESTS)
 
 
 def select_by_pvalue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,42 +85,50 @@ def select_by_pvalue(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = OutputFolder(spark, output_dir, "select_by_pvalue")
     training = Training.on(read_labelled(spark, data_dir))
     selection = settings.OLS_SELECTED.candidates[0].select(training.moments)
-    terms, quality = [], []
+    schema = "p_value double, kept boolean, coefficient double"
+    terms, quality = local_frame(spark, [], f"term string, {schema}"), []
     if selection is not None:
         p_values, kept = selection
         refit = training.moments.select(np.flatnonzero(kept)).least_squares(skip_zero_terms=True)
         coefficients = np.zeros(len(kept))
         coefficients[kept] = refit.coefficients
-        terms = {"term": training.design.terms, "p_value": p_values, "kept": kept, "coefficient": coefficients}
+        terms = training.per_term({"p_value": p_values, "kept": kept, "coefficient": coefficients}, schema)
         quality = [{"n_kept": kept.sum(), "r2": float(refit.r2), "adj_r2": float(refit.adjusted_r2)}]
     outputs.note("refit", quality, "n_kept int, r2 double, adj_r2 double")
-    return local_frame(spark, terms, "term string, p_value double, kept boolean, coefficient double")
+    return terms
 
 
 def lasso_trip_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the lasso model of log cost, which drops the levels that don't matter. Reports `convergence`."""
+    """Fit the lasso model of log cost, which drops the levels that don't matter.
+
+    Reports `convergence`, with the `largest_step` by which soft thresholding would still move a coefficient.
+    """
     outputs = OutputFolder(spark, output_dir, "lasso_trip_model")
     training = Training.on(read_labelled(spark, data_dir))
     fit, moments = training.model(COST_LASSO).fit, training.moments
-    outputs.note("convergence", [vars(fit)], "iterations int, converged boolean, message string")
-    terms = {
-        "term": training.design.terms,
+    slopes, squares = fit.coefficients[1:], moments.curvature.diagonal()
+    columns = {
         "coefficient": fit.coefficients,
         "selected": fit.selected,
         "objective": COST_LASSO.objective(fit.coefficients, moments.rss(fit.coefficients), moments.n),
+        "pull": np.append(0, moments.pull - moments.curvature.times(slopes) + squares * slopes),
+        "squares": np.append(0, squares),
     }
-    return local_frame(spark, terms, "term string, coefficient double, selected boolean, objective double")
+    schema = "coefficient double, selected boolean, objective double, pull double, squares double"
+    terms = training.per_term(columns, schema)
+    best_alone = f"try_divide({soft_threshold('pull', number(moments.n * COST_LASSO.l1))}, squares)"
+    steps = aggregate(terms, largest_step=f"max(abs({best_alone} - coefficient))").first().asDict()
+    reported = "iterations int, converged boolean, message string, largest_step double"
+    outputs.note("convergence", [vars(fit) | steps], reported)
+    return terms.drop("pull", "squares")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the 40 largest coefficients of least squares and of ridge. Writes `feature_importance`."""
     outputs = OutputFolder(spark, output_dir, "top_coefficients")
     training = Training.on(read_labelled(spark, data_dir))
-    fits = {
-        name: (training.design.terms, estimator.fit(training.moments))
-        for name, estimator in {"ols": Ols(), "ridge": COST_RIDGE}.items()
-    }
-    importance = importance_table(spark, fits, settings.TOP_COEFFICIENTS)
+    fits = {"ols": Ols().fit(training.moments), "ridge": COST_RIDGE.fit(training.moments)}
+    importance = importance_table(spark, training.design, fits, settings.TOP_COEFFICIENTS)
     outputs.report("feature_importance", importance)
     return importance
 
@@ -141,7 +157,7 @@ def ridge_submission(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def holdout_errors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ridge model on dev, and score it on the whole holdout and on each home country."""
-    dev, holdout = _dev_and_holdout(read_labelled(spark, data_dir))
+    dev, holdout = dev_and_holdout(read_labelled(spark, data_dir))
     predicted = ridge_cost_model(dev).predict(holdout)
     scopes = project(predicted, "prediction", actual=LOG_COST.actual, own=level("country")).selectExpr(
         "prediction", "actual", "stack(2, 'country', own, 'all', '') AS (scope, country)"
@@ -161,7 +177,7 @@ def kernel_ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kernel_ridge_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the kernel model on every dev row by the Nystroem method, and predict each holdout trip."""
-    dev, holdout = _dev_and_holdout(read_labelled(spark, data_dir))
+    dev, holdout = dev_and_holdout(read_labelled(spark, data_dir))
     design, support = _design_and_support(dev)
     landmarks = kernel.first_different(support, settings.KERNEL_LANDMARKS)
     model = kernel.fit_nystroem(pack(design, dev, LOG_COST).spread(), landmarks, COST_KERNEL)
@@ -193,7 +209,7 @@ def residual_plot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return residuals.plot_lines(_ridge_residuals(spark, data_dir))
 
 
-def _dev_and_holdout(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dev_and_holdout(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     sides = cut_rows(trips, ID, {"side": Cut(first_share(settings.DEV_SHARE))})
     return sides.where("side = 0"), sides.where("side = 1")
 

@@ -42,6 +42,11 @@ def ols_per_design(spark: SparkSession, data_dir: str, output_dir: str | None =
     return fits.select("design", "position", "n_rows", "success", "coefficient", "rss", "dof", "sigma2")
 
 
+def select_rank_aware(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Keep each matrix's significant columns and refit on them, also where its columns are dependent."""
+    return matrices.significant_columns(matrices.factorise_designs(_read(spark, data_dir)), threshold)
+
+
 def design_vif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every column's variance inflation factor. Writes `factors` and each matrix's `largest`."""
     outputs = OutputFolder(spark, output_dir, "design_vif")

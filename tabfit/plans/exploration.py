@@ -5,15 +5,16 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.frames import labelled_union, local_frame, project
+from tabfit.frames import aggregate, extend, labelled_union, local_frame, project
 from tabfit.operators import profile
-from tabfit.operators.drift import shift_tests, sketch_shift
+from tabfit.operators.drift import count_values, shift_tests, sketch_shift
 from tabfit.operators.profile import Profile, finite_columns
 from tabfit.operators.regression import collinearity
 from tabfit.plans.settings import LOG_COST
 from tabfit.session import concurrently
 from tabfit.sources.observations import PREDICTORS, RESPONSE, read_observations
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import scratch_tables
 from tabfit.sources.tables import read_table
 from tabfit.sources.trips import COST, NUMERICS, read_test, read_train
 
@@ -29,27 +30,20 @@ def explore_trips(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Run the whole exploration, and return the statistics of each numeric feature.
 
     Writes the reports `duplicate_rows`, `missing_values`, `target_profile`, `histograms`,
-    `box_statistics`, `correlation_matrix`, `drift_report` and `numeric_vif`.
+    `box_statistics`, `correlation_matrix`, `drift_report` and `numeric_vif`. The training table is read
+    five times: for its value counts, correlations, inflation factors, missing values and row hashes.
     """
     outputs = OutputFolder(spark, output_dir, "explore_trips")
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
-    profiles, correlations, n_unique, n_rows, *_ = concurrently(
+    (profiles, n_unique, n_rows), correlations, *_ = concurrently(
         spark,
-        lambda: Profile.of(train, FEATURE_VALUES | COST_VALUES).with_tails(),
+        lambda: _report_distributions(outputs, train, test),
         lambda: profile.correlations(train, ALL_NUMBERS),
-        lambda: profile.count_distinct(train, FEATURE_VALUES),
-        train.count,
         lambda: outputs.report("duplicate_rows", _duplicates(trips_train=train, trips_test=test)),
         lambda: outputs.report("missing_values", _missing(train, test)),
-        lambda: outputs.report("histograms", _histograms(train)),
-        lambda: outputs.report("drift_report", _drift(train, test)),
         lambda: outputs.report("numeric_vif", collinearity(train, NUMERICS)),
     )
-    outputs.reports(
-        target_profile=_target_table(spark, profiles),
-        box_statistics=_box_table(spark, profiles),
-        correlation_matrix=local_frame(spark, correlations, _CORRELATIONS),
-    )
+    outputs.note("correlation_matrix", correlations, _CORRELATIONS)
     features = profiles[profiles["variable"].isin(NUMERICS)]
     with_cost = correlations[correlations["column_b"] == COST].set_index("column_a")["correlation"]
     return local_frame(
@@ -95,7 +89,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the numerics into 50 equal-width bins, and the cost and its logarithm into 60."""
-    return _histograms(read_train(spark, data_dir))
+    return _histograms(read_train(spark, data_dir), FEATURE_VALUES | COST_VALUES)
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +99,7 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each numeric for a shift in distribution between the training and the test table."""
-    return _drift(read_train(spark, data_dir), read_test(spark, data_dir))
+    return _drift(count_values(read_train(spark, data_dir), read_test(spark, data_dir), FEATURE_VALUES))
 
 
 def numeric_vif(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +125,28 @@ def approx_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.toDF("column_name", "n_train", "n_feed", "ks_stat")
 
 
+def _report_distributions(
+    outputs: OutputFolder, train: DataFrame, test: DataFrame
+) -> tuple[pd.DataFrame, list[int], int]:
+    """Write what follows from one count of all values. Returns the profiles, distinct counts and number of rows."""
+    spark, variables = outputs.spark, FEATURE_VALUES | COST_VALUES
+    with scratch_tables(spark) as store:
+        # A last variable that is never null counts the rows.
+        counts = store(count_values(train, extend(test, **{COST: "NULL"}), variables | {"row": "0D"}))
+        trained = counts.where("in_first > 0")
+        counted = {name: f"if(place = {place}, value, NULL)" for place, name in enumerate(variables)}
+        profiles, n_unique, n_rows, *_ = concurrently(
+            spark,
+            lambda: Profile.of(trained, counted, "in_first").with_tails(),
+            lambda: profile.count_distinct(trained, {name: counted[name] for name in NUMERICS}),
+            lambda: aggregate(counts.where(f"place = {len(variables)}"), n="nvl(sum(in_first), 0)").first()["n"],
+            lambda: outputs.report("histograms", _histograms(trained, counted, "in_first")),
+            lambda: outputs.report("drift_report", _drift(counts.where(f"place < {len(NUMERICS)}"))),
+        )
+    outputs.reports(target_profile=_target_table(spark, profiles), box_statistics=_box_table(spark, profiles))
+    return profiles, n_unique, n_rows
+
+
 def _duplicates(**tables: DataFrame) -> DataFrame:
     counts = {name: profile.count_duplicates(rows) for name, rows in tables.items()}
     return labelled_union("table_name", **counts)
@@ -140,17 +156,17 @@ def _missing(train: DataFrame, test: DataFrame) -> DataFrame:
     return labelled_union("split", train=profile.missing_report(train), test=profile.missing_report(test))
 
 
-def _histograms(train: DataFrame) -> DataFrame:
+def _histograms(rows: DataFrame, variables: dict[str, str], copies: str = "1L") -> DataFrame:
     return local_frame(
-        train.sparkSession,
-        profile.equal_width_bins(train, FEATURE_VALUES | COST_VALUES, BINS),
+        rows.sparkSession,
+        profile.equal_width_bins(rows, variables, BINS, copies),
         "variable string, bin int, left_edge double, right_edge double, n bigint",
     )
 
 
-def _drift(train: DataFrame, test: DataFrame) -> DataFrame:
+def _drift(counts: DataFrame) -> DataFrame:
     names = {"variable": "feature", "n_first": "n_train", "n_second": "n_test"}
-    return shift_tests(train, test, FEATURE_VALUES).withColumnsRenamed(names)
+    return shift_tests(counts, NUMERICS).withColumnsRenamed(names)
 
 
 def _target_table(spark: SparkSession, profiles: pd.DataFrame) -> DataFrame:

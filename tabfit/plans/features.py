@@ -10,7 +10,7 @@ from tabfit.frames import aggregate, labelled_union, local_frame, project
 from tabfit.functions import aggregates
 from tabfit.functions.values import finite
 from tabfit.operators.design import Design
-from tabfit.operators.explain import describe_terms
+from tabfit.operators.explain import term_statistics
 from tabfit.operators.imputation import Imputer, cross_mean_imputer, median_imputer, regression_imputer
 from tabfit.operators.numerics import NumericRequest, learn_numerics
 from tabfit.operators.preparation import Preparation, Recipe
@@ -161,20 +161,13 @@ def design_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
         std=f"sqrt({aggregates.variance('cost')})",
         max_value="max(cost)",
     )
-    in_train, in_test, _ = concurrently(
-        spark,
-        lambda: describe_terms(design, train, taught=True),
-        lambda: describe_terms(design, test),
-        lambda: outputs.report("target_summary", target),
-    )
-    summary = in_train.add_prefix("train_").join(in_test.add_prefix("test_"))
-    summary = summary.mask(summary.abs() < SMALLEST_REPORTED, 0.0)
-    return local_frame(
-        spark,
-        summary.assign(position=range(design.n_terms), term=design.terms, kind=design.kinds),
-        "position int, term string, kind string,"
-        " train_mean double, train_std double, test_mean double, test_std double",
-    )
+    outputs.report("target_summary", target)
+    summary = design.term_table(spark)
+    for side, rows in {"train": train, "test": test}.items():
+        reported = {f"{side}_{name}": f"if(abs({name}) < {SMALLEST_REPORTED}, 0D, {name})" for name in ("mean", "std")}
+        statistics = term_statistics(design, rows, taught=rows is train)
+        summary = summary.join(project(statistics, "position", **reported), "position", "left")
+    return summary
 
 
 def _fill_both(imputer: Imputer, train: DataFrame, test: DataFrame) -> DataFrame:

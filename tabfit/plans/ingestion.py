@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.frames import project
+from tabfit.frames import cached, project
 from tabfit.operators import ingest
 from tabfit.operators.partitioning import join_lookup
 from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.session import concurrently
 from tabfit.sources.files import exists
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import scratch_tables, stored
 from tabfit.sources.tables import read_table
 from tabfit.sources.trips import COST, CSV_ID, FEATURES, ID, NUMERICS, read_labelled
 
@@ -28,25 +29,31 @@ def ingest_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     outputs = OutputFolder(spark, output_dir, "ingest_trip_files")
     lines = _delivered_lines(spark, data_dir)
-    typed, rejected_lines = ingest.parse_files(lines, TRIP_FILES)
-    rejected_files = project(
-        ingest.check_headers(lines, TRIP_FILES).where("NOT can_score"),
-        "file_name",
-        "n_lines",
-        missing_columns="array_join(missing_columns, ' ')",
-    )
-    trips, *_ = concurrently(
-        spark,
-        lambda: outputs.table("trips", typed.withColumnRenamed(CSV_ID, ID)),
-        lambda: outputs.table("quarantine", rejected_lines),
-        lambda: outputs.csv("rejected_files", rejected_files),
-    )
+    with (
+        cached(ingest.read_headers(lines)) as headers,
+        cached(ingest.parse_lines(headers, lines, TRIP_FILES)) as parsed,
+    ):
+        typed = parsed.where("reason IS NULL").select("file_name", "line_no", *TRIP_FILES.columns)
+        trips = outputs.table("trips", typed.withColumnRenamed(CSV_ID, ID))
+        rejected_lines = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+        rejected_files = project(
+            ingest.check_headers(headers, rejected_lines, TRIP_FILES).where("NOT can_score"),
+            "file_name",
+            "n_lines",
+            missing_columns="array_join(missing_columns, ' ')",
+        )
+        concurrently(
+            spark,
+            lambda: outputs.table("quarantine", rejected_lines),
+            lambda: outputs.csv("rejected_files", rejected_files),
+        )
     return trips
 
 
 def check_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from its header whether each file can train a model or be scored, and what it lacks."""
-    return ingest.check_headers(_delivered_lines(spark, data_dir), TRIP_FILES)
+    lines = _delivered_lines(spark, data_dir)
+    return ingest.check_headers(ingest.read_headers(lines), lines, TRIP_FILES)
 
 
 def infer_column_roles(
@@ -78,19 +85,20 @@ def score_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     outputs = OutputFolder(spark, output_dir, "score_trip_files")
     lines = _delivered_lines(spark, data_dir)
-    model, (typed, _), ids = concurrently(
-        spark,
-        lambda: ridge_cost_model(read_labelled(spark, data_dir)),
-        lambda: ingest.parse_files(lines, TRIP_FILES),
-        lambda: ingest.record_ids(lines, CSV_ID),
-    )
-    predicted = model.predict(typed, "predicted_cost").select("file_name", "line_no", "predicted_cost")
-    return outputs.table("predictions", ids.join(predicted, ["file_name", "line_no"]))
+    with scratch_tables(spark) as store:
+        model, parsed = concurrently(
+            spark,
+            lambda: ridge_cost_model(read_labelled(spark, data_dir)),
+            lambda: ingest.parse_lines(store(ingest.read_headers(lines)), lines, TRIP_FILES),
+        )
+        predicted = model.predict(parsed.where("reason IS NULL"), "predicted_cost")
+        records = store(predicted.select("file_name", "line_no", "own_id", "generated", "predicted_cost"))
+        return outputs.table("predictions", ingest.with_record_ids(records))
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the folder `trip_files` or, without one, the table of their lines."""
     files = f"{data_dir}/trip_files"
     if exists(spark, files):
-        return ingest.read_lines(spark, files)
+        return stored(ingest.read_lines(spark, files))
     return read_table(spark, data_dir, "trip_csv_lines")

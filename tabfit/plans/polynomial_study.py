@@ -18,7 +18,7 @@ from tabfit.operators.cross_products import design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.packed import PackedRows, Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
-from tabfit.operators.residuals import normal_percentiles
+from tabfit.operators.residuals import probability_plots
 from tabfit.operators.scoring import LinearPredictor, measure_errors
 from tabfit.operators.splits import SEED, inner_fold_columns, with_folds, with_inner_folds
 from tabfit.operators.validation import SCORES, FoldMoments, Grid, choose_by_squared_error, elastic_net_grid
@@ -61,7 +61,7 @@ def compare_polynomial_models(spark: SparkSession, data_dir: str, output_dir: st
 
     Writes that `comparison`; the parameters and kept terms of the `tuned_models`, refitted on all
     trips; both methods' `linear_coefficients` and the `dropped_features`; the `best_degree`; and the
-    `residual_trends` and `normal_quantiles` of both linear models and of that degree.
+    `residual_trends` and every residual's `normal_quantiles`, of both linear models and of that degree.
     """
     outputs = OutputFolder(spark, output_dir, "compare_polynomial_models")
     trips = read_with_log_cost(spark, data_dir)
@@ -77,11 +77,17 @@ def compare_polynomial_models(spark: SparkSession, data_dir: str, output_dir: st
         comparison = _compare(packed, moments, term_sets)
         r2 = comparison["enet_r2"][list(DEGREES)]
         best, everything = r2.idxmax(), moments.training("fold")
-        outputs.reports(
-            comparison=local_frame(spark, comparison, _COMPARISON),
-            best_degree=local_frame(spark, [{"degree": DEGREES[best], "r2": r2[best]}], "degree int, r2 double"),
+        trends, residuals = _residuals(design, packed, term_sets, best, everything)
+        reports = {
+            "comparison": local_frame(spark, comparison, _COMPARISON),
+            "best_degree": local_frame(spark, [{"degree": DEGREES[best], "r2": r2[best]}], "degree int, r2 double"),
+            "residual_trends": trends,
             **_refit_reports(spark, design, term_sets, everything),
-            **_residual_reports(design, packed, term_sets, best, everything),
+        }
+        concurrently(
+            spark,
+            lambda: outputs.table("normal_quantiles", probability_plots(residuals)),
+            lambda: outputs.reports(**reports),
         )
     return local_frame(spark, comparison, _COMPARISON)
 
@@ -146,9 +152,10 @@ def _refit_reports(
     }
 
 
-def _residual_reports(
+def _residuals(
     design: Design, packed: PackedRows, term_sets: dict[str, TermSet], best: str, everything: Moments
-) -> dict[str, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
+    """The trend line of each inspected model's residuals, and those residuals in one column per model."""
     models = {}
     for method, name in [("ols", "linear"), ("enet", "linear"), ("enet", best)]:
         terms = term_sets[name]
@@ -157,14 +164,8 @@ def _residual_reports(
     # The design has no indicators, so its packed rows are encoded rows as well.
     fitted = design.with_linear(packed.frame, models)
     residuals = project(fitted, **{model: f"{TARGET.column} - {model}" for model in models})
-    return {
-        "residual_trends": local_frame(
-            fitted.sparkSession,
-            trends.assign(model=list(models)),
-            "model string, trend_slope double, trend_intercept double",
-        ),
-        "normal_quantiles": normal_percentiles(residuals.unpivot([], list(models), "model", "residual"), ["model"]),
-    }
+    schema = "model string, trend_slope double, trend_intercept double"
+    return local_frame(fitted.sparkSession, trends.assign(model=list(models)), schema), residuals
 
 
 def _side_by_side(spark: SparkSession, design: Design, ols: Fit, enet: Fit) -> DataFrame:

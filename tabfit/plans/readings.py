@@ -7,20 +7,13 @@ least-squares fit return no rows if it fails.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import NEGLIGIBLE, Ridge
 from tabfit.frames import aggregate, local_frame, project, split_array
 from tabfit.operators import residuals, series
-from tabfit.operators.regression import (
-    Formula,
-    Regression,
-    fold_scores,
-    lasso_trace,
-    ridge_trace,
-    select_model,
-)
+from tabfit.operators.given_folds import fold_scores, select_model
+from tabfit.operators.regression import Formula, Regression, lasso_trace, ridge_trace
 from tabfit.operators.splits import with_folds
 from tabfit.session import concurrently
 from tabfit.sources.observations import COEFFICIENTS, PREDICTORS, RESPONSE, read_observations
@@ -157,24 +150,22 @@ def lasso_path(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def cv_given_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate least squares on the folds in `given_fold`, with training and test scores.
 
-    Reports as `summary` each metric's mean and sample deviation over the successful folds.
+    Writes those `scores`, and as `summary` each metric's mean and sample deviation over the successful folds.
     """
     outputs = OutputFolder(spark, output_dir, "cv_given_folds")
-    scores = fold_scores(FORMULA, read_observations(spark, data_dir), "given_fold", LEAST_SQUARES)
-    summary = scores.groupby("metric", as_index=False).agg(
-        n_folds=pd.NamedAgg("test_score", "count"),
-        train_mean=pd.NamedAgg("train_score", "mean"),
-        train_std=pd.NamedAgg("train_score", "std"),
-        test_mean=pd.NamedAgg("test_score", "mean"),
-        test_std=pd.NamedAgg("test_score", "std"),
-    )
-    outputs.note(
-        "summary",
-        summary,
-        "metric string, n_folds int, train_mean double, train_std double, test_mean double, test_std double",
+    readings = read_observations(spark, data_dir)
+    scores = outputs.table("scores", fold_scores(FORMULA, readings, "given_fold", LEAST_SQUARES))
+    summary = aggregate(
+        scores,
+        ["metric"],
+        n_folds="count(test_score)",
+        train_mean="avg(train_score)",
+        train_std="stddev_samp(train_score)",
+        test_mean="avg(test_score)",
+        test_std="stddev_samp(test_score)",
     )
-    schema = "fold int, metric string, n_train bigint, n_test bigint, train_score double, test_score double"
-    return local_frame(spark, scores, schema)
+    outputs.report("summary", summary)
+    return scores
 
 
 def cv_model_selection(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:

@@ -54,18 +54,17 @@ SEGMENT_LEARNERS = {
 _ELASTIC_NET_CHOICE = "alpha double, l1_ratio double"
 
 
-def validate_on_trips(
-    trips: DataFrame,
+def prepare_and_validate(
+    rows: DataFrame,
     assign_folds: Callable[[DataFrame], DataFrame],
     grids: Mapping[str, Sequence[Grid]],
     degree: int = 1,
     target: Target = LOG_COST,
+    preparation: Preparation = Preparation(ROLES),
 ) -> tuple[Design, Validation]:
     """Learn the terms while the folds are found, then cross-validate `grids` on their schemes."""
-    preparation, folded = concurrently(
-        trips.sparkSession, lambda: Preparation(ROLES).fit(trips), lambda: assign_folds(trips)
-    )
-    design = preparation.design.with_products(degree)
+    fitted, folded = concurrently(rows.sparkSession, lambda: preparation.fit(rows), lambda: assign_folds(rows))
+    design = fitted.design.with_products(degree) if degree > 1 else fitted.design
     with pack(design, folded, target, keep=list(grids)).cached() as packed:
         return design, cross_validate(packed, grids)
 
@@ -87,10 +86,10 @@ def cv_refit_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the ridge model on five folds, learning medians, scales and levels anew for each."""
     folded = with_folds(read_labelled(spark, data_dir), ID, FOLDS)
     folds = [trials.Trial(Recipe(), f"fold != {fold}", f"fold = {fold}") for fold in range(FOLDS)]
-    scores, preparations = trials.run_trials(folded, ROLES, LOG_COST, COST_RIDGE, folds)
+    scores = trials.run_trials(folded, ROLES, LOG_COST, COST_RIDGE, folds)
     return local_frame(
         spark,
-        scores.assign(fold=range(FOLDS), n_unseen=trials.count_unseen(folded, folds, preparations)),
+        scores.assign(fold=range(FOLDS)),
         f"fold int, n_rows bigint, n_terms int, n_unseen bigint, {SCORES_SCHEMA}",
     )
 
@@ -104,7 +103,7 @@ def compare_preparations(spark: SparkSession, data_dir: str) -> DataFrame:
     for recipe in PREPARATION_VARIANTS.values():
         kept = "complete" if recipe.missing == "listwise" else "true"
         variants.append(trials.Trial(recipe, f"side = 1 AND {kept}", f"side = 0 AND {kept}"))
-    scores, _ = trials.run_trials(sides, ROLES, LOG_COST, COST_RIDGE, variants)
+    scores = trials.run_trials(sides, ROLES, LOG_COST, COST_RIDGE, variants)
     return local_frame(
         spark,
         scores.assign(variant=list(PREPARATION_VARIANTS), n_validation=scores["n_rows"]),
@@ -130,7 +129,7 @@ def cv_custom_model(
     with cached(with_folds(trips, ID, FOLDS)) as folded:
         (_, validation), learned = concurrently(
             spark,
-            lambda: validate_on_trips(trips, lambda _: folded, {"fold": grids}),
+            lambda: prepare_and_validate(trips, lambda _: folded, {"fold": grids}),
             lambda: trials.cross_validate_learners(folded, FOLDS, learners, LOG_COST),
         )
     summary = summarise_folds(pd.concat([validation.scores, learned]), "model")
@@ -211,26 +210,28 @@ def _on_folds(
     spark: SparkSession, data_dir: str, folds: int, grids: Sequence[Grid], degree: int = 1
 ) -> tuple[Design, Validation]:
     trips = read_labelled(spark, data_dir)
-    return validate_on_trips(trips, lambda rows: with_folds(rows, ID, folds), {"fold": grids}, degree)
+    return prepare_and_validate(trips, lambda rows: with_folds(rows, ID, folds), {"fold": grids}, degree)
 
 
 def _tune(
     outputs: OutputFolder, data_dir: str, folds: int, grids: Sequence[Grid], degree: int = 1
 ) -> pd.DataFrame:
     design, validation = _on_folds(outputs.spark, data_dir, folds, grids, degree)
-    rankings, refits = [], []
+    rankings, refits = [], {}
     for grid in grids:
         ranking = validation.ranking(grid, "fold").assign(model=grid.model)
         fit = grid.fit(ranking["chosen"].argmax(), validation.moments.training("fold"))
         rankings.append(ranking)
-        refits.append(pd.DataFrame({"model": grid.model, "term": design.terms, "coefficient": fit.coefficients}))
-    outputs.note("coefficients", pd.concat(refits), "model string, term string, coefficient double")
+        refits[grid.model] = fit.coefficients
+    by_term = design.per_term(outputs.spark, refits, ", ".join(f"{model} double" for model in refits))
+    long = by_term.unpivot("term", list(refits), "model", "coefficient")
+    outputs.csv("coefficients", long.select("model", "term", "coefficient"))
     return pd.concat(rankings)
 
 
 def _nest(outputs: OutputFolder, data_dir: str, grids: Sequence[Grid], degree: int = 1) -> pd.DataFrame:
     inner = inner_fold_columns(FOLDS)
-    _, validation = validate_on_trips(
+    _, validation = prepare_and_validate(
         read_labelled(outputs.spark, data_dir),
         lambda trips: with_inner_folds(with_folds(trips, ID, FOLDS), ID, FOLDS, SEARCH_FOLDS),
         dict.fromkeys(["fold", *inner], grids),

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
 
-# These change no result, only speed. Jobs apply them to any session that leaves them unset.
+# These change no result, only speed.
 SPEED_SETTINGS = {
     # Encoding dozens of columns fuses into one Java method. The JVM is slow to compile a long one and
     # never compiles one above 8000 bytes; past this limit, Spark generates several short ones instead.
@@ -21,6 +26,14 @@ SPEED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# Message ids are remembered for good, so a stream's state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     **SPEED_SETTINGS,
     "spark.ui.enabled": "false",
@@ -29,13 +42,10 @@ SETTINGS = {
     # Jobs repeat the same few passes; keeping their generated classes keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Message ids are remembered for good, so stream state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_choosing_folder = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,26 +55,35 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_speed_settings(spark: SparkSession) -> None:
-    """Apply those of the `SPEED_SETTINGS` for which the session has no value of its own."""
-    for name, value in SPEED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those `settings` for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a session in a single JVM may leave it unset; it then gets a folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabfit-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not re.fullmatch(r"local(\[.*])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tabfit-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+        return context.getCheckpointDir()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

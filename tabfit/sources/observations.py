@@ -12,15 +12,17 @@ RESPONSE = "y"
 # Result columns for the intercept and the slopes, where a fit takes up one row.
 COEFFICIENTS = tuple(f"b{position}" for position in range(len(PREDICTORS) + 1))
 
-SCHEMA = ", ".join(
-    [
-        "obs_id bigint, series_id bigint, observed_at timestamp, given_fold int",
-        *(f"{name} double" for name in (*PREDICTORS, RESPONSE)),
-    ]
-)
+TYPES = {
+    "obs_id": "bigint",
+    "series_id": "bigint",
+    "observed_at": "timestamp",
+    "given_fold": "int",
+    **dict.fromkeys((*PREDICTORS, RESPONSE), "double"),
+}
+SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TYPES.items())
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     """All readings. Refuses a table without the response or a predictor."""
-    readings = read_table(spark, folder, "observations")
+    readings = read_table(spark, folder, "observations", TYPES)
     return require_columns(readings, [*PREDICTORS, RESPONSE], "observations")

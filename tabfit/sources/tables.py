@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.frames import aggregate, project
+from tabfit.frames import aggregate, extend, project
 from tabfit.functions.csv_text import decimal, unless_missing
 from tabfit.functions.sql import ident
-from tabfit.session import apply_speed_settings
+from tabfit.operators.ordering import with_row_number
 from tabfit.sources.files import exists
 
+# The declared type of a CSV column whose text must stay exactly as written, even if it reads `NA`.
+VERBATIM = "verbatim"
+
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, csv_types: Mapping[str, str] | None = None) -> DataFrame:
     """Read `name.parquet` from `folder`, or `name.csv` if only that exists; file or folder alike."""
-    apply_speed_settings(spark)
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv)
+        return read_csv(spark, csv, csv_types)
     return spark.read.parquet(parquet)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed CSV files that share one header.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Read well-formed CSV files that share one header; for doubtful ones, see `operators.ingest`.
 
-    The usual spellings of a missing value become null. A column is read as doubles if all of its
-    values are numbers, and as text otherwise. For files of doubtful shape, see `operators.ingest`.
+    `types` declares SQL types by column, and a column called `id` is `VERBATIM`. Elsewhere the usual
+    spellings of a missing value become null. An undeclared column is read as doubles if all of its values
+    are numbers, and as text otherwise. Quoted values may hold line breaks, so one task reads a whole file.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    values = project(raw, **{name: unless_missing(ident(name)) for name in raw.columns})
-    all_numbers = {
-        name: f"count({ident(name)}) = count({decimal(ident(name))})" for name in raw.columns
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
+    kinds = {name: VERBATIM for name in raw.columns if name.lower() == "id"} | dict(types or {})
+    values = {name: ident(name) if kinds.get(name) == VERBATIM else unless_missing(ident(name)) for name in raw.columns}
+    undeclared = {
+        name: f"if(count({value}) = count({decimal(value)}), 'double', 'string')"
+        for name, value in values.items()
+        if name not in kinds
     }
-    numeric = aggregate(values, **all_numbers).first()
-    return project(
-        values,
-        **{name: f"double({ident(name)})" if numeric[name] else ident(name) for name in raw.columns},
-    )
+    if undeclared:
+        kinds |= aggregate(raw, **undeclared).first().asDict()
+
+    def typed(value: str, kind: str) -> str:
+        return decimal(value) if kind == "double" else value if kind == VERBATIM else f"CAST({value} AS {kind})"
+
+    return project(raw, **{name: typed(value, kinds[name]) for name, value in values.items()})
+
+
+def with_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """A table just as it was read, or if it has no ids, with its rows numbered from 1 in the order of its files."""
+    if id_column in rows.columns:
+        return rows
+    order = {"_file": "input_file_name()", "_at": "input_file_block_start()", "_row": "monotonically_increasing_id()"}
+    numbered, _ = with_row_number(extend(rows, **order), list(order), "_number")
+    return numbered.selectExpr(f"string(_number) AS {ident(id_column)}", *map(ident, rows.columns))

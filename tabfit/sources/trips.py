@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import extend
 from tabfit.functions.values import finite, is_finite
 from tabfit.roles import Roles, require_columns
-from tabfit.sources.tables import read_table
+from tabfit.sources.tables import read_table, with_ids
 
 ID = "id"
 # CSV files, delivered or submitted, spell the id column in capitals.
@@ -41,6 +41,7 @@ FEATURES = (
 NUMERICS = ("total_female", "total_male", "night_mainland", "night_zanzibar")
 CATEGORIES = tuple(name for name in FEATURES if name not in NUMERICS)
 ROLES = Roles(ID, COST, NUMERICS, CATEGORIES)
+CSV_TYPES = dict.fromkeys(CATEGORIES, "string") | dict.fromkeys((*NUMERICS, COST), "double")
 
 FEED_SCHEMA = ", ".join(
     [
@@ -53,12 +54,12 @@ FEED_SCHEMA = ", ".join(
 
 def read_train(spark: SparkSession, folder: str) -> DataFrame:
     """All training trips. Refuses a table without the id, the cost or a feature."""
-    return _read_trips(spark, folder, "trips_train", [ID, *FEATURES, COST])
+    return require_columns(_read_trips(spark, folder, "trips_train"), [ID, *FEATURES, COST], "trips_train")
 
 
 def read_test(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips to predict. Refuses a table without the id or a feature."""
-    return _read_trips(spark, folder, "trips_test", [ID, *FEATURES])
+    """The trips to predict, numbered if they have no ids. Refuses a table without a feature."""
+    return with_ids(require_columns(_read_trips(spark, folder, "trips_test"), FEATURES, "trips_test"), ID)
 
 
 def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,6 @@ def read_with_log_cost(spark: SparkSession, folder: str) -> DataFrame:
     return extend(trips, log_cost=f"log1p({finite(COST)})")
 
 
-def _read_trips(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
-    trips = read_table(spark, folder, name)
-    if ID not in trips.columns:
-        trips = trips.withColumnRenamed(CSV_ID, ID)
-    return require_columns(trips, columns, name)
+def _read_trips(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    trips = read_table(spark, folder, name, CSV_TYPES)
+    return trips if ID in trips.columns else trips.withColumnRenamed(CSV_ID, ID)

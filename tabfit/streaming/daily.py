@@ -10,11 +10,11 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tabfit.algebra.moments import Moments
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions import aggregates
 from tabfit.functions.sql import array, ident, numbers, texts
 from tabfit.functions.values import finite
-from tabfit.operators.cross_products import moments_from_sums
 from tabfit.operators.numerics import NumericState
 from tabfit.operators.regression import Formula
 
@@ -26,7 +26,7 @@ def regressions(rows: DataFrame, time: str, formula: Formula) -> DataFrame:
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for days in batches:
-            fits = [moments_from_sums(sums).least_squares() for sums in days["sums"]]
+            fits = [Moments.from_centred(sums).least_squares() for sums in days["sums"]]
             summaries = [{"n": fit.n, **fit.summary()} for fit in fits]
             plain = [{name: value.tolist() for name, value in summary.items()} for summary in summaries]
             yield pd.DataFrame(plain).assign(day=days["day"])

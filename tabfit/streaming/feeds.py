@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfit.roles import require_columns
+from tabfit.session import STATE_SETTINGS, default_settings
 from tabfit.sources.tables import read_table
 
 # A backlog is worked off in batches of about this much input per core, so a stop loses little work.
@@ -44,7 +45,7 @@ def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append what has arrived to a Parquet table, exactly once, and return the whole table."""
-    _run(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
@@ -52,11 +53,13 @@ def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
 ) -> None:
     """Pass what has arrived to `handle`, with each batch's number. After a stop, a batch may come again."""
-    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    # A query keeps the settings that it starts with.
+    with default_settings(spark, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -5,22 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tabfit.algebra.estimators import Estimator
-from tabfit.algebra.moments import Moments
+from tabfit.algebra.moments import Sums
 from tabfit.frames import cached, extend, fetch, local_frame, project
 from tabfit.functions.values import is_finite
-from tabfit.operators.cross_products import design_moments, moments_by_part
+from tabfit.operators.cross_products import design_moments, moments_by_part, moments_of
 from tabfit.operators.design import Design
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.partitioning import join_lookup
 from tabfit.session import concurrently
 from tabfit.streaming.upserts import INITIAL, UpsertTable
 
-_SUMS = "position int, products array<double>"
+_SUMS = "i int, j int, total double"
 _COEFFICIENTS = "term string, coefficient double, n_rows bigint"
 _LEAVING, _JOINING = 0, 1
 
@@ -48,7 +47,7 @@ class RunningFit:
         self._packed = pack(design, stream, target, keep=[key, *newest])
         self.messages = self._packed.frame
         self.members = UpsertTable(spark, f"{folder}/members", self.messages.schema, [key], newest)
-        self.sums = UpsertTable(spark, f"{folder}/sums", StructType.fromDDL(_SUMS), ["position"])
+        self.sums = UpsertTable(spark, f"{folder}/sums", StructType.fromDDL(_SUMS), ["i", "j"])
         self.coefficients = UpsertTable(
             spark, f"{folder}/coefficients", StructType.fromDDL(_COEFFICIENTS), ["term"]
         )
@@ -64,7 +63,7 @@ class RunningFit:
         """Take in one batch of `self.messages`, and write the current coefficients."""
         with cached(messages):
             keys = project(messages, self._key).distinct()
-            touched = join_lookup(self.members.history(before=batch), keys, self._key)
+            touched = join_lookup(self.members.history(keys, before=batch), keys, self._key)
             with cached(self.members.latest(touched)) as before:
                 after = self.members.latest(before.unionByName(extend(messages, _batch=f"bigint({batch})")))
                 concurrently(
@@ -77,20 +76,19 @@ class RunningFit:
         moves = extend(before, move=str(_LEAVING)).unionByName(extend(after, move=str(_JOINING)))
         stored, moved = concurrently(
             self._spark,
-            lambda: fetch(self.sums.read(before=batch)).sort_values("position"),
+            lambda: fetch(self.sums.read(before=batch)),
             lambda: moments_by_part(replace(self._packed, frame=moves).labelled(), ["move"]),
         )
-        nothing = Moments.empty(self._design.n_terms)
-        change = moved.get(("move", _JOINING), nothing) - moved.get(("move", _LEAVING), nothing)
-        moments = Moments(np.stack(stored["products"])) + change
-        coefficients = self._estimator.fit(moments).coefficients
-        terms = {"term": self._design.terms, "coefficient": coefficients, "n_rows": moments.n}
+        layout = self._packed.layout
+        joining, leaving = (moved.get(("move", move), moments_of(layout)) for move in (_JOINING, _LEAVING))
+        moments = moments_of(layout, stored) + (joining - leaving)
+        columns = {"coefficient": self._estimator.fit(moments).coefficients, "n_rows": moments.n}
+        coefficients = self._design.per_term(self._spark, columns, "coefficient double, n_rows bigint")
         concurrently(
             self._spark,
             lambda: self._store_sums(moments, batch),
-            lambda: self.coefficients.replace(local_frame(self._spark, terms, _COEFFICIENTS).coalesce(1), batch),
+            lambda: self.coefficients.replace(coefficients.coalesce(1), batch),
         )
 
-    def _store_sums(self, moments: Moments, batch: int) -> None:
-        rows = {"position": range(len(moments.gram)), "products": list(moments.gram)}
-        self.sums.replace(local_frame(self._spark, rows, _SUMS).coalesce(1), batch)
+    def _store_sums(self, moments: Sums, batch: int) -> None:
+        self.sums.replace(local_frame(self._spark, moments.entries(), _SUMS).coalesce(1), batch)

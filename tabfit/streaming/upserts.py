@@ -3,26 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tabfit.frames import extend, project
-from tabfit.functions.sql import ident, idents
-from tabfit.sources.files import matching_paths
+from tabfit.frames import extend, fetch, project
+from tabfit.functions.sql import any_of, ident, idents
+from tabfit.sources.files import file_system, matching_paths
 
 # The batch number of whatever a table holds before the stream's first batch.
 INITIAL = -1
+BUCKETS = 1 << 16
+MAX_BUCKET_RANGES = 64
+
+
+class _Folder(NamedTuple):
+    """The merged rows of the batches from `first` to `last`, which have been merged `tier` times."""
+
+    last: int
+    first: int
+    tier: int
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """One row per `keys`: the greatest in the columns `newest`, or else that of the latest batch.
 
-    A batch writes only its own rows, to a folder named after it, so its cost does not grow with the
-    table and a replay overwrites itself. Every `snapshot_every` batches, one writes the merged table
-    instead. Reading merges the last snapshot with the later changes; older folders may be expired.
+    A batch writes one folder, named after it, so a replay overwrites itself. When it would be the
+    `fan_in`th folder of its tier, it takes in the others and moves up a tier. A row is thus rewritten,
+    and a reader opens folders, only a logarithmic number of times. Rows are sorted by a bucket of their key.
+
+    A folder that this object wrote is removed once a later batch has superseded it for good. Superseded
+    folders of earlier runs are never read again, and are left for the table's owner to expire.
     """
 
     spark: SparkSession
@@ -30,29 +45,39 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     newest: Sequence[str] = ()
-    snapshot_every: int = 20
+    fan_in: int = 8
+    _written: set[_Folder] = field(default_factory=set, init=False)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows by key."""
-        changes, earlier = self._stamped(rows, batch), self._folders(before=batch)
-        if len(earlier) < self.snapshot_every:
-            self._write(self.latest(changes), batch, "changes")
-        else:
-            self._write(self.latest(self._read(earlier).unionByName(changes)), batch, "snapshot")
+        live, merged, tier = self._folders(before=batch), [], 0
+        while len(peers := [folder for folder in live if folder.tier == tier]) >= self.fan_in - 1:
+            merged, tier = peers + merged, tier + 1
+        first = min([batch, *(folder.first for folder in merged)])
+        changes = self._read(merged).unionByName(self._stamped(rows, batch))
+        self._write(self.latest(changes), _Folder(batch, first, tier))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the whole table."""
-        self._write(self._stamped(rows, batch), batch, "snapshot")
+        self._write(self._stamped(rows, batch), _Folder(batch, INITIAL, 0))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
+        """The table as it is now, or as it was before the batch that is being written."""
         folders = self._folders(before)
         stored = self._read(folders)
         return (self.latest(stored) if len(folders) > 1 else stored).drop("_batch")
 
-    def history(self, before: int) -> DataFrame:
-        """The unmerged rows behind `read`, for picking out a few keys before `latest` shuffles them."""
-        return self._read(self._folders(before))
+    def history(self, keys: DataFrame, before: int) -> DataFrame:
+        """The unmerged rows behind `read` that lie in the buckets of some `keys`, or close to them.
+
+        The ranges reach the Parquet reader, which skips the other pages.
+        """
+        folders = self._folders(before)
+        if not folders:
+            return self._read(folders)
+        buckets = np.sort(fetch(project(keys, bucket=self._bucket).distinct())["bucket"])
+        ranges = np.split(buckets, np.sort(np.argsort(-np.diff(buckets))[: MAX_BUCKET_RANGES - 1]) + 1)
+        return self._read(folders, any_of(f"_bucket BETWEEN {own[0]} AND {own[-1]}" for own in ranges if len(own)))
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """The row that stands for each key."""
@@ -64,23 +89,37 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._folders())
 
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({idents(self.keys)}), {BUCKETS}))"
+
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         return project(rows, *self.schema.names, _batch=f"bigint({batch})")
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The complete folders from the last snapshot on."""
-        folders: list[str] = []
+    def _path(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.last - INITIAL:010d}-{folder.first - INITIAL:010d}-{folder.tier}"
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The complete folders that no later one has taken in."""
+        live: list[_Folder] = []
         for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind = folder.rsplit("/", 1)[1].split("-")
-            if before is None or int(version) < before - INITIAL:
-                folders = [folder] if kind == "snapshot" else [*folders, folder]
-        return folders
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_batch", LongType())])
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch - INITIAL:010d}-{kind}", mode="overwrite")
+            last, first, tier = map(int, marker.split("/")[-2].split("-"))
+            folder = _Folder(last + INITIAL, first + INITIAL, tier)
+            if before is None or folder.last < before:
+                live = [*(earlier for earlier in live if earlier.last < folder.first), folder]
+        return live
+
+    def _read(self, folders: Sequence[_Folder], condition: str = "true") -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL("_batch bigint, _bucket int")])
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders)).where(condition).drop("_bucket")
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        writer = extend(rows, _bucket=self._bucket).sortWithinPartitions("_bucket").write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(folder))
+        # A replay of this batch would need what was live before it, but nothing older.
+        superseded = self._written - {folder, *self._folders(before=folder.last)}
+        for own in superseded:
+            files, path = file_system(self.spark, self._path(own))
+            files.delete(path, True)
+        self._written.difference_update(superseded)
+        self._written.add(folder)
