@@ -113,3 +113,27 @@ def test_assumptions(spark, data_dir, out):
     assert_same(result, pd.DataFrame(checks, columns=result.columns), ["design"])
     written = read_parquet(out, "binned_residual_means")
     assert_same(written, pd.DataFrame(bins, columns=written.columns), ["design", "bin"])
+
+
+def test_selection_at_any_rank_equals_the_pseudo_inverse(spark, data_dir):
+    def pseudo_inverse(x):
+        """From the product of the independent columns and the weights that rebuild all columns from them."""
+        basis = np.delete(x, dependent_columns(x), axis=1)
+        basis = basis / np.linalg.norm(basis, axis=0)
+        weights = np.linalg.pinv(basis) @ x
+        weights[np.abs(weights) < 1e-9 * np.linalg.norm(x, axis=0)] = 0
+        lengths = np.linalg.norm(weights, axis=1)
+        return np.linalg.pinv(weights / lengths[:, None]) / lengths @ np.linalg.pinv(basis)
+
+    expected = []
+    for name, x, y in matrices_in(data_dir):
+        inverse, rank = pseudo_inverse(x), x.shape[1] - len(dependent_columns(x))
+        b, dof = inverse @ y, max(len(x) - rank, 1)
+        variances = np.maximum((len(x) > rank) * np.sum((y - x @ b) ** 2) / dof * np.square(inverse).sum(axis=1), 1e-15)
+        p_values = np.where(x.any(axis=0), [brute.reported(brute.f_tail(f, 1, dof)) for f in b * b / variances], 1)
+        kept = (p_values < 0.05) | np.isin(range(len(b)), [0, 1 + np.argmin([*p_values[1:], 2])])
+        columns = {"p_value": p_values, "kept": kept, "coefficient": pseudo_inverse(x * kept) @ y}
+        expected.append(per_position(name, x, n_rows=len(x), rank=rank, dof=dof, **columns))
+    expected = pd.concat(expected)
+    assert (expected["rank"] <= expected["position"]).any()
+    assert_same(design_matrices.select_rank_aware(spark, data_dir), expected, CELL, rtol=1e-4, atol=1e-8)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tabfit.cli import JOBS
+from tabfit.plans import exploration, ingestion, sampling
 from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.sources.trips import NUMERICS, read_labelled, read_test
 from tabfit.streaming.upserts import UpsertTable
@@ -58,3 +59,31 @@ def test_upserts_pick_each_tasks_newest_row_before_the_shuffle(spark, out):
     rows = spark.range(10).selectExpr("id % 2 AS key", "id AS version", "id AS _batch")
     plan = plan_of(UpsertTable(spark, out, rows.schema, ["key"], ["version"]).latest(rows))
     assert re.search(r"row_number\(\), 1, Partial", plan)
+
+
+def times_read(spark, monkeypatch, module, reader, run):
+    """How often `run` reads the table that a module's `reader` returns."""
+    read, seen, tables = getattr(module, reader), spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def watched(*arguments):
+        tables.append(read(*arguments))
+        return tables[0].mapInArrow(count, tables[0].schema)
+
+    monkeypatch.setattr(module, reader, watched)
+    run().collect()
+    return seen.value / tables[0].count()
+
+
+@pytest.mark.parametrize("module, job, scans", [(exploration, "explore_trips", 5), (sampling, "bounded_sample", 1)])
+def test_the_training_table_is_read_only_a_few_times(spark, odd_dir, monkeypatch, module, job, scans):
+    assert times_read(spark, monkeypatch, module, "read_train", lambda: JOBS[job](spark, odd_dir)) == scans
+
+
+@pytest.mark.parametrize("job", ["ingest_trip_files", "score_trip_files"])
+def test_delivered_lines_are_parsed_once(spark, odd_dir, monkeypatch, job):
+    assert times_read(spark, monkeypatch, ingestion.ingest, "_data_lines", lambda: JOBS[job](spark, odd_dir)) == 1

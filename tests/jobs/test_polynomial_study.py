@@ -6,7 +6,7 @@ import pandas as pd
 from tabfit.plans import polynomial_study
 from tabfit.sources.trips import CATEGORIES, NUMERICS
 from tests import brute_force as brute
-from tests.compare import assert_same, read_csv
+from tests.compare import assert_same, read_csv, read_parquet
 
 GRID = [(alpha, ratio) for ratio in (0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 0.99) for alpha in np.logspace(-4, 1, 50)]
 
@@ -50,7 +50,10 @@ def test_comparison_of_term_sets(spark, data_dir, out):
     trends = read_csv(out, "residual_trends").set_index("model")
     assert sorted(trends.index) == ["enet_linear", f"enet_poly{degree}", "ols_linear"]
     assert abs(trends["trend_slope"]["ols_linear"]) < 1e-9
-    assert len(read_csv(out, "normal_quantiles")) == 3 * 99
+    plots = read_parquet(out, "normal_quantiles").sort_values("rank").groupby("model")
+    assert plots.size().to_dict() == dict.fromkeys(trends.index, len(y))
+    assert plots["residual"].is_monotonic_increasing.all()
+    assert plots["theoretical_quantile"].is_monotonic_increasing.all()
 
 
 def test_coefficients_side_by_side(spark, data_dir):

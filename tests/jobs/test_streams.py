@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabfit.errors import SchemaError
+from tabfit.operators import partitioning
 from tabfit.plans import streams
 from tabfit.sources.trips import NUMERICS
 from tabfit.streaming import feeds
@@ -130,3 +131,17 @@ def test_a_feed_without_a_feature_is_refused(spark, tmp_path):
     folder = odd_tables.write_tables(tmp_path, trip_feed=odd_tables.feed().drop_columns("purpose"))
     with pytest.raises(SchemaError, match="trip_feed lacks the columns: purpose"):
         streams.stream_score_trips(spark, folder)
+
+
+def test_a_stream_keeps_its_state_on_disk_without_changing_the_callers_session(spark, odd_dir, out):
+    before = spark.conf.getAll
+    streams.stream_drift_monitor(spark, odd_dir, out)
+    assert list(Path(out).glob("checkpoint/state/0/*/*.changelog")) and spark.conf.getAll == before
+
+
+def test_a_stream_is_joined_to_a_large_lookup_with_salt(spark, odd_dir, out, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    stream = feeds.read_stream(spark, odd_dir, "trip_feed", "message_id bigint, id string", ["id"])
+    joined = partitioning.join_lookup(stream, spark.createDataFrame([("fed_0", 1)], "id string, hot int"), "id", "left")
+    rows = feeds.append_to_table(joined, f"{out}/rows", f"{out}/checkpoint").collect()
+    assert len(rows) == len(odd_tables.feed()) and all((row.id == "fed_0") == (row.hot == 1) for row in rows)

@@ -5,9 +5,8 @@ import pandas as pd
 import pytest
 
 from tabfit.algebra.estimators import Ridge
-from tabfit.errors import DesignTooWideError
 from tabfit.frames import aggregate
-from tabfit.operators import grouped, kernel, partitioning, validation
+from tabfit.operators import grouped, kernel, models, partitioning, validation
 from tabfit.operators.cross_products import design_moments, moments_by_part
 from tabfit.operators.models import fit_model
 from tabfit.operators.packed import Target, pack
@@ -53,7 +52,8 @@ def test_cross_products_equal_those_of_the_dense_matrix(small_batches, table):
     np.testing.assert_allclose(design_moments(packed).gram, dense.T @ dense, atol=1e-9)
 
 
-def test_ridge_on_more_levels_than_memory_holds_is_still_exact(spark):
+def test_ridge_on_more_levels_than_memory_holds_is_still_exact(spark, monkeypatch):
+    monkeypatch.setattr(models, "MAX_ONE_PASS_TERMS", 2000)
     rng, n = np.random.default_rng(0), 5000
     shop = rng.integers(3000, size=n)
     table = pd.DataFrame({"id": range(n), "a": rng.random(n), "shop": shop.astype(str), "y": np.sin(shop)})
@@ -68,8 +68,8 @@ def test_ridge_on_more_levels_than_memory_holds_is_still_exact(spark):
     b = np.linalg.solve(x.T @ x + np.diag([0.0] + [2.0] * (x.shape[1] - 1)), x.T @ table["y"])
     assert_same(model.coefficient_table(spark), {"term": terms.names, "coefficient": b}, ["term"], all_columns=False)
     assert_same(model.predict(rows), table.assign(prediction=x @ b), ["id"])
-    with pytest.raises(DesignTooWideError):
-        fit_model(design, rows, TARGET, Ridge(0))
+    unpenalised = fit_model(design, rows, TARGET, Ridge(0)).fit.coefficients
+    np.testing.assert_allclose(unpenalised, np.linalg.solve(x.T @ x, x.T @ table["y"]), atol=1e-7)
 
 
 def test_grids_score_the_same_wherever_they_are_fitted_and_however_far_the_target_is_from_zero(
@@ -81,7 +81,7 @@ def test_grids_score_the_same_wherever_they_are_fitted_and_however_far_the_targe
         return validation.cross_validate(packed, {"fold": grids}).scores
 
     local = scores(spark.createDataFrame(table))
-    monkeypatch.setattr(validation, "MAX_LOCAL_FITS", 0)
+    monkeypatch.setattr(validation, "MAX_LOCAL_COEFFICIENTS", 0)
     shifted = scores(spark.createDataFrame(table.assign(y=table["y"] + 1e6)))
     assert_same(shifted, local, ["model", "fold"], rtol=1e-6)
 

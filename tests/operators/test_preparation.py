@@ -1,9 +1,8 @@
 """Preparation learns from training rows only, whatever the size of its vocabulary."""
 
-import numpy as np
 import pytest
 
-from tabfit.errors import DesignTooWideError, NotFittedError, SchemaError
+from tabfit.errors import NotFittedError, SchemaError
 from tabfit.operators import partitioning, vocabulary
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.roles import Roles, infer_roles
@@ -81,8 +80,18 @@ def test_large_vocabularies_give_the_same_design_rows(spark, odd_dir, out, monke
     assert_same(large.design.term_table(spark), terms, ["position"])
 
 
-def test_a_stored_vocabulary_is_never_collected(train, monkeypatch):
+def test_a_stored_vocabulary_names_and_scales_its_terms_without_being_collected(train, monkeypatch):
+    small = Preparation(SMALL).fit(train)
+    terms, coded = small.design.terms, small.label_design.numerics
     monkeypatch.setattr(vocabulary, "MAX_LOCAL_LEVELS", 2)
-    design = Preparation(SMALL).fit(train).design
-    with pytest.raises(DesignTooWideError, match="purpose"):
-        np.array(design.terms)
+    monkeypatch.delattr(vocabulary.Vocabulary, "counts")
+    large = Preparation(SMALL).fit(train)
+    assert large.design.names([len(terms) - 1, 0]) == [terms[-1], terms[0]]
+    assert large.label_design.numerics == coded
+
+
+@pytest.mark.parametrize("max_local_levels", [2, 100])
+def test_a_category_of_numbers_is_ordered_by_value_with_null_last(spark, monkeypatch, max_local_levels):
+    monkeypatch.setattr(vocabulary, "MAX_LOCAL_LEVELS", max_local_levels)
+    rows = spark.createDataFrame([(10.0,), (None,), (-1.0,), (2.0,), (-3.0,)], "size double")
+    assert list(vocabulary.learn_vocabulary(rows, ["size"]).counts[0]) == ["-3.0", "-1.0", "2.0", "10.0", "Unknown"]

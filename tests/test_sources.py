@@ -39,28 +39,49 @@ def test_submissions_keep_ids_as_they_are_and_are_never_negative(spark, out):
     compare.assert_same(compare.read_csv(out, "file"), {"ID": [' a,"b" ', "c"], "cost": [0, 2.5]}, ["ID"])
 
 
-def test_a_session_keeps_its_own_speed_settings(spark):
-    own, (first, second) = spark.newSession(), session.SPEED_SETTINGS
-    own.conf.set(first, "12345")
-    own.conf.unset(second)
-    session.apply_speed_settings(own)
-    assert (own.conf.get(first), own.conf.get(second)) == ("12345", session.SPEED_SETTINGS[second])
+def test_default_settings_yield_to_the_sessions_own_and_are_undone(spark):
+    own, (first, second) = spark.newSession(), session.STATE_SETTINGS
+    own.conf.set(first, "chosen")
+    with session.default_settings(own, session.STATE_SETTINGS):
+        assert (own.conf.get(first), own.conf.get(second)) == ("chosen", session.STATE_SETTINGS[second])
+    assert (own.conf.get(first), own.conf.get(second, None)) == ("chosen", None)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_upserts_keep_the_newest_row_across_snapshots_and_replays(spark, out):
+def test_upserts_keep_the_newest_row_across_merges_and_replays(spark, out):
     batches = [[("a", 5), ("a", 4), ("b", 1)], [("a", 3), ("c", 1)], [("b", 2)], [("c", 0), ("d", 9)]]
     frames = [spark.createDataFrame(rows, "key string, version int") for rows in batches]
-    table = UpsertTable(spark, out, frames[0].schema, ["key"], ["version"], snapshot_every=2)
+    table = UpsertTable(spark, out, frames[0].schema, ["key"], ["version"], fan_in=3)
     assert table.read().count() == 0
     for batch in (0, 1, 1, 2, 2, 3):
         table.upsert(frames[batch], batch)
         seen = pd.DataFrame(sum(batches[: batch + 1], []), columns=["key", "version"])
         compare.assert_same(table.read(), seen.groupby("key", as_index=False).max(), ["key"])
-    assert [path.name[11:] for path in sorted(Path(out).iterdir())] == ["changes", "changes", "snapshot", "changes"]
-    assert dict(table.read(before=1).collect()) == {"a": 5, "b": 1}
+    assert len(list(Path(out).iterdir())) == 2
+    assert dict(table.read(before=3).collect()) == {"a": 5, "b": 2, "c": 1}
+
+
+def test_45_batches_with_a_restart_keep_few_folders_and_never_remove_an_earlier_runs(spark, out):
+    def batch_rows(batch):
+        return spark.range(0, 3, numPartitions=1).selectExpr(f"(id * 7 + {batch}) % 30 AS key", f"{batch} AS version")
+
+    def opened():
+        return UpsertTable(spark, out, batch_rows(0).schema, ["key"], fan_in=4)
+
+    table, most_folders = opened(), 0
+    for batch in range(4):
+        table.upsert(batch_rows(batch), batch)
+    table, earlier = opened(), sorted(Path(out).iterdir())[:3]
+    for batch in range(3, 45):
+        table.upsert(batch_rows(batch), batch)
+        most_folders = max(most_folders, len(list(Path(out).iterdir())))
+    expected = {(at * 7 + batch) % 30: batch for batch in range(45) for at in range(3)}
+    assert dict(table.read().collect()) == expected
+    assert most_folders <= len(earlier) + 9 and all(folder.exists() for folder in earlier)
+    assert {row.key for row in table.history(batch_rows(0), before=45).collect()} == {0, 7, 14}
