@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from tabfit.frames import aggregate, extend, project
+from tabfit.frames import aggregate, extend, extend_once, project
 from tabfit.functions.sql import array, ident, number, texts
 from tabfit.functions.values import finite
 from tabfit.llm.columns import set_aside
@@ -42,10 +42,13 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
         raise ValueError("there must be at least one shard")
     rows, restore = set_aside(docs, "doc_id")
     aside = dict(zip(docs.columns, rows.columns))
-    levels = {f"level_{axis}": _level(rows, aside[name]) for axis, name in enumerate(dimensions)}
-    levelled = extend(rows, **levels)
-    cells = {f"cell_{axis}": _cell(levelled, level, bits) for axis, level in enumerate(levels)}
-    indexed = project(extend(levelled, **cells), *rows.columns, curve_index=hilbert_index(list(cells), bits))
+    located, cells = rows, [f"cell_{axis}" for axis in range(len(dimensions))]
+    for name, cell in zip(dimensions, cells):
+        level = _level(rows, aside[name])
+        # Catalyst would copy a plain column's expression into every step of the loops that read it.
+        located = extend_once(located, f"{cell}_level", level)
+        located = extend_once(located, cell, _cell(f"{cell}_level", _borders(rows, level, bits), bits))
+    indexed = project(located, *rows.columns, curve_index=hilbert_index(cells, bits))
     placed, total = with_position(indexed, ["curve_index", "doc_id"], "position")
     cut = extend(placed, shard=f"int(position * {shards} DIV {max(total, 1)})")
     slotted = extend(cut, slot=f"position - (shard * {total}L + {shards - 1}) DIV {shards}")
@@ -79,14 +82,18 @@ def _level(rows: DataFrame, name: str) -> str:
     return f"floor({LEVELS_PER_DOUBLING} * log2({share} + {number(2.0**-60)}))"
 
 
-def _cell(levelled: DataFrame, level: str, bits: int) -> str:
-    """An expression that finds a level's cell by binary search among borders at equal shares of all rows."""
-    counted = levelled.where(f"{level} IS NOT NULL").groupBy(level).count()
-    common = sorted(counted.orderBy(F.desc("count"), level).limit(BORDER_LEVELS).collect())
+def _borders(rows: DataFrame, level: str, bits: int) -> str:
+    """An array of the levels at which the cells after the first begin, at equal shares of all rows."""
+    counted = project(rows, level=level).where("level IS NOT NULL").groupBy("level").count()
+    common = sorted(counted.orderBy(F.desc("count"), "level").limit(BORDER_LEVELS).collect())
     ends = list(accumulate((count for _, count in common), initial=0))
     middles = [start + count / 2 for start, (_, count) in zip(ends, common)]
     firsts = (bisect_left(middles, cell * ends[-1] / (1 << bits)) for cell in range(1, 1 << bits))
     values = [common[at][0] for at in firsts if at < len(common)]
-    borders = texts(values) if dict(levelled.dtypes)[level] == "string" else array(values, "BIGINT")
+    return texts(values) if dict(counted.dtypes)["level"] == "string" else array(values, "BIGINT")
+
+
+def _cell(level: str, borders: str, bits: int) -> str:
+    """An expression that counts the `borders` up to a level, by binary search."""
     steps = array(1 << bit for bit in reversed(range(bits)))
     return f"aggregate({steps}, 0, (cell, step) -> if({level} >= get({borders}, cell + step - 1), cell + step, cell))"
