@@ -1,0 +1,121 @@
+"""Cross-validating ridge with one category whose levels grow with the rows, such as a series or a customer.
+
+Given the other coefficients, a level's own is its rows' summed residual over their count plus the penalty.
+Putting that back leaves a small system in the other terms, to which every level adds a correction of
+rank one. Levels, their sums and their coefficients stay tables; only those small systems are collected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tabfit.algebra.penalised import solve_positive
+from tabfit.frames import aggregate, cached, extend, fetch, project
+from tabfit.functions.aggregates import error_metrics
+from tabfit.functions.sql import array, ident, struct, text
+from tabfit.functions.values import level
+from tabfit.operators.cross_products import moments_by_part
+from tabfit.operators.design import Design
+from tabfit.operators.packed import PackedRows, Target, pack
+from tabfit.operators.partitioning import join_lookup
+from tabfit.session import concurrently
+
+_SUMS_PER_PIECE = 1 << 21
+
+
+def cross_validate_absorbed(
+    design: Design, rows: DataFrame, category: str, target: Target, fold: str, penalties: Sequence[float]
+) -> tuple[pd.DataFrame, int]:
+    """Score ridge on `design` plus an indicator for each level of `category` but the first in code-point order.
+
+    `design` must be narrow enough for a dense matrix, `fold` must number the folds from 0, and `penalties`
+    must be positive. Returns the scores per `fold` and `candidate`, and the number of terms.
+    """
+    if min(penalties) <= 0:
+        raise ValueError("a level that a fold never saw needs a positive penalty")
+    keyed = extend(rows, _level=level(category), _fold=ident(fold))
+    values = [*map(design.term_value, range(design.n_terms)), target.response]
+    cells = aggregate(design.encode(keyed), ["_level", "_fold"], sums=array(f"sum({value})" for value in values))
+    by_level = aggregate(cells, ["_level"], cells=f"collect_list({struct(fold='_fold', sums='sums')})")
+    with cached(by_level), pack(design, keyed, target, keep=["_level", "_fold"]).cached() as packed:
+        moments, (n_levels, baseline) = concurrently(
+            rows.sparkSession,
+            lambda: moments_by_part(packed, ["_fold"]),
+            lambda: aggregate(by_level, n="count(*)", baseline="min(_level)").first(),
+        )
+        levels = by_level.where(f"_level != {text(baseline)}")
+        grams = np.stack([moments["_fold", own].gram for own in range(len(moments))])
+        weights = _solve(levels, grams.sum(axis=0) - grams, np.array(penalties, float))
+        effects = _level_effects(levels, weights, np.array(penalties, float))
+        return _scores(packed, weights, effects), design.n_terms + n_levels - 1
+
+
+def _training_sums(batches: Iterator[pa.RecordBatch], folds: int, width: int) -> Iterator[tuple[pa.Array, ...]]:
+    """Some levels at a time: their names, which folds hold each, and their sums outside every fold."""
+    size = _SUMS_PER_PIECE // (folds * width) + 1
+    for piece in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        cells, sums = piece["cells"].flatten(), np.zeros((folds, len(piece), width))
+        owners = np.repeat(np.arange(len(piece)), piece["cells"].value_lengths())
+        sums[cells.field("fold").to_numpy(), owners] = cells.field("sums").flatten().to_numpy().reshape(-1, width)
+        yield piece["_level"], sums[:, :, 0] > 0, sums.sum(axis=0) - sums
+
+
+def _solve(levels: DataFrame, grams: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Per fold and penalty: the other terms' coefficients, followed by -1 for the target."""
+    folds, width, _ = grams.shape
+    shape = folds, len(penalties), width, width
+
+    def sum_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        corrections = np.zeros(shape)
+        for _, _, sums in _training_sums(batches, folds, width):
+            for at, penalty in enumerate(penalties):
+                corrections[:, at] += (sums / (sums[:, :, :1] + penalty)).mT @ sums
+        yield pa.record_batch({"entry": np.flatnonzero(corrections), "total": corrections[corrections != 0]})
+
+    partial_sums = levels.mapInArrow(sum_corrections, "entry bigint, total double")
+    totals = fetch(aggregate(partial_sums, ["entry"], total="sum(total)"))
+    reduced = grams[:, None] - np.bincount(totals["entry"], totals["total"], np.prod(shape)).reshape(shape)
+    weights = np.full(shape[:-1], -1.0)
+    for fold, at in np.ndindex(shape[:2]):
+        system = reduced[fold, at, :-1, :-1] + penalties[at] * np.diag(np.arange(width - 1) > 0)
+        weights[fold, at, :-1] = solve_positive(system, reduced[fold, at, :-1, -1])
+    return weights
+
+
+def _level_effects(levels: DataFrame, weights: np.ndarray, penalties: np.ndarray) -> DataFrame:
+    """For each level and each fold that holds it: its coefficients, one per penalty, when that fold is held out."""
+    folds, _, width = weights.shape
+
+    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, held, sums in _training_sums(batches, folds, width):
+            own, (fold, place) = (-sums @ weights.mT / (sums[:, :, :1] + penalties))[held], np.nonzero(held)
+            listed = pa.FixedSizeListArray.from_arrays(own.ravel(), len(penalties)).cast(pa.list_(pa.float64()))
+            yield pa.record_batch({"_level": names.take(place), "_fold": np.int32(fold), "_effects": listed})
+
+    return levels.mapInArrow(effects, "_level string, _fold int, _effects array<double>")
+
+
+def _scores(packed: PackedRows, weights: np.ndarray, effects: DataFrame) -> pd.DataFrame:
+    layout, target, candidates = packed.layout, packed.target, weights.shape[1]
+    cell = "concat(_fold, ':', _level)"
+    paired = join_lookup(extend(packed.frame, _cell=cell), project(effects, "_effects", _cell=cell), "_cell", "left")
+    paired = extend(paired, _effects=f"coalesce(_effects, array_repeat(0D, {candidates}))").drop("_cell", "_level")
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, folds = layout.unpack(batch), batch["_fold"].to_numpy()
+            fitted = batch["_effects"].flatten().to_numpy().reshape(-1, candidates).copy()
+            for fold in np.unique(folds):
+                own = np.flatnonzero(folds == fold)
+                fitted[own] += block.take(own).times(weights[fold, :, :-1].T)
+            for candidate, predicted in enumerate(target.predictions(fitted).T):
+                columns = {"fold": folds, "candidate": np.full(len(folds), candidate), "actual": block.actual}
+                yield pa.record_batch(columns | {"predicted": predicted})
+
+    predictions = paired.mapInArrow(predict, "fold int, candidate bigint, actual double, predicted double")
+    return fetch(aggregate(predictions, ["fold", "candidate"], **error_metrics("actual", "predicted")))
