@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ from tabfit.plans import (
 from tabfit.session import build_session
 from tabfit.sources.outputs import OutputFolder
 
+Job = Callable[..., DataFrame]
+
 _MODULES = (
     model_suite,
     ingestion,
@@ -47,15 +50,6 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-}
-
 # How a job's parameter of each type is read from the command line. Others can only be passed in Python.
 _OPTION_TYPES = {
     "bool": {"action": argparse.BooleanOptionalAction},
@@ -67,28 +61,43 @@ _OPTION_TYPES = {
 }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, /, **options: object) -> DataFrame:
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and an input folder."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_MODULES)
+
+
+def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, /, **options: object) -> DataFrame:
     """Run a job, and store what it returns as the table `result` beside its other outputs."""
-    job = JOBS[name]
     writes = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return OutputFolder(spark, output_dir, name).table("result", job(spark, data_dir, **writes, **options))
+    return OutputFolder(spark, output_dir, job.__name__).table("result", job(spark, data_dir, **writes, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     parser = argparse.ArgumentParser(prog="tabfit", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
     options = vars(parser.parse_args(arguments))
+    name, data_dir, output_dir = map(options.pop, ("job", "input", "output"))
     try:
-        result = run_job(build_session(), options.pop("job"), options.pop("input"), options.pop("output"), **options)
+        result = run_job(build_session(), jobs[name], data_dir, output_dir, **options)
     except SchemaError as refusal:
         parser.exit(1, f"tabfit: {refusal}\n")
     result.show()
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("input", help="the folder that holds the input tables")
     command.add_argument("output", help="the folder to write to; a rerun replaces the job's outputs")
     for name, parameter in inspect.signature(job).parameters.items():

@@ -21,7 +21,7 @@ def test_csv_columns_are_numbers_only_if_all_their_values_are(spark, tmp_path):
 def test_a_job_runs_from_csv_tables_to_an_output_folder(spark, tmp_path, out):
     train = odd_tables.train_trips().to_pandas().replace([float("inf"), float("-inf")], None)
     train.rename(columns={"id": "ID"}).to_csv(tmp_path / "trips_train.csv", index=False)
-    cli.run_job(spark, "holdout_split", str(tmp_path), out)
+    cli.run_job(spark, cli.JOBS["holdout_split"], str(tmp_path), out)
     assert sorted(compare.read_parquet(out, "result")["id"]) == sorted(train["id"])
     assert compare.read_parquet(out, "dev")["total_cost"].dtype == float
 
