@@ -17,7 +17,7 @@ from tabfit.llm.decontamination import decontaminate
 from tabfit.llm.minhash import MinHash
 from tabfit.llm.mixing import resample
 from tabfit.llm.near_duplicates import drop_near_duplicates
-from tabfit.llm.sharding import assign_shards
+from tabfit.llm.sharding import assign_shards, write_shards
 from tabfit.llm.toxicity import drop_toxic
 from tabfit.session import build_session
 from tabfit.sources.outputs import OutputFolder
@@ -72,9 +72,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the stages, then write one file per shard and show their manifest."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder that holds documents, labels and benchmark")
-    parser.add_argument("output", help="the folder to write to; a rerun replaces the stages' tables")
+    parser.add_argument("output", help="the folder to write to; a rerun replaces its tables")
     options = parser.parse_args()
-    run(build_session(), options.input, options.output).groupBy("shard").count().orderBy("shard").show()
+    write_shards(run(build_session(), options.input, options.output), SHARD_DIMENSIONS, options.output).show()
+
+
+if __name__ == "__main__":
+    main()
