@@ -8,13 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabfit.functions.sql import ident
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python one slice at a time, unless it has a batch size of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def map_texts(
