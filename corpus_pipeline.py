@@ -18,6 +18,7 @@ from tabfit.llm.minhash import MinHash
 from tabfit.llm.mixing import resample
 from tabfit.llm.near_duplicates import drop_near_duplicates
 from tabfit.llm.sharding import assign_shards, write_shards
+from tabfit.llm.texts import send_small_batches
 from tabfit.llm.toxicity import drop_toxic
 from tabfit.session import build_session
 from tabfit.sources.outputs import OutputFolder
@@ -30,17 +31,20 @@ SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted on the labelled input documents rejects. Null and empty texts stay."""
+    send_small_batches(spark)
     chain = jobs.toxicity_chain(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, chain)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, from each group of copies. Rows without an id or words stay."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words in a row of a benchmark item. Null and empty texts stay."""
+    send_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
