@@ -43,11 +43,18 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
 
 
+@pytest.fixture(scope="session")
+def given_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture
 def data_dir(request) -> str:
     if request.param is None:
         return request.getfixturevalue("odd_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return str(request.getfixturevalue("given_tables") / request.param)
 
 
 @pytest.fixture
