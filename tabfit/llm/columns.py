@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tabfit.errors import SchemaError
 from tabfit.functions.sql import ident
+from tabfit.roles import require_columns
 
 
 def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
@@ -16,8 +16,7 @@ def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., Dat
     Also returns `restore(result, *added)`, which selects the original columns that `result` still has,
     under their own names, and then the `added` ones. These replace original columns of the same names.
     """
-    if missing := sorted(set(used) - set(rows.columns)):
-        raise SchemaError(f"the table lacks the columns {', '.join(missing)}")
+    require_columns(rows, used)
     names = [(name, name if name in used else f"_aside_{at}") for at, name in enumerate(rows.columns)]
 
     def restore(result: DataFrame, *added: str) -> DataFrame:

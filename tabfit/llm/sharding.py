@@ -20,10 +20,11 @@ from tabfit.functions.values import finite
 from tabfit.llm.columns import set_aside
 from tabfit.llm.hilbert import hilbert_index
 from tabfit.llm.positions import with_position
+from tabfit.roles import require_columns
 from tabfit.sources.outputs import OutputFolder
 
 CELL_BITS = 8
-# Cell borders are chosen among this many of a column's commonest levels; the others fall between them.
+# Cell borders are chosen among this many of a column's commonest levels, ties by hash; the others fall between them.
 BORDER_LEVELS = 4096
 LEVEL_CHARACTERS = 128
 LEVELS_PER_DOUBLING = 64
@@ -40,7 +41,7 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows, restore = set_aside(docs, "doc_id")
+    rows, restore = set_aside(require_columns(docs, dimensions), "doc_id")
     aside = dict(zip(docs.columns, rows.columns))
     located, cells = rows, [f"cell_{axis}" for axis in range(len(dimensions))]
     for name, cell in zip(dimensions, cells):
@@ -85,7 +86,7 @@ def _level(rows: DataFrame, name: str) -> str:
 def _borders(rows: DataFrame, level: str, bits: int) -> str:
     """An array of the levels at which the cells after the first begin, at equal shares of all rows."""
     counted = project(rows, level=level).where("level IS NOT NULL").groupBy("level").count()
-    common = sorted(counted.orderBy(F.desc("count"), "level").limit(BORDER_LEVELS).collect())
+    common = sorted(counted.orderBy(F.desc("count"), F.xxhash64("level")).limit(BORDER_LEVELS).collect())
     ends = list(accumulate((count for _, count in common), initial=0))
     middles = [start + count / 2 for start, (_, count) in zip(ends, common)]
     firsts = (bisect_left(middles, cell * ends[-1] / (1 << bits)) for cell in range(1, 1 << bits))

@@ -32,7 +32,7 @@ def test_a_filter_on_any_dimension_skips_most_of_the_written_files(spark, out):
     dimensions = ["site", "weight", "day"]
     rows = spark.range(8000).selectExpr(
         "id AS doc_id",
-        "concat('s', pmod(hash(id, 1), 40)) AS site",
+        "md5(string(id)) AS site",
         "exp(pmod(hash(id, 2), 1000) / 100) AS weight",
         "date_add(DATE'2024-01-01', pmod(hash(id, 3), 365)) AS day",
     )
