@@ -71,13 +71,15 @@ def spanning_links(group: pa.Table, min_percent: int, min_agreement: int) -> pa.
     """Merge the `label`s of a group's linked members, and return each merged label with its smallest one.
 
     A pair is compared only while its labels differ, and not if it has one `side` other than 0. It must
-    pass the bound `reach` on each member's overlaps, then the `signature`s, then the full `shingles`.
+    pass the bound `reach` on each member's overlaps, the `signature`s, a bound from bitmaps, and
+    lastly the full `shingles`.
     """
     before, sides, reach = (group[name].to_numpy() for name in ("label", "side", "reach"))
     signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(len(group), -1)
     listed = group["shingles"].combine_chunks()
     sizes = listed.value_lengths().to_numpy().astype(np.int64)
     sets, labels = np.split(listed.flatten().to_numpy(), sizes.cumsum()[:-1]), before.copy()
+    parities = _parities(sets, words=int(sizes.mean()) // 16 + 1)
 
     def similar(member: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         return others[100 * overlaps >= min_percent * (sizes[member] + sizes[others] - overlaps)]
@@ -87,6 +89,8 @@ def spanning_links(group: pa.Table, min_percent: int, min_agreement: int) -> pa.
         others = member + np.flatnonzero(apart[member:])
         others = similar(member, others, np.minimum(reach[member], reach[others]))
         others = others[(signatures[others] == signatures[member]).sum(axis=1) >= min_agreement]
+        differing = np.bitwise_count(parities[others] ^ parities[member]).sum(axis=1, dtype=np.int64)
+        others = similar(member, others, (sizes[member] + sizes[others] - differing) // 2)
         if len(others):
             theirs = np.concatenate([sets[other] for other in others])
             shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
@@ -94,3 +98,9 @@ def spanning_links(group: pa.Table, min_percent: int, min_agreement: int) -> pa.
             merged = np.append(labels[linked], labels[member])
             labels[(labels[:, None] == merged).any(axis=1)] = merged.min()
     return pa.table({"node": before[labels != before], "parent": labels[labels != before]})
+
+
+def _parities(sets: list[np.ndarray], words: int) -> np.ndarray:
+    """Bitmaps in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
+    bits = (np.bincount(shingles % (64 * words), minlength=64 * words) & 1 for shingles in sets)
+    return np.stack([np.packbits(own.astype(bool)) for own in bits]).view(np.uint64)

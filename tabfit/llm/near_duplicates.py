@@ -22,7 +22,11 @@ from tabfit.sources.scratch import Store, scratch_tables, stored
 
 BLOCK_DOCS = 192
 # A document counts once more towards its block for every so many shingles.
-SHINGLES_PER_DOC = 8192
+SHINGLES_PER_DOC = 2048
+# In so many of its large neighbourhoods, a document is linked at random first. The others wait for the exact step.
+RANDOM_TRIES = 2
+# The exact step copies every block once for each that it meets, so its blocks are this many times larger.
+EXACT_BLOCK_FACTOR = 4
 
 _LOAD = f"1 + n_shingles DIV {SHINGLES_PER_DOC}"
 
@@ -107,53 +111,69 @@ class _Linker:
         self._sets = store(map_texts(texts, describe, "shingles array<bigint>, signature binary", ["doc_id"]))
 
     def components(self) -> DataFrame:
-        sizes = aggregate(self._members, ["hub"], blocks=self._blocks(f"sum({_LOAD})"))
-        crowded = self._store(sizes.where("blocks > 1"))
-        members = self._members.join(crowded, "hub", "left").fillna({"blocks": 1})
+        sizes = aggregate(self._members, ["hub"], blocks=f"ceil(sum({_LOAD}) / {self._block_docs})")
+        crowded = self._store(self._members.join(self._store(sizes.where("blocks > 1")), "hub"))
+        # A large group of near copies also falls into many small neighbourhoods, which can wait with it.
+        waiting = self._store(project(crowded, hub="doc_id").distinct())
+        whole = project(self._members.join(waiting, "hub", "anti"), "hub", "doc_id", tile="0L")
+        turns = extend(crowded, turn="row_number() OVER (PARTITION BY doc_id ORDER BY blocks DESC, hub)")
         blocks = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, doc_id), blocks)))"
-        dealt = project(members, "hub", "doc_id", tile=f"explode({blocks})").join(self._sets, "doc_id")
+        tried = project(turns.where(f"turn <= {RANDOM_TRIES}"), "hub", "doc_id", tile=f"explode({blocks})")
+        dealt = whole.unionByName(tried).join(self._sets, "doc_id")
         links = self._links(extend(dealt, label="doc_id", side="0", reach="bigint(size(shingles))"))
         parents = connected_components(links, self._store)
-        if not crowded.count():
+        if not waiting.count():
             return parents
 
-        unsettled = self._unsettled(_labelled(self._members.join(crowded, "hub", "semi"), parents))
-        further = self._store(self._links(self._tiles(unsettled).join(self._sets, "doc_id")))
+        unsettled = self._unsettled(_labelled(self._members.join(waiting, "hub", "semi"), parents))
+        further = self._store(self._links(self._tiles(self._pooled(unsettled)).join(self._sets, "doc_id")))
         return connected_components(parents.unionByName(further), self._store) if further.count() else parents
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members that could still link with another component, with the bound `reach` on that overlap.
 
         Only shingles that occur in two components can be part of it. That rules out the documents that
-        met because of a passage which they share with many others.
+        met because of a passage which they share with many others. Then the overlap must also suffice for the
+        smallest set left in the neighbourhood, which rules out the copies that were edited too much.
         """
         members = self._store(self._spanning_components(members, "hub"))
         docs = members.select("doc_id", "label").distinct().join(self._sets, "doc_id")
         shared = self._spanning_components(project(docs, "doc_id", "label", shingle="explode(shingles)"), "shingle")
         bounded = members.join(aggregate(shared, ["doc_id"], reach="count(*)"), "doc_id")
-        return self._store(bounded.where(f"100 * reach >= {self._minhash.min_percent} * n_shingles"))
+        enough = f"100 * reach >= {self._minhash.min_percent} * (n_shingles + {{}})"
+        bounded = self._store(bounded.where(enough.format(0)))
+        smallest = self._store(aggregate(bounded, ["hub"], smallest="min(n_shingles)"))
+        return self._store(bounded.join(smallest, "hub").where(enough.format("smallest - reach")).drop("smallest"))
 
     def _spanning_components(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key also occurs under another label."""
         keys = aggregate(rows, [key], mixed="min(label) < max(label)").where("mixed").select(key)
         return rows.join(broadcast_if_small(self._store(keys)), key, "semi")
 
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """Merge the neighbourhoods that have the same largest component, so that it is copied only once."""
+        pools = self._store(self._layouts(members).select("hub", "largest"))
+        return self._store(extend(members.join(pools, "hub"), hub="largest").drop("largest").distinct())
+
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """Per hub with several components: the `largest`, its number of `major` blocks, and the others' `minor`."""
+        size = self._block_docs * EXACT_BLOCK_FACTOR
+        return aggregate(
+            aggregate(members, ["hub", "label"], load=f"sum({_LOAD})"),
+            ["hub"],
+            largest="max(struct(load, label)).label",
+            major=f"ceil(max(load) / {size})",
+            minor=f"ceil((sum(load) - max(load)) / {size})",
+        ).where("minor > 0")
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Copy the members into pairs of blocks, so that any two of different components meet in one `tile`.
 
         A neighbourhood's largest component has blocks of its own, which need not meet each other.
         """
-        loads = aggregate(members, ["hub", "label"], load=f"sum({_LOAD})")
-        layouts = aggregate(
-            loads,
-            ["hub"],
-            largest="max(struct(load, label)).label",
-            major=self._blocks("max(load)"),
-            minor=self._blocks("sum(load) - max(load)"),
-        )
         draw = "xxhash64(doc_id, hub)"
         paired = extend(
-            members.join(self._store(layouts.where("minor > 0")), "hub"),
+            members.join(self._store(self._layouts(members)), "hub"),
             own=f"if(label = largest, minor + pmod({draw}, major), pmod({draw}, minor))",
             other="explode(sequence(0, if(label = largest, minor, minor + major) - 1))",
         )
@@ -164,6 +184,3 @@ class _Linker:
         limits = self._minhash.min_percent, self._minhash.min_agreement()
         grouped = tiles.groupBy("hub", "tile")
         return grouped.applyInArrow(lambda tile: spanning_links(tile, *limits), "node bigint, parent bigint")
-
-    def _blocks(self, load: str) -> str:
-        return f"ceil(({load}) / {self._block_docs})"

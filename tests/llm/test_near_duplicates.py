@@ -42,7 +42,7 @@ def texts():
     return texts
 
 
-@pytest.mark.parametrize("block_docs, broadcast_bytes", [(192, 1 << 20), (4, 0)])
+@pytest.mark.parametrize("block_docs, broadcast_bytes", [(192, 1 << 20), (3, 0)])
 def test_groups_equal_a_comparison_of_all_pairs_in_any_blocks(spark, texts, monkeypatch, block_docs, broadcast_bytes):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = with_clashes(documents(spark, texts), "kept", "label", "hub")
