@@ -119,14 +119,14 @@ class _Linker:
         turns = extend(crowded, turn="row_number() OVER (PARTITION BY doc_id ORDER BY blocks DESC, hub)")
         blocks = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, doc_id), blocks)))"
         tried = project(turns.where(f"turn <= {RANDOM_TRIES}"), "hub", "doc_id", tile=f"explode({blocks})")
-        dealt = whole.unionByName(tried).join(self._sets, "doc_id")
+        dealt = self._with_sets(whole.unionByName(tried))
         links = self._links(extend(dealt, label="doc_id", side="0", reach="bigint(size(shingles))"))
         parents = connected_components(links, self._store)
         if not waiting.count():
             return parents
 
         unsettled = self._unsettled(_labelled(self._members.join(waiting, "hub", "semi"), parents))
-        further = self._store(self._links(self._tiles(self._pooled(unsettled)).join(self._sets, "doc_id")))
+        further = self._store(self._links(self._with_sets(self._tiles(self._pooled(unsettled)))))
         return connected_components(parents.unionByName(further), self._store) if further.count() else parents
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ class _Linker:
         smallest set left in the neighbourhood, which rules out the copies that were edited too much.
         """
         members = self._store(self._spanning_components(members, "hub"))
-        docs = members.select("doc_id", "label").distinct().join(self._sets, "doc_id")
+        docs = self._with_sets(members.select("doc_id", "label").distinct())
         shared = self._spanning_components(project(docs, "doc_id", "label", shingle="explode(shingles)"), "shingle")
         bounded = members.join(aggregate(shared, ["doc_id"], reach="count(*)"), "doc_id")
         enough = f"100 * reach >= {self._minhash.min_percent} * (n_shingles + {{}})"
@@ -180,6 +180,10 @@ class _Linker:
         tile = "least(own, other) * (minor + major) + greatest(own, other)"
         return project(paired, "hub", "doc_id", "label", "reach", tile=tile, side="int(sign(own - other))")
 
+    def _with_sets(self, members: DataFrame) -> DataFrame:
+        """Append each member's set and signature. The sets weigh far more than the members, so they move last."""
+        return self._sets.join(broadcast_if_small(self._store(members)), "doc_id")
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         limits = self._minhash.min_percent, self._minhash.min_agreement()
         grouped = tiles.groupBy("hub", "tile")
