@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_d
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns unchanged.
 
-    Of rows that repeat a kept id, one stays. Rows without an id all stay, and so do texts without words.
+    Of rows that repeat a kept id and text, one stays. Rows without an id all stay, and so do texts without words.
     """
     rows, restore = set_aside(docs, "doc_id", "text")
     groups = near_duplicate_groups(rows, minhash).where("doc_id IS NOT NULL")
@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     remaining = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
     repeated = affected.where("kept").select("doc_id")
     if repeated.count():
-        once = rows.join(broadcast_if_small(repeated), "doc_id", "semi").dropDuplicates(["doc_id"])
+        once = rows.join(broadcast_if_small(repeated), "doc_id", "semi").dropDuplicates(["doc_id", "text"])
         remaining = remaining.unionByName(once)
     return restore(remaining)
 

@@ -51,10 +51,11 @@ def test_groups_equal_a_comparison_of_all_pairs_in_any_blocks(spark, texts, monk
 
 def test_one_row_of_each_group_stays_and_rows_without_id_or_words_are_left_alone(spark):
     text = prose(0, 200)
-    texts, ids = [text, text, edited(text, 0, 1), text, text, None, None, "other"], [3, 3, 9, None, None, 4, 5, 6]
+    texts = [text, text, edited(text, 0, 1), text, text, None, None, "one id", "for two texts"]
+    ids = [3, 3, 9, None, None, 4, 5, 6, 6]
     docs = with_clashes(documents(spark, texts, doc_id=ids), "kept", "rows")
     kept = drop_near_duplicates(docs)
-    assert [row.doc_id for row in by_id(kept)] == [None, None, 3, 4, 5, 6] and bag(kept) <= bag(docs)
+    assert [row.doc_id for row in by_id(kept)] == [None, None, 3, 4, 5, 6, 6] and bag(kept) <= bag(docs)
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
