@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.frames import aggregate, extend, project
-from tabfit.functions.sql import array, ident, text
+from tabfit.functions.sql import array, ident, number, text
 from tabfit.llm.columns import set_aside
 from tabfit.llm.logistic import Logistic, Sparse, fit_logistic
 from tabfit.llm.texts import map_texts
@@ -30,8 +30,10 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
 FOLDS = 3
 STEM_BYTES = (4, 5, 6, 7, 8)
-# A feature may enter a link if it is this many standard errors commoner among the positives than by chance.
+# A feature may enter a link if it is this many standard errors commoner among the positives than by chance,
+# and multiplies the odds by this much. Everyday words of the positives' language only meet the first demand.
 MIN_ASSOCIATION = 3.5
+MIN_ODDS_RATIO = 3
 
 # Common English words that tell which kind of abuse a document already known to be toxic holds.
 CATEGORY_CUES = {
@@ -155,9 +157,10 @@ def _fit_link(dense: np.ndarray, counts: Sparse, labels: np.ndarray, penalty: fl
     if not labels.any():
         return Logistic(-20 * np.eye(dense.shape[1])[0], np.zeros(counts.n_columns))
     present, rate = counts._replace(values=np.sign(counts.values)), labels.mean()
-    spread = np.sqrt(present.column_sums(np.full(len(labels), rate * (1 - rate))))
-    allowed = present.column_sums(labels - rate) > MIN_ASSOCIATION * spread
-    return fit_logistic(dense, counts, labels, allowed & (present.column_sums(labels) >= 2), penalty)
+    n, positives = present.column_sums(np.ones(len(labels))), present.column_sums(labels)
+    significant = positives - n * rate > MIN_ASSOCIATION * np.sqrt(n * rate * (1 - rate))
+    strong = positives * (1 - rate) >= MIN_ODDS_RATIO * rate * (n - positives)
+    return fit_logistic(dense, counts, labels, significant & strong & (positives >= 2), penalty)
 
 
 def _telling_features(sample: DataFrame, categories: int, folds: int, limit: int, store: Store) -> np.ndarray:
@@ -168,8 +171,11 @@ def _telling_features(sample: DataFrame, categories: int, folds: int, limit: int
         sums[f"n{at}"] = f"count_if(labels[{category}] >= 0 AND fold != {fold})"
         sums[f"p{at}"] = f"count_if(labels[{category}] = 1 AND fold != {fold})"
     totals = aggregate(sample, **sums).first()
-    rates = [totals[f"p{at}"] / max(totals[f"n{at}"], 1) for at in range(len(fits))]
-    scores = [f"try_divide(p{at} - n{at} * {p!r}D, sqrt(n{at} * {p * (1 - p)!r}D))" for at, p in enumerate(rates)]
+    scores = []
+    for n, positives in ((f"n{at}", f"p{at}") for at in range(len(fits))):
+        rate = number(totals[positives] / max(totals[n], 1))
+        strong = f"{positives} * (1 - {rate}) >= {MIN_ODDS_RATIO} * {rate} * ({n} - {positives})"
+        scores.append(f"if({strong}, try_divide({positives} - {n} * {rate}, sqrt({n} * {rate} * (1 - {rate}))), 0)")
 
     def occurrences(rows: DataFrame) -> DataFrame:
         listed = map_texts(rows, _distinct_features, "features array<bigint>", ["fold", "labels"])
@@ -193,19 +199,27 @@ def _word_features(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
 
 
 def _distinct_features(texts: pa.Array) -> list[list[np.ndarray]]:
-    words, features = _word_features(texts)
-    found = (np.sort(features[words.codes[first:end]], axis=None) for first, end in pairwise(words.firsts))
-    return [[hashes[(np.diff(hashes, prepend=0) != 0) & (hashes != 0)] for hashes in found]]
+    """Each text's features. That one of them is repeated is a feature too, which its complement stands for."""
+    (words, features), listed = _word_features(texts), []
+    for first, end in pairwise(words.firsts):
+        own = features[words.codes[first:end]]
+        found, counts = np.unique(own[own != 0], return_counts=True)
+        listed.append(np.append(found, ~found[counts > 1]))
+    return [listed]
 
 
 def _encode(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each text's number of words, then the text, column and damped count of each `chosen` feature found."""
     words, features = _word_features(texts)
-    columns = pc.index_in(features.ravel(), pa.array(chosen)).fill_null(-1).to_numpy().reshape(features.shape)
-    telling = np.flatnonzero((columns >= 0).any(axis=1)[words.codes])
-    columns = columns[words.codes[telling]]
-    cells, counts = np.unique((words.owners()[telling, None] * len(chosen) + columns)[columns >= 0], return_counts=True)
-    return words.counts(), *np.divmod(cells, len(chosen)), np.log2(1 + counts)
+    owners, found = words.owners(), []
+    for wanted, head_start in ((chosen, 1), (~chosen, 0)):
+        columns = pc.index_in(features.ravel(), pa.array(wanted)).fill_null(-1).to_numpy().reshape(features.shape)
+        telling = np.flatnonzero((columns >= 0).any(axis=1)[words.codes])
+        columns = columns[words.codes[telling]]
+        cells, counts = np.unique((owners[telling, None] * len(chosen) + columns)[columns >= 0], return_counts=True)
+        found.append(np.stack([cells, counts + head_start])[:, counts + head_start > 1])
+    cells, counts = np.hstack(found)
+    return words.counts(), *np.divmod(np.sort(cells), len(chosen)), np.log2(counts[np.argsort(cells)])
 
 
 def _dense_features(lengths: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
