@@ -7,10 +7,11 @@ column, and a reader that filters on any of them can skip most files.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -28,6 +29,7 @@ CELL_BITS = 8
 BORDER_LEVELS = 4096
 LEVEL_CHARACTERS = 128
 LEVELS_PER_DOUBLING = 64
+ROWS_PER_FILE = 1 << 17
 
 
 def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = CELL_BITS) -> DataFrame:
@@ -56,20 +58,49 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     return restore(slotted, "curve_index", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) -> DataFrame:
-    """Write the table `shards`, one file per shard in slot order, and return the table `manifest`.
+def write_shards(
+    sharded: DataFrame, dimensions: Sequence[str], folder: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write the result of `assign_shards` to `shards`, a folder each, and return the `manifest` of the files.
 
-    The manifest has each shard's rows, and the `least_` and `greatest_` value of each dimension.
+    The rows already lie along the curve, so they are not shuffled: each task writes its own stretch, in slot
+    order, and a large shard is the work of many. The manifest has each `file`'s `shard` and `rows`, and the
+    `least_` and `greatest_` value of `slot` and of each dimension, nulls aside. An empty table has no files.
     """
     out = OutputFolder(sharded.sparkSession, folder, "shards")
-    gathered = sharded.repartitionByRange("shard").sortWithinPartitions("shard", "slot")
-    gathered.write.partitionBy("shard").parquet(out.path("shards"), mode="overwrite")
-    ranges = {
-        f"{side}_{name}": f"{extreme}({ident(name)})"
-        for name in dimensions
-        for side, extreme in (("least", "min"), ("greatest", "max"))
-    }
-    return out.table("manifest", aggregate(sharded, ["shard"], rows="count(*)", **ranges))
+    writer = sharded.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("shard").parquet(out.path("shards"), mode="overwrite")
+    no_rows = out.table("columns", sharded.limit(0))
+    written = out.spark.read.schema(no_rows.schema).parquet(out.path("shards"))
+    ranges = [
+        extreme(ident(name)).alias(f"{side}_{name}")
+        for name in dict.fromkeys(["slot", *dimensions])
+        for side, extreme in (("least", F.min), ("greatest", F.max))
+    ]
+    files = written.groupBy(F.substring_index(F.input_file_name(), "/", -2).alias("file"), "shard")
+    return out.table("manifest", files.agg(F.count("*").alias("rows"), *ranges))
+
+
+def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple[Any, Any]]) -> DataFrame:
+    """The rows that `write_shards` put in `folder` whose dimensions lie within `ranges`, both ends included.
+
+    Only the files that the manifest cannot rule out are listed and opened. An end that is None is open,
+    and a null value lies in no range. Without ranges, all rows are read.
+    """
+    manifest, within = spark.read.parquet(f"{folder}/manifest"), F.lit(True)
+    for name, (low, high) in ranges.items():
+        manifest = manifest.where(_meets(f"least_{name}", f"greatest_{name}", low, high))
+        within &= _meets(name, name, low, high)
+    no_rows = spark.read.parquet(f"{folder}/columns")
+    paths = [f"{folder}/shards/{row.file}" for row in manifest.select("file").collect()]
+    reader = spark.read.schema(no_rows.schema).option("basePath", f"{folder}/shards")
+    return reader.parquet(*paths).where(within).select(*map(ident, no_rows.columns)) if paths else no_rows
+
+
+def _meets(least: str, greatest: str, low: Any, high: Any) -> Column:
+    """Whether the range between two columns overlaps that from `low` to `high`."""
+    reaches_low = F.col(ident(greatest)).isNotNull() if low is None else F.col(ident(greatest)) >= low
+    return reaches_low if high is None else reaches_low & (F.col(ident(least)) <= high)
 
 
 def _level(rows: DataFrame, name: str) -> str:

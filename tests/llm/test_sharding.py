@@ -1,11 +1,12 @@
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabfit.llm.hilbert import hilbert_index
-from tabfit.llm.sharding import assign_shards, write_shards
+from tabfit.llm.sharding import assign_shards, read_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashes
 
 
@@ -37,11 +38,29 @@ def test_a_filter_on_any_dimension_skips_most_of_the_written_files(spark, out):
         "date_add(DATE'2024-01-01', pmod(hash(id, 3), 365)) AS day",
     )
     manifest = write_shards(assign_shards(rows, dimensions, 64), dimensions, out).toPandas()
-    assert manifest["rows"].tolist() == [125] * 64
+    assert manifest.groupby("shard")["rows"].sum().tolist() == [125] * 64
     for name in dimensions:
         low, high = manifest[f"least_{name}"], manifest[f"greatest_{name}"]
         assert np.mean([((low <= row[name]) & (row[name] <= high)).mean() for row in rows.take(50)]) < 0.45
-    assert pd.read_parquet(f"{out}/shards/shard=7")["slot"].tolist() == list(range(125))
+    found = read_shards(spark, out, {"site": ("3", "6"), "weight": (None, 10), "day": (date(2024, 7, 1), None)})
+    wanted = rows.where("site BETWEEN '3' AND '6' AND weight <= 10 AND day >= '2024-07-01'")
+    assert bag(found.select(rows.columns)) == bag(wanted)
+    assert 0 < len(found.inputFiles()) < len(manifest) / 4
+
+
+def test_a_large_shard_is_written_in_bounded_files_and_read_back_whole(spark, out):
+    texts = ODD_TEXTS * 10
+    docs = with_clashes(documents(spark, texts, doc_id=[None, 1] * 40), "file", "rows", "_metadata")
+    sharded = assign_shards(docs, ["n_chars", "odd.name"], 2)
+    files = write_shards(sharded, ["n_chars", "odd.name"], out, rows_per_file=15).collect()
+    for file in files:
+        slots = pd.read_parquet(f"{out}/shards/{file.file}")["slot"].tolist()
+        assert slots == sorted(slots) and len(slots) == file.rows <= 15
+        assert (slots[0], slots[-1]) == (file.least_slot, file.greatest_slot)
+    assert bag(read_shards(spark, out, {})) == bag(sharded)
+    assert bag(read_shards(spark, out, {"n_chars": (None, None)})) == bag(sharded.where("text IS NOT NULL"))
+    nothing = read_shards(spark, out, {"odd.name": ("x", "y")})
+    assert nothing.dtypes == sharded.dtypes and nothing.count() == 0
 
 
 def test_nulls_ties_and_a_row_that_fills_a_third_of_the_table_are_cut_evenly(spark):
@@ -55,7 +74,9 @@ def test_nulls_ties_and_a_row_that_fills_a_third_of_the_table_are_cut_evenly(spa
 
 
 @pytest.mark.parametrize("count", [0, 3])
-def test_fewer_rows_than_shards_leave_some_empty(spark, count):
-    rows = assign_shards(documents(spark, ["a"] * count), ["source", "n_chars"], 16).collect()
+def test_fewer_rows_than_shards_leave_some_empty(spark, out, count):
+    sharded = assign_shards(documents(spark, ["a"] * count), ["source", "n_chars"], 16)
+    assert write_shards(sharded, ["source", "n_chars"], out).count() == count
+    rows = read_shards(spark, out, {}).collect()
     assert len(rows) == count
     assert_even_runs(rows, 16)
