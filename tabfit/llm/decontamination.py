@@ -1,13 +1,14 @@
 """Finding benchmark passages in a corpus, with one FM-index per shard of training text.
 
-A shard is a few megabytes of whole documents, indexed by the task that reads them, so the corpus is
-never shuffled. The benchmark travels to the tasks in blocks of measured size.
+A shard is a few megabytes of whole documents, indexed by the task that reads them, so searching
+shuffles nothing. The benchmark travels to the tasks in blocks of measured size. If there are several,
+the hits of the earlier ones are joined to the texts for the last search, which merges them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from tabfit.llm.columns import set_aside
 from tabfit.llm.fm_index import FMIndex
 from tabfit.llm.texts import SLICE_BYTES, map_texts, replace_spans
 from tabfit.llm.tokens import ALPHANUMERIC, Tokens, continuation_bytes, expand_ranges, lists, tokenise
-from tabfit.sources.scratch import stored
+from tabfit.operators.partitioning import join_lookup
+from tabfit.sources.scratch import scratch_tables, stored
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
@@ -88,12 +90,13 @@ def find_contamination(
     rows = extend(rows, spans=f"CAST(array() AS {_SPANS})", item_ids="CAST(array() AS array<string>)")
     *earlier, last = _blocks(benchmark, block_bytes)
 
-    def searched(rows: DataFrame, block: DataFrame, keep: Sequence[str] | None) -> DataFrame:
+    def searched(rows: DataFrame, block: DataFrame, keep: Sequence[str]) -> DataFrame:
         search = partial(_search_shard, Phrases(block.toArrow(), window_words))
         return map_texts(rows, search, _FOUND, keep, ["spans", "item_ids"], shard_bytes)
 
-    for block in earlier:
-        rows = stored(searched(rows, block, None))
+    if earlier:
+        digested = extend(rows, digest="unhex(sha2(coalesce(string(text), ''), 256))")
+        rows = _with_hits(digested, (searched(digested, block, ["digest"]) for block in earlier))
     return restore(searched(rows, last, carried), "n_words", "n_hit", "spans", "item_ids")
 
 
@@ -121,6 +124,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
         count = count * largest // block_bytes + 1
 
 
+def _with_hits(rows: DataFrame, searches: Iterable[DataFrame]) -> DataFrame:
+    """Give each row the `spans` and `item_ids` that any of the searches found for its `digest`.
+
+    Only hits are stored, once per different text and search, so copies of a text add nothing to its lists.
+    """
+    found = ("spans", "item_ids")
+    with scratch_tables(rows.sparkSession) as store:
+        hits = [store(search.where("n_hit > 0").select("digest", *found).distinct()) for search in searches]
+        gathered = {name: f"flatten(collect_list({name}))" for name in found}
+        by_text = stored(aggregate(reduce(DataFrame.union, hits), ["digest"], **gathered))
+    joined = join_lookup(rows.drop(*found), by_text, "digest", "left")
+    return extend(joined, **{name: f"coalesce({name}, array())" for name in found})
+
+
 def _search_shard(phrases: Phrases, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> tuple:
     """Index one shard, search it for the phrases, and merge the hits into those of earlier blocks."""
     words = tokenise(texts, ALPHANUMERIC, lower=True)

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tabfit.llm.decontamination import decontaminate, find_contamination
 from tabfit.llm.fm_index import FMIndex, WaveletTree, suffix_array
+from tabfit.operators import partitioning
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, with_clashes
 
 SYMBOLS = st.lists(st.integers(1, 3), max_size=200)
@@ -80,6 +81,22 @@ def test_hits_equal_a_plain_scan_however_corpus_and_benchmark_are_divided(spark,
     assert [len(row.spans) for row in rows[-7:]] == [1, 0, 0, 1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
+def test_hits_of_earlier_blocks_reach_every_copy_and_the_texts_are_not_rewritten(
+    spark, monkeypatch, out, broadcast_bytes
+):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 5)
+    texts = [*ODD_TEXTS, *[f"{ITEM} short one {OTHER}"] * 12]
+    with_clashes(documents(spark, texts, doc_id=[None, 1] * 10), "digest", "_salt").write.parquet(out)
+    docs = spark.read.parquet(out)
+    divided = find_contamination(docs, benchmark(spark), block_bytes=100)
+    assert bag(divided.selectExpr("to_json(struct(*))")) == bag(
+        find_contamination(docs, benchmark(spark)).selectExpr("to_json(struct(*))")
+    )
+    assert set(docs.inputFiles()) < set(divided.inputFiles())
+
+
 def test_clean_rows_stay_as_they_are_and_hits_are_dropped_or_cut(spark):
     texts = [None, "", "clean", "clean", f"Sé {OTHER}. {prose(1, 20)}", ITEM]
     docs = with_clashes(documents(spark, texts, doc_id=[None, 1, 2, 2, 4, 5]), "spans", "n_hit", "item_ids")
