@@ -191,10 +191,15 @@ def _located(uri: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def _published(uri: str) -> Iterator[BinaryIO]:
-    """A new file that is hidden from readers until it is complete."""
+    """A new file that is hidden from readers until it is complete. A failed one leaves no draft behind."""
     files, path = _located(uri)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     files.create_dir(posixpath.dirname(path))
-    with files.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, path)

@@ -50,7 +50,7 @@ def test_an_archive_that_was_damaged_on_purpose_fails_by_name(spark, tmp_path, o
     (tmp_path / "broken.warc.gz").write_bytes(data)
     with pytest.raises(PythonException, match="broken.warc.gz"):
         normalise_archives(spark, str(tmp_path / "broken.warc.gz"), out)
-    assert not list(tmp_path.glob("out/archives/*.gz"))
+    assert not list(tmp_path.glob("out/archives/*"))
 
 
 def test_pages_come_back_whole_and_equal_payloads_are_revisits_of_the_last(spark, out):
