@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.frames import cached, project
 from tabfit.operators import ingest
-from tabfit.operators.partitioning import join_lookup
+from tabfit.operators.partitioning import join_lookup, spread
 from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.session import concurrently
 from tabfit.sources.files import exists
@@ -31,10 +31,11 @@ def ingest_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None
     lines = _delivered_lines(spark, data_dir)
     with (
         cached(ingest.read_headers(lines)) as headers,
-        cached(ingest.parse_lines(headers, lines, TRIP_FILES)) as parsed,
+        cached(ingest.parse_lines(headers, spread(lines), TRIP_FILES)) as parsed,
     ):
+        # The cache is filled first, so that the three writers do not race to parse the same lines.
+        parsed.count()
         typed = parsed.where("reason IS NULL").select("file_name", "line_no", *TRIP_FILES.columns)
-        trips = outputs.table("trips", typed.withColumnRenamed(CSV_ID, ID))
         rejected_lines = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
         rejected_files = project(
             ingest.check_headers(headers, rejected_lines, TRIP_FILES).where("NOT can_score"),
@@ -42,8 +43,9 @@ def ingest_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None
             "n_lines",
             missing_columns="array_join(missing_columns, ' ')",
         )
-        concurrently(
+        trips, _, _ = concurrently(
             spark,
+            lambda: outputs.table("trips", typed.withColumnRenamed(CSV_ID, ID)),
             lambda: outputs.table("quarantine", rejected_lines),
             lambda: outputs.csv("rejected_files", rejected_files),
         )
