@@ -22,7 +22,8 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> tuple[D
     # The source partition breaks ties, so that a very common value is split over several blocks. Their
     # number is fixed: equal rows compress so well that adaptive execution would merge them again.
     sourced = extend(rows, _source="spark_partition_id()")
-    blocked = _in_blocks(sourced, [*order, "_source"], blocks=rows.rdd.getNumPartitions())
+    n_blocks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    blocked = _in_blocks(sourced, [*order, "_source"], n_blocks)
     blocks = _block_summaries(blocked, size="count(*)", first="min(_serial)")
     blocks["_shift"] = blocks["size"].cumsum() - blocks["size"] - blocks["first"] + 1
     shifts = local_frame(rows.sparkSession, blocks, "_block int, _shift bigint")
