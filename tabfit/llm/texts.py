@@ -16,6 +16,7 @@ from tabfit.functions.sql import ident
 
 SLICE_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {_BATCH_BYTES_SETTING: str(SLICE_BYTES)}
 
 
 def send_small_batches(spark: SparkSession) -> None:
