@@ -18,9 +18,9 @@ from tabfit.llm.minhash import MinHash
 from tabfit.llm.mixing import resample
 from tabfit.llm.near_duplicates import drop_near_duplicates
 from tabfit.llm.sharding import assign_shards, write_shards
-from tabfit.llm.texts import send_small_batches
+from tabfit.llm.texts import SMALL_BATCHES, send_small_batches
 from tabfit.llm.toxicity import drop_toxic
-from tabfit.session import build_session
+from tabfit.session import build_session, default_settings
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.tables import read_table
 
@@ -68,16 +68,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is written under its name and read again."""
+    """Apply the stages to the table `documents`. Each one's result is written under its name and read again.
+
+    The session's settings are afterwards as they were.
+    """
     out = OutputFolder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = out.table(name, stage(spark, docs, sf_dir))
+    with default_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = out.table(name, stage(spark, docs, sf_dir))
     return docs
 
 
 def main() -> None:
-    """Run the stages, then write one file per shard and show their manifest."""
+    """Run the stages, then write a folder per shard and show the manifest of their files."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="the folder to write to; a rerun replaces its tables")
