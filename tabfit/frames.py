@@ -11,8 +11,10 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,5 +98,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def stack_lists(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Inside a task, arrays of `width` doubles as the rows of a matrix. Null entries become NaN."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """Undo `stack_lists`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _aliased(computed: dict[str, str]) -> list[str]:
     return [f"{expression} AS {ident(name)}" for name, expression in computed.items()]

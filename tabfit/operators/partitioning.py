@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.frames import aggregate, extend, materialise, project
+from tabfit.frames import aggregate, cached, extend, materialise, project
 from tabfit.functions.sql import ident
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -57,15 +58,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         scattered = extend(rows, _salt=f"pmod(spark_partition_id(), {STREAM_SALTS})")
         copied = extend(lookup, _salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
         return scattered.join(copied, [key, "_salt"], how).drop("_salt")
-    salts = aggregate(rows, [key], _salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))")
-    commonest = F.broadcast(materialise(salts.orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+    scattered, copied = _salted(rows, key)
+    return scattered.join(copied(lookup), [key, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return project(side.join(commonest, key, "left"), *side.columns, _salt=salt)
 
-    scattered = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+@contextmanager
+def repeated_lookups(rows: DataFrame, like: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `join_lookup` for many tables no larger than `like`. The rows are measured and shuffled only once."""
+    if is_small(like):
+        yield lambda lookup: rows.join(F.broadcast(lookup), key)
+        return
+    scattered, copied = _salted(rows, key)
+    with cached(scattered.repartition(key, "_salt")) as placed:
+        yield lambda lookup: placed.join(copied(lookup), [key, "_salt"]).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
@@ -90,3 +95,15 @@ def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0
     if any(map(len, waiting)):
         yield pa.concat_batches(waiting)
+
+
+def _salted(rows: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with a `_salt`, and a function that copies a lookup's rows once for each of their salts."""
+    salts = aggregate(rows, [key], _salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))")
+    commonest = F.broadcast(materialise(salts.orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return project(side.join(commonest, key, "left"), *side.columns, _salt=salt)
+
+    scattered = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    return scattered, lambda lookup: salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")

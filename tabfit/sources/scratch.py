@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,27 @@ from tabfit.sources.files import file_system
 
 Store = Callable[[DataFrame], DataFrame]
 
+# The thread property that names the folder of the innermost `releasing_tables` block.
+_SCOPE = "tabfit.tables"
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a Parquet table that stays for as long as a result may read it."""
+    """Compute `rows` once, into a Parquet table that a result may go on reading; see `releasing_tables`."""
     return _written(rows, _new_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that operators `stored` during it. Write their results inside."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with scratch_folder(spark) as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder, which is removed when the block ends."""
@@ -38,8 +54,25 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Store]:
+    """`scratch_tables` for the state of a loop: once a table is written, the one before it is removed."""
+    with scratch_folder(spark) as folder:
+        steps = count(1)
+
+        def store(rows: DataFrame) -> DataFrame:
+            step = next(steps)
+            table = _written(rows, f"{folder}/{step}")
+            files, earlier = file_system(spark, f"{folder}/{step - 1}")
+            files.delete(earlier, True)
+            return table
+
+        yield store
+
+
 def _new_folder(spark: SparkSession, kind: str) -> str:
-    return f"{shared_folder(spark)}/tabfit/{kind}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_folder(spark)}/tabfit"
+    return f"{parent}/{kind}-{uuid.uuid4().hex}"
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
