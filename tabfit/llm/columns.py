@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from tabfit.functions.sql import ident
 from tabfit.roles import require_columns
 
+# Equal for repeated rows, and different for different texts that share an id.
+ROW_KEY = "concat_ws(':', doc_id, xxhash64(text))"
+
 
 def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Rename all columns but the `used` ones, so that no working column can clash with them.

@@ -20,7 +20,7 @@ from tabfit.functions.sql import number
 from tabfit.llm.columns import set_aside
 from tabfit.llm.fm_index import FMIndex
 from tabfit.llm.texts import SLICE_BYTES, map_texts, replace_spans
-from tabfit.llm.tokens import ALPHANUMERIC, Tokens, continuation_bytes, expand_ranges, lists, tokenise
+from tabfit.llm.tokens import ALPHANUMERIC, Tokens, continuation_bytes, expand_ranges, lists, merged_ranges, tokenise
 from tabfit.operators.partitioning import join_lookup
 from tabfit.sources.scratch import scratch_tables, stored
 
@@ -150,7 +150,7 @@ def _search_shard(phrases: Phrases, texts: pa.Array, spans: pa.Array, item_ids:
         known[doc].append(item_id)
 
     earlier, shift = spans.flatten(), np.repeat(origins[:-1], pc.list_value_length(spans).to_numpy())
-    starts, ends = _merged(
+    starts, ends = merged_ranges(
         np.concatenate([starts, earlier.field("first_word").to_numpy() + shift]),
         np.concatenate([starts + phrases.lengths[found], earlier.field("end_word").to_numpy() + shift]),
     )
@@ -160,13 +160,6 @@ def _search_shard(phrases: Phrases, texts: pa.Array, spans: pa.Array, item_ids:
     return words.counts(), hit, merged, [sorted(set(ids) - {None}) for ids in known]
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the ranges that overlap or touch."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])
-
-
 def _spans(words: Tokens, docs: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Place runs of a shard's words within their own documents."""
     positions = np.stack([words.offsets[docs], words.starts[firsts], words.ends[ends - 1]])

@@ -17,6 +17,7 @@ from tabfit.functions.sql import ident
 SLICE_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL_BATCHES = {_BATCH_BYTES_SETTING: str(SLICE_BYTES)}
+VALID_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
 
 def send_small_batches(spark: SparkSession) -> None:
@@ -44,14 +45,14 @@ def map_texts(
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in replaced]
-    inputs = docs.selectExpr(*map(ident, kept), "make_valid_utf8(coalesce(string(text), ''))", *map(ident, using))
+    inputs = docs.selectExpr(*map(ident, kept), VALID_TEXT, *map(ident, using))
     inputs = inputs.toDF(*(f"_{at}" for at in range(len(inputs.columns))))
     outputs = StructType(inputs.schema.fields[: len(kept)] + added.fields)
     types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in _slices(batch.column(len(kept)), slice_bytes):
+            for start, stop in slices(batch.column(len(kept)), slice_bytes):
                 columns = batch.slice(start, stop - start).columns
                 computed = map(pa.array, compute(*columns[len(kept) :]), types)
                 yield pa.record_batch([*columns[: len(kept)], *computed], names=outputs.names)
@@ -75,7 +76,8 @@ def replace_spans(docs: DataFrame, filler: str = "") -> DataFrame:
     return replaced.selectExpr(*map(ident, docs.columns))
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    """Where to start and stop, so as to take at most `slice_bytes` and one more text at a time."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // slice_bytes, prepend=-1))
     return pairwise([*firsts, len(texts)])

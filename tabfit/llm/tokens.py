@@ -105,6 +105,13 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     return ranges, np.arange(len(ranges)) + (starts - borders(stops - starts)[:-1])[ranges]
 
 
+def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ranges that overlap or touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])
+
+
 def lists(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
     """Gather values that are sorted by their owners into `count` lists."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
