@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.sql import array, ident
-from tabfit.sources.scratch import stored
+from tabfit.sources.scratch import Store, stored
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+def with_position(rows: DataFrame, order: Sequence[str], name: str, store: Store = stored) -> tuple[DataFrame, int]:
     """Number the rows from 0 in `order`, ties in any order. Also returns how many there are.
 
     Sorted ranges are stored, and only their sizes are collected. Ties are split by the partition that
@@ -20,7 +20,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Dat
     keys = [*map(ident, order), "_origin"]
     ranged = extend(rows, _origin="spark_partition_id()").repartitionByRange(*keys).sortWithinPartitions(*keys)
     places = {"_block": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
-    blocks = stored(project(ranged, *rows.columns, **places))
+    blocks = store(project(ranged, *rows.columns, **places))
     shifts, total = {}, 0
     for block, size, first in sorted(aggregate(blocks, ["_block"], size="count(*)", first="min(_serial)").collect()):
         shifts[block] = total - first
