@@ -1,7 +1,8 @@
-"""Each corpus operator applied to the whole tables of an input folder, with one result row per input row.
+"""Each corpus operator applied to the whole tables of an input folder.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text) and `pages` (page_id, url, html). Texts and spans are reported as digests.
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
+Texts and spans are reported as digests.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import extend, project
 from tabfit.functions.sql import texts
 from tabfit.llm.decontamination import find_contamination
+from tabfit.llm.hard_negatives import mine_hard_negatives
 from tabfit.llm.language import fit_languages
 from tabfit.llm.line_dedup import drop_shared_lines
 from tabfit.llm.mixing import mix_sources, repeating_weights
@@ -18,8 +20,10 @@ from tabfit.llm.near_duplicates import near_duplicate_groups
 from tabfit.llm.quality import fit_quality
 from tabfit.llm.secret_scan import SHAPE_RULES, find_secrets
 from tabfit.llm.sharding import assign_shards
+from tabfit.llm.substring_dedup import drop_repeated_passages
 from tabfit.llm.toxicity import CATEGORY_CUES, ClassifierChain, fit_chain, labelled_sample, with_cue_categories
 from tabfit.llm.warc import archive_pages, base32, read_records
+from tabfit.llm.whitening import fit_whitening
 from tabfit.operators.partitioning import broadcast_if_small
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.scratch import stored
@@ -132,6 +136,25 @@ def page_archive_report(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out the passages of 13 words or more that an earlier document holds, and digest the words left."""
+    cut = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = r"trim(regexp_replace(coalesce(text, ''), r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+    digested = extend(cut, kept_sha256=f"sha2({words}, 256)")
+    return digested.select("doc_id", "n_words", "n_removed", "kept_sha256", "longest_repeat")
+
+
+def training_triples(spark: SparkSession, data_dir: str, is_anchor: str = "vec_id % 100 = 0") -> DataFrame:
+    """Give each anchor its five nearest rows of the same label, and ten hard negatives for each of those."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int | None = None) -> DataFrame:
+    """Add to every embedding its leading components, by default all, uncorrelated and with variance 1."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return fit_whitening(embeddings, components).transform(embeddings)
+
+
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
     """Fit the chain of insult, contempt and `toxic` on a bounded sample of the labelled documents."""
     flags = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
