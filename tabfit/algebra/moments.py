@@ -24,18 +24,47 @@ class Sums(ABC):
     and penalties need no further pass over the data. `n_terms` counts the intercept, and `mean` has the
     columns after it. Once centred, the slopes' products are the `curvature`, their products with the
     target are the `pull`, and the target's own is `tss`.
+
+    `origin` was subtracted from the columns after the intercept before summing, which keeps digits when
+    they are far from 0. Sums around different origins add up just as well.
     """
 
     n: int
     n_terms: int
     mean: np.ndarray
+    origin: np.ndarray | float
+    centred_squares: np.ndarray
     curvature: Curvature
     pull: np.ndarray
     tss: float
 
-    @abstractmethod
     def __add__(self, other: Self) -> Self:
-        """The sums over both sets of rows."""
+        """The sums over both sets of rows, around an origin between theirs."""
+        origin = self.origin + abs(other.n) / max(abs(self.n) + abs(other.n), 1) * (other.origin - self.origin)
+        return self.around(origin)._plus(other.around(origin))
+
+    @abstractmethod
+    def _plus(self, other: Self) -> Self:
+        """Add sums around the same origin."""
+
+    @abstractmethod
+    def around(self, origin: np.ndarray | float) -> Self:
+        """The sums over the same rows, around another origin."""
+
+    @abstractmethod
+    def squares(self) -> np.ndarray:
+        """Every column's sum of squares around the origin, the intercept's too."""
+
+    @property
+    def all_zero(self) -> np.ndarray:
+        """Whether each term is 0 in every row."""
+        vanishing = (self.centred_squares == 0) & (np.abs(self.mean) <= NOISE * np.abs(self.origin))
+        return np.append(False, vanishing[:-1])
+
+    def floors(self, dependence: float) -> np.ndarray:
+        """How much of each column must be left by a fit on the earlier ones, for it to count as independent."""
+        plain = np.append(self.n, self.centred_squares + self.n * self.mean**2)
+        return np.maximum(NOISE * self.squares(), dependence * np.append(plain[:-1], 0))
 
     @abstractmethod
     def __mul__(self, times: int) -> Self:
@@ -46,7 +75,7 @@ class Sums(ABC):
 
     @abstractmethod
     def entries(self) -> dict[str, np.ndarray]:
-        """The non-zero sums `total` of term `i` times term `j`, for i <= j."""
+        """The non-zero sums `total` of term `i` times term `j` around the origin, for i <= j."""
 
     @abstractmethod
     def select(self, terms: Sequence[int]) -> Self:
@@ -80,20 +109,22 @@ class Sums(ABC):
 
 @dataclass(frozen=True)
 class Moments(Sums):
-    """The sums as one matrix.
-
-    `origin` was subtracted from the columns after the intercept before summing, which keeps digits
-    when they are far from 0.
-    """
+    """The sums as one matrix."""
 
     gram: np.ndarray
     origin: np.ndarray | float = 0.0
 
-    def __add__(self, other: Moments) -> Moments:
-        if np.array_equal(self.origin, other.origin):
-            return Moments(self.gram + other.gram, self.origin)
-        origin = self.mean + other.n / max(self.n + other.n, 1) * (other.mean - self.mean)
-        return Moments(self._around(origin) + other._around(origin), origin)
+    def _plus(self, other: Moments) -> Moments:
+        return Moments(self.gram + other.gram, self.origin)
+
+    def around(self, origin: np.ndarray | float) -> Moments:
+        shift = np.zeros(len(self.gram))
+        shift[1:] = self.origin - origin
+        added = np.outer(shift, self.gram[0] + self.gram[0, 0] * shift / 2)
+        return Moments(self.gram + (added + added.T), origin)
+
+    def squares(self) -> np.ndarray:
+        return np.diag(self.gram)
 
     def __mul__(self, times: int) -> Moments:
         return Moments(self.gram * times, self.origin)
@@ -116,9 +147,8 @@ class Moments(Sums):
         return np.concatenate([[self.n], self.mean, self.scatter[np.triu_indices(self.n_terms)] / max(self.n, 1)])
 
     def entries(self) -> dict[str, np.ndarray]:
-        gram = self._around(0.0)
-        i, j = np.nonzero(np.triu(gram))
-        return {"i": i, "j": j, "total": gram[i, j]}
+        i, j = np.nonzero(np.triu(self.gram))
+        return {"i": i, "j": j, "total": self.gram[i, j]}
 
     def penalised(self, penalty: float) -> Moments:
         return Moments(self.gram + np.diag([0, *[penalty] * (self.n_terms - 1), 0]), self.origin)
@@ -143,6 +173,10 @@ class Moments(Sums):
         varies = np.diag(scatter) > NOISE * np.diag(products)
         return scatter * np.outer(varies, varies)
 
+    @property
+    def centred_squares(self) -> np.ndarray:
+        return np.diag(self.scatter)
+
     @property
     def tss(self) -> float:
         return float(self.scatter[-1, -1])
@@ -163,19 +197,13 @@ class Moments(Sums):
 
     def factor(self, dependence: float = 0.0) -> np.ndarray:
         """An upper-triangular matrix with the same cross products as the rows themselves."""
-        scatter, mean = self.scatter, self.mean
-        floors = NOISE * np.diag(self.gram)[1:]
-        squares = np.diag(scatter) + self.n * mean**2
-        floors[:-1] = np.maximum(floors, dependence * squares)[:-1]
         factor = np.zeros_like(self.gram)
-        factor[0] = np.sqrt(self.n) * np.concatenate([[1.0], mean])
-        factor[1:, 1:] = factor_of_gram(scatter, floors)
+        factor[0] = np.sqrt(self.n) * np.concatenate([[1.0], self.mean])
+        factor[1:, 1:] = factor_of_gram(self.scatter, self.floors(dependence)[1:])
         return factor
 
     def least_squares(self, skip_zero_terms: bool = False, dependence: float = DEPENDENCE) -> LeastSquares:
-        all_zero = (np.diag(self.scatter) == 0) & (self.mean == 0)
-        set_aside = np.concatenate([[False], all_zero[:-1] & skip_zero_terms])
-        return LeastSquares.from_factor(self.factor(dependence), self.n, self.tss, set_aside)
+        return LeastSquares.from_factor(self.factor(dependence), self.n, self.tss, self.all_zero & skip_zero_terms)
 
     def relations(self, solved: LeastSquares) -> np.ndarray:
         return (np.eye(self.n_terms) - solved.inverse_factor @ self.factor(DEPENDENCE)[:-1, :-1])[:, solved.dependent]
@@ -190,8 +218,3 @@ class Moments(Sums):
         mean_fitted = coefficients[0] + slopes @ mean[:-1]
         slope = float(ratio(slopes @ self.scatter[:-1, -1], slopes @ self.scatter[:-1, :-1] @ slopes)) - 1
         return slope, mean[-1] - (1 + slope) * mean_fitted
-
-    def _around(self, origin: np.ndarray | float) -> np.ndarray:
-        shift = np.eye(len(self.gram))
-        shift[0, 1:] = self.origin - origin
-        return shift.T @ self.gram @ shift

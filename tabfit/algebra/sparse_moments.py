@@ -29,29 +29,42 @@ class SparseMoments(Sums):
     columns: np.ndarray
     totals: np.ndarray
     exclusive: np.ndarray
+    origin: np.ndarray | float = 0.0
 
     @classmethod
-    def from_entries(cls, i: np.ndarray, j: np.ndarray, total: np.ndarray, exclusive: np.ndarray) -> SparseMoments:
-        """Build from entries of the upper triangle; repeated ones add up."""
+    def from_entries(
+        cls, i: np.ndarray, j: np.ndarray, total: np.ndarray, exclusive: np.ndarray, origin: np.ndarray | float = 0.0
+    ) -> SparseMoments:
+        """Build from entries that each stand for their mirror image too; repeated ones add up."""
         size, off = np.int64(len(exclusive)), i != j
         keys, places = np.unique(np.concatenate([i * size + j, (j * size + i)[off]]), return_inverse=True)
         totals = np.bincount(places, np.concatenate([total, total[off]]), len(keys))
-        return cls(*np.int32(np.divmod(keys, size)), totals, exclusive)
+        return cls(*np.int32(np.divmod(keys, size)), totals, exclusive, origin)
 
     def entries(self) -> dict[str, np.ndarray]:
         upper = (self.rows <= self.columns) & (self.totals != 0)
         return {"i": self.rows[upper], "j": self.columns[upper], "total": self.totals[upper]}
 
-    def __add__(self, other: SparseMoments) -> SparseMoments:
-        both = map(np.concatenate, zip(self.entries().values(), other.entries().values()))
-        return self.from_entries(*both, self.exclusive)
+    def _plus(self, other: SparseMoments) -> SparseMoments:
+        return self._with_entries(**other.entries())
+
+    def around(self, origin: np.ndarray | float) -> SparseMoments:
+        """Indicators must keep the origin 0, or their sums would not stay sparse."""
+        shift = np.append(0, np.broadcast_to(self.origin - origin, self.n_terms))
+        halfway = self._sums + self._sums[0] * shift / 2
+        i, j = (places.ravel() for places in np.meshgrid(np.flatnonzero(shift), np.flatnonzero(halfway)))
+        moved = self._with_entries(i, j, shift[i] * halfway[j] * (1 + (i == j))) if len(i) else self
+        return replace(moved, origin=origin)
+
+    def squares(self) -> np.ndarray:
+        return self._squares
 
     def __mul__(self, times: int) -> SparseMoments:
         return replace(self, totals=self.totals * times)
 
     def penalised(self, penalty: float) -> SparseMoments:
         slopes = np.arange(1, self.n_terms)
-        return self + SparseMoments(slopes, slopes, np.full(len(slopes), penalty), self.exclusive)
+        return self._with_entries(slopes, slopes, np.full(len(slopes), penalty))
 
     @property
     def n(self) -> int:
@@ -63,11 +76,16 @@ class SparseMoments(Sums):
 
     @cached_property
     def mean(self) -> np.ndarray:
-        return self._block(np.array([0]), np.arange(1, self.n_terms + 1))[0] / max(self.n, 1)
+        return self._offset + self.origin
+
+    @cached_property
+    def centred_squares(self) -> np.ndarray:
+        centred = self._squares[1:] - self.n * self._offset**2
+        return centred * (centred > NOISE * self._squares[1:])
 
     @property
     def tss(self) -> float:
-        return float(self._centred_squares[-1])
+        return float(self.centred_squares[-1])
 
     @cached_property
     def pull(self) -> np.ndarray:
@@ -78,7 +96,7 @@ class SparseMoments(Sums):
         return self
 
     def diagonal(self) -> np.ndarray:
-        return self._centred_squares[:-1]
+        return self.centred_squares[:-1]
 
     def times(self, slopes: np.ndarray) -> np.ndarray:
         return self._scatter_times(np.append(slopes, 0.0))[:-1]
@@ -104,12 +122,13 @@ class SparseMoments(Sums):
         rows, columns = self._places(kept)[self.rows], self._places(kept)[self.columns]
         inside = np.flatnonzero((rows >= 0) & (columns >= 0))
         inside = inside[np.argsort(rows[inside], kind="stable")]
-        return SparseMoments(rows[inside], columns[inside], self.totals[inside], self.exclusive[kept])
+        origin = np.broadcast_to(self.origin, self.n_terms)[kept[1:] - 1]
+        return SparseMoments(rows[inside], columns[inside], self.totals[inside], self.exclusive[kept], origin)
 
     def least_squares(self, skip_zero_terms: bool = False, dependence: float = DEPENDENCE) -> LeastSquares:
         squares = self._squares
         narrow, wide = np.flatnonzero(~self.exclusive), np.flatnonzero(self.exclusive & (squares > 0))
-        floors = squares[narrow] * np.append(np.full(len(narrow) - 1, max(dependence, NOISE)), NOISE)
+        floors = self.floors(dependence)[narrow]
         within = LeastSquares.from_factor(factor_of_gram(self._reduced(narrow, wide, squares[wide]), floors), 0, 0)
 
         # A level's coefficient is its rows' mean residual, and its row of the inverse factor follows alike.
@@ -118,8 +137,9 @@ class SparseMoments(Sums):
         inverse_diagonal[wide] = 1 / squares[wide]
         for piece in _pieces(len(wide)):
             weights[wide[piece]] = -self._block(wide[piece], narrow) @ weights[narrow] / squares[wide[piece], None]
+        weights[0] -= np.broadcast_to(self.origin, self.n_terms) @ weights[1:]
 
-        unused = squares[:-1] == 0
+        unused = self.all_zero
         set_aside = unused & skip_zero_terms
         unused[narrow[:-1]] = within.dependent
         return LeastSquares(
@@ -134,8 +154,8 @@ class SparseMoments(Sums):
         )
 
     def relations(self, solved: LeastSquares) -> np.ndarray:
-        dependent, inverse = np.flatnonzero(solved.dependent & (self._squares[:-1] > 0)), solved.inverse_factor
-        products = self._block(np.arange(self.n_terms), dependent)
+        dependent, inverse = np.flatnonzero(solved.dependent & ~self.all_zero), solved.inverse_factor
+        products = self.around(0.0)._block(np.arange(self.n_terms), dependent)
         relations = -inverse @ (inverse.T @ products) - solved.inverse_diagonal[:, None] * products
         relations[dependent, np.arange(len(dependent))] += 1
         return relations
@@ -152,21 +172,29 @@ class SparseMoments(Sums):
         return np.bincount(self.rows, self.totals * (self.rows == self.columns), self.n_terms + 1)
 
     @cached_property
-    def _centred_squares(self) -> np.ndarray:
-        centred = self._squares[1:] - self.n * self.mean**2
-        return centred * (centred > NOISE * self._squares[1:])
+    def _sums(self) -> np.ndarray:
+        return self._block(np.array([0]), np.arange(self.n_terms + 1))[0]
+
+    @cached_property
+    def _offset(self) -> np.ndarray:
+        """How far each mean lies from the origin."""
+        return self._sums[1:] / max(self.n, 1)
 
     @cached_property
     def _starts(self) -> np.ndarray:
         return np.searchsorted(self.rows, np.arange(self.n_terms + 2))
 
+    def _with_entries(self, i: np.ndarray, j: np.ndarray, total: np.ndarray) -> SparseMoments:
+        both = map(np.concatenate, zip(self.entries().values(), (i, j, total)))
+        return self.from_entries(*both, self.exclusive, self.origin)
+
     def _gram_times(self, values: np.ndarray) -> np.ndarray:
         products = np.append(self.totals * values.take(self.columns), 0.0)
         return np.add.reduceat(products, self._starts[:-1]) * (np.diff(self._starts) > 0)
 
     def _scatter_times(self, values: np.ndarray) -> np.ndarray:
-        varies = self._centred_squares > 0
-        return self._gram_times(np.append(-self.mean @ (values * varies), values * varies))[1:] * varies
+        varies = self.centred_squares > 0
+        return self._gram_times(np.append(-self._offset @ (values * varies), values * varies))[1:] * varies
 
     def _places(self, terms: np.ndarray) -> np.ndarray:
         places = np.full(self.n_terms + 1, -1, np.int32)

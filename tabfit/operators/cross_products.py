@@ -1,21 +1,27 @@
-"""The single pass over the rows that a linear model needs: sums of products of its terms."""
+"""The single pass over the rows that a linear model needs: sums of products of its terms.
+
+Every chunk of rows is summed around its own medians, and the sums merge whatever their origins. So no digits
+go to how far the numerics or the target lie from 0, and an extreme row costs only its own part any.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.moments import Moments, Sums
 from tabfit.algebra.sparse_moments import SparseMoments
-from tabfit.frames import aggregate, extend, fetch
-from tabfit.operators.packed import Block, Layout, PackedRows, Part
+from tabfit.frames import aggregate, extend
+from tabfit.operators.packed import Layout, PackedRows, Part, Target
 from tabfit.operators.partitioning import in_chunks
+from tabfit.operators.summaries import summarise
 
 # Up to this many indicators, sums are a whole matrix; beyond, only those of levels that occur together.
 MAX_DENSE_INDICATORS = 512
@@ -23,10 +29,41 @@ MAX_DENSE_INDICATORS = 512
 _EVERYTHING: Part = ("_everything", 0)
 
 
+@dataclass(frozen=True)
+class FoldMoments:
+    """The moments of every fold of some schemes. A scheme is a column of fold numbers."""
+
+    parts: dict[Part, Sums]
+    layout: Layout
+
+    @classmethod
+    def collect(cls, packed: PackedRows, schemes: Sequence[str]) -> FoldMoments:
+        return cls(moments_by_part(packed, schemes), packed.layout)
+
+    @property
+    def n_terms(self) -> int:
+        return self.layout.n_terms
+
+    def folds(self, scheme: str) -> list[int]:
+        return sorted(fold for column, fold in self.parts if column == scheme)
+
+    def training(self, scheme: str, held_out: int | None = None) -> Sums:
+        """The rows of a scheme outside the fold `held_out`, or all of them."""
+        others = (self.parts[scheme, fold] for fold in self.folds(scheme) if fold != held_out)
+        return sum(others, moments_of(self.layout))
+
+
 def cross_products(packed: PackedRows) -> DataFrame:
-    """The non-zero sums `total` of term `i` times term `j`, for i <= j; the target comes last."""
-    sums = _sums_by_part(_as_one_part(packed), [_EVERYTHING[0]])
-    return sums.where("total != 0").select("i", "j", "total")
+    """The non-zero sums `total` of term `i` times term `j`, for i <= j and around 0; the target comes last."""
+    layout, target = packed.layout, packed.target
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            for _, sums in _chunk_sums(layout, target, chunk, _EVERYTHING[:1], centred=False):
+                yield pa.record_batch(sums.entries(), schema=pa.schema({"i": "int32", "j": "int32", "total": "f8"}))
+
+    partial_sums = _as_one_part(packed).frame.mapInArrow(entries, "i int, j int, total double")
+    return aggregate(partial_sums, ["i", "j"], total="sum(total)").where("total != 0")
 
 
 def design_moments(packed: PackedRows) -> Sums:
@@ -40,23 +77,26 @@ def moments_by_part(packed: PackedRows, columns: Sequence[str]) -> dict[Part, Su
 
     A null means that a row is in no part of that column.
     """
-    parts = fetch(_sums_by_part(packed, columns)).groupby(["column", "value"])
-    return {(columns[column], int(value)): moments_of(packed.layout, sums) for (column, value), sums in parts}
-
-
-def moments_of(layout: Layout, sums: pd.DataFrame | None = None) -> Sums:
-    """Read rows of `cross_products`; without any, give the moments of no rows."""
-    i, j, total = np.zeros((3, 0), int) if sums is None else (sums[name].to_numpy() for name in ("i", "j", "total"))
-    if _is_narrow(layout):
-        gram = Moments.empty(layout.n_terms).gram
-        gram[i, j] = gram[j, i] = total
-        return Moments(gram)
+    layout, target = packed.layout, packed.target
+    kind = Moments if is_narrow(layout) else SparseMoments
+    parts = summarise(packed.frame, lambda chunk: _chunk_sums(layout, target, chunk, columns), kind)
+    return {(columns[column], value): parts[column, value] for column, value in sorted(parts)}
+
+
+def moments_of(layout: Layout, sums: Mapping[str, ArrayLike] | None = None, origin: np.ndarray | float = 0.0) -> Sums:
+    """Read `Sums.entries`, of which repeated ones add up; without any, give the moments of no rows."""
+    i, j, total = np.zeros((3, 0), int) if sums is None else (np.asarray(sums[name]) for name in ("i", "j", "total"))
+    if is_narrow(layout):
+        triangle = Moments.empty(layout.n_terms).gram
+        np.add.at(triangle, (np.minimum(i, j), np.maximum(i, j)), total)
+        return Moments(triangle + np.triu(triangle, 1).T, origin)
     exclusive = np.zeros(layout.n_terms + 1, bool)
-    exclusive[max(layout.indicators, key=lambda span: span.stop - span.start)] = True
-    return SparseMoments.from_entries(i, j, total, exclusive)
+    exclusive[layout.indicators[layout.widest]] = True
+    return SparseMoments.from_entries(i, j, total, exclusive, origin)
 
 
-def _is_narrow(layout: Layout) -> bool:
+def is_narrow(layout: Layout) -> bool:
+    """Whether the design's sums are held as a whole matrix."""
     return layout.n_terms - len(layout.monomials) <= MAX_DENSE_INDICATORS
 
 
@@ -64,37 +104,30 @@ def _as_one_part(packed: PackedRows) -> PackedRows:
     return replace(packed, frame=extend(packed.frame, **{_EVERYTHING[0]: "0"}))
 
 
-def _sums_by_part(packed: PackedRows, columns: Sequence[str]) -> DataFrame:
-    """Each task emits the non-zero sums of all its rows, or of each chunk if they are sparse; Spark adds those up."""
-    layout, target = packed.layout, packed.target
-
-    def labelled(part: tuple[int, int], i: np.ndarray, j: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        places = np.int32([np.full(len(i), part[0]), np.full(len(i), part[1]), i, j])
-        return pa.record_batch([*places, total], ["column", "value", "i", "j", "total"])
-
-    def sum_sparsely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            block = layout.unpack(chunk)
-            for place, column in enumerate(columns):
-                for ((_, value),), rows in _cells(chunk, [column]):
-                    entries = _sparse_products(block.take(rows), target.responses(block.actual[rows]))
-                    yield labelled((place, value), *map(np.concatenate, zip(*entries)))
+def _chunk_sums(
+    layout: Layout, target: Target, chunk: pa.RecordBatch, columns: Sequence[str], centred: bool = True
+) -> Iterator[tuple[tuple[int, int], Sums]]:
+    """The sums of a chunk's rows in each part, keyed by the place of its column and by its value."""
+    block, origin = layout.unpack(chunk), np.zeros(layout.n_terms)
+    dense = np.vstack([block.monomials(), target.responses(block.actual)])
+    if centred:
+        medians = np.partition(dense[1:], len(block) // 2)[:, len(block) // 2]
+        origin[[*range(len(medians) - 1), -1]] = medians
+        dense[1:] -= medians[:, None]
 
-    def sum_densely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if is_narrow(layout):
         totals: dict[tuple[int, int], np.ndarray] = defaultdict(float)
-        for chunk in in_chunks(batches):
-            block = layout.unpack(chunk)
-            for parts, rows in _cells(chunk, columns):
-                cell = block if len(rows) == len(block) else block.take(rows)
-                products = _upper_products(cell, target.responses(cell.actual))
-                for part in parts:
-                    totals[part] += products
-        for part, products in totals.items():
-            yield labelled(part, *np.nonzero(products), products[products != 0])
-
-    schema = "column int, value int, i int, j int, total double"
-    partial_sums = packed.frame.mapInArrow(sum_densely if _is_narrow(layout) else sum_sparsely, schema)
-    return aggregate(partial_sums, ["column", "value", "i", "j"], total="sum(total)")
+        for parts, rows in _cells(chunk, columns):
+            products = _upper_products(layout, dense.take(rows, axis=1), block.slots.take(rows, axis=1))
+            for part in parts:
+                totals[part] += products
+        yield from ((part, Moments(upper + np.triu(upper, 1).T, origin)) for part, upper in totals.items())
+        return
+    for place, column in enumerate(columns):
+        for ((_, value),), rows in _cells(chunk, [column]):
+            entries = _sparse_products(layout, dense.take(rows, axis=1), block.slots.take(rows, axis=1))
+            sums = dict(zip(("i", "j", "total"), map(np.concatenate, zip(*entries))))
+            yield (place, value), moments_of(layout, sums, origin)
 
 
 def _cells(
@@ -110,16 +143,12 @@ def _cells(
             yield parts, rows
 
 
-def _upper_products(block: Block, responses: np.ndarray) -> np.ndarray:
+def _upper_products(layout: Layout, dense: np.ndarray, all_slots: np.ndarray) -> np.ndarray:
     """The upper triangle of the cross products. Indicators are counted, never multiplied."""
-    layout = block.layout
     products = np.zeros((layout.n_terms + 1, layout.n_terms + 1))
-    dense = np.vstack([block.monomials(), responses])
     places = [*range(len(layout.monomials)), layout.n_terms]
     products[np.ix_(places, places)] = np.triu(dense @ dense.T)
-    categories = [
-        (span, slots, span.stop - span.start + 1) for span, slots in zip(layout.indicators, block.slots)
-    ]
+    categories = [(span, slots, span.stop - span.start + 1) for span, slots in zip(layout.indicators, all_slots)]
     for index, (span, slots, size) in enumerate(categories):
         sums = np.stack([np.bincount(slots, values, size)[1:] for values in dense])
         products[: len(dense) - 1, span], products[span, -1] = sums[:-1], sums[-1]
@@ -130,14 +159,13 @@ def _upper_products(block: Block, responses: np.ndarray) -> np.ndarray:
     return products
 
 
-def _sparse_products(block: Block, responses: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _sparse_products(layout: Layout, dense: np.ndarray, all_slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The same triangle as lists of i, j and total, in memory that follows the rows and not the levels."""
-    dense = np.vstack([block.monomials(), responses])
-    places = np.append(np.arange(len(dense) - 1), block.layout.n_terms)
+    places = np.append(np.arange(len(dense) - 1), layout.n_terms)
     i, j = np.triu_indices(len(dense))
     yield places[i], places[j], (dense @ dense.T)[i, j]
     earlier = []
-    for span, slots in zip(block.layout.indicators, block.slots):
+    for span, slots in zip(layout.indicators, all_slots):
         codes, present = pd.factorize(slots)
         terms = np.where(present > 0, present + span.start - 1, -1)
         for place, values in zip(places, dense):

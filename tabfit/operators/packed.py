@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, cached, project
@@ -19,6 +20,9 @@ from tabfit.functions.values import MAX_LOG, finite, from_log, to_log
 from tabfit.operators.design import Design
 from tabfit.operators.partitioning import spread
 
+# A column of doubles in `to_binary` form, which a join may add to packed rows.
+JOINED = "_joined"
+
 _BITS_PER_WORD = 63
 
 # A set of rows: the name of a column of small non-negative numbers, and one of its values.
@@ -57,27 +61,46 @@ class Target:
 
 @dataclass(frozen=True)
 class Layout:
-    """What a task needs to know of a design."""
+    """What a task needs to know of a design. `bits` are reserved for each category's slot."""
 
     n_numerics: int
     monomials: tuple[tuple[int, ...], ...]
     indicators: tuple[slice, ...]
     n_terms: int
+    bits: tuple[int, ...]
 
     @classmethod
     def of(cls, design: Design) -> Layout:
         spans = zip(design.indicator_starts, design.indicator_counts)
         indicators = tuple(slice(start, start + count) for start, count in spans)
-        return cls(len(design.numerics), tuple(design.monomials), indicators, design.n_terms)
+        bits = tuple(count.bit_length() for count in design.indicator_counts)
+        return cls(len(design.numerics), tuple(design.monomials), indicators, design.n_terms, bits)
+
+    @property
+    def widest(self) -> int:
+        """The first of the categories with the most indicators."""
+        return int(np.argmax([span.stop - span.start for span in self.indicators]))
+
+    def without(self, category: int) -> Layout:
+        """The layout that reads the same rows as if one category had no indicators."""
+        gone = self.indicators[category]
+        size = gone.stop - gone.start
+        later = (slice(span.start - size, span.stop - size) for span in self.indicators[category + 1 :])
+        indicators = (*self.indicators[:category], slice(gone.start, gone.start), *later)
+        return replace(self, indicators=indicators, n_terms=self.n_terms - size)
+
+    def slot(self, category: int) -> str:
+        """The expression that reads one category's slot from a packed row."""
+        column, shift, bits = list(self.bit_fields())[category]
+        return f"(shiftright({column}, {shift}) & {(1 << bits) - 1}L)"
 
     def bit_fields(self) -> Iterator[tuple[str, int, int]]:
         """For each category: the column, first bit and number of bits that hold its slot."""
         word, shift = 0, 0
-        for span in self.indicators:
-            bits = (span.stop - span.start).bit_length()
+        for span, bits in zip(self.indicators, self.bits):
             if shift + bits > _BITS_PER_WORD:
                 word, shift = word + 1, 0
-            yield f"_slots{word}", shift, bits
+            yield f"_slots{word}", shift, (span.stop - span.start).bit_length()
             shift += bits
 
     def unpack(self, batch: pa.RecordBatch | pa.Table) -> Block:
@@ -88,17 +111,19 @@ class Layout:
         slots = np.empty((len(self.indicators), len(batch)), np.intp)
         for category, (column, shift, bits) in enumerate(self.bit_fields()):
             slots[category] = (np.asarray(batch[column]) >> shift) & ((1 << bits) - 1)
-        return Block(self, numerics, slots, np.asarray(batch["_actual"]))
+        joined = from_binary(batch[JOINED]) if JOINED in batch.schema.names else np.zeros((len(batch), 0))
+        return Block(self, numerics, slots, np.asarray(batch["_actual"]), joined)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some design rows inside a task. In every array, the last axis runs over the rows."""
+    """Some design rows inside a task. The rows run along the last axis of every array but `joined`."""
 
     layout: Layout
     numerics: np.ndarray
     slots: np.ndarray
     actual: np.ndarray
+    joined: np.ndarray
 
     def __len__(self) -> int:
         return len(self.actual)
@@ -106,13 +131,18 @@ class Block:
     def take(self, rows: np.ndarray) -> Block:
         """The rows with these indices."""
         arrays = (self.numerics, self.slots, self.actual)
-        return Block(self.layout, *(values.take(rows, axis=-1) for values in arrays))
+        return Block(self.layout, *(values.take(rows, axis=-1) for values in arrays), self.joined[rows])
 
     def pieces(self, size: int) -> Iterator[Block]:
         """The rows in consecutive pieces of at most `size`."""
         for start in range(0, len(self), size):
             rows = slice(start, start + size)
-            yield Block(self.layout, self.numerics[:, rows], self.slots[:, rows], self.actual[rows])
+            yield Block(self.layout, self.numerics[:, rows], self.slots[:, rows], self.actual[rows], self.joined[rows])
+
+    def without(self, category: int) -> Block:
+        """The same rows as `Layout.without` reads them."""
+        kept = np.arange(len(self.slots)) != category
+        return replace(self, layout=self.layout.without(category), slots=self.slots * kept[:, None])
 
     def monomials(self) -> np.ndarray:
         """The values of the terms before the indicators."""
@@ -181,6 +211,22 @@ def pack(
     return PackedRows(frame, layout, target)
 
 
+def to_binary(matrix: np.ndarray) -> pa.Array:
+    """Each row of doubles as one value, which Spark moves far faster than an array."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())])
+
+
+def from_binary(values: pa.Array) -> np.ndarray:
+    """Undo `to_binary`. A null is a row of zeros; if all are null, the rows are empty."""
+    sizes, (_, offsets, data) = pc.binary_length(values).fill_null(0).to_numpy(), values.buffers()
+    matrix = np.zeros((len(values), sizes.max(initial=0) // 8))
+    if matrix.size:
+        start = np.frombuffer(offsets, np.int32, 1, 4 * values.offset)[0]
+        matrix[sizes > 0] = np.frombuffer(data, float, sizes.sum() // 8, start).reshape(-1, matrix.shape[1])
+    return matrix
+
+
 def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """`rows @ weights`. BLAS sums a lone row in another order, so it is doubled: equal rows stay equal."""
     return (rows.repeat(2, axis=0) @ weights)[:1] if len(rows) == 1 else rows @ weights

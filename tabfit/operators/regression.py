@@ -32,7 +32,7 @@ _MAX_SQL_COLUMNS = 12
 _FAR_FROM_ZERO = 100
 # Below this share of the total sum of squares, an RSS from the moments has too few digits left.
 _CLOSE_FIT = 1e-7
-_EXACT_FIT = 1e-24
+EXACT_FIT = 1e-24
 
 COEFFICIENT_TESTS = (
     "coefficient double, std_error double, t_stat double, p_value double, ci_lower double, ci_upper double"
@@ -76,19 +76,15 @@ class Formula:
         return f"({' + '.join([coefficients[0], *slopes])})"
 
     def moments(self, rows: DataFrame) -> Moments:
-        """The moments of all usable rows around their means: one pass, or two for many or far-off columns."""
+        """The centred moments of all usable rows: one pass, or two for a few columns that lie far from 0."""
         usable = self.usable(rows)
         if len(self.columns) <= _MAX_SQL_COLUMNS:
             moments = Moments.from_centred(aggregate(usable, sums=self.sums).first()["sums"])
-            means, deviations = moments.mean, np.sqrt(np.diag(moments.scatter) / max(moments.n, 1))
-            if (ratio(np.abs(means), deviations, 0.0) <= _FAR_FROM_ZERO).all():
+            deviations = np.sqrt(moments.centred_squares / max(moments.n, 1))
+            if (ratio(np.abs(moments.mean), deviations, 0.0) <= _FAR_FROM_ZERO).all():
                 return moments
-        else:
-            averages = array(f"nvl({aggregates.mean(ident(name))}, 0D)" for name in self.columns)
-            means = np.array(aggregate(usable, means=averages).first()["means"])
-        centred = extend(usable, **{name: f"{ident(name)} - {number(at)}" for name, at in zip(self.columns, means)})
         design = Design(self.predictors, {name: ident(name) for name in self.predictors})
-        return replace(design_moments(pack(design, centred, Target(self.response))), origin=means)
+        return design_moments(pack(design, usable, Target(self.response)))
 
 
 @dataclass(frozen=True)
@@ -107,7 +103,7 @@ class Regression:
         regression = cls(formula, formula.usable(rows).where(str(solved.success)), moments, solved)
         if solved.success and solved.rss < _CLOSE_FIT * solved.tss:
             rss = aggregate(regression.residuals(), rss="sum(residual * residual)").first()["rss"]
-            rss = np.float64(rss if rss > _EXACT_FIT * solved.tss else 0.0)
+            rss = np.float64(rss if rss > EXACT_FIT * solved.tss else 0.0)
             return replace(regression, solved=replace(solved, rss=rss))
         return regression
 
@@ -180,7 +176,7 @@ def goodness_of_fit(
         tss=f"{aggregates.variance('_actual')} * count(*)",
         mae="avg(abs(_error))",
     ).where("n > 0")
-    sums = extend(sums, rss=f"if(rss > {number(_EXACT_FIT)} * tss, rss, 0D)")
+    sums = extend(sums, rss=f"if(rss > {number(EXACT_FIT)} * tss, rss, 0D)")
     statistics = project(
         extend(sums, sigma2="if(dof > 0, rss / dof, NULL)"),
         *by,

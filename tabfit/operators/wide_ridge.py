@@ -7,6 +7,7 @@ pass over the cached rows, with memory that grows with the terms and not with th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,15 @@ def fit_wide_ridge(packed: PackedRows, ridge: Ridge) -> Fit:
     penalties[0] *= ridge.penalise_intercept
 
     with packed.cached() as rows:
-        pull = _sum_over_rows(rows, lambda block: block.transposed_times(target.responses(block.actual)))
         diagonal = _sum_over_rows(rows, _squared_terms) + penalties
         if not diagonal[0]:
             return Fit(np.full(n_terms, np.nan), None, "there are no rows", converged=False)
+        # Starting from the mean leaves the iteration only the target's variation to resolve.
+        mean = aggregate(rows.frame, mean=f"nvl(avg({replace(target, column='_actual').response}), 0)").first()["mean"]
+        pull = _sum_over_rows(rows, lambda block: block.transposed_times(target.responses(block.actual) - mean))
+        pull[0] -= penalties[0] * mean
         coefficients, passes = conjugate_gradients(lambda own: _gram_times(rows, own) + penalties * own, diagonal, pull)
+    coefficients[0] += mean
     return Fit(coefficients, n_terms, iterations=passes)
 
 

@@ -46,3 +46,22 @@ def test_tests_errors_and_sums_of_parts():
     np.testing.assert_allclose([b, dense.penalised(2.0).least_squares().coefficients], [brute.ridge(x, y, 2)] * 2)
     np.testing.assert_allclose(sparse.rss(np.stack([b, b + 1])), dense.rss(np.stack([b, b + 1])))
     assert not Ridge(1).fit(sparse - sparse).success
+
+
+@pytest.mark.parametrize("case", ["plain", "absent level", "nested"])
+def test_sums_around_different_origins_merge_and_keep_their_digits_far_from_zero(case):
+    def summed(rows, sparsely):
+        origin = np.where(np.isin(range(1, len(rows.T)), [1, 2, len(rows.T) - 1]), rows[0, 1:], 0)
+        own = Moments((rows - [0, *origin]).T @ (rows - [0, *origin]), origin)
+        return SparseMoments.from_entries(*own.entries().values(), sparse.exclusive, origin) if sparsely else own
+
+    dense, sparse, x, y = both_forms(case)
+    for sparsely in (False, True):
+        head, middle, tail = (summed(own, sparsely) for own in np.split(np.column_stack([x, y + 1e9]), [7, 250]))
+        merged = head + middle + tail + middle - middle
+        for estimator in (Ols(), SelectedOls(), Ridge(0.1), ElasticNet(1e-3, 0.5)):
+            ours, theirs = estimator.fit(merged).coefficients, estimator.fit(dense).coefficients
+            np.testing.assert_allclose([ours[0] - 1e9, *ours[1:]], theirs, atol=1e-5)
+        near = summed(np.column_stack([x, y]), sparsely)
+        np.testing.assert_allclose(*(MinimumNormOls().fit(own).coefficients for own in (near, dense)), atol=1e-8)
+        np.testing.assert_allclose(*(own.penalised(1.0).least_squares().unit_variance for own in (merged, dense)))

@@ -48,8 +48,8 @@ def test_cross_products_equal_those_of_the_dense_matrix(small_batches, table):
     parts = moments_by_part(packed, ["fold", "half"])
     odd_half = dense[(table["fold"] != 0) & (table["id"] % 2 == 1)]
     assert len(parts) == 5
-    np.testing.assert_allclose(parts["half", 1].gram, odd_half.T @ odd_half, atol=1e-9)
-    np.testing.assert_allclose(design_moments(packed).gram, dense.T @ dense, atol=1e-9)
+    np.testing.assert_allclose(parts["half", 1].around(0).gram, odd_half.T @ odd_half, atol=1e-9)
+    np.testing.assert_allclose(design_moments(packed).around(0).gram, dense.T @ dense, atol=1e-9)
 
 
 def test_ridge_on_more_levels_than_memory_holds_is_still_exact(spark, monkeypatch):
@@ -82,7 +82,7 @@ def test_grids_score_the_same_wherever_they_are_fitted_and_however_far_the_targe
 
     local = scores(spark.createDataFrame(table))
     monkeypatch.setattr(validation, "MAX_LOCAL_COEFFICIENTS", 0)
-    shifted = scores(spark.createDataFrame(table.assign(y=table["y"] + 1e6)))
+    shifted = scores(spark.createDataFrame(table.assign(y=table["y"] + 1e9)))
     assert_same(shifted, local, ["model", "fold"], rtol=1e-6)
 
 
