@@ -8,10 +8,11 @@ from typing import Protocol
 import numpy as np
 
 from tabfit.algebra.moments import Moments, Sums
-from tabfit.algebra.penalised import minimise_with_l1, solve_positive
+from tabfit.algebra.penalised import minimise_with_l1, soft_threshold, solve_positive
 
 # Coefficients up to this size count as zero in reports.
 NEGLIGIBLE = 1e-10
+STOPPED = "stopped before convergence"
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,11 @@ class ElasticNet:
         return self.alpha * (1 - self.l1_ratio)
 
     def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
-        return Lasso(2 * moments.n * self.l1, moments.n * self.l2).fit(moments, start)
+        return self.on_rows(moments.n).fit(moments, start)
+
+    def on_rows(self, n: int) -> Lasso:
+        """The same model of `n` rows, with its penalties on the RSS scale."""
+        return Lasso(2 * n * self.l1, n * self.l2)
 
     def objective(self, coefficients: np.ndarray, rss: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The minimised quantity, for coefficients that leave `rss` on `n` rows."""
@@ -194,5 +199,48 @@ class Lasso:
             start.coefficients[1:] if start and start.success else None,
             self.l2,
         )
-        message = "ok" if converged else "stopped before convergence"
+        message = "ok" if converged else STOPPED
         return Fit(moments.with_intercept(slopes), moments.n_terms, message, iterations, converged)
+
+    def on_rows(self, n: int) -> Lasso:
+        """Itself: these penalties do not depend on the number of rows."""
+        return self
+
+    def penalty(self, coefficients: np.ndarray) -> float:
+        """What these coefficients add to the RSS."""
+        return self.l1 * np.abs(coefficients[1:]).sum() + self.l2 * coefficients[1:] @ coefficients[1:]
+
+
+@dataclass(frozen=True)
+class CoordinateDescent:
+    """Fit a lasso or an elastic net only approximately, by updating one coefficient after the other.
+
+    It converges with the first sweep that changes every coefficient by less than `tol`. After `max_iter`
+    sweeps it gives the coefficients so far. Sweeps read only the sums, and the intercept follows each update.
+    """
+
+    model: Lasso | ElasticNet
+    max_iter: int = 1000
+    tol: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if self.max_iter < 1 or self.tol <= 0:
+            raise ValueError("max_iter must be at least 1, and tol must be positive")
+
+    def fit(self, moments: Sums, start: Fit | None = None) -> Fit:
+        if moments.n == 0:
+            return Fit.failed(moments, "there are no rows")
+        lasso, curvature = self.model.on_rows(moments.n), moments.curvature
+        squares = curvature.diagonal()
+        slopes = (start.coefficients[1:] if start and start.success else 0.0) * (squares > 0)
+        for sweep in range(1, self.max_iter + 1):
+            before, force = moments.with_intercept(slopes), moments.pull - curvature.times(slopes)
+            for term in np.flatnonzero(squares):
+                free = force[term] + squares[term] * slopes[term]
+                updated = soft_threshold(free, lasso.l1 / 2) / (squares[term] + lasso.l2)
+                if updated != slopes[term]:
+                    force -= curvature.times(np.bincount([term], [updated - slopes[term]], len(slopes)))
+                    slopes[term] = updated
+            if np.abs(moments.with_intercept(slopes) - before).max() < self.tol:
+                return Fit(moments.with_intercept(slopes), moments.n_terms, iterations=sweep)
+        return Fit(moments.with_intercept(slopes), moments.n_terms, STOPPED, self.max_iter, converged=False)

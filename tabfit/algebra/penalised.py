@@ -70,6 +70,11 @@ def solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (solution.T / scale).T
 
 
+def soft_threshold(values: np.ndarray, threshold: np.ndarray | float) -> np.ndarray:
+    """Move values towards 0 by `threshold`, stopping at 0."""
+    return values - np.clip(values, -threshold, threshold)
+
+
 def minimise_with_l1(
     curvature: Curvature, pull: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None, ridge: float = 0
 ) -> Minimum:

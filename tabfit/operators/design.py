@@ -96,6 +96,11 @@ class Design:
         """The positions of all terms other than the products."""
         return (*range(1 + len(self.numerics)), *range(len(self.monomials), self.n_terms))
 
+    @property
+    def product_terms(self) -> tuple[int, ...]:
+        """The positions of the products."""
+        return tuple(range(1 + len(self.numerics), len(self.monomials)))
+
     def level_table(self, spark: SparkSession) -> DataFrame:
         """Every level with its count and code and, unless it is a baseline, its term and position."""
         column = f"{texts(self.vocabulary.columns)}[category]"

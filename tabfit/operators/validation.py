@@ -2,6 +2,9 @@
 
 The first pass collects the moments of every fold. Each training set is a sum of those, so all
 candidates are fitted without the rows. The second pass scores all of them on their held-out folds.
+
+A category with many levels is absorbed, so that its sums and coefficients stay tables; see `level_sums`.
+That needs the other categories to be narrow, and the estimators to be of the built-in kinds.
 """
 
 from __future__ import annotations
@@ -16,11 +19,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tabfit.algebra.absorbed import can_absorb
 from tabfit.algebra.estimators import ElasticNet, Estimator, Fit, Ridge
 from tabfit.algebra.moments import Sums
-from tabfit.operators.cross_products import moments_by_part, moments_of
-from tabfit.operators.packed import Layout, PackedRows, Part
-from tabfit.operators.scoring import LinearPredictor, measure_errors
+from tabfit.operators.cross_products import FoldMoments, is_narrow
+from tabfit.operators.level_sums import LevelSums
+from tabfit.operators.packed import Layout, PackedRows, Part, Target
+from tabfit.operators.refits import Refits
+from tabfit.operators.scoring import LinearPredictor, Predictor, measure_errors
 
 SCORES = ("mae", "rmse", "r2")
 SCORES_SCHEMA = ", ".join(f"{score} double" for score in SCORES)
@@ -32,11 +38,12 @@ MAX_LOCAL_COEFFICIENTS = 30_000
 
 @dataclass(frozen=True)
 class Grid:
-    """The candidates for one model. `terms` limits them to some positions of the design."""
+    """The candidates for one model. They have the design's positions `terms`, or all but the products `without`."""
 
     model: str
     candidates: tuple[Estimator, ...]
     terms: tuple[int, ...] | None = None
+    without: tuple[int, ...] = ()
 
     def fit(self, candidate: int, moments: Sums) -> Fit:
         """Fit one candidate; its coefficients belong to the grid's own terms."""
@@ -50,9 +57,9 @@ class Grid:
             fits[place] = previous = self.candidates[place].fit(own, previous)
         return [fits[place] for place in range(len(fits))]
 
-    def positions(self, n_terms: int) -> list[int]:
+    def positions(self, n_terms: int) -> np.ndarray:
         """Where the grid's own terms stand in a design of `n_terms`."""
-        return list(self.terms or range(n_terms))
+        return np.array(self.terms) if self.terms else np.delete(np.arange(n_terms), list(self.without))
 
     def widened(self, fit: Fit, n_terms: int) -> np.ndarray:
         """A fit's coefficients for the whole design, with 0 for the terms outside the grid."""
@@ -61,7 +68,7 @@ class Grid:
         return coefficients
 
     def _own(self, moments: Sums) -> Sums:
-        return moments if self.terms is None else moments.select(self.terms)
+        return moments.select(self.positions(moments.n_terms)) if self.terms or self.without else moments
 
 
 def ridge_grid(model: str, penalties: Sequence[float]) -> Grid:
@@ -74,36 +81,14 @@ def elastic_net_grid(model: str, alphas: Sequence[float], l1_ratios: Sequence[fl
     return Grid(model, tuple(ElasticNet(float(alpha), ratio) for ratio in l1_ratios for alpha in alphas))
 
 
-@dataclass(frozen=True)
-class FoldMoments:
-    """The moments of every fold of some schemes. A scheme is a column of fold numbers."""
-
-    parts: dict[Part, Sums]
-    layout: Layout
-
-    @classmethod
-    def collect(cls, packed: PackedRows, schemes: Sequence[str]) -> FoldMoments:
-        return cls(moments_by_part(packed, schemes), packed.layout)
-
-    @property
-    def n_terms(self) -> int:
-        return self.layout.n_terms
-
-    def folds(self, scheme: str) -> list[int]:
-        return sorted(fold for column, fold in self.parts if column == scheme)
-
-    def training(self, scheme: str, held_out: int | None = None) -> Sums:
-        """The rows of a scheme outside the fold `held_out`, or all of them."""
-        others = (self.parts[scheme, fold] for fold in self.folds(scheme) if fold != held_out)
-        return sum(others, moments_of(self.layout))
-
-
 @dataclass(frozen=True)
 class Validation:
-    """Held-out scores, one row per scheme, fold, model and candidate, and the moments behind them."""
+    """Held-out scores, one row per scheme, fold, model and candidate, and the sums behind them."""
 
     scores: pd.DataFrame
-    moments: FoldMoments
+    sums: FoldMoments | LevelSums
+    target: Target
+    typical: float
 
     def of(self, grid: Grid, scheme: str) -> pd.DataFrame:
         """The scores of one model's candidates in each fold of a scheme."""
@@ -129,30 +114,37 @@ class Validation:
             folds.append({**outer_scores.loc[fold, chosen], **parameters, f"inner_{by}": inner_score})
         return pd.DataFrame(folds)
 
+    def refit(self, chosen: Mapping[Grid, int], scheme: str) -> Refits:
+        """Fit one candidate of each of some validated grids on all rows of a scheme, without reading those."""
+        sums, everything = self.sums, (scheme, None)
+        if isinstance(sums, FoldMoments):
+            moments = sums.training(scheme)
+            fits = {grid.model: grid.fit(candidate, moments) for grid, candidate in chosen.items()}
+            coefficients = np.stack([grid.widened(fits[grid.model], sums.n_terms) for grid in chosen])
+            positions = {grid.model: grid.positions(sums.n_terms) for grid in chosen}
+            return Refits(fits, positions, LinearPredictor(coefficients, self.target))
+        problems = {grid: sums.problem(everything, grid.positions(sums.moments.n_terms)) for grid in chosen}
+        fittings = [(everything, problems[grid].fit(grid.candidates[candidate])) for grid, candidate in chosen.items()]
+        fits, rules = zip(*sums.run(fittings))
+        positions = {grid.model: sums.positions(problem.terms) for grid, problem in problems.items()}
+        return Refits(dict(zip(positions, fits)), positions, sums.predictor(rules), sums.effects(rules, everything))
+
 
 def cross_validate(packed: PackedRows, grids: Mapping[str, Sequence[Grid]]) -> Validation:
     """Fit and score every candidate in every fold; `grids` lists the models of each scheme."""
-    moments = FoldMoments.collect(packed, list(grids))
-    trials = [
-        ((scheme, fold), grid)
-        for scheme, models in grids.items()
-        for fold in moments.folds(scheme)
-        for grid in models
-    ]
-    training = {part: moments.training(*part) for part in moments.parts}
-    fitted = fit_grids(packed.frame.sparkSession, [(grid, training[part]) for part, grid in trials])
-
-    stacked: dict[Part, list[np.ndarray]] = {part: [] for part in training}
-    labels = []
-    for (part, grid), (coefficients, n_terms) in zip(trials, fitted):
-        for candidate, row in enumerate(coefficients):
-            labels.append((*part, len(stacked[part]), grid.model, candidate, n_terms[candidate]))
-            stacked[part].append(row)
-    predictors = {part: LinearPredictor(np.stack(rows), packed.target) for part, rows in stacked.items()}
+    absorbing = _absorbs(packed.layout, [grid for models in grids.values() for grid in models])
+    levels = LevelSums.of(packed, packed.layout.widest, list(grids)) if absorbing else None
+    moments = levels.moments if levels else FoldMoments.collect(packed, list(grids))
+    trials = [(part, grid) for part in moments.parts for grid in grids[part[0]]]
+    predictors, n_terms = _fit_absorbed(levels, trials) if levels else _fit_collected(packed, moments, trials)
+
+    labels = [(*part, grid.model, candidate) for part, grid in trials for candidate in range(len(grid.candidates))]
+    scores = pd.DataFrame(labels, columns=["scheme", "fold", "model", "candidate"]).assign(n_terms=n_terms)
+    scores["place"] = scores.groupby(["scheme", "fold"]).cumcount()
     typical = packed.target.predictions(np.mean([part.mean[-1] for part in moments.parts.values()]))
-    errors = measure_errors(packed, predictors, typical).rename(columns={"candidate": "place"})
-    scores = pd.DataFrame(labels, columns=["scheme", "fold", "place", "model", "candidate", "n_terms"])
-    return Validation(scores.merge(errors).drop(columns="place"), moments)
+    errors = measure_errors(levels.table.attach(packed) if levels else packed, predictors, typical)
+    scores = scores.merge(errors.rename(columns={"candidate": "place"})).drop(columns="place")
+    return Validation(scores, levels or moments, packed.target, typical)
 
 
 def choose_by_squared_error(
@@ -232,3 +224,34 @@ def mark_lowest(losses: Sequence[float]) -> np.ndarray:
     if np.isnan(losses).all():
         raise ValueError("no candidate could be validated")
     return np.arange(len(losses)) == np.nanargmin(np.asarray(losses))
+
+
+def _absorbs(layout: Layout, grids: Sequence[Grid]) -> bool:
+    if is_narrow(layout) or not is_narrow(layout.without(layout.widest)):
+        return False
+    return all(grid.terms is None and all(map(can_absorb, grid.candidates)) for grid in grids)
+
+
+def _fit_collected(
+    packed: PackedRows, moments: FoldMoments, trials: Sequence[tuple[Part, Grid]]
+) -> tuple[dict[Part, Predictor], np.ndarray]:
+    """For each held-out part, a predictor of all its trials' candidates; and how many terms each one fitted."""
+    training, stacked = {part: moments.training(*part) for part in moments.parts}, defaultdict(list)
+    fitted = fit_grids(packed.frame.sparkSession, [(grid, training[part]) for part, grid in trials])
+    for (part, _), (coefficients, _) in zip(trials, fitted):
+        stacked[part].append(coefficients)
+    predictors = {part: LinearPredictor(np.vstack(rows), packed.target) for part, rows in stacked.items()}
+    return predictors, np.concatenate([n_terms for _, n_terms in fitted])
+
+
+def _fit_absorbed(levels: LevelSums, trials: Sequence[tuple[Part, Grid]]) -> tuple[dict[Part, Predictor], np.ndarray]:
+    """The same, with every candidate of every trial advancing in the same passes over the levels."""
+    fittings, rules = [], defaultdict(list)
+    for part, grid in trials:
+        problem = levels.problem(part, grid.positions(levels.moments.n_terms))
+        fittings += [(part, problem.fit(candidate)) for candidate in grid.candidates]
+    fitted = levels.run(fittings)
+    for (part, _), (_, rule) in zip(fittings, fitted):
+        rules[part].append(rule)
+    predictors = {part: levels.predictor(own, part) for part, own in rules.items()}
+    return predictors, np.array([fit.n_terms for fit, _ in fitted], float)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from tabfit.algebra.estimators import Lasso, MinimumNormOls, Ridge
 from tabfit.frames import aggregate, local_frame, project
 from tabfit.functions.aggregates import error_metrics
 from tabfit.functions.sql import array
-from tabfit.operators.models import importance_table, predict_with_each
+from tabfit.operators.models import predict_with_each
 from tabfit.operators.profile import per_variable
 from tabfit.operators.splits import Cut, cut_rows, folds_with_rest_last
 from tabfit.operators.validation import SCORES_SCHEMA, SUMMARY_SCHEMA, Grid, mark_lowest
@@ -75,10 +77,10 @@ def evaluate_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     penalties = pd.Series([0, *PENALTIES])
     scores = validation.scores.assign(penalty=validation.scores["candidate"].map(penalties))
-    overall = PENALTY_GRID.fit(0, validation.moments.training("fold"))
+    overall = validation.refit({replace(PENALTY_GRID, model="ols"): 0}, "fold")
     outputs.reports(
         fold_scores=local_frame(spark, scores, f"penalty int, fold int, n_rows bigint, {SCORES_SCHEMA}"),
-        feature_importance=importance_table(spark, design, {"ols": overall}, TOP_COEFFICIENTS),
+        feature_importance=overall.importance(spark, design, TOP_COEFFICIENTS),
     )
     ranking = validation.ranking(PENALTY_GRID, "fold").assign(penalty=penalties)
     ranking["best"] = mark_lowest(-ranking["r2_mean"].where(penalties > 0))

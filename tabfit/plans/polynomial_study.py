@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.algebra.estimators import ElasticNet, Fit, MinimumNormOls
 from tabfit.algebra.moments import Moments
 from tabfit.frames import local_frame, project
-from tabfit.operators.cross_products import design_moments
+from tabfit.operators.cross_products import FoldMoments, design_moments
 from tabfit.operators.design import Design
 from tabfit.operators.packed import PackedRows, Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.residuals import probability_plots
 from tabfit.operators.scoring import LinearPredictor, measure_errors
 from tabfit.operators.splits import SEED, inner_fold_columns, with_folds, with_inner_folds
-from tabfit.operators.validation import SCORES, FoldMoments, Grid, choose_by_squared_error, elastic_net_grid
+from tabfit.operators.validation import SCORES, Grid, choose_by_squared_error, elastic_net_grid
 from tabfit.plans.settings import FOLDS
 from tabfit.session import concurrently
 from tabfit.sources.outputs import OutputFolder
