@@ -1,15 +1,20 @@
 """Jobs that follow the trip feed and the readings as streams.
 
 Each call processes what has arrived and then returns the current result. Called again with the same
-`output_dir`, it carries on where it stopped, so scheduling a job keeps its result current. No
-message is ever too late, and results do not depend on arrival order or batch borders.
+`output_dir`, it carries on where it stopped, so scheduling a job keeps its result current.
+
+By default no message is ever too late, and results do not depend on arrival order or batch borders; the state
+then grows with the messages. The jobs that close windows, and those with a horizon, keep it bounded.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.frames import project, split_array
+from tabfit.functions import aggregates
 from tabfit.operators.models import LinearModel
 from tabfit.plans.readings import FORMULA
 from tabfit.plans.settings import COST_RIDGE, LOG_COST
@@ -20,20 +25,30 @@ from tabfit.streaming import daily, frozen
 from tabfit.streaming.feeds import append_to_table, read_stream, run_batches, without_redeliveries
 from tabfit.streaming.refit import RunningFit
 from tabfit.streaming.upserts import UpsertTable
+from tabfit.streaming.windows import ClosingWindows, Windows
 
 MESSAGE_ID = "message_id"
 EVENT_TIME = "interviewed_at"
+SENT_AT = "sent_at"
 # Of a trip's messages, the one that is greatest in these columns stands.
-NEWEST = ("sent_at", MESSAGE_ID)
+NEWEST = (SENT_AT, MESSAGE_ID)
+# A calibration line needs this many costs, and fitted values that spread this far.
+MIN_LABELLED, MIN_SPREAD = 3, 1e-6
 
 
-def stream_score_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score each message once with the frozen ridge model, appending to the table `predictions`."""
+def stream_score_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon_days: float | None = None
+) -> DataFrame:
+    """Score each message once with the frozen ridge model, appending to the table `predictions`.
+
+    With a horizon, message ids are remembered only that long, and messages that arrive later still are dropped.
+    """
     outputs = OutputFolder(spark, output_dir, "stream_score_trips")
-    feed = _feed(spark, data_dir, ID, *FEATURES)
+    clock, expiry = ((SENT_AT,), (SENT_AT, timedelta(horizon_days))) if horizon_days else ((), None)
+    feed = _feed(spark, data_dir, ID, *clock, *FEATURES)
     scored = _cost_model(outputs, data_dir).predict(feed, "predicted_cost")
-    once = without_redeliveries(scored.select(MESSAGE_ID, ID, "predicted_cost"), MESSAGE_ID)
-    return append_to_table(once, outputs.path("predictions"), outputs.path("checkpoint"))
+    once = without_redeliveries(scored.select(MESSAGE_ID, ID, "predicted_cost", *clock), MESSAGE_ID, expiry)
+    return append_to_table(once.drop(SENT_AT), outputs.path("predictions"), outputs.path("checkpoint"))
 
 
 def stream_upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,22 +94,94 @@ def stream_refit_ridge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep the ridge model fitted to the training trips and each feed trip's latest, labelled message.
 
     The terms stay as the training trips taught them. The current `coefficients` are written after
-    every batch, beside the `members` and the `sums` that the next batch starts from.
+    every batch, beside the `sums` that the next batch starts from.
     """
-    outputs = OutputFolder(spark, output_dir, "stream_refit_ridge")
+    return _keep_fitted(OutputFolder(spark, output_dir, "stream_refit_ridge"), data_dir, horizon=None)
+
+
+def stream_recent_ridge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon_days: float = 7
+) -> DataFrame:
+    """Like `stream_refit_ridge`, but a feed trip leaves the fit and the state once the feed has moved on by a week."""
+    return _keep_fitted(OutputFolder(spark, output_dir, "stream_recent_ridge"), data_dir, timedelta(horizon_days))
+
+
+def stream_closed_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window_hours: float = 6,
+    grace_hours: float = 24,
+    feed_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Publish the frozen ridge model's calibration for each window of interviews, once and for good, as it closes.
+
+    A window closes when any message is sent `grace_hours` after its end. Its on-time messages give the mean
+    predicted cost, and those with a cost the line of the log cost on the fitted value, ideally 0 + 1 * z. The
+    figures are appended to `windows`, and late messages go to `late`. The feed should arrive in the order of
+    sending, and may lie in a `feed_dir` of its own.
+    """
+    outputs = OutputFolder(spark, output_dir, "stream_closed_windows")
+    feed = _feed(spark, feed_dir or data_dir, EVENT_TIME, SENT_AT, *FEATURES, COST, files_per_batch=files_per_batch)
+    messages = project(
+        _cost_model(outputs, data_dir).residuals(feed),
+        MESSAGE_ID,
+        EVENT_TIME,
+        SENT_AT,
+        predicted=LOG_COST.prediction("fitted"),
+        y=LOG_COST.response,
+        z=f"if({LOG_COST.actual} IS NULL, NULL, fitted)",
+    )
+    defined = f"count(z) >= {MIN_LABELLED} AND sqrt({aggregates.variance('z')}) >= {MIN_SPREAD}"
+    slope = f"if({defined}, {aggregates.slope('y', 'z')}, NULL)"
+    figures = {"n_labelled": "count(z)", "mean_predicted": "avg(predicted)"}
+    figures |= {"intercept": f"avg(y) - {slope} * avg(z)", "slope": slope}
+    windows = Windows(MESSAGE_ID, EVENT_TIME, SENT_AT, timedelta(hours=window_hours), timedelta(hours=grace_hours))
+    closing = ClosingWindows(outputs.root, messages, windows, figures)
+    closing.run()
+    return closing.read().fillna({"n_labelled": 0})
+
+
+def stream_closed_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grace_hours: float = 24
+) -> DataFrame:
+    """Publish each day's drift from the training profile for good, `grace_hours` after it ends; count late messages."""
+    outputs = OutputFolder(spark, output_dir, "stream_closed_drift")
+    columns = (EVENT_TIME, SENT_AT, *NUMERICS)
+    feed = project(_feed(spark, data_dir, *columns), MESSAGE_ID, *columns)
+    profile = frozen.numeric_profile(spark, outputs.path("profile"), lambda: read_train(spark, data_dir), NUMERICS)
+    days = Windows(MESSAGE_ID, EVENT_TIME, SENT_AT, timedelta(days=1), timedelta(hours=grace_hours))
+    return daily.closed_drift(outputs.root, feed, days, profile)
+
+
+def stream_closed_regressions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grace_hours: float = 24
+) -> DataFrame:
+    """Publish each day's regression for good, once a reading is `grace_hours` past its end; count late readings."""
+    outputs = OutputFolder(spark, output_dir, "stream_closed_regressions")
+    needed = ["obs_id", "observed_at", *FORMULA.columns]
+    readings = read_stream(spark, data_dir, "observations", observations.SCHEMA, needed).select(needed)
+    days = Windows("obs_id", "observed_at", "observed_at", timedelta(days=1), timedelta(hours=grace_hours))
+    fits = daily.closed_regressions(outputs.root, readings, days, FORMULA)
+    return split_array(fits, "coefficients", observations.COEFFICIENTS)
+
+
+def _feed(spark: SparkSession, data_dir: str, *needed: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_stream(spark, data_dir, "trip_feed", FEED_SCHEMA, [MESSAGE_ID, *needed], files_per_batch)
+
+
+def _keep_fitted(outputs: OutputFolder, data_dir: str, horizon: timedelta | None) -> DataFrame:
+    spark = outputs.spark
     feed = _feed(spark, data_dir, ID, *NEWEST, *FEATURES, COST)
     trips = read_labelled(spark, data_dir)
     preparation = frozen.preparation(spark, outputs.path("preparation"), lambda: trips, ROLES)
-    fit = RunningFit(outputs.root, feed, preparation.design, LOG_COST, COST_RIDGE, ID, NEWEST)
+    fit = RunningFit(outputs.root, feed, preparation.design, LOG_COST, COST_RIDGE, ID, NEWEST, horizon)
     fit.start_from(trips)
-    run_batches(fit.messages, fit.update, outputs.path("checkpoint"))
+    run_batches(fit.changes, fit.update, outputs.path("checkpoint"))
     return fit.coefficients.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
-    return read_stream(spark, data_dir, "trip_feed", FEED_SCHEMA, [MESSAGE_ID, *needed])
-
-
 def _cost_model(outputs: OutputFolder, data_dir: str) -> LinearModel:
     spark = outputs.spark
     return frozen.model(

@@ -26,7 +26,7 @@ SPEED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
-# Message ids are remembered for good, so a stream's state must be able to outgrow the heap.
+# Message ids may be remembered for good, so a stream's state must be able to outgrow the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
-"""Results per UTC day, as aggregates that Spark keeps up to date. They work on plain tables too.
+"""Results per UTC day, as aggregates that Spark keeps up to date.
 
-There is no watermark: a row counts in its own day however late it is. A day's state is a few numbers.
+The plain ones have no watermark: a row counts in its own day however late it is, and they work on tables too.
+The `closed_` ones publish a day once and forget it; see `windows`.
 """
 
 from __future__ import annotations
@@ -13,49 +14,39 @@ from pyspark.sql import DataFrame
 from tabfit.algebra.moments import Moments
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions import aggregates
-from tabfit.functions.sql import array, ident, numbers, texts
+from tabfit.functions.sql import array, ident, numbers, struct, texts
 from tabfit.functions.values import finite
 from tabfit.operators.numerics import NumericState
 from tabfit.operators.regression import Formula
+from tabfit.streaming.windows import ClosingWindows, Windows
 
 _SECONDS_PER_DAY = 86_400
 
 
 def regressions(rows: DataFrame, time: str, formula: Formula) -> DataFrame:
     """Per `day`: `n`, `success`, and the least-squares `coefficients`, `sigma2` and `r2`."""
+    return _solved(aggregate(_dated(formula.usable(rows), time), ["day"], n="count(*)", sums=formula.sums))
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for days in batches:
-            fits = [Moments.from_centred(sums).least_squares() for sums in days["sums"]]
-            summaries = [{"n": fit.n, **fit.summary()} for fit in fits]
-            plain = [{name: value.tolist() for name, value in summary.items()} for summary in summaries]
-            yield pd.DataFrame(plain).assign(day=days["day"])
 
-    sums = aggregate(_dated(formula.usable(rows), time), ["day"], sums=formula.sums)
-    schema = "day date, n bigint, success boolean, coefficients array<double>, sigma2 double, r2 double"
-    return sums.mapInPandas(solve, schema)
+def closed_regressions(folder: str, stream: DataFrame, days: Windows, formula: Formula) -> DataFrame:
+    """Run a stream of usable rows into `folder`, and give the `regressions` of its closed days with their `n_late`."""
+    closing = ClosingWindows(folder, formula.usable(stream), days, {"sums": formula.sums})
+    closing.run()
+    sums = f"coalesce(sums, {numbers(Moments.empty(len(formula.terms)).centred())})"
+    return _solved(project(_dated(closing.read(), "window_start"), "day", "n_on_time", "n_late", sums=sums))
 
 
 def drift(rows: DataFrame, time: str, profile: Sequence[NumericState]) -> DataFrame:
     """Per `day` and numeric: its null rate, mean and deviation, and its `shift` from the profile."""
-    values = array(finite(state.feature) for state in profile)
-    days = aggregate(
-        _dated(rows, time).selectExpr("day", f"posexplode({values}) AS (place, value)"),
-        ["day", "place"],
-        n_messages="count(*)",
-        null_rate="count_if(value IS NULL) / count(*)",
-        mean=aggregates.mean("value"),
-        std=aggregates.sample_deviation("value"),
-    )
-    compared = project(
-        days,
-        "day",
-        feature=f"{texts(state.feature for state in profile)}[place]",
-        **{name: name for name in ("n_messages", "null_rate", "mean", "std")},
-        train_mean=f"{numbers(state.mean for state in profile)}[place]",
-        train_std=f"{numbers(state.std for state in profile)}[place]",
-    )
-    return extend(compared, shift="try_divide(mean - train_mean, train_std)")
+    days = aggregate(_dated(rows, time), ["day"], n_messages="count(*)", numerics=_numeric_figures(profile))
+    return _compared(days, profile)
+
+
+def closed_drift(folder: str, stream: DataFrame, days: Windows, profile: Sequence[NumericState]) -> DataFrame:
+    """Run a stream into `folder`, and give the `drift` of its closed days with their `n_late`."""
+    closing = ClosingWindows(folder, stream, days, {"numerics": _numeric_figures(profile)})
+    closing.run()
+    return _compared(_dated(closing.read(), "window_start").select("day", "n_on_time", "n_late", "numerics"), profile)
 
 
 def errors(rows: DataFrame, time: str, actual: str, predicted: str) -> DataFrame:
@@ -69,6 +60,41 @@ def errors(rows: DataFrame, time: str, actual: str, predicted: str) -> DataFrame
     )
 
 
+def _solved(days: DataFrame) -> DataFrame:
+    """Replace each day's `sums` by its fit."""
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batches:
+            summaries = [Moments.from_centred(sums).least_squares().summary() for sums in some["sums"]]
+            plain = [{name: value.tolist() for name, value in summary.items()} for summary in summaries]
+            yield some.drop(columns="sums").join(pd.DataFrame(plain))
+
+    kept = ", ".join(map(" ".join, days.drop("sums").dtypes))
+    return days.mapInPandas(solve, f"{kept}, success boolean, coefficients array<double>, sigma2 double, r2 double")
+
+
+def _numeric_figures(profile: Sequence[NumericState]) -> str:
+    def figures(value: str) -> str:
+        null_rate = f"count_if({value} IS NULL) / count(*)"
+        return struct(null_rate=null_rate, mean=aggregates.mean(value), std=aggregates.sample_deviation(value))
+
+    return array(figures(finite(state.feature)) for state in profile)
+
+
+def _compared(days: DataFrame, profile: Sequence[NumericState]) -> DataFrame:
+    """Turn each day's figures of all `numerics` into one row per feature, beside the profile's."""
+    compared = project(
+        extend(days, place=f"explode({array(range(len(profile)), 'INT')})"),
+        "day",
+        feature=f"{texts(state.feature for state in profile)}[place]",
+        **{name: name for name in days.drop("day", "numerics").columns},
+        **{name: f"numerics[place].{name}" for name in ("null_rate", "mean", "std")},
+        train_mean=f"{numbers(state.mean for state in profile)}[place]",
+        train_std=f"{numbers(state.std for state in profile)}[place]",
+    )
+    return extend(compared, shift="try_divide(mean - train_mean, train_std)")
+
+
 def _dated(rows: DataFrame, time: str) -> DataFrame:
     """The rows that have a time, with its UTC `day`, whatever the session's time zone."""
     day = f"date_from_unix_date(int(floor(unix_seconds({ident(time)}) / {_SECONDS_PER_DAY})))"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tabfit.roles import require_columns
 from tabfit.session import STATE_SETTINGS, default_settings
@@ -17,30 +19,50 @@ from tabfit.sources.tables import read_table
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema: str, needed: Sequence[str]) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, name: str, schema: str, needed: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
     """Follow `name.parquet`, a file or a folder into which files arrive, with a declared schema.
 
     A declared column that the files lack would read as null, so the `needed` ones are checked first.
     """
     require_columns(read_table(spark, folder, name), needed, name)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     # The file source takes a plain path for a folder; a pattern may match a single file too.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+def without_redeliveries(stream: DataFrame, key: str, expiry: tuple[str, timedelta] | None = None) -> DataFrame:
     """Each value of `key` once, however late its copies come.
 
-    Spark shuffles a stream's duplicates before it drops them, so each task drops its own first:
-    a flood of one message then never reaches a single state partition.
+    An `expiry` names a timestamp column that copies share, and a horizon. A key is then forgotten, and its
+    messages are dropped, once any other message is that much newer.
+    """
+    distinct = first_in_each_task(stream, key)
+    if expiry is None:
+        return distinct.dropDuplicates([key])
+    clock, horizon = expiry
+    return distinct.withWatermark(clock, f"{seconds(horizon)} seconds").dropDuplicates([key, clock])
+
+
+def first_in_each_task(stream: DataFrame, key: str, newest: Sequence[str] = ()) -> DataFrame:
+    """Thin out the rows that share a `key` where they are read, keeping the greatest in the columns `newest`.
+
+    Spark shuffles a stream's rows before its state sees them; this keeps a flood of one key from one partition.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            ordered = batch.sort_by([(name, "descending") for name in newest]) if newest else batch
+            yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
 
-    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def seconds(duration: timedelta) -> int:
+    """A duration in whole seconds."""
+    return duration // timedelta(seconds=1)
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
@@ -51,16 +73,20 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
 
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
-) -> None:
-    """Pass what has arrived to `handle`, with each batch's number. After a stop, a batch may come again."""
-    _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+) -> list[StreamingQueryProgress]:
+    """Pass what has arrived to `handle`, with each batch's number, and return Spark's reports on the last batches.
+
+    After a stop, a batch may come again.
+    """
+    return _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> list[StreamingQueryProgress]:
     # A query keeps the settings that it starts with.
     with default_settings(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+        return query.recentProgress
     finally:
         query.stop()

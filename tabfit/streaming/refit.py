@@ -1,35 +1,39 @@
-"""A linear model that follows a stream of new, corrected and withdrawn training rows."""
+"""A linear model that follows a stream of new, corrected, withdrawn and expiring training rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tabfit.algebra.estimators import Estimator
 from tabfit.algebra.moments import Sums
-from tabfit.frames import cached, extend, fetch, local_frame, project
+from tabfit.frames import extend, fetch, local_frame
 from tabfit.functions.values import is_finite
 from tabfit.operators.cross_products import design_moments, moments_by_part, moments_of
 from tabfit.operators.design import Design
 from tabfit.operators.packed import Target, pack
-from tabfit.operators.partitioning import join_lookup
 from tabfit.session import concurrently
+from tabfit.streaming.standing import standing_changes
 from tabfit.streaming.upserts import INITIAL, UpsertTable
 
 _SUMS = "i int, j int, total double"
 _COEFFICIENTS = "term string, coefficient double, n_rows bigint"
-_LEAVING, _JOINING = 0, 1
+# The stored sums' origin is listed under this `i`.
+_ORIGIN = -1
 
 
 class RunningFit:
-    """Each key's newest message is a training row if it has a target; earlier ones no longer count.
+    """Each key's newest message is a training row if it has a target, for good or until it passes the `horizon`.
 
-    Moments add and subtract, so a batch touches only its own keys: the rows that stood for them
-    leave the sums, and those that stand now join. Every step reads the state from before its batch
-    and writes under the batch's number, so a replay changes nothing.
+    Moments add and subtract, so a batch needs only its own `changes`: the rows that no longer stand leave
+    the sums, and those that stand now join. Every step reads the sums from before its batch and writes under
+    the batch's number, so a replay changes nothing.
     """
 
     def __init__(
@@ -41,47 +45,32 @@ class RunningFit:
         estimator: Estimator,
         key: str,
         newest: Sequence[str],
+        horizon: timedelta | None = None,
     ) -> None:
         self._spark = spark = stream.sparkSession
-        self._design, self._estimator, self._key = design, estimator, key
+        self._design, self._estimator = design, estimator
         self._packed = pack(design, stream, target, keep=[key, *newest])
-        self.messages = self._packed.frame
-        self.members = UpsertTable(spark, f"{folder}/members", self.messages.schema, [key], newest)
+        self.changes = standing_changes(self._packed.frame, key, newest, horizon)
         self.sums = UpsertTable(spark, f"{folder}/sums", StructType.fromDDL(_SUMS), ["i", "j"])
         self.coefficients = UpsertTable(
             spark, f"{folder}/coefficients", StructType.fromDDL(_COEFFICIENTS), ["term"]
         )
 
     def start_from(self, train: DataFrame) -> None:
-        """Begin with the rows of a table, unless an earlier run already has."""
+        """Begin with the rows of a table, which never expire, unless an earlier run already has."""
         if not self.sums.exists():
             target = self._packed.target
             labelled = train.where(is_finite(target.column))
             self._store_sums(design_moments(pack(self._design, labelled, target)), INITIAL)
 
-    def update(self, messages: DataFrame, batch: int) -> None:
-        """Take in one batch of `self.messages`, and write the current coefficients."""
-        with cached(messages):
-            keys = project(messages, self._key).distinct()
-            touched = join_lookup(self.members.history(keys, before=batch), keys, self._key)
-            with cached(self.members.latest(touched)) as before:
-                after = self.members.latest(before.unionByName(extend(messages, _batch=f"bigint({batch})")))
-                concurrently(
-                    self._spark,
-                    lambda: self.members.upsert(messages, batch),
-                    lambda: self._refit(before, after, batch),
-                )
-
-    def _refit(self, before: DataFrame, after: DataFrame, batch: int) -> None:
-        moves = extend(before, move=str(_LEAVING)).unionByName(extend(after, move=str(_JOINING)))
-        stored, moved = concurrently(
-            self._spark,
-            lambda: fetch(self.sums.read(before=batch)),
-            lambda: moments_by_part(replace(self._packed, frame=moves).labelled(), ["move"]),
+    def update(self, changes: DataFrame, batch: int) -> None:
+        """Take in one batch of `self.changes`, and write the current coefficients."""
+        moves = replace(self._packed, frame=extend(changes, stands="int(stands)")).labelled()
+        before, moved = concurrently(
+            self._spark, lambda: self._stored_sums(before=batch), lambda: moments_by_part(moves, ["stands"])
         )
-        layout = self._packed.layout
-        joining, leaving = (moved.get(("move", move), moments_of(layout)) for move in (_JOINING, _LEAVING))
-        moments = moments_of(layout, stored) + (joining - leaving)
+        leaving, joining = (moved.get(("stands", stands), moments_of(moves.layout)) for stands in (0, 1))
+        moments = before + joining - leaving
         columns = {"coefficient": self._estimator.fit(moments).coefficients, "n_rows": moments.n}
         coefficients = self._design.per_term(self._spark, columns, "coefficient double, n_rows bigint")
         concurrently(
@@ -91,4 +80,11 @@ class RunningFit:
         )
 
     def _store_sums(self, moments: Sums, batch: int) -> None:
-        self.sums.replace(local_frame(self._spark, moments.entries(), _SUMS).coalesce(1), batch)
+        origin = {"i": _ORIGIN, "j": range(moments.n_terms), "total": moments.origin}
+        listed = pd.concat(map(pd.DataFrame, [origin, moments.entries()]))
+        self.sums.replace(local_frame(self._spark, listed, _SUMS).coalesce(1), batch)
+
+    def _stored_sums(self, before: int) -> Sums:
+        listed, layout = fetch(self.sums.read(before)), self._packed.layout
+        origin, entries = listed[listed["i"] == _ORIGIN], listed[listed["i"] != _ORIGIN]
+        return moments_of(layout, entries, np.bincount(origin["j"], origin["total"], layout.n_terms))

@@ -6,18 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabfit.frames import extend, fetch, project
-from tabfit.functions.sql import any_of, ident, idents
+from tabfit.frames import extend, project
+from tabfit.functions.sql import ident, idents
 from tabfit.sources.files import file_system, matching_paths
 
 # The batch number of whatever a table holds before the stream's first batch.
 INITIAL = -1
-BUCKETS = 1 << 16
-MAX_BUCKET_RANGES = 64
 
 
 class _Folder(NamedTuple):
@@ -34,7 +31,7 @@ class UpsertTable:
 
     A batch writes one folder, named after it, so a replay overwrites itself. When it would be the
     `fan_in`th folder of its tier, it takes in the others and moves up a tier. A row is thus rewritten,
-    and a reader opens folders, only a logarithmic number of times. Rows are sorted by a bucket of their key.
+    and a reader opens folders, only a logarithmic number of times.
 
     A folder that this object wrote is removed once a later batch has superseded it for good. Superseded
     folders of earlier runs are never read again, and are left for the table's owner to expire.
@@ -67,18 +64,6 @@ class UpsertTable:
         stored = self._read(folders)
         return (self.latest(stored) if len(folders) > 1 else stored).drop("_batch")
 
-    def history(self, keys: DataFrame, before: int) -> DataFrame:
-        """The unmerged rows behind `read` that lie in the buckets of some `keys`, or close to them.
-
-        The ranges reach the Parquet reader, which skips the other pages.
-        """
-        folders = self._folders(before)
-        if not folders:
-            return self._read(folders)
-        buckets = np.sort(fetch(project(keys, bucket=self._bucket).distinct())["bucket"])
-        ranges = np.split(buckets, np.sort(np.argsort(-np.diff(buckets))[: MAX_BUCKET_RANGES - 1]) + 1)
-        return self._read(folders, any_of(f"_bucket BETWEEN {own[0]} AND {own[-1]}" for own in ranges if len(own)))
-
     def latest(self, rows: DataFrame) -> DataFrame:
         """The row that stands for each key."""
         order = ", ".join(f"{ident(name)} DESC" for name in (*self.newest, "_batch"))
@@ -89,10 +74,6 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._folders())
 
-    @property
-    def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({idents(self.keys)}), {BUCKETS}))"
-
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         return project(rows, *self.schema.names, _batch=f"bigint({batch})")
 
@@ -109,13 +90,13 @@ class UpsertTable:
                 live = [*(earlier for earlier in live if earlier.last < folder.first), folder]
         return live
 
-    def _read(self, folders: Sequence[_Folder], condition: str = "true") -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL("_batch bigint, _bucket int")])
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders)).where(condition).drop("_bucket")
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL("_batch bigint")])
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        writer = extend(rows, _bucket=self._bucket).sortWithinPartitions("_bucket").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(folder))
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(folder))
         # A replay of this batch would need what was live before it, but nothing older.
         superseded = self._written - {folder, *self._folders(before=folder.last)}
         for own in superseded:

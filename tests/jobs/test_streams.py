@@ -114,15 +114,15 @@ def test_stream_resumes_after_stops_and_replays(spark, odd_dir, tmp_path, out, m
 
 
 def test_refit_recovers_from_a_stop_between_its_writes(spark, odd_dir, out, monkeypatch):
-    def stop_in_second_batch(self, before, after, batch):
+    def stop_in_second_batch(self, moments, batch):
         if batch == 1:
             raise RuntimeError("stopped")
-        refit(self, before, after, batch)
+        store_sums(self, moments, batch)
 
-    refit = streams.RunningFit._refit
+    store_sums = streams.RunningFit._store_sums
     monkeypatch.setattr(feeds, "BATCH_BYTES_PER_CORE", 1)
     with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="stopped"):
-        failing.setattr(streams.RunningFit, "_refit", stop_in_second_batch)
+        failing.setattr(streams.RunningFit, "_store_sums", stop_in_second_batch)
         streams.stream_refit_ridge(spark, odd_dir, out)
     assert_same(streams.stream_refit_ridge(spark, odd_dir, out), refitted(odd_dir), ["term"])
 

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
 
 from tabfit import cli, session
+from tabfit.sources import scratch
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.tables import read_csv
 from tabfit.streaming.upserts import UpsertTable
@@ -84,4 +86,16 @@ def test_45_batches_with_a_restart_keep_few_folders_and_never_remove_an_earlier_
     expected = {(at * 7 + batch) % 30: batch for batch in range(45) for at in range(3)}
     assert dict(table.read().collect()) == expected
     assert most_folders <= len(earlier) + 9 and all(folder.exists() for folder in earlier)
-    assert {row.key for row in table.history(batch_rows(0), before=45).collect()} == {0, 7, 14}
+
+
+def test_stored_tables_last_until_their_block_ends_or_the_next_one_is_written(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    outside = folder_of(scratch.stored(spark.range(1)))
+    with scratch.releasing_tables(spark), scratch.successive_tables(spark) as advance:
+        (inside,) = session.concurrently(spark, lambda: folder_of(scratch.stored(spark.range(1))))
+        first = advance(spark.range(1))
+        second = advance(first.selectExpr("id + 1"))
+        assert inside.exists() and not folder_of(first).exists() and second.collect() == [(1,)]
+    assert outside.exists() and not inside.exists() and not folder_of(second).exists()
