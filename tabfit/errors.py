@@ -5,5 +5,9 @@ class SchemaError(ValueError):
     """A table lacks columns that the work needs."""
 
 
+class QuotingError(ValueError):
+    """A CSV file's quotes do not tell where its records end."""
+
+
 class NotFittedError(RuntimeError):
     """Something that must first learn from training rows was used before it did."""

@@ -13,8 +13,8 @@ from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.session import concurrently
 from tabfit.sources.files import exists
 from tabfit.sources.outputs import OutputFolder
-from tabfit.sources.scratch import scratch_tables, stored
-from tabfit.sources.tables import read_table
+from tabfit.sources.scratch import releasing_tables, scratch_tables, stored
+from tabfit.sources.tables import read_numbered_csv, read_table
 from tabfit.sources.trips import COST, CSV_ID, FEATURES, ID, NUMERICS, read_labelled
 
 TRIP_FILES = ingest.FileFormat(CSV_ID, FEATURES, COST, numbers=(*NUMERICS, COST))
@@ -98,6 +98,19 @@ def score_trip_files(spark: SparkSession, data_dir: str, output_dir: str | None
         return outputs.table("predictions", ingest.with_record_ids(records))
 
 
+def load_large_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file: str = "trips_test.csv"
+) -> DataFrame:
+    """Load one CSV `file` of any size in parallel, although its quoted values hold line breaks. Writes the `table`.
+
+    Columns are numbers if all their values are, and text otherwise. Each row has its `record_no` and the
+    `line_no` on which it begins, so that it can be found in the file again.
+    """
+    outputs = OutputFolder(spark, output_dir, "load_large_csv")
+    with releasing_tables(spark):
+        return outputs.table("table", read_numbered_csv(spark, f"{data_dir}/{file}"))
+
+
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the folder `trip_files` or, without one, the table of their lines."""
     files = f"{data_dir}/trip_files"

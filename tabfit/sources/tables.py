@@ -2,37 +2,74 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.errors import QuotingError
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.csv_text import decimal, unless_missing
 from tabfit.functions.sql import ident
 from tabfit.operators.ordering import with_row_number
 from tabfit.sources.files import exists
+from tabfit.sources.split_csv import DIALECT, LINE_NO, RECORD_NO, read_records
+
+logger = logging.getLogger(__name__)
 
 # The declared type of a CSV column whose text must stay exactly as written, even if it reads `NA`.
 VERBATIM = "verbatim"
+# CSV files up to this size are read by one task each; a larger one is split, parsed once and stored.
+MAX_WHOLE_FILE_BYTES = 16 << 20
+
 
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    csv_types: Mapping[str, str] | None = None,
+    id_column: str | None = None,
+) -> DataFrame:
+    """Read `name.parquet` from `folder`, or `name.csv` if only that exists; file or folder alike.
 
-def read_table(spark: SparkSession, folder: str, name: str, csv_types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read `name.parquet` from `folder`, or `name.csv` if only that exists; file or folder alike."""
+    If the table lacks an `id_column` in either case, its rows are numbered from 1 in the order of its files.
+    """
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv, csv_types)
-    return spark.read.parquet(parquet)
+    is_csv = not exists(spark, parquet) and exists(spark, csv)
+    rows = _typed(_read_texts(spark, csv), csv_types) if is_csv else spark.read.parquet(parquet)
+    if id_column and id_column.lower() not in map(str.lower, rows.columns):
+        rows = _numbered(rows).selectExpr(f"string({RECORD_NO}) AS {ident(id_column)}", "*")
+    return rows.drop(RECORD_NO, LINE_NO) if RECORD_NO in rows.columns else rows
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read well-formed CSV files that share one header; for doubtful ones, see `operators.ingest`.
+    """Read well-formed CSV files of any size that share one header; for doubtful ones, see `operators.ingest`.
 
     `types` declares SQL types by column, and a column called `id` is `VERBATIM`. Elsewhere the usual
     spellings of a missing value become null. An undeclared column is read as doubles if all of its values
-    are numbers, and as text otherwise. Quoted values may hold line breaks, so one task reads a whole file.
+    are numbers, and as text otherwise. Quoted values may hold line breaks.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
-    kinds = {name: VERBATIM for name in raw.columns if name.lower() == "id"} | dict(types or {})
+    return _typed(_read_texts(spark, path), types).drop(RECORD_NO, LINE_NO)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """`read_csv`, always split, after the `record_no` and `line_no` of `split_csv.read_records`."""
+    rows = _typed(read_records(spark, path), types).drop("record_no", "line_no")
+    return rows.withColumnsRenamed({RECORD_NO: "record_no", LINE_NO: "line_no"})
+
+
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    large = spark.read.format("binaryFile").load(path).where(f"length > {MAX_WHOLE_FILE_BYTES}")
+    if not large.isEmpty():
+        try:
+            return read_records(spark, path)
+        except QuotingError as problem:
+            logger.warning("%s; reading each file in one task", problem)
+    return spark.read.csv(path, **DIALECT)
+
+
+def _typed(raw: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
+    kinds = {name: VERBATIM for name in raw.columns if name.lower() in ("id", RECORD_NO, LINE_NO)} | dict(types or {})
     values = {name: ident(name) if kinds.get(name) == VERBATIM else unless_missing(ident(name)) for name in raw.columns}
     undeclared = {
         name: f"if(count({value}) = count({decimal(value)}), 'double', 'string')"
@@ -48,10 +85,9 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     return project(raw, **{name: typed(value, kinds[name]) for name, value in values.items()})
 
 
-def with_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """A table just as it was read, or if it has no ids, with its rows numbered from 1 in the order of its files."""
-    if id_column in rows.columns:
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Append `RECORD_NO` to a table just as it was read, unless its reader already has."""
+    if RECORD_NO in rows.columns:
         return rows
     order = {"_file": "input_file_name()", "_at": "input_file_block_start()", "_row": "monotonically_increasing_id()"}
-    numbered, _ = with_row_number(extend(rows, **order), list(order), "_number")
-    return numbered.selectExpr(f"string(_number) AS {ident(id_column)}", *map(ident, rows.columns))
+    return with_row_number(extend(rows, **order), list(order), RECORD_NO)[0].drop(*order)

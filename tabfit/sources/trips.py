@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import extend
 from tabfit.functions.values import finite, is_finite
 from tabfit.roles import Roles, require_columns
-from tabfit.sources.tables import read_table, with_ids
+from tabfit.sources.tables import read_table
 
 ID = "id"
 # CSV files, delivered or submitted, spell the id column in capitals.
@@ -59,7 +59,7 @@ def read_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_test(spark: SparkSession, folder: str) -> DataFrame:
     """The trips to predict, numbered if they have no ids. Refuses a table without a feature."""
-    return with_ids(require_columns(_read_trips(spark, folder, "trips_test"), FEATURES, "trips_test"), ID)
+    return require_columns(_read_trips(spark, folder, "trips_test", ID), [ID, *FEATURES], "trips_test")
 
 
 def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +73,6 @@ def read_with_log_cost(spark: SparkSession, folder: str) -> DataFrame:
     return extend(trips, log_cost=f"log1p({finite(COST)})")
 
 
-def _read_trips(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    trips = read_table(spark, folder, name, CSV_TYPES)
+def _read_trips(spark: SparkSession, folder: str, name: str, id_column: str | None = None) -> DataFrame:
+    trips = read_table(spark, folder, name, CSV_TYPES, id_column)
     return trips if ID in trips.columns else trips.withColumnRenamed(CSV_ID, ID)
