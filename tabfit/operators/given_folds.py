@@ -1,14 +1,16 @@
-"""Cross-validation of a formula over any number of folds, up to one for every row.
+"""Cross-validation of a formula over any number of folds, up to one for every row, in about linear time.
 
-The folds' moments stay a table. They are dealt into a fixed number of groups, and only each group's
-merged moments are collected. Nothing is ever subtracted, so an extreme fold costs the others no digits.
+The folds' moments stay a table. They merge upwards in groups of bounded size, and each fold's training moments
+come back down. Nothing is ever subtracted, so an extreme fold costs the others no digits.
+
+Absolute errors follow from the moments too, as long as every residual keeps the sign that it has in the fit on
+all rows. By Cauchy-Schwarz, a fold can only flip a row whose margin is below the distance between the two fits,
+so only those few pairs are scored: a handful per fold when each leaves one row out.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -17,90 +19,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.estimators import Estimator
-from tabfit.algebra.moments import Moments
-from tabfit.frames import aggregate, extend, fetch, project
-from tabfit.functions.sql import ident
+from tabfit.algebra.least_squares import DEPENDENCE
+from tabfit.algebra.moments import NOISE, Moments
+from tabfit.frames import aggregate, extend, fetch, project, stack_lists
+from tabfit.functions.sql import array, ident, number
 from tabfit.operators.regression import Formula
+from tabfit.operators.tiles import meet_in_tiles
 from tabfit.operators.validation import mark_lowest
-from tabfit.sources.scratch import scratch_tables, stored
+from tabfit.sources.scratch import Store, scratch_tables, stored
 
-FOLD_GROUPS = 256
-FITS_PER_PASS = 1 << 16
+FOLDS_PER_GROUP = 1024
+FOLDS_PER_TILE, ROWS_PER_TILE = 1 << 12, 1 << 16
 _ERRORS_PER_PIECE = 1 << 18
+_SIDES = ("train", "test")
 
-
-def fit_outside_folds(formula: Formula, rows: DataFrame, fold: str, models: Mapping[str, Estimator]) -> DataFrame:
-    """Per `fold` and `model`: the `coefficients` of a fit on the other folds, or null if it fails.
-
-    Also gives the rows and total sums of squares of both sides, and the held-out `rmse`. Takes one pass.
-    """
-    nothing = Moments.empty(len(formula.terms))
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        return group[["group"]][:1].assign(sums=[sum(map(Moments.from_centred, group["sums"]), nothing).centred()])
-
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        held_out, fits = list(map(Moments.from_centred, group["sums"])), []
-        for name, test, train in zip(group["fold"], held_out, _all_but_each(held_out, others[group["group"][0]])):
-            sizes = {"n_train": train.n, "n_test": test.n, "train_tss": train.tss, "test_tss": test.tss}
-            for model, estimator in models.items():
-                fit = estimator.fit(train)
-                rmse = np.sqrt(test.rss(fit.coefficients) / test.n)
-                coefficients = fit.coefficients if fit.success else None
-                fits.append({"fold": name, "model": model, "coefficients": coefficients, "rmse": rmse, **sizes})
-        return pd.DataFrame(fits)
-
-    with scratch_tables(rows.sparkSession) as store:
-        folds = aggregate(formula.usable(rows), [fold], _sums=formula.sums).toDF("fold", "sums")
-        folds = store(extend(folds, group=f"pmod(hash(fold), {FOLD_GROUPS})"))
-        found, named = aggregate(folds, found="count(*)", named="count(fold)").first()
-        if named < found:
-            raise ValueError(f"every row needs a fold, but {fold} is null in some")
-        if found < 2:
-            raise ValueError(f"{fold} must name at least 2 folds")
-        merged = folds.groupBy("group").applyInPandas(merge, "group int, sums array<double>")
-        groups, sums = zip(*sorted(merged.collect()))
-        others = dict(zip(groups, _all_but_each(list(map(Moments.from_centred, sums)), nothing)))
-        schema = (
-            f"fold {dict(folds.dtypes)['fold']}, model string, coefficients array<double>, rmse double,"
-            " n_train bigint, n_test bigint, train_tss double, test_tss double"
-        )
-        return stored(folds.groupBy("group").applyInPandas(solve, schema))
+# Turns a fold's training moments and its own into rows of a table.
+Describe = Callable[[Moments, Moments], Iterable[dict]]
 
 
 def fold_scores(formula: Formula, rows: DataFrame, fold: str, estimator: Estimator) -> DataFrame:
-    """Per value of the column `fold` and metric: the scores of a fit on the other folds.
+    """Per value of the column `fold` and metric: the exact scores of a fit on the other folds.
 
-    `train_score` is over those folds and `test_score` over the held-out one; both are null where the fit
-    fails. Absolute errors need every row under every fit; tasks sum them without making those pairs rows.
+    `train_score` is over those folds and `test_score` over the held-out one; both are null where the fit fails.
     """
-    fits = fit_outside_folds(formula, rows, fold, {"only": estimator})
-    values = formula.usable(rows).selectExpr(*map(ident, formula.columns), f"string({ident(fold)}) AS _fold")
-    passes = math.ceil(fits.count() / FITS_PER_PASS)
-    solved = project(fits.where("coefficients IS NOT NULL"), "coefficients", name="string(fold)")
-    blocks = (fetch(solved.where(f"pmod(xxhash64(name), {passes}) = {block}")) for block in range(passes))
-    partial_sums = reduce(DataFrame.union, (_error_sums(values, block) for block in blocks))
-    sums = aggregate(partial_sums, ["name"], **{name: f"sum({name})" for name in partial_sums.columns[1:]})
+    overall, width = formula.moments(rows), len(formula.terms)
+    fit = estimator.fit(overall)
+    reference = fit.coefficients if fit.success else overall.least_squares().coefficients
+    residual = f"{ident(formula.response)} - {formula.linear(list(map(number, reference)))}"
+    signed = extend(formula.usable(rows), _residual=residual, _sign=f"if({residual} < 0, -1D, 1D)")
+    metric = _metric(overall)
+
+    def describe(train: Moments, test: Moments) -> Iterator[dict]:
+        change = estimator.fit(train.select(range(width), width)).coefficients - reference
+        figures = {"change": change, "reach": np.linalg.norm(metric @ change)}
+        errors = np.append(-change[1:], [0, 1, 0])
+        for side, own in zip(_SIDES, (train, test)):
+            mean_error, products = errors @ own.mean - change[0], own.scatter @ errors
+            figures[f"n_{side}"], figures[f"{side}_tss"] = own.n, own.centred_squares[width - 1]
+            figures[f"{side}_squared"] = np.maximum(errors @ products, 0) + own.n * mean_error**2
+            figures[f"{side}_signed"] = products[-1] + own.n * mean_error * own.mean[-1]
+        yield figures
+
+    sums = ", ".join(map("n_{0} bigint, {0}_tss double, {0}_squared double, {0}_signed double".format, _SIDES))
+    extended = Formula("_sign", (*formula.columns, "_residual"))
+    fits = describe_folds(extended, signed, fold, describe, f"change array<double>, reach double, {sums}")
+    with scratch_tables(rows.sparkSession) as store:
+        # Fits that differ only by rounding can flip only residuals that are rounding themselves.
+        moved = fits.where(f"reach > {number(NOISE * np.sqrt(overall.tss))}")
+        terms = array(["1D", *map(ident, formula.predictors)])
+        values = project(signed, fold=ident(fold), residual="_residual", terms=terms)
+        scored = fits.join(stored(_flipped_sums(moved, values, metric, store)), "fold", "left")
+
     formulas = {
         "mse": "{0}_squared / n_{0}",
         "rmse": "sqrt({0}_squared / n_{0})",
-        "mae": "{0}_absolute / n_{0}",
+        "mae": "abs({0}_signed + 2 * nvl({0}_flipped, 0)) / n_{0}",
         "r2": "if({0}_tss > 0, 1 - {0}_squared / {0}_tss, 0 * {0}_squared)",
     }
     scores = ", ".join(f"'{name}', {own.format('train')}, {own.format('test')}" for name, own in formulas.items())
-    joined = extend(fits, name="string(fold)").join(sums, "name", "left")
-    stacked = joined.selectExpr("*", f"stack({len(formulas)}, {scores}) AS (metric, train_score, test_score)")
+    stacked = scored.selectExpr("*", f"stack({len(formulas)}, {scores}) AS (metric, train_score, test_score)")
     return stacked.select("fold", "metric", "n_train", "n_test", "train_score", "test_score")
 
 
 def select_model(formula: Formula, rows: DataFrame, fold: str, models: Mapping[str, Estimator]) -> pd.DataFrame:
     """Compare `models` by held-out RMSE over their successful folds, from a single pass."""
-    fits = fit_outside_folds(formula, rows, fold, models)
+
+    def describe(train: Moments, test: Moments) -> Iterator[dict]:
+        for model, estimator in models.items():
+            yield {"model": model, "rmse": np.sqrt(test.rss(estimator.fit(train).coefficients) / test.n)}
+
+    fits = describe_folds(formula, rows, fold, describe, "model string, rmse double")
     scores = aggregate(fits, ["model"], n_folds="count(rmse)", rmse_mean="avg(rmse)", rmse_std="stddev_samp(rmse)")
     summary = fetch(scores).set_index("model").loc[list(models)].reset_index()
     return summary.assign(best=mark_lowest(summary["rmse_mean"]))
 
 
+def describe_folds(formula: Formula, rows: DataFrame, fold: str, describe: Describe, schema: str) -> DataFrame:
+    """Each `fold`, with the rows of `schema` that `describe` gives for it. Takes one pass."""
+    with scratch_tables(rows.sparkSession) as store:
+        folds = store(aggregate(formula.usable(rows), [fold], _sums=formula.sums).toDF("fold", "sums"))
+        found, named = aggregate(folds, found="count(*)", named="count(fold)").first()
+        if named < found:
+            raise ValueError(f"every row needs a fold, but {fold} is null in some")
+        if found < 2:
+            raise ValueError(f"{fold} must name at least 2 folds")
+        return stored(_described(folds, found, Moments.empty(len(formula.terms)), describe, schema))
+
+
+def _described(folds: DataFrame, count: int, nothing: Moments, describe: Describe, schema: str) -> DataFrame:
+    """Groups of folds are themselves folds of the level above, which finds the moments outside each of them."""
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        merged = sum(map(Moments.from_centred, group["sums"]), nothing)
+        return pd.DataFrame({"fold": group["group"][:1], "sums": [merged.centred()]})
+
+    def describe_each(group: pd.DataFrame, outside: Mapping[str, Sequence]) -> pd.DataFrame:
+        own = list(map(Moments.from_centred, group["sums"]))
+        sides = zip(group["fold"], _all_but_each(own, Moments.from_centred(outside["sums"][0])), own)
+        return pd.DataFrame([{"fold": name, **row} for name, train, test in sides for row in describe(train, test)])
+
+    groups, schema = -(-count // FOLDS_PER_GROUP), f"fold {dict(folds.dtypes)['fold']}, {schema}"
+    grouped = extend(folds, group=f"pmod(xxhash64(fold), {groups})").groupBy("group")
+    if groups == 1:
+        return grouped.applyInPandas(lambda group: describe_each(group, {"sums": [nothing.centred()]}), schema)
+    merged = grouped.applyInPandas(merge, "fold bigint, sums array<double>")
+    outside = _described(merged, groups, nothing, lambda train, _: [{"sums": train.centred()}], "sums array<double>")
+    return grouped.cogroup(outside.groupBy("fold")).applyInPandas(describe_each, schema)
+
+
 def _all_but_each(parts: Sequence[Moments], beside: Moments) -> list[Moments]:
     """For each part, the sum of `beside` and all the other parts."""
     before = accumulate(parts[:-1], initial=beside)
@@ -108,21 +134,43 @@ def _all_but_each(parts: Sequence[Moments], beside: Moments) -> list[Moments]:
     return [earlier + later for earlier, later in zip(before, reversed(after))]
 
 
-def _error_sums(values: DataFrame, fits: pd.DataFrame) -> DataFrame:
-    """Each task's sums of the errors of some fits, apart for their training rows and their held-out rows."""
-    names, sums = pd.Index(fits["name"]), ["train_absolute", "train_squared", "test_absolute", "test_squared"]
-    weights = np.array([[*own, -1.0] for own in fits["coefficients"]]).reshape(-1, len(values.columns)).T
-    size = _ERRORS_PER_PIECE // max(len(names), 1) + 1
+def _metric(overall: Moments) -> np.ndarray:
+    """An invertible matrix that measures a change of the coefficients by how far it moves the fitted values."""
+    metric, squares = np.zeros((overall.n_terms,) * 2), overall.centred_squares[:-1]
+    metric[0] = np.sqrt(max(overall.n, 1)) * np.append(1, overall.mean[:-1])
+    metric[1:, 1:] = np.linalg.cholesky(overall.curvature.matrix + np.diag(DEPENDENCE * squares + (squares == 0))).T
+    return metric
+
+
+def _flipped_sums(fits: DataFrame, values: DataFrame, metric: np.ndarray, store: Store) -> DataFrame:
+    """Per `fold`: the absolute errors of its training rows and of its own rows whose sign its fit flips.
+
+    Folds are graded by the power of two above their reach, and a row meets only the grades above its margin.
+    """
+    graded = project(fits, "fold", "change", grade="int(ceil(log2(reach)))")
+    grades = [grade for (grade,) in graded.select("grade").distinct().collect()]
+    inverse, farthest = np.linalg.inv(metric), max((2.0**grade for grade in grades), default=0)
 
-    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(sums), len(names)))
+    def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, folds = map(np.asarray, batch.columns)
-            terms, own = np.column_stack([np.ones(len(batch)), *columns]), names.get_indexer(folds)
-            for start in range(0, len(batch), size):
-                errors = np.abs(terms[start : start + size] @ weights)
-                held_out = errors * (own[start : start + size, None] == np.arange(len(names)))
-                totals += [(side**power).sum(axis=0) for side in (errors - held_out, held_out) for power in (1, 2)]
-        yield pa.record_batch([pa.array(names, pa.string()), *totals], ["name", *sums])
-
-    return values.mapInArrow(sum_errors, ", ".join(["name string", *(f"{name} double" for name in sums)]))
+            lengths = np.linalg.norm(stack_lists(batch["terms"], len(metric)) @ inverse, axis=1)
+            margins = np.abs(batch["residual"]) / lengths
+            yield batch.append_column("margin", pa.array(margins)).filter(margins < farthest)
+
+    def sum_flips(folds: pa.Table, rows: pa.Table) -> pa.Table:
+        residuals, copies = rows["residual"].to_numpy(), rows["copies"].to_numpy()
+        terms = stack_lists(rows["terms"], len(metric)) * np.where(residuals < 0, -1, 1)[:, None]
+        changes, own = stack_lists(folds["change"], len(metric)), pd.Index(folds["fold"]).get_indexer(rows["fold"])
+        sums, size = np.zeros((2, len(folds))), _ERRORS_PER_PIECE // max(len(folds), 1) + 1
+        for start in range(0, len(rows), size):
+            flipped = terms[start : start + size] @ changes.T - np.abs(residuals[start : start + size, None])
+            row, place = np.nonzero(flipped > 0)
+            np.add.at(sums, (1 * (own[start + row] == place), place), copies[start + row] * flipped[row, place])
+        return pa.table({"fold": folds["fold"], "train": sums[0], "test": sums[1]})
+
+    near = values.where(str(bool(grades))).mapInArrow(within_reach, extend(values, margin="double(NULL)").schema)
+    near = store(aggregate(near, values.columns, margin="min(margin)", copies="count(*)"))
+    met = extend(near, grade=f"explode(filter({array(grades, 'INT')}, grade -> margin < pow(2, grade)))")
+    schema = f"fold {dict(fits.dtypes)['fold']}, train double, test double"
+    sums = meet_in_tiles((graded, met), (FOLDS_PER_TILE, ROWS_PER_TILE), "grade", sum_flips, schema, store)
+    return aggregate(sums, ["fold"], train_flipped="sum(train)", test_flipped="sum(test)")

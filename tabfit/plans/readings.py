@@ -15,9 +15,11 @@ from tabfit.operators import residuals, series
 from tabfit.operators.given_folds import fold_scores, select_model
 from tabfit.operators.regression import Formula, Regression, lasso_trace, ridge_trace
 from tabfit.operators.splits import with_folds
+from tabfit.operators.subsets import CRITERIA, compare_subsets
 from tabfit.session import concurrently
 from tabfit.sources.observations import COEFFICIENTS, PREDICTORS, RESPONSE, read_observations
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import releasing_tables
 
 FORMULA = Formula(RESPONSE, PREDICTORS)
 LEAST_SQUARES = Ridge(penalty=0.0)
@@ -152,9 +154,48 @@ def cv_given_folds(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes those `scores`, and as `summary` each metric's mean and sample deviation over the successful folds.
     """
-    outputs = OutputFolder(spark, output_dir, "cv_given_folds")
-    readings = read_observations(spark, data_dir)
-    scores = outputs.table("scores", fold_scores(FORMULA, readings, "given_fold", LEAST_SQUARES))
+    return _cross_validate(OutputFolder(spark, output_dir, "cv_given_folds"), data_dir, "given_fold")
+
+
+def cv_leave_one_out(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run `cv_given_folds` with every reading as a fold of its own, named by its id, in about linear time."""
+    return _cross_validate(OutputFolder(spark, output_dir, "cv_leave_one_out"), data_dir, "obs_id")
+
+
+def cv_model_selection(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Choose among least squares and two ridge models by their RMSE on one shared set of folds."""
+    folded = with_folds(FORMULA.usable(read_observations(spark, data_dir)), "obs_id", folds)
+    summary = select_model(FORMULA, folded, "fold", COMPETING_MODELS)
+    schema = "model string, n_folds int, rmse_mean double, rmse_std double, best boolean"
+    return local_frame(spark, summary, schema)
+
+
+def select_best_subset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit every subset of the predictors, and choose among them by AIC, BIC and exact leave-one-out errors.
+
+    Reports the `chosen_coefficients` of each criterion's model.
+    """
+    outputs = OutputFolder(spark, output_dir, "select_best_subset")
+    subsets = compare_subsets(FORMULA, read_observations(spark, data_dir))
+    chosen = [
+        {"criterion": criterion, "predictors": best.predictors, "term": term, "coefficient": coefficient}
+        for criterion in CRITERIA
+        for best in subsets[subsets[f"best_{criterion}"]].itertuples()
+        for term, coefficient in zip(best.terms, best.coefficients)
+    ]
+    outputs.note("chosen_coefficients", chosen, "criterion string, predictors string, term string, coefficient double")
+    return local_frame(
+        spark,
+        subsets,
+        "predictors string, k int, n bigint, rss double, aic double, bic double, loo_mae double, loo_rmse double,"
+        " best_aic boolean, best_bic boolean, best_loo boolean",
+    )
+
+
+def _cross_validate(outputs: OutputFolder, data_dir: str, fold: str) -> DataFrame:
+    readings = read_observations(outputs.spark, data_dir)
+    with releasing_tables(outputs.spark):
+        scores = outputs.table("scores", fold_scores(FORMULA, readings, fold, LEAST_SQUARES))
     summary = aggregate(
         scores,
         ["metric"],
@@ -168,13 +209,5 @@ def cv_given_folds(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scores
 
 
-def cv_model_selection(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Choose among least squares and two ridge models by their RMSE on one shared set of folds."""
-    folded = with_folds(FORMULA.usable(read_observations(spark, data_dir)), "obs_id", folds)
-    summary = select_model(FORMULA, folded, "fold", COMPETING_MODELS)
-    schema = "model string, n_folds int, rmse_mean double, rmse_std double, best boolean"
-    return local_frame(spark, summary, schema)
-
-
 def _fit(spark: SparkSession, data_dir: str) -> Regression:
     return Regression.fit(FORMULA, read_observations(spark, data_dir))

@@ -14,6 +14,7 @@ from tabfit.algebra.estimators import Estimator
 from tabfit.frames import cached, extend, local_frame
 from tabfit.operators import kernel, trials
 from tabfit.operators.design import Design
+from tabfit.operators.interactions import NO_CROSS, screen_crosses
 from tabfit.operators.packed import Target, pack
 from tabfit.operators.preparation import Preparation, Recipe
 from tabfit.operators.splits import (
@@ -38,7 +39,7 @@ from tabfit.plans import settings
 from tabfit.plans.settings import COST_RIDGE, FOLDS, LOG_COST, SEARCH_FOLDS
 from tabfit.session import concurrently
 from tabfit.sources.outputs import OutputFolder
-from tabfit.sources.trips import ID, ROLES, read_labelled
+from tabfit.sources.trips import FEATURES, ID, ROLES, read_labelled
 
 PREPARATION_VARIANTS = {
     "default": Recipe(),
@@ -207,6 +208,29 @@ def nested_cv_polynomial(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def screen_interactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by: str = "tour_arrangement"
+) -> DataFrame:
+    """Cross each feature with the category `by`, and rank the crosses by the ridge model's RMSE on five folds.
+
+    A cross `helps` if it ranks before `none`. Writes the `coefficients` of the best one's refit on all trips.
+    """
+    outputs, trips = OutputFolder(spark, output_dir, "screen_interactions"), read_labelled(spark, data_dir)
+    design, folded = concurrently(
+        spark, lambda: Preparation(ROLES).fit(trips).design, lambda: with_folds(trips, ID, FOLDS)
+    )
+    with pack(design, folded, LOG_COST, keep=["fold"]).cached() as packed:
+        screening = screen_crosses(design, packed, by, "fold", COST_RIDGE)
+    features = [name for name in (NO_CROSS, *FEATURES) if name != by]
+    summary = summarise_folds(screening.scores, "feature").set_index("feature", drop=False).loc[features]
+    # Crosses that add nothing must tie, although rounding has told them apart.
+    summary["rmse_mean"] = [float(f"{rmse:.12g}") for rmse in summary["rmse_mean"]]
+    rank, sizes = summary["rmse_mean"].rank(method="first"), [screening.crosses[name].n_terms for name in features]
+    outputs.csv("coefficients", screening.refit(spark, rank.idxmin()))
+    ranked = summary.assign(n_terms=sizes, rank=rank, helps=rank < rank[NO_CROSS])
+    return local_frame(spark, ranked, f"feature string, n_terms int, {SUMMARY_SCHEMA}, rank int, helps boolean")
+
+
 def _on_folds(
     spark: SparkSession, data_dir: str, folds: int, grids: Sequence[Grid], degree: int = 1
 ) -> tuple[Design, Validation]:
@@ -218,16 +242,10 @@ def _tune(
     outputs: OutputFolder, data_dir: str, folds: int, grids: Sequence[Grid], degree: int = 1
 ) -> pd.DataFrame:
     design, validation = _on_folds(outputs.spark, data_dir, folds, grids, degree)
-    rankings, refits = [], {}
-    for grid in grids:
-        ranking = validation.ranking(grid, "fold").assign(model=grid.model)
-        fit = grid.fit(ranking["chosen"].argmax(), validation.moments.training("fold"))
-        rankings.append(ranking)
-        refits[grid.model] = fit.coefficients
-    by_term = design.per_term(outputs.spark, refits, ", ".join(f"{model} double" for model in refits))
-    long = by_term.unpivot("term", list(refits), "model", "coefficient")
-    outputs.csv("coefficients", long.select("model", "term", "coefficient"))
-    return pd.concat(rankings)
+    rankings = {grid: validation.ranking(grid, "fold").assign(model=grid.model) for grid in grids}
+    refits = validation.refit({grid: ranking["chosen"].argmax() for grid, ranking in rankings.items()}, "fold")
+    outputs.csv("coefficients", refits.coefficients(outputs.spark, design))
+    return pd.concat(rankings.values())
 
 
 def _nest(outputs: OutputFolder, data_dir: str, grids: Sequence[Grid], degree: int = 1) -> pd.DataFrame:

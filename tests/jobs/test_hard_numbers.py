@@ -51,7 +51,7 @@ def test_a_stream_far_from_zero_gives_the_batch_fit(spark, tmp_path):
 
 
 def test_two_thousand_folds_of_which_one_is_extreme_and_one_alone_varies_a_predictor(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(given_folds, "FITS_PER_PASS", 800)
+    monkeypatch.setattr(given_folds, "FOLDS_PER_TILE", 300)
     rows = plain_readings()
     rows["x4"] = np.where(rows["given_fold"] == 5, rows["x4"], 0.1)
     rows.loc[0, "x3"] = 1e9
