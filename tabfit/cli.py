@@ -18,6 +18,7 @@ from tabfit.plans import (
     explanation,
     exploration,
     features,
+    gaps,
     ingestion,
     model_suite,
     polynomial_study,
@@ -29,6 +30,7 @@ from tabfit.plans import (
 )
 from tabfit.session import build_session
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import releasing_tables
 
 Job = Callable[..., DataFrame]
 
@@ -46,6 +48,7 @@ _MODULES = (
     reliability,
     any_table,
     readings,
+    gaps,
     design_matrices,
     streams,
 )
@@ -77,9 +80,13 @@ JOBS = jobs_of(*_MODULES)
 
 
 def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, /, **options: object) -> DataFrame:
-    """Run a job, and store what it returns as the table `result` beside its other outputs."""
+    """Run a job, and store what it returns as the table `result` beside its other outputs.
+
+    The intermediate tables that the job stored are removed afterwards.
+    """
     writes = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return OutputFolder(spark, output_dir, job.__name__).table("result", job(spark, data_dir, **writes, **options))
+    with releasing_tables(spark):
+        return OutputFolder(spark, output_dir, job.__name__).table("result", job(spark, data_dir, **writes, **options))
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
