@@ -1,4 +1,4 @@
-"""Student t and F probabilities for whole arrays of statistics. NaN in gives NaN out."""
+"""Student t, F and Kolmogorov-Smirnov probabilities for whole arrays of statistics. NaN in gives NaN out."""
 
 from __future__ import annotations
 
@@ -56,6 +56,34 @@ def t_critical(dof: ArrayLike, alpha: float = 0.05) -> np.ndarray:
     raise ArithmeticError("the search for a critical value did not converge")
 
 
+def smirnov_tail(distance: ArrayLike, first: ArrayLike, second: ArrayLike) -> np.ndarray:
+    """The share of all ways to deal different values into samples of these sizes that lie `distance` apart or more."""
+    distance, first, second = np.broadcast_arrays(distance, first, second)
+    cases = np.stack([np.rint(distance * first * second), np.minimum(first, second), np.maximum(first, second)], -1)
+    known, tails = np.isfinite(cases).all(axis=-1), np.full(distance.shape, np.nan)
+    different, places = np.unique(cases[known].astype(int), axis=0, return_inverse=True)
+    tails[known] = np.array([_leaves_band(*case) for case in different.tolist()])[places]
+    return tails
+
+
+def _leaves_band(gap: int, first: int, second: int) -> float:
+    """Deal the values one by one, and add up the chances of first reaching a distance of gap / (first * second).
+
+    `chances` holds, for each count from `least` on that the first sample can have so far, the chance of getting
+    there without having reached it (Hodges, 1958). Nothing is subtracted from 1, so tiny tails keep their digits.
+    """
+    total, chances, least, tail = first + second, np.ones(1), 0, 0.0
+    for dealt in range(1, total + 1):
+        taken = chances * (first - least - np.arange(len(chances))) / (total - dealt + 1)
+        chances = np.concatenate([chances - taken, [0]])
+        chances[1:] += taken
+        start = max((dealt * first - gap) // total + 1 - least, 0)
+        stop = max((dealt * first + gap - 1) // total + 1 - least, start)
+        tail += chances[:start].sum() + chances[stop:].sum()
+        chances, least = chances[start:stop], least + start
+    return min(tail, 1.0)
+
+
 def _half(dof: ArrayLike) -> np.ndarray:
     dof = np.asarray(dof, float)
     if (dof <= 0).any():

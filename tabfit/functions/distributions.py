@@ -78,6 +78,11 @@ def f_pvalue(statistic: Column | str, model_dof: Column | str, error_dof: Column
     return _vectorised(tails.f_tail)(statistic, model_dof, error_dof)
 
 
+def smirnov_pvalue(distance: Column | str, first: Column | str, second: Column | str) -> Column:
+    """The exact two-sample Kolmogorov-Smirnov tail of each row; null for a null distance."""
+    return _vectorised(tails.smirnov_tail)(distance, first, second)
+
+
 def _vectorised(function: Callable[..., np.ndarray]) -> Callable[..., Column]:
     def apply(*columns: pd.Series) -> pd.Series:
         return pd.Series(function(*(column.to_numpy(float) for column in columns)))

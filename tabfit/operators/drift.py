@@ -6,19 +6,23 @@ from collections.abc import Collection, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabfit.frames import aggregate, extend, local_frame
-from tabfit.functions.distributions import kolmogorov_tail, reported_p
-from tabfit.functions.sql import numbers
+from tabfit.frames import aggregate, extend, local_frame, project
+from tabfit.functions.distributions import kolmogorov_tail, reported_p, smirnov_pvalue
+from tabfit.functions.sql import array, numbers, texts
+from tabfit.functions.values import level
 from tabfit.operators.ordering import with_running_totals
 from tabfit.operators.profile import long_values, per_variable
 
 SIGNIFICANCE = 0.05
+MAX_EXACT_ROWS = 10_000
 # Each side's distribution is then known to 1/1000 + 1/2000, and the distance to 0.003.
 _GRID_POINTS = 1000
 _GRID_ACCURACY = 2000
 
 _SCHEMA = "variable string, n_first bigint, n_second bigint, ks_stat double"
+_LIMITING_P = kolmogorov_tail("ks_stat * sqrt(try_divide(double(n_first) * n_second, n_first + n_second))")
 
 
 def count_values(first: DataFrame, second: DataFrame, variables: Mapping[str, str]) -> DataFrame:
@@ -33,20 +37,42 @@ def count_values(first: DataFrame, second: DataFrame, variables: Mapping[str, st
 
 def shift_tests(counts: DataFrame, variables: Collection[str]) -> DataFrame:
     """Per variable of `count_values`: the exact distance, its limiting p-value, and whether that is significant."""
-    shares = with_running_totals(counts, "place", ["value"], {"a": "in_first", "b": "in_second"})
-    distances = aggregate(
-        shares,
-        ["place"],
-        n_first="max(a_total)",
-        n_second="max(b_total)",
-        ks_stat="max(abs(try_divide(a, a_total) - try_divide(b, b_total)))",
-    )
-    table = per_variable(distances, variables, ["n_first", "n_second"]).assign(variable=list(variables))
-    scaled = "ks_stat * sqrt(try_divide(double(n_first) * n_second, n_first + n_second))"
-    tested = extend(local_frame(counts.sparkSession, table, _SCHEMA), p_value=kolmogorov_tail(scaled))
+    table = per_variable(_distances(counts, "place"), variables, ["n_first", "n_second"])
+    tested = local_frame(counts.sparkSession, table.assign(variable=list(variables)), _SCHEMA)
+    tested = extend(tested, p_value=_LIMITING_P)
     return extend(tested, p_value=reported_p("p_value"), shifted=f"p_value < {SIGNIFICANCE}")
 
 
+def shift_tests_by(
+    first: DataFrame, second: DataFrame, category: str, variables: Mapping[str, str], max_exact: int = MAX_EXACT_ROWS
+) -> DataFrame:
+    """Test every `variable` within each `level` that either table has, however many and however uneven they are.
+
+    Gives `n_first`, `n_second`, `ks_stat`, `is_exact`, `p_value` and `shifted`; the last four are null if a side
+    has no values. The p-value is exact, without a correction for ties, unless a side has over `max_exact` values.
+    """
+
+    def side(rows: DataFrame, is_first: str) -> DataFrame:
+        long = rows.selectExpr(f"{level(category)} AS level", f"posexplode({array(variables.values())})")
+        return project(long, sample="struct(level, pos)", value="col", is_first=f"if(col IS NULL, NULL, {is_first})")
+
+    both = side(first, "true").union(side(second, "false"))
+    counts = aggregate(both, ["sample", "value"], in_first="count_if(is_first)", in_second="count_if(NOT is_first)")
+    # These rows are tiny beside the work of an exact test, so adaptive execution must not join their partitions.
+    distances = _distances(counts, "sample").repartition(first.sparkSession.sparkContext.defaultParallelism)
+    tested = project(
+        distances,
+        level="sample.level",
+        variable=f"{texts(variables)}[sample.pos]",
+        **{name: name for name in ("n_first", "n_second", "ks_stat")},
+        is_exact=f"if(ks_stat IS NULL, NULL, greatest(n_first, n_second) <= {max_exact})",
+    )
+    tested = tested.withColumn("p_value", smirnov_pvalue(F.expr("if(is_exact, ks_stat, NULL)"), "n_first", "n_second"))
+    tested = extend(tested, p_value=f"if(is_exact, p_value, {_LIMITING_P})")
+    # An exact tail can be the significance itself, which rounding must not turn into a shift.
+    return extend(tested, p_value=reported_p("p_value"), shifted=f"p_value < {SIGNIFICANCE} - 1e-9")
+
+
 def sketch_shift(first: DataFrame, second: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     """Per variable: the distance to within 0.003, from one pass with quantile sketches."""
     shares = numbers(np.arange(1, _GRID_POINTS + 1) / _GRID_POINTS)
@@ -71,6 +97,16 @@ def sketch_shift(first: DataFrame, second: DataFrame, variables: Mapping[str, st
     return local_frame(first.sparkSession, distances, _SCHEMA)
 
 
+def _distances(counts: DataFrame, by: str) -> DataFrame:
+    return aggregate(
+        with_running_totals(counts, by, ["value"], {"a": "in_first", "b": "in_second"}),
+        [by],
+        n_first="max(a_total)",
+        n_second="max(b_total)",
+        ks_stat="max(abs(try_divide(a, a_total) - try_divide(b, b_total)))",
+    )
+
+
 def _both_sides(first: DataFrame, second: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     def side(rows: DataFrame, is_first: str) -> DataFrame:
         return long_values(extend(rows, _is_first=is_first), variables, "_is_first")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.frames import aggregate, extend, labelled_union, local_frame, project
 from tabfit.operators import profile
-from tabfit.operators.drift import count_values, shift_tests, sketch_shift
+from tabfit.operators.drift import count_values, shift_tests, shift_tests_by, sketch_shift
 from tabfit.operators.profile import Profile, finite_columns
 from tabfit.operators.regression import collinearity
 from tabfit.plans.settings import LOG_COST
@@ -102,6 +102,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drift(count_values(read_train(spark, data_dir), read_test(spark, data_dir), FEATURE_VALUES))
 
 
+def exact_drift_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each numeric for a shift within every home country, with exact p-values unless it has very many trips."""
+    tests = shift_tests_by(read_train(spark, data_dir), read_test(spark, data_dir), "country", FEATURE_VALUES)
+    return tests.toDF("country", "feature", "n_train", "n_test", *tests.columns[4:])
+
+
 def numeric_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the numerics for collinearity with variance inflation factors and warning bands."""
     return collinearity(read_train(spark, data_dir), NUMERICS)
