@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.frames import aggregate, cached, extend, materialise, project
+from tabfit.frames import aggregate, cached, extend, project
 from tabfit.functions.sql import ident
+from tabfit.sources.scratch import stored
 
 MAX_BROADCAST_BYTES = 32 << 20
 # Once this many of the commonest keys are salted, no other key holds a thousandth of the rows.
@@ -100,7 +101,7 @@ def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _salted(rows: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The rows with a `_salt`, and a function that copies a lookup's rows once for each of their salts."""
     salts = aggregate(rows, [key], _salts=f"int(ceil(count(*) / {ROWS_PER_SALT}))")
-    commonest = F.broadcast(materialise(salts.orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+    commonest = F.broadcast(stored(salts.orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return project(side.join(commonest, key, "left"), *side.columns, _salt=salt)

@@ -54,7 +54,7 @@ def standing_changes(
         changes = [(*message, False) for name, message in before.items() if after.get(name) is not message]
         changes += [(*message, True) for name, message in after.items() if before.get(name) is not message]
         if changes:
-            yield pd.DataFrame(changes, columns=[*columns, "stands"])
+            yield pd.DataFrame(changes, columns=[*columns, "stands"], dtype=object)
 
     written = f"binary(string({ident(key)}))"
     keyed = extend(first_in_each_task(counted, key, newest), _entry=f"substring({written}, 1, length({written}) - 2)")
