@@ -7,10 +7,12 @@ Texts and spans are reported as digests.
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.frames import extend, project
-from tabfit.functions.sql import texts
+from tabfit.frames import aggregate, extend, project
+from tabfit.functions.sql import ident, texts
 from tabfit.llm.decontamination import find_contamination
 from tabfit.llm.hard_negatives import mine_hard_negatives
 from tabfit.llm.language import fit_languages
@@ -21,7 +23,7 @@ from tabfit.llm.quality import fit_quality
 from tabfit.llm.secret_scan import SHAPE_RULES, find_secrets
 from tabfit.llm.sharding import assign_shards
 from tabfit.llm.substring_dedup import drop_repeated_passages
-from tabfit.llm.toxicity import CATEGORY_CUES, ClassifierChain, fit_chain, labelled_sample, with_cue_categories
+from tabfit.llm.toxicity import ClassifierChain, fit_chain, labelled_sample
 from tabfit.llm.warc import archive_pages, base32, read_records
 from tabfit.llm.whitening import fit_whitening
 from tabfit.operators.partitioning import broadcast_if_small
@@ -33,6 +35,7 @@ SOURCE_WEIGHTS = repeating_weights((5, 2, 1))
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
 SHARDS = 16
+LEARNED_KINDS = 2
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for insults, contempt and toxicity at large, and mark the `toxic` ones."""
+    """Score every document for each category of toxicity and for toxicity at large, and mark the `toxic` ones."""
     docs = read_table(spark, data_dir, "documents")
     chain = toxicity_chain(docs, read_table(spark, data_dir, "labels"))
     return chain.score(docs, keep=["doc_id"]).withColumnRenamed("rejected", "toxic")
@@ -156,6 +159,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int | No
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
-    """Fit the chain of insult, contempt and `toxic` on a bounded sample of the labelled documents."""
-    flags = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
-    return fit_chain(with_cue_categories(labelled_sample(docs, flags)), [*CATEGORY_CUES, "toxic"])
+    """Fit a chain that ends in `toxic` on a bounded sample of the labelled documents.
+
+    Its categories are the other columns of 0 and 1 in `labels`, but for `quality`. Without any, two are learned.
+    """
+    others = labels.drop("doc_id", "text", "quality", "toxic").dtypes
+    flags = [name for name, kind in others if kind in ("boolean", "tinyint", "smallint", "int", "bigint")]
+    binary = aggregate(labels, **{name: f"bool_and(bigint({ident(name)}) IN (0, 1))" for name in flags})
+    categories = list(compress(flags, binary.first())) if flags else []
+    known = project(labels.where("toxic IS NOT NULL"), "doc_id", *categories, "toxic")
+    return fit_chain(labelled_sample(docs, known), [*categories, "toxic"], kinds=0 if categories else LEARNED_KINDS)

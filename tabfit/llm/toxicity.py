@@ -7,7 +7,7 @@ will get on new documents. Words only ever count against a document, so friendly
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.frames import aggregate, extend, project
-from tabfit.functions.sql import array, ident, number, text
+from tabfit.functions.sql import array, ident, number
 from tabfit.llm.columns import set_aside
 from tabfit.llm.logistic import Logistic, Sparse, fit_logistic
 from tabfit.llm.texts import map_texts
@@ -27,19 +27,13 @@ from tabfit.operators.partitioning import broadcast_if_small
 from tabfit.sources.scratch import Store, scratch_tables
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 4096
 FOLDS = 3
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A feature may enter a link if it is this many standard errors commoner among the positives than by chance,
 # and multiplies the odds by this much. Everyday words of the positives' language only meet the first demand.
 MIN_ASSOCIATION = 3.5
 MIN_ODDS_RATIO = 3
-
-# Common English words that tell which kind of abuse a document already known to be toxic holds.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
+MAX_CLUSTERING_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -55,7 +49,7 @@ class ClassifierChain:
 
         A document is rejected if the last category's probability is above `threshold`. Every row is
         scored on its whole text, repeated or not. One without words, null included, has probability 0.
-        The new columns replace any of the same names.
+        The new columns replace any of the same names, and an empty table gives an empty one.
         """
         names = [ident(f"{category}_probability") for category in self.categories]
         schema = ", ".join(f"{name} double" for name in names) + ", rejected boolean"
@@ -82,29 +76,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def with_cue_categories(
-    examples: DataFrame, label: str = "toxic", cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
-) -> DataFrame:
-    """Split one overall label into categories: each holds the positives that use one of its cue words."""
-    patterns = {name: text(rf"(?i)\b({'|'.join(words)})\b") for name, words in cues.items()}
-    known = f"int({ident(label)})"
-    return extend(
-        examples, **{name: f"if({known} = 1, int(text RLIKE {cue}), {known})" for name, cue in patterns.items()}
-    )
-
-
 def fit_chain(
     examples: DataFrame,
     categories: Sequence[str],
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     folds: int = FOLDS,
     penalty: float = 0.5,
+    kinds: int = 0,
 ) -> ClassifierChain:
     """Fit a chain to `text` and one 0/1 column per category, in the order given.
 
-    At most `max_examples` different texts are used, chosen by hash. Spark picks their `max_features`
-    most telling features, and only the counts of those are collected. Equal texts are one example, with
+    Where only the last category is labelled, `kinds` links `kind_1`, `kind_2`... can go before it. Their
+    labels are learned, by clustering its positive examples by the words that give them away.
+
+    At most `max_examples` different texts are used, chosen by hash. Spark screens all their features, and
+    the counts of every one that passes are collected. Equal texts are one example, with
     the highest of their labels. Null texts are left out, and a null label is left out of its own link.
     A link without positive examples gives every text a probability near 0.
     """
@@ -115,7 +101,7 @@ def fit_chain(
         keyed = store(extend(different, key="xxhash64(text)"))
         first_keys = F.broadcast(keyed.select("key").orderBy("key").limit(max_examples))
         sample = extend(keyed.join(first_keys, "key", "semi"), fold=f"pmod(key, {folds})")
-        features = _telling_features(sample, len(categories), folds, max_features, store)
+        features = _telling_features(sample, len(categories), folds, store)
 
         def encode(texts: pa.Array) -> tuple:
             lengths, rows, columns, values = _encode(texts, features)
@@ -123,7 +109,8 @@ def fit_chain(
 
         schema = "length bigint, columns array<int>, values array<float>"
         encoded = map_texts(sample, encode, schema, ["key", "fold", "labels"]).toArrow().sort_by("key")
-    return ClassifierChain(tuple(categories), features, _fit_links(encoded, len(categories), len(features), penalty))
+    links = _fit_links(encoded, len(categories), len(features), penalty, kinds)
+    return ClassifierChain((*(f"kind_{kind + 1}" for kind in range(kinds)), *categories), features, links)
 
 
 def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
@@ -132,16 +119,19 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5)
     return restore(chain.score(rows, threshold).where("NOT rejected"))
 
 
-def _fit_links(encoded: pa.Table, categories: int, width: int, penalty: float) -> tuple[Logistic, ...]:
+def _fit_links(encoded: pa.Table, categories: int, width: int, penalty: float, kinds: int = 0) -> tuple[Logistic, ...]:
     flat = {name: pc.list_flatten(encoded[name]).to_numpy() for name in ("labels", "columns", "values")}
     rows = np.repeat(np.arange(len(encoded), dtype=np.int32), pc.list_value_length(encoded["columns"]).to_numpy())
     counts = Sparse.of(rows, flat["columns"], flat["values"], (len(encoded), width))
     lengths, folds = encoded["length"].to_numpy(), encoded["fold"].to_numpy()
-    links, out_of_fold = [], []
-    for labels in flat["labels"].astype(float).reshape(-1, categories).T:
+    links, out_of_fold, chain = [], [], list(flat["labels"].astype(float).reshape(-1, categories).T)
+    if kinds:
+        overall = _fit_link(_dense_features(lengths, []), counts, chain[-1], penalty)
+        chain = [*_learned_kinds(counts, chain[-1], overall.sparse, kinds), *chain]
+    for labels in chain:
         dense = _dense_features(lengths, out_of_fold)
         links.append(_fit_link(dense, counts, labels, penalty))
-        if len(links) < categories:
+        if len(links) < len(chain):
             chances = np.zeros(len(labels))
             for fold in np.unique(folds):
                 link = _fit_link(dense, counts, np.where(folds == fold, np.nan, labels), penalty)
@@ -150,6 +140,26 @@ def _fit_links(encoded: pa.Table, categories: int, width: int, penalty: float) -
     return tuple(links)
 
 
+def _learned_kinds(counts: Sparse, labels: np.ndarray, weights: np.ndarray, kinds: int) -> np.ndarray:
+    """One row of labels per kind: spherical k-means of the positives' evidence, begun along its main direction."""
+    evidence = counts.only_rows(labels == 1).dense_columns(weights > 0) * weights[weights > 0]
+    learned, kind = np.tile(labels, (kinds, 1)), np.zeros(len(evidence), int)
+    if evidence.size:
+        evidence = _unit_rows(evidence)
+        along = np.linalg.svd(evidence - evidence.mean(axis=0), full_matrices=False).U[:, 0]
+        kind = np.argsort(np.argsort(along, kind="stable")) * kinds // len(along)
+        for _ in range(MAX_CLUSTERING_STEPS):
+            before, kind = kind, (evidence @ _unit_rows(np.eye(kinds)[kind].T @ evidence).T).argmax(axis=1)
+            if (kind == before).all():
+                break
+    learned[:, labels == 1] = np.eye(kinds)[kind].T
+    return learned
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
 def _fit_link(dense: np.ndarray, counts: Sparse, labels: np.ndarray, penalty: float) -> Logistic:
     """Screen the features and fit, on the examples whose label is not NaN."""
     known = ~np.isnan(labels)
@@ -163,7 +173,7 @@ def _fit_link(dense: np.ndarray, counts: Sparse, labels: np.ndarray, penalty: fl
     return fit_logistic(dense, counts, labels, significant & strong & (positives >= 2), penalty)
 
 
-def _telling_features(sample: DataFrame, categories: int, folds: int, limit: int, store: Store) -> np.ndarray:
+def _telling_features(sample: DataFrame, categories: int, folds: int, store: Store) -> np.ndarray:
     """The features that pass the screen of `_fit_link` for some category, on all folds or all but one."""
     sums = {}
     fits = [(category, fold) for category in range(categories) for fold in range(folds + 1)]
@@ -185,8 +195,7 @@ def _telling_features(sample: DataFrame, categories: int, folds: int, limit: int
     recurring = broadcast_if_small(store(in_positives.where("count >= 2").select("feature")))
     counted = aggregate(occurrences(sample).join(recurring, "feature", "semi"), ["feature"], **sums)
     scored = project(counted, "feature", score=f"array_max({array(scores)})").where(f"score > {MIN_ASSOCIATION}")
-    best = scored.orderBy(F.desc("score"), "feature").limit(limit)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return np.sort(scored.toArrow()["feature"].to_numpy())
 
 
 def _word_features(texts: pa.Array) -> tuple[Tokens, np.ndarray]:

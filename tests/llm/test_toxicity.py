@@ -1,8 +1,13 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from tabfit.llm import logistic, toxicity
+from tabfit.llm import jobs, logistic, toxicity
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, with_clashes
 
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -66,12 +71,50 @@ def test_without_toxic_examples_nothing_is_rejected(spark, examples):
     assert toxicity.drop_toxic(documents(spark, [*ODD_TEXTS, example(0)[0]]), chain).count() == len(ODD_TEXTS) + 1
 
 
-def test_the_sample_is_bounded_and_cue_words_only_divide_the_toxic_examples(spark):
-    docs = documents(spark, ["you IDIOT", "take out the trash", "foolish trash", "idiot"])
+def test_the_sample_is_bounded(spark):
+    docs = documents(spark, ["one", "two", "three", "four"])
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, None), (None, 1)], "doc_id bigint, toxic int")
     assert toxicity.labelled_sample(docs, labels, max_examples=2).count() == 2
-    divided = by_id(toxicity.with_cue_categories(toxicity.labelled_sample(docs, labels)))
-    assert [(row.insult, row.contempt) for row in divided] == [(1, 0), (0, 0), (0, 1), (None, None)]
+
+
+def test_categories_come_from_the_labels_or_else_are_learned_from_the_toxic_examples(spark):
+    rows = spark.createDataFrame([(*example(seed), seed) for seed in range(400)], f"{SCHEMA}, doc_id bigint")
+    labels = rows.selectExpr("* EXCEPT (text)", "1 AS quality", "doc_id AS annotator")
+    assert list(jobs.toxicity_chain(rows, labels).categories) == CATEGORIES
+    learned = jobs.toxicity_chain(rows, labels.select("doc_id", "toxic"))
+    texts, insults, threats, toxic = zip(*(example(seed) for seed in range(1000, 1300) if seed % 35))
+    *kinds, overall = (tuple(chances > 0.5) for chances in learned.predict(pa.array(texts)))
+    assert learned.categories == ("kind_1", "kind_2", "toxic") and set(kinds) == {insults, threats} and overall == toxic
+
+
+def test_every_feature_that_passes_the_screen_is_kept(spark):
+    words = [f"{at:04d}" for at in range(3000)]
+    rows = [(" ".join([*words, "x" * seed]), 1) for seed in range(3)] + [(prose(seed, 9), 0) for seed in range(100)]
+    chain = toxicity.fit_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    assert len(chain.features) == 2 * len(words)
+
+
+def chances_of(chain, text):
+    """The chain's probabilities for one text, counted word by word."""
+    words, chances = [word.encode() for word in re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())], []
+    stems = (word[:size] for word in words for size in toxicity.STEM_BYTES if len(word) >= size)
+    counts = Counter([*map(xxhash.xxh3_64_intdigest, words), *(int.from_bytes(stem, "little") for stem in stems)])
+    values = {feature: math.log2(count + 1) for feature, count in counts.items()}
+    values |= {~feature % 2**64: math.log2(count) for feature, count in counts.items()}
+    for link in chain.links:
+        weights = zip(chain.features[link.sparse > 0].tolist(), link.sparse[link.sparse > 0])
+        margin = sum(weight * values.get(feature % 2**64, 0) for feature, weight in weights)
+        chances.append(bool(words) / (1 + math.exp(-margin - link.dense @ [1, math.log1p(len(words)), *chances])))
+    return chances
+
+
+def test_the_job_gives_the_probabilities_of_a_plain_count_and_a_tie_is_not_rejected(spark, given_tables):
+    docs, labels = (spark.read.parquet(f"{given_tables}/sf0.001/{name}.parquet") for name in ("documents", "labels"))
+    chain, rows = jobs.toxicity_chain(docs, labels), by_id(jobs.toxicity_scores(spark, f"{given_tables}/sf0.001"))
+    expected = np.array([chances_of(chain, row.text) for row in by_id(docs)])
+    np.testing.assert_allclose([row[1:-1] for row in rows], expected, atol=1e-9)
+    assert [row.toxic for row in rows] == list(expected[:, -1] > 0.5)
+    assert toxicity.drop_toxic(docs, chain, max(row.toxic_probability for row in rows)).count() == len(rows)
 
 
 @pytest.mark.parametrize("seed", range(5))
