@@ -13,13 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, extend, project
-from tabfit.llm.suffix_automaton import PADDING, build_automaton, count_phrases
+from tabfit.llm.suffix_automaton import Lanes, build_automaton, count_phrases
 from tabfit.llm.texts import map_texts
-from tabfit.llm.tokens import expand_ranges, joined
+from tabfit.llm.tokens import joined
 from tabfit.operators.partitioning import broadcast_if_small
 from tabfit.sources.scratch import scratch_tables
 
@@ -27,8 +26,6 @@ UNDETERMINED = "und"
 REFERENCE_BYTES = 128 << 10
 TOTAL_REFERENCE_BYTES = 4 << 20
 PASSAGE_CHARACTERS = 256
-# Texts are parsed in lanes of this many bytes, all in step. A lane's end ends a phrase in every language alike.
-LANE_BYTES = 512
 
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -48,7 +45,7 @@ class LanguageModel:
         Only the text counts, and all of it, so repeated rows agree. The score, from 0 to 1, is the share
         of the runner-up's entropy that the winner saves. A tie goes to the first language and scores 0;
         an only language scores 1. A text that is null or has no letter is `und` with score 0, as is every
-        text if no language was learned.
+        text if no language was learned. An empty table gives an empty one.
         """
         return map_texts(docs, self.predict, "lang_pred string, score double", keep, slice_bytes=8 << 20)
 
@@ -62,14 +59,9 @@ class LanguageModel:
 
     def costs(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language, by row, needs for each text."""
-        data, offsets = _normalised(texts)
-        owners, parts = expand_ranges(np.zeros(len(texts), np.int64), -(-np.diff(offsets) // LANE_BYTES))
-        starts = offsets[owners] + parts * LANE_BYTES
-        lanes = sliding_window_view(np.pad(data, (0, LANE_BYTES)), LANE_BYTES)[starts]
-        lanes[np.arange(LANE_BYTES) >= (offsets[owners + 1] - starts)[:, None]] = PADDING
-        lanes, costs = np.ascontiguousarray(lanes.T), np.zeros((len(self.languages), len(texts)))
+        lanes, costs = Lanes(*_normalised(texts)), np.zeros((len(self.languages), len(texts)))
         for cost, length, automaton in zip(costs, self.lengths, self.automata):
-            cost += np.log2(length + 256) * np.bincount(owners, count_phrases(automaton, lanes), len(texts))
+            cost += np.log2(length + 256) * count_phrases(automaton, lanes)
         return costs
 
 

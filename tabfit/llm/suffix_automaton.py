@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tabfit.llm.tokens import expand_ranges
 
 PADDING = 0
 
 
+class Lanes:
+    """Texts cut into columns of `bytes`, to be parsed in step. The sizes change only the speed.
+
+    Each lane is preceded by a `run_up` of the bytes before it, and short ones end in `PADDING`.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int = 512, run_up: int = 64) -> None:
+        self.texts, self.run_up = len(offsets) - 1, run_up
+        self.owners, parts = expand_ranges(np.zeros(self.texts, np.int64), -(-np.diff(offsets) // size))
+        starts, steps = offsets[self.owners] + parts * size, np.arange(-run_up, size)
+        cut = sliding_window_view(np.pad(data, (run_up, size)), len(steps))[starts]
+        cut[(steps < -size * parts[:, None]) | (steps >= (offsets[self.owners + 1] - starts)[:, None])] = PADDING
+        self.bytes, self.continues = np.ascontiguousarray(cut.T), parts > 0
+
+
 def build_automaton(reference: bytes) -> np.ndarray:
     """The (state, byte, next state) rows of the smallest automaton that reads every substring from state 0."""
     moves: list[dict[int, int]] = [{}]
@@ -35,10 +53,11 @@ def build_automaton(reference: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def count_phrases(automaton: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Cut each column of bytes greedily into the longest matches in the reference, and count them.
+def count_phrases(automaton: np.ndarray, lanes: Lanes) -> np.ndarray:
+    """Cut each text greedily into the longest matches in the reference, and count them.
 
-    A byte that the reference lacks is a phrase of its own. Short columns end in `PADDING`.
+    A byte that the reference lacks is a phrase of its own. Greedy parses soon fall into step, so a lane's
+    run-up nearly always ends in the state in which the lane before it ends. Where not, it is parsed again.
     """
     states, symbols, targets = automaton.T
     alphabet = np.append(PADDING, symbols[states == 0])
@@ -52,10 +71,30 @@ def count_phrases(automaton: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     table = np.tile(restart, targets.max(initial=0) + 1)
     table[(states * width + codes[symbols])[states > 0]] = 2 * width * targets[states > 0]
 
-    coded = np.frombuffer(lanes.tobytes().translate(codes.astype(np.uint8).tobytes()), np.uint8)
-    rows, phrases = np.zeros((2, lanes.shape[1]), np.int32)
-    for step in coded.reshape(lanes.shape):
+    coded = np.frombuffer(lanes.bytes.tobytes().translate(codes.astype(np.uint8).tobytes()), np.uint8)
+    run_up, own = np.split(coded.reshape(lanes.bytes.shape), [lanes.run_up])
+    entered, _ = _parse_in_step(table, run_up, np.zeros(len(lanes.owners), np.int32))
+    left, phrases = _parse_in_step(table, own, entered)
+    for lane in np.flatnonzero(lanes.continues & (entered != np.roll(left, 1))):
+        while lane < len(left) and lanes.continues[lane] and entered[lane] != left[lane - 1]:
+            entered[lane] = left[lane - 1]
+            left[lane], phrases[lane] = _parse_alone(memoryview(table), own[:, lane].tolist(), int(entered[lane]))
+            lane += 1
+    return np.bincount(lanes.owners, phrases, lanes.texts)
+
+
+def _parse_in_step(table: np.ndarray, steps: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.zeros_like(rows)
+    for step in steps:
         entries = table.take(rows + step)
         phrases += entries & 1
         rows = entries >> 1
-    return phrases
+    return rows, phrases
+
+
+def _parse_alone(table: memoryview, steps: list[int], row: int) -> tuple[int, int]:
+    phrases = 0
+    for step in steps:
+        row, began = divmod(table[row + step], 2)
+        phrases += began
+    return row, phrases
