@@ -10,17 +10,24 @@ from tabfit.frames import aggregate, extend, project
 from tabfit.functions.sql import array, ident
 from tabfit.sources.scratch import Store, stored
 
+BYTES_PER_FILLER = 2048
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, store: Store = stored) -> tuple[DataFrame, int]:
     """Number the rows from 0 in `order`, ties in any order. Also returns how many there are.
 
     Sorted ranges are stored, and only their sizes are collected. Ties are split by the partition that
-    they come from, so that even one very common key spreads over many ranges.
+    they come from, so that even one very common key spreads over many ranges. Spark balances ranges by
+    rows, so a long row is followed by some empty ones until the sort is done; that balances them by bytes.
     """
+    carried = {column: kind for column, kind in rows.dtypes if column not in order}
+    sizes = [f"nvl(octet_length({ident(column)}), 0L)" for column in carried if carried[column] in ("string", "binary")]
+    padded = extend(rows, _filler=f"explode(sequence(0, ({' + '.join(sizes) or 0}) DIV {BYTES_PER_FILLER}))")
+    emptied = {column: f"if(_filler = 0, {ident(column)}, NULL)" for column in carried}
     keys = [*map(ident, order), "_origin"]
-    ranged = extend(rows, _origin="spark_partition_id()").repartitionByRange(*keys).sortWithinPartitions(*keys)
-    places = {"_block": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
-    blocks = store(project(ranged, *rows.columns, **places))
+    ranged = extend(padded, **emptied, _origin="spark_partition_id()").repartitionByRange(*keys)
+    blocks = extend(ranged.sortWithinPartitions(*keys), _block="spark_partition_id()").where("_filler = 0")
+    blocks = store(project(blocks, *rows.columns, "_block", _serial="monotonically_increasing_id()"))
     shifts, total = {}, 0
     for block, size, first in sorted(aggregate(blocks, ["_block"], size="count(*)", first="min(_serial)").collect()):
         shifts[block] = total - first

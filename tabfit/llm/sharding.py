@@ -6,51 +6,54 @@ column, and a reader that filters on any of them can skip most files.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tabfit.frames import aggregate, extend, extend_once, project
-from tabfit.functions.sql import array, ident, number, texts
+from tabfit.functions.sql import array, ident, numbers, struct, texts
 from tabfit.functions.values import finite
 from tabfit.llm.columns import set_aside
 from tabfit.llm.hilbert import hilbert_index
 from tabfit.llm.positions import with_position
+from tabfit.operators.ordering import with_running_totals
 from tabfit.roles import require_columns
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import scratch_tables
 
 CELL_BITS = 8
-# Cell borders are chosen among this many of a column's commonest levels, ties by hash; the others fall between them.
-BORDER_LEVELS = 4096
-LEVEL_CHARACTERS = 128
-LEVELS_PER_DOUBLING = 64
 ROWS_PER_FILE = 1 << 17
 
 
+class _Level(NamedTuple):
+    """An expression that rises with a column, and whether its `kind` is `number` or `text`."""
+
+    value: str
+    kind: str
+
+
 def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = CELL_BITS) -> DataFrame:
     """Sort the rows along the curve, and cut them into `shards` runs whose lengths are at most one apart.
 
-    Each of the `dimensions` is cut into `2 ** bits` cells of about equally many rows. Every row keeps its
-    columns and gets `curve_index`, `shard`, and `slot`, its gapless place in the shard from 0; these
+    Each of the `dimensions` is cut into `2 ** bits` cells at quantiles of its whole values. Every row keeps
+    its columns and gets `curve_index`, `shard`, and `slot`, its gapless place in the shard from 0; these
     replace any of their names. Null and non-finite values lie in the first cell. Rows of one cell go by
     `doc_id`, null first, and may span shards; repeated rows get a slot each. With fewer rows than shards,
-    or none, some shards stay empty. Texts are carried along and never read.
+    or none, some shards stay empty. Texts of any length are only carried along.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows, restore = set_aside(require_columns(docs, dimensions), "doc_id")
     aside = dict(zip(docs.columns, rows.columns))
-    located, cells = rows, [f"cell_{axis}" for axis in range(len(dimensions))]
-    for name, cell in zip(dimensions, cells):
-        level = _level(rows, aside[name])
+    levels, cells = [_level(rows, aside[name]) for name in dimensions], [f"cell_{at}" for at in range(len(dimensions))]
+    located = rows
+    for cell, level, firsts in zip(cells, levels, _first_levels(rows, levels, bits)):
         # Catalyst would copy a plain column's expression into every step of the loops that read it.
-        located = extend_once(located, f"{cell}_level", level)
-        located = extend_once(located, cell, _cell(f"{cell}_level", _borders(rows, level, bits), bits))
+        located = extend_once(located, f"{cell}_level", level.value)
+        located = extend_once(located, cell, _cell(level._replace(value=f"{cell}_level"), firsts))
     indexed = project(located, *rows.columns, curve_index=hilbert_index(cells, bits))
     placed, total = with_position(indexed, ["curve_index", "doc_id"], "position")
     cut = extend(placed, shard=f"int(position * {shards} DIV {max(total, 1)})")
@@ -103,29 +106,32 @@ def _meets(least: str, greatest: str, low: Any, high: Any) -> Column:
     return reaches_low if high is None else reaches_low & (F.col(ident(least)) <= high)
 
 
-def _level(rows: DataFrame, name: str) -> str:
-    """An expression that rises with a column but can be counted exactly: numbers go onto a fine log scale."""
+def _level(rows: DataFrame, name: str) -> _Level:
     kind = rows.schema[name].dataType
-    if not isinstance(kind, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        return f"left(string({ident(name)}), {LEVEL_CHARACTERS})"
-    value = finite(name) if isinstance(kind, NumericType) else f"unix_seconds(timestamp({ident(name)}))"
-    least, greatest = aggregate(rows, least=f"coalesce(min({value}), 0)", most=f"coalesce(max({value}), 0)").first()
-    share = f"({value} / 2 - {number(least / 2)}) / {number(greatest / 2 - least / 2 or 1)}"
-    return f"floor({LEVELS_PER_DOUBLING} * log2({share} + {number(2.0**-60)}))"
-
-
-def _borders(rows: DataFrame, level: str, bits: int) -> str:
-    """An array of the levels at which the cells after the first begin, at equal shares of all rows."""
-    counted = project(rows, level=level).where("level IS NOT NULL").groupBy("level").count()
-    common = sorted(counted.orderBy(F.desc("count"), F.xxhash64("level")).limit(BORDER_LEVELS).collect())
-    ends = list(accumulate((count for _, count in common), initial=0))
-    middles = [start + count / 2 for start, (_, count) in zip(ends, common)]
-    firsts = (bisect_left(middles, cell * ends[-1] / (1 << bits)) for cell in range(1, 1 << bits))
-    values = [common[at][0] for at in firsts if at < len(common)]
-    return texts(values) if dict(counted.dtypes)["level"] == "string" else array(values, "BIGINT")
-
-
-def _cell(level: str, borders: str, bits: int) -> str:
-    """An expression that counts the `borders` up to a level, by binary search."""
-    steps = array(1 << bit for bit in reversed(range(bits)))
-    return f"aggregate({steps}, 0, (cell, step) -> if({level} >= get({borders}, cell + step - 1), cell + step, cell))"
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return _Level(f"double(unix_micros(timestamp({ident(name)})))", "number")
+    return _Level(finite(name), "number") if isinstance(kind, NumericType) else _Level(f"string({ident(name)})", "text")
+
+
+def _first_levels(rows: DataFrame, levels: Sequence[_Level], bits: int) -> list[dict[int, Any]]:
+    """Per dimension, the value with which each occupied cell begins: exact quantiles of all rows, from one scan.
+
+    A value lies in the cell that holds the middle of its rows.
+    """
+    listed = array(struct(**{"number": "double(NULL)", "text": "string(NULL)", kind: value}) for value, kind in levels)
+    stacked = rows.selectExpr(f"posexplode({listed}) AS (axis, level)")
+    present = stacked.where("level.number IS NOT NULL OR level.text IS NOT NULL").select("axis", "level.*")
+    with scratch_tables(rows.sparkSession) as store:
+        counted = store(aggregate(present, present.columns, n="count(*)"))
+        ranked = with_running_totals(counted, "axis", ["number", "text"], {"reached": "n"})
+        celled = extend(ranked, cell=f"(2 * reached - n) * {1 << bits}L DIV (2 * reached_total)")
+        found = sorted(aggregate(celled, ["axis", "cell"], number="min(number)", text="min(text)").collect())
+    return [{row.cell: row[own.kind] for row in found if row.axis == axis} for axis, own in enumerate(levels)]
+
+
+def _cell(level: _Level, firsts: Mapping[int, Any]) -> str:
+    """An expression that finds the last cell whose first value is not above a level, by binary search."""
+    borders = (texts if level.kind == "text" else numbers)(firsts.values())
+    steps = array(1 << bit for bit in reversed(range(max(len(firsts), 1).bit_length())))
+    passed = f"aggregate({steps}, 0, (at, step) -> if({level.value} >= get({borders}, at + step - 1), at + step, at))"
+    return f"{array([0, *firsts])}[{passed}]"

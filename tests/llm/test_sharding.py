@@ -5,7 +5,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabfit.llm import jobs
 from tabfit.llm.hilbert import hilbert_index
+from tabfit.llm.positions import with_position
 from tabfit.llm.sharding import assign_shards, read_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashes
 
@@ -80,3 +82,35 @@ def test_fewer_rows_than_shards_leave_some_empty(spark, out, count):
     rows = read_shards(spark, out, {}).collect()
     assert len(rows) == count
     assert_even_runs(rows, 16)
+
+
+def test_an_outlier_a_shared_prefix_and_a_long_tail_leave_the_cells_even(spark):
+    columns = {
+        "time": "timestamp_seconds(if(id = 0, 0, 1700000000 + id * 300))",
+        "url": "concat(repeat('x', 500), md5(string(id)))",
+        "tail": "if(id < 9000, id DIV 2, id)",
+    }
+    rows = spark.range(16_384).selectExpr("id AS doc_id", *(f"{value} AS {name}" for name, value in columns.items()))
+    for name in columns:
+        sharded = assign_shards(rows, [name], 16).toPandas()
+        assert sharded["curve_index"].value_counts().tolist() == [64] * 256
+        assert sharded.sort_values(["shard", "slot"]).groupby("shard")[name].max().is_monotonic_increasing
+
+
+def test_ranges_are_balanced_by_bytes_when_the_order_gathers_the_long_rows(spark):
+    rows = spark.range(2000).selectExpr("id", "repeat('x', if(id < 1800, 10, 100000)) AS text")
+    placed, total = with_position(rows, ["id"], "place")
+    sizes = placed.selectExpr("input_file_name() AS file", "length(text) AS size").groupBy("file").sum().collect()
+    assert max(size for _, size in sizes) < 0.3 * 200 * 100_000
+    assert placed.where("id = place AND text IS NOT NULL").count() == total == 2000
+
+
+def test_the_job_equals_ranking_and_sorting_all_documents_in_memory(spark, given_tables):
+    docs = pd.read_parquet(given_tables / "sf0.001" / "documents.parquet")
+    docs["size"] = [len(text.encode()) + 1 for text in docs["text"]]
+    cells = ((docs[["source", "lang", "size"]].rank() - 0.5) * 256 // len(docs)).astype(int)
+    docs["place"] = spark.createDataFrame(cells).selectExpr(hilbert_index([*cells], 8)).toPandas()
+    docs = docs.sort_values(["place", "doc_id"]).assign(shard=np.arange(len(docs)) * 16 // len(docs))
+    expected = zip(docs["doc_id"], docs["shard"], docs.groupby("shard").cumcount())
+    layout = jobs.shard_layout(spark, str(given_tables / "sf0.001"))
+    assert bag(layout.select("doc_id", "shard", "slot")) == Counter(expected)
