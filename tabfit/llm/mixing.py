@@ -14,21 +14,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, extend, extend_once, project
-from tabfit.functions.sql import number, numbers
+from tabfit.functions.sql import array, number, numbers, struct
 from tabfit.llm.columns import set_aside
 from tabfit.llm.positions import with_position
-from tabfit.operators.partitioning import broadcast_if_small
+from tabfit.operators.ordering import with_running_totals
+from tabfit.operators.partitioning import join_lookup
 from tabfit.sources.scratch import Store, scratch_tables, stored
 
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-5
-LANE_ROWS = 512
+LANE_CELLS = 512
+BEAM = 32
 
 # Appends a `weight` to a table that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
 
 _WORD_COUNT = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
-_ONE_COPY = 1 << 30
 _TILT_FOR_NOTHING = -1000
 
 
@@ -58,23 +59,26 @@ def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1, max_copies
     The sources share the budget by weight. None gets more than `max_copies` times its own words; its
     excess goes to the others. Every row, repeated or not, keeps its columns and gets these, which replace
     any of their names: `size` (words between ASCII white space), `source_size`, `target`, its expected
-    copies `rate`, and `copies`, the rate rounded down or up.
+    copies `rate`, and `copies`, the rate rounded down or up so that the source's words come close to its target.
 
     A null source is a source of its own, a null id is allowed, and a null or empty text has size 0 and
     no copies. An empty table gives an empty one. Equal input and `seed` give equal results; rows that tie
-    in source, id and text are interchangeable.
+    in source, id and text are interchangeable. A very long text is taken whole or not at all, and the
+    shorter ones of its source make up for that as far as they can.
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("max_copies must be at least 1, and the budget cannot be negative")
     rows, restore = set_aside(docs, "doc_id", "text", "source")
-    rows = extend_once(rows, "size", _WORD_COUNT)
+    sized = extend_once(rows, "size", _WORD_COUNT)
+    rows = extend(sized, cell="concat_ws(':', size, source)", draw=f"xxhash64(doc_id, text, {seed})")
     with scratch_tables(docs.sparkSession) as store:
-        cells = store(aggregate(rows, ["source", "size"], docs="count(*)"))
-        sums = {"source_docs": "sum(docs)", "source_size": "sum(docs * size)", "squares": "sum(docs * pow(size, 2))"}
+        draws = store(aggregate(rows, ["cell", "source", "size", "draw"], tied="count(*)"))
+        cells = store(aggregate(draws, ["cell", "source", "size"], docs="sum(tied)"))
+        sums = {"source_cells": "count(*)", "source_size": "sum(docs * size)", "squares": "sum(docs * pow(size, 2))"}
         sources = _with_targets(store(weights(aggregate(cells, ["source"], **sums))), budget, max_copies)
-        tilts = stored(_balance(cells, sources, max_copies, store))
-    rated = extend(_by_source(rows, broadcast_if_small(tilts)), rate=_rate(max_copies))
-    return restore(_with_copies(rated, seed), "size", "source_size", "target", "rate", "copies")
+        rated = extend(_by_source(cells, _balance(cells, sources, max_copies, store)), rate=_rate(max_copies))
+        cuts = stored(_cuts(draws, store(_rounded(rated))))
+    return restore(_with_copies(rows, cuts), "size", "source_size", "target", "rate", "copies")
 
 
 def resample(docs: DataFrame, weights: Weights, budget: float = 1, max_copies: int = 2, seed: int = 0) -> DataFrame:
@@ -102,7 +106,7 @@ def _balance(cells: DataFrame, sources: DataFrame, max_copies: int, store: Store
     A step that would leave the range known to hold the solution halves that range instead. The result is
     cut to single precision, so that the order in which partial sums arrived leaves no trace.
     """
-    given = ["source", "source_docs", "source_size", "target"]
+    given = ["source", "source_cells", "source_size", "target"]
     everything, log_ratio = number(math.log(max_copies) + 1), "ln(try_divide(target, source_size))"
     start = f"""CASE WHEN target = 0 THEN {_TILT_FOR_NOTHING}
         WHEN target >= {max_copies} * source_size THEN {everything} ELSE {log_ratio} * source_size / squares END"""
@@ -129,18 +133,59 @@ def _balance(cells: DataFrame, sources: DataFrame, max_copies: int, store: Store
     raise ArithmeticError(f"the sources are not balanced after {MAX_NEWTON_STEPS} steps")
 
 
-def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Round by systematic sampling along the sizes, in lanes that split every source into small parts.
+def _rounded(rated: DataFrame) -> DataFrame:
+    """Give each cell, the documents of one source and size, the whole number of copies that is `taken` of them.
 
-    A lane's words then miss their expectation by less than its longest document. Lanes start at evenly
-    spread offsets, so that their misses cancel.
+    Cells are rounded from the longest down, each making up for the words by which those before it missed. Both
+    directions are tried, and a beam keeps the roundings whose miss the shorter cells can best repair. Lanes
+    bound the length of these sequences.
     """
-    drawn = extend(rated, draw=f"xxhash64(doc_id, text, {seed})", units=f"bigint(rint(rate * {_ONE_COPY}))")
-    laned = extend(drawn, lane=f"pmod(draw, ceil(source_docs / {LANE_ROWS}))")
-    offset = f"bigint((0.5D + lane * {number((math.sqrt(5) - 1) / 2)}) % 1 * {_ONE_COPY})"
-    running = "sum(units) OVER (PARTITION BY source, lane ORDER BY size, draw ROWS UNBOUNDED PRECEDING)"
-    summed = extend(laned, reached=f"{offset} + {running}")
-    return extend(summed, copies=f"int(reached DIV {_ONE_COPY} - (reached - units) DIV {_ONE_COPY})")
+    shorter = "OVER (PARTITION BY source, lane ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    rates = {"expected": "rate", "least": "floor(rate)", "most": "ceil(rate)"}
+    laned = extend(rated, lane=f"pmod(xxhash64(size), ceil(source_cells / {LANE_CELLS}))")
+    laned = extend(laned, **{name: f"nvl(sum(docs * size * {rate}) {shorter}, 0)" for name, rate in rates.items()})
+    listed = "sort_array(collect_list(struct(size, cell, docs, rate, expected, least, most)), false)"
+    lanes = aggregate(laned, ["source", "lane", "source_size", "target"], cells=listed)
+
+    wanted = "(done.missing - own.expected) / greatest(own.size, 1)"
+    allowed = "least(greatest({}({}), own.docs * floor(own.rate)), own.docs * ceil(own.rate))"
+    choices = f"array_distinct({array(allowed.format(direction, wanted) for direction in ('floor', 'ceil'))})"
+    missing = "(done.missing - own.size * copies)"
+    extended = struct(
+        beyond_repair=f"greatest(own.least - {missing}, {missing} - own.most, 0D)",
+        carried=f"abs({missing} - own.expected)",
+        missing=missing,
+        taken="array_append(done.taken, copies)",
+    )
+    step = f"slice(sort_array(flatten(transform(beam, done -> transform({choices}, copies -> {extended})))), 1, {BEAM})"
+    words = "cells[0].expected + cells[0].docs * cells[0].size * cells[0].rate"
+    start = array([struct(beyond_repair="0D", carried="0D", missing=words, taken=array([], "BIGINT"))])
+    lanes = extend_once(lanes, "taken", f"aggregate(cells, {start}, (beam, own) -> {step})[0].taken")
+    spread = lanes.selectExpr("source_size", "target", "inline(arrays_zip(cells, taken))")
+    return spread.select("cells.cell", "source_size", "target", "cells.rate", "cells.docs", "taken")
+
+
+def _cuts(draws: DataFrame, rounded: DataFrame) -> DataFrame:
+    """Per cell: its documents' `base` copies, and the `border` below which a draw gets one more.
+
+    So do `tied_up` of the `tied` rows that have just that draw.
+    """
+    ranked = with_running_totals(draws.select("cell", "draw", "tied"), "cell", ["draw"], {"reached": "tied"})
+    compared = extend(join_lookup(ranked, rounded, "cell"), tied_up="taken % docs - (reached - tied)")
+    at_border = compared.where("tied_up >= 0 AND tied_up < tied")
+    kept = ("cell", "source_size", "target", "rate", "tied", "tied_up")
+    return project(at_border, *kept, base="int(taken DIV docs)", border="draw")
+
+
+def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Texts are not shuffled to meet cuts that measure small; only repeated rows that a cut divides are numbered."""
+    marked, divided = join_lookup(rows, cuts, "cell"), "draw = border AND tied_up > 0"
+    decided = extend(marked, copies="base + int(draw < border)")
+    if cuts.where("tied_up > 0").isEmpty():
+        return decided
+    numbered, _ = with_position(marked.where(divided), ["cell"], "nth")
+    shared_out = extend(numbered, copies="base + int(nth % tied < tied_up)").drop("nth")
+    return decided.where(f"NOT ({divided})").unionByName(shared_out)
 
 
 def _rate(max_copies: int) -> str:

@@ -75,7 +75,7 @@ def test_the_mix_is_the_same_in_other_partitions_and_without_broadcasts(mixed, d
 
 
 def test_a_hot_source_is_rounded_in_many_lanes_and_an_unlisted_one_is_left_out(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "LANE_ROWS", 20)
+    monkeypatch.setattr(mixing, "LANE_CELLS", 1)
     docs = documents(spark, ["a b c", "a b c d e"] * 1000 + ["x"], source=["hot"] * 2000 + ["other"])
     weights = listed_weights(spark.createDataFrame([("hot", 1), ("absent", 9)], "source string, weight int"))
     taken = totals(mix_sources(docs, weights, budget=0.37).collect(), lambda row: row.copies * row.size)
@@ -85,3 +85,29 @@ def test_a_hot_source_is_rounded_in_many_lanes_and_an_unlisted_one_is_left_out(s
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     assert resample(documents(spark, texts), WEIGHTS).count() == 0
+
+
+def test_short_documents_make_up_for_a_long_one_and_repeated_rows_are_shared_out(spark):
+    texts = ["w " * size for size in [5000, *range(20, 300, 7)]] + ["the same row"] * 300
+    docs = documents(spark, texts, source=["long"] * 41 + ["same"] * 300, doc_id=[*range(41), *[99] * 300])
+    weights = listed_weights(spark.createDataFrame([("long", 14_500), ("same", 1200)], "source string, weight int"))
+    rows = mix_sources(docs, weights, budget=15_700 / sum(len(text.split()) for text in texts)).collect()
+    assert totals(rows, lambda row: row.copies * row.size) == pytest.approx({"long": 14_500, "same": 1200}, abs=10)
+
+
+def tilted(sizes, target):
+    """One source's rates, by halving the range of its tilt."""
+    low, high = -50.0, 1.0
+    for _ in range(100):
+        rates = [math.exp(min((low + high) / 2 * size, math.log(2))) * (size > 0) for size in sizes]
+        too_few = sum(rate * size for rate, size in zip(rates, sizes)) < target
+        low, high = ((low + high) / 2, high) if too_few else (low, (low + high) / 2)
+    return rates
+
+
+def smallest_miss(sizes, rates, target):
+    """How near to the target any rounding of the rates can come, by listing every total that one can reach."""
+    reached = {0}
+    for size, rate in zip(sizes, rates):
+        reached = {total + size * copies for total in reached for copies in (math.floor(rate), math.ceil(rate))}
+    return min(abs(total - target) for total in reached)
