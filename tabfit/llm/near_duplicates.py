@@ -1,23 +1,26 @@
 """Groups of near copies by MinHash banding, with every link confirmed on the full shingle sets.
 
-No candidate pair is ever a row. Documents with equal sets shrink to one representative. The buckets
-that have the same smallest member, their hub, form one neighbourhood, which a task turns into a
-spanning forest. A neighbourhood too large for one task is linked in random blocks first. That joins
-nearly all of a large group of near copies, and what it leaves apart is then settled exactly.
+No candidate pair is ever a row. Documents with equal sets shrink to one node. The buckets that have the same
+smallest node, their hub, form one neighbourhood, which a task turns into a spanning forest. A neighbourhood
+too large for one task is linked in random blocks first. What that leaves apart is regrouped by its rarest
+shingles, which loses no link, and contracted further until the rest is cheap to settle exactly.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, extend, project
-from tabfit.llm.columns import set_aside
+from tabfit.llm.columns import ROW_KEY, set_aside
 from tabfit.llm.components import connected_components
 from tabfit.llm.minhash import MinHash, spanning_links
 from tabfit.llm.texts import map_texts
-from tabfit.operators.partitioning import broadcast_if_small
+from tabfit.operators.partitioning import broadcast_if_small, join_lookup
 from tabfit.sources.scratch import Store, scratch_tables, stored
 
 BLOCK_DOCS = 192
@@ -27,8 +30,11 @@ SHINGLES_PER_DOC = 2048
 RANDOM_TRIES = 2
 # The exact step copies every block once for each that it meets, so its blocks are this many times larger.
 EXACT_BLOCK_FACTOR = 4
+# It starts once it makes no more copies per block than this, or when contracting saves less than this share of them.
+CHEAP_COPIES, MIN_SAVING = 2, 0.05
 
 _LOAD = f"1 + n_shingles DIV {SHINGLES_PER_DOC}"
+_MIXED = "min(label) < max(label)"
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -37,60 +43,70 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_d
     The component is the smallest id that a document reaches through links, and that document is kept.
     Words lie between ASCII white space, with A to Z lower-cased, and whole texts count. A similarity
     equal to the threshold links. A text without words, null included, links with nothing. Neither does a
-    row without an id, which has a null component and is kept. Repeated rows get equal results. Columns
-    other than the integer `doc_id` and `text` are ignored, and an empty table gives an empty one.
+    row without an id, which has a null component and is kept. Repeated rows get equal results, whereas
+    different texts under one id each have their own links. Ids may be numbers or text. Other columns are
+    ignored, and an empty table gives an empty one.
     """
-    docs = project(docs, "text", doc_id="bigint(doc_id)")
-    with scratch_tables(docs.sparkSession) as store:
-        sketches = store(_sketches(docs, minhash))
-        linkable = "doc_id IS NOT NULL AND n_shingles > 0"
-        firsts = {"doc_id": "min(doc_id)", "n_shingles": "first(n_shingles)", "bands": "first(bands)"}
-        distinct = store(aggregate(sketches.where(linkable), ["fingerprint"], **firsts))
-        parents = _Linker(docs, _neighbourhoods(distinct, store), minhash, block_docs, store).components()
-
-        classes = _labelled(distinct, parents).select("fingerprint", "label")
-        labelled = sketches.where(linkable).join(classes, "fingerprint")
-        rows = labelled.unionByName(extend(sketches.where(f"NOT ({linkable})"), label="doc_id"))
-        return stored(project(rows, "doc_id", "n_shingles", component_id="label", kept="doc_id <=> label"))
+    led = _with_leaders(docs, minhash, block_docs)
+    return project(led, "doc_id", "n_shingles", component_id="leader.doc_id", kept="doc_id <=> leader.doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns unchanged.
+    """Keep one document with the smallest id of each group, with all its columns unchanged.
 
     Of rows that repeat a kept id and text, one stays. Rows without an id all stay, and so do texts without words.
     """
     rows, restore = set_aside(docs, "doc_id", "text")
-    groups = near_duplicate_groups(rows, minhash).where("doc_id IS NOT NULL")
-    verdicts = aggregate(groups, ["doc_id"], kept="bool_or(kept)", rows="count(*)")
-    affected = stored(verdicts.where("NOT kept OR rows > 1"))
-    remaining = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
-    repeated = affected.where("kept").select("doc_id")
-    if repeated.count():
-        once = rows.join(broadcast_if_small(repeated), "doc_id", "semi").dropDuplicates(["doc_id", "text"])
-        remaining = remaining.unionByName(once)
+    led = _with_leaders(rows, minhash, BLOCK_DOCS).where("doc_id IS NOT NULL")
+    verdicts = aggregate(led, ["row_key"], kept="bool_or(row_key = leader.row_key)", rows="count(*)")
+    affected, rows = stored(verdicts.where("NOT kept OR rows > 1")), extend(rows, row_key=ROW_KEY)
+    remaining = join_lookup(rows, affected.select("row_key"), "row_key", "anti")
+    repeated = affected.where("kept").select("row_key")
+    if not repeated.isEmpty():
+        remaining = remaining.unionByName(join_lookup(rows, repeated, "row_key", "semi").dropDuplicates(["row_key"]))
     return restore(remaining)
 
 
+def _with_leaders(docs: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
+    """Each row's `doc_id`, `row_key` and `n_shingles`, and as its `leader` the least id and key of its group."""
+    docs, own = project(docs, "doc_id", "text", row_key=ROW_KEY), "struct(doc_id, row_key)"
+    with scratch_tables(docs.sparkSession) as store:
+        sketches = store(_sketches(docs, minhash))
+        linkable = "doc_id IS NOT NULL AND n_shingles > 0"
+        firsts = {"first": f"min({own})", "n_shingles": "first(n_shingles)", "bands": "first(bands)"}
+        distinct = aggregate(sketches.where(linkable), ["fingerprint"], **firsts)
+        nodes = store(extend(distinct, node="monotonically_increasing_id()"))
+        parents = _Linker(docs, nodes, minhash, block_docs, store).components()
+
+        roots = project(parents, node="parent", parent="parent").distinct()
+        linked = store(nodes.select("node", "fingerprint", "first").join(parents.unionByName(roots), "node"))
+        leaders = join_lookup(linked, store(aggregate(linked, ["parent"], leader="min(first)")), "parent")
+        both = leaders.select("fingerprint", "leader").union(nodes.select("fingerprint", "first"))
+        classes = store(aggregate(both, ["fingerprint"], leader="min(leader)"))
+        rows = join_lookup(sketches.where(linkable), classes, "fingerprint")
+        rows = rows.unionByName(extend(sketches.where(f"NOT ({linkable})"), leader=own))
+        return stored(rows.select("doc_id", "row_key", "n_shingles", "leader"))
+
+
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(texts: pa.Array) -> tuple:
         sets = minhash.shingle_sets(texts)
         keys = minhash.band_keys(minhash.signatures(sets))
         return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(keys)
 
-    return map_texts(docs, sketch, "n_shingles bigint, fingerprint binary, bands array<bigint>", ["doc_id"])
+    return map_texts(docs, sketch, "n_shingles bigint, fingerprint binary, bands array<bigint>", ["doc_id", "row_key"])
 
 
-def _neighbourhoods(distinct: DataFrame, store: Store) -> DataFrame:
-    """Each document, once for every `hub` of a bucket that it shares with another document."""
-    banded = project(distinct, "doc_id", "n_shingles", bucket="explode(bands)")
-    buckets = store(aggregate(banded, ["bucket"], hub="min(doc_id)", size="count(*)").where("size > 1").drop("size"))
-    return store(banded.join(broadcast_if_small(buckets), "bucket").select("hub", "doc_id", "n_shingles").distinct())
+def _neighbourhoods(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each node, once for every `hub` of a bucket that it shares with another node."""
+    banded = project(nodes, "node", "n_shingles", bucket="explode(bands)")
+    buckets = store(aggregate(banded, ["bucket"], hub="min(node)", size="count(*)").where("size > 1").drop("size"))
+    return store(join_lookup(banded, buckets, "bucket").select("hub", "node", "n_shingles").distinct())
 
 
 def _labelled(rows: DataFrame, parents: DataFrame) -> DataFrame:
-    """Append `label`, the smallest id that each document is known to reach."""
-    joined = rows.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return project(joined, *rows.columns, label="coalesce(parent, doc_id)")
+    """Set `label` to the smallest node that each one is known to reach."""
+    return extend(rows.join(parents, "node", "left"), label="coalesce(parent, node)").drop("parent")
 
 
 class _Linker:
@@ -99,92 +115,111 @@ class _Linker:
     Aggregates are stored before they are joined back, which lets adaptive execution split their hot keys.
     """
 
-    def __init__(self, docs: DataFrame, members: DataFrame, minhash: MinHash, block_docs: int, store: Store) -> None:
-        self._members, self._minhash, self._block_docs, self._store = members, minhash, block_docs, store
+    def __init__(self, docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_docs: int, store: Store) -> None:
+        self._minhash, self._block_docs, self._store = minhash, block_docs, store
+        self._members = _neighbourhoods(nodes, store)
 
         def describe(texts: pa.Array) -> tuple:
             sets = minhash.shingle_sets(texts)
             return sets, [signature.tobytes() for signature in minhash.signatures(sets)]
 
-        wanted = broadcast_if_small(store(members.select("doc_id").distinct()))
-        texts = docs.join(wanted, "doc_id", "semi").distinct()
-        self._sets = store(map_texts(texts, describe, "shingles array<bigint>, signature binary", ["doc_id"]))
+        wanted = store(nodes.select("node", "first.row_key").join(self._members, "node", "semi"))
+        texts = join_lookup(docs, wanted, "row_key").select("node", "text").distinct()
+        self._sets = store(map_texts(texts, describe, "shingles array<bigint>, signature binary", ["node"]))
 
     def components(self) -> DataFrame:
         sizes = aggregate(self._members, ["hub"], blocks=f"ceil(sum({_LOAD}) / {self._block_docs})")
         crowded = self._store(self._members.join(self._store(sizes.where("blocks > 1")), "hub"))
         # A large group of near copies also falls into many small neighbourhoods, which can wait with it.
-        waiting = self._store(project(crowded, hub="doc_id").distinct())
-        whole = project(self._members.join(waiting, "hub", "anti"), "hub", "doc_id", tile="0L")
-        turns = extend(crowded, turn="row_number() OVER (PARTITION BY doc_id ORDER BY blocks DESC, hub)")
-        blocks = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, doc_id), blocks)))"
-        tried = project(turns.where(f"turn <= {RANDOM_TRIES}"), "hub", "doc_id", tile=f"explode({blocks})")
+        waiting = self._store(project(crowded, hub="node").distinct())
+        whole = project(self._members.join(waiting, "hub", "anti"), "hub", "node", tile="0L")
+        turns = extend(crowded, turn="row_number() OVER (PARTITION BY node ORDER BY blocks DESC, hub)")
+        blocks = "if(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, node), blocks)))"
+        tried = project(turns.where(f"turn <= {RANDOM_TRIES}"), "hub", "node", tile=f"explode({blocks})")
         dealt = self._with_sets(whole.unionByName(tried))
-        links = self._links(extend(dealt, label="doc_id", side="0", reach="bigint(size(shingles))"))
+        links = self._links(extend(dealt, label="node", side="0", reach="bigint(size(shingles))"))
         parents = connected_components(links, self._store)
-        if not waiting.count():
+        if waiting.isEmpty():
             return parents
 
-        unsettled = self._unsettled(_labelled(self._members.join(waiting, "hub", "semi"), parents))
-        further = self._store(self._links(self._with_sets(self._tiles(self._pooled(unsettled)))))
-        return connected_components(parents.unionByName(further), self._store) if further.count() else parents
+        members = self._store(_labelled(self._members.join(waiting, "hub", "semi"), parents))
+        mixed = self._store(aggregate(members, ["hub"], mixed=_MIXED).where("mixed"))
+        return self._settled(self._by_rare_shingles(members.join(mixed, "hub", "semi")), parents)
 
-    def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members that could still link with another component, with the bound `reach` on that overlap.
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Regroup the members by prefix filtering (Xiao et al., 2008), with a bound `reach` on their overlaps.
 
-        Only shingles that occur in two components can be part of it. That rules out the documents that
-        met because of a passage which they share with many others. Then the overlap must also suffice for the
-        smallest set left in the neighbourhood, which rules out the copies that were edited too much.
+        Only shingles that occur in two components can link them. Two sets meet under the rarest that they
+        share, and overlap at most in those that follow it. So a set needs to be found only under its few rarest
+        shingles, and not under the template or the passage that made it a candidate.
         """
-        members = self._store(self._spanning_components(members, "hub"))
-        docs = self._with_sets(members.select("doc_id", "label").distinct())
-        shared = self._spanning_components(project(docs, "doc_id", "label", shingle="explode(shingles)"), "shingle")
-        bounded = members.join(aggregate(shared, ["doc_id"], reach="count(*)"), "doc_id")
-        enough = f"100 * reach >= {self._minhash.min_percent} * (n_shingles + {{}})"
-        bounded = self._store(bounded.where(enough.format(0)))
-        smallest = self._store(aggregate(bounded, ["hub"], smallest="min(n_shingles)"))
-        return self._store(bounded.join(smallest, "hub").where(enough.format("smallest - reach")).drop("smallest"))
-
-    def _spanning_components(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key also occurs under another label."""
-        keys = aggregate(rows, [key], mixed="min(label) < max(label)").where("mixed").select(key)
-        return rows.join(broadcast_if_small(self._store(keys)), key, "semi")
-
-    def _pooled(self, members: DataFrame) -> DataFrame:
-        """Merge the neighbourhoods that have the same largest component, so that it is copied only once."""
-        pools = self._store(self._layouts(members).select("hub", "largest"))
-        return self._store(extend(members.join(pools, "hub"), hub="largest").drop("largest").distinct())
+        docs = self._with_sets(members.select("node", "label", "n_shingles").distinct())
+        held = project(docs, "node", "label", "n_shingles", shingle="explode(shingles)")
+        counts = self._store(aggregate(held, ["shingle"], holders="count(*)", mixed=_MIXED).where("mixed"))
+        reach = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
+        enough = f"100L * reach >= {self._minhash.min_percent} * (n_shingles + {{}} - reach)"
+        ranked = project(join_lookup(held, counts, "shingle"), *held.columns, reach=reach)
+        prefixes = self._store(ranked.where(enough.format("reach")))
+
+        smallest = aggregate(prefixes.where(enough.format("n_shingles")), ["shingle"], smallest="min(n_shingles)")
+        meeting = join_lookup(prefixes, self._store(smallest), "shingle").where(enough.format("smallest"))
+        hubs = self._store(aggregate(meeting, ["shingle"], hub="min(node)", mixed=_MIXED).where("mixed"))
+        regrouped = join_lookup(meeting, hubs, "shingle")
+        return self._store(aggregate(regrouped, ["hub", "node", "label", "n_shingles"], reach="bigint(max(reach))"))
+
+    def _settled(self, members: DataFrame, parents: DataFrame) -> DataFrame:
+        """Link within random blocks and contract for as long as that pays, and then between all blocks."""
+        copies = math.inf
+        for attempt in count():
+            layouts = self._store(self._layouts(members))
+            costs = aggregate(layouts, copies="sum(minor * (minor + 2 * major))", blocks="sum(minor + major)")
+            before, (copies, blocks) = copies, costs.first()
+            if not blocks:
+                return parents
+            exact = copies <= CHEAP_COPIES * blocks or copies > (1 - MIN_SAVING) * before
+            laid_out = extend(members.join(layouts, "hub"), draw=f"xxhash64(node, hub, {attempt})")
+            at_random = extend(laid_out, tile="pmod(draw, minor + major)", side="0")
+            tiles = (_pairs_of_blocks(laid_out) if exact else at_random).select(*members.columns, "tile", "side")
+            links = self._store(self._links(self._with_sets(tiles)))
+            if not links.isEmpty():
+                parents = connected_components(parents.unionByName(links), self._store)
+            if exact:
+                return parents
+            members = self._store(_labelled(laid_out.where("major > 0").select(members.columns), parents))
 
     def _layouts(self, members: DataFrame) -> DataFrame:
-        """Per hub with several components: the `largest`, its number of `major` blocks, and the others' `minor`."""
+        """Per hub with several components: the `largest`, its number of `major` blocks, and the others' `minor`.
+
+        A neighbourhood that fits into one block is all minor.
+        """
         size = self._block_docs * EXACT_BLOCK_FACTOR
         return aggregate(
             aggregate(members, ["hub", "label"], load=f"sum({_LOAD})"),
             ["hub"],
-            largest="max(struct(load, label)).label",
-            major=f"ceil(max(load) / {size})",
+            largest=f"if(sum(load) > {size}, max(struct(load, label)).label, NULL)",
+            major=f"if(sum(load) > {size}, ceil(max(load) / {size}), 0)",
             minor=f"ceil((sum(load) - max(load)) / {size})",
         ).where("minor > 0")
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Copy the members into pairs of blocks, so that any two of different components meet in one `tile`.
-
-        A neighbourhood's largest component has blocks of its own, which need not meet each other.
-        """
-        draw = "xxhash64(doc_id, hub)"
-        paired = extend(
-            members.join(self._store(self._layouts(members)), "hub"),
-            own=f"if(label = largest, minor + pmod({draw}, major), pmod({draw}, minor))",
-            other="explode(sequence(0, if(label = largest, minor, minor + major) - 1))",
-        )
-        tile = "least(own, other) * (minor + major) + greatest(own, other)"
-        return project(paired, "hub", "doc_id", "label", "reach", tile=tile, side="int(sign(own - other))")
-
     def _with_sets(self, members: DataFrame) -> DataFrame:
         """Append each member's set and signature. The sets weigh far more than the members, so they move last."""
-        return self._sets.join(broadcast_if_small(self._store(members)), "doc_id")
+        return self._sets.join(broadcast_if_small(self._store(members)), "node")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         limits = self._minhash.min_percent, self._minhash.min_agreement()
         grouped = tiles.groupBy("hub", "tile")
         return grouped.applyInArrow(lambda tile: spanning_links(tile, *limits), "node bigint, parent bigint")
+
+
+def _pairs_of_blocks(laid_out: DataFrame) -> DataFrame:
+    """Copy the members into pairs of blocks, so that any two of different components meet in one `tile`.
+
+    A neighbourhood's largest component has blocks of its own, which need not meet each other.
+    """
+    paired = extend(
+        laid_out,
+        own="if(label = largest, minor + pmod(draw, major), pmod(draw, minor))",
+        other="explode(sequence(0, if(label = largest, minor, minor + major) - 1))",
+    )
+    tile = "least(own, other) * (minor + major) + greatest(own, other)"
+    return extend(paired, tile=tile, side="int(sign(own - other))")

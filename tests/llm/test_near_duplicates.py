@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabfit.llm import near_duplicates
 from tabfit.llm.components import connected_components
 from tabfit.llm.minhash import MinHash
 from tabfit.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -59,6 +60,32 @@ def test_one_row_of_each_group_stays_and_rows_without_id_or_words_are_left_alone
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_text_ids_work_and_an_unrelated_text_under_the_id_of_a_copy_stays(spark):
+    rows = [("a", prose(0, 200)), ("b", edited(prose(0, 200), 0, 1)), ("b", prose(1, 200)), ("c", prose(1, 200))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id string, text string").coalesce(1))
+    assert by_id(kept) == [rows[0], rows[2]]
+
+
+def form_letters(count, values):
+    """One letter with five fields, each filled from so many values. Two letters link if two of their fields agree."""
+    rng, letter = random.Random(0), " ".join("{}" if at % 40 == 20 else f"word{at}" for at in range(200))
+    return [letter.format(*rng.choices(range(values), k=5)) for _ in range(count)]
+
+
+def test_form_letters_equal_all_pairs_and_their_sets_move_in_proportion_to_their_number(spark, monkeypatch):
+    def watched(self, tiles):
+        moved[-1] += tiles.count()
+        return links(self, tiles)
+
+    moved, links = [], near_duplicates._Linker._links
+    monkeypatch.setattr(near_duplicates._Linker, "_links", watched)
+    for letters in (form_letters(2400, 40), form_letters(600, 40)):
+        moved.append(0)
+        groups = near_duplicate_groups(documents(spark, letters), block_docs=24)
+    assert list(map(tuple, by_id(groups))) == compared_in_pairs(letters)
+    assert moved[0] < 5 * moved[1]
+
+
 def test_signatures_agree_about_as_often_as_the_sets_overlap():
     minhash, text = MinHash(bands=400), prose(0, 3000)
     one, other = sets = minhash.shingle_sets(pa.array([text, edited(text, 0, 100)]))
