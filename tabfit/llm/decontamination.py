@@ -1,28 +1,32 @@
 """Finding benchmark passages in a corpus, with one FM-index per shard of training text.
 
 A shard is a few megabytes of whole documents, indexed by the task that reads them, so searching
-shuffles nothing. The benchmark travels to the tasks in blocks of measured size. If there are several,
-the hits of the earlier ones are joined to the texts for the last search, which merges them all.
+shuffles nothing. The benchmark is prepared in blocks of measured size. A single block travels with the
+tasks; several are stored in the shared folder, from which they stream past each shard's index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.sql import number
 from tabfit.llm.columns import set_aside
 from tabfit.llm.fm_index import FMIndex
+from tabfit.llm.storage import located
 from tabfit.llm.texts import SLICE_BYTES, map_texts, replace_spans
 from tabfit.llm.tokens import ALPHANUMERIC, Tokens, continuation_bytes, expand_ranges, lists, merged_ranges, tokenise
-from tabfit.operators.partitioning import join_lookup
-from tabfit.sources.scratch import scratch_tables, stored
+from tabfit.sources.scratch import stored
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
@@ -32,36 +36,54 @@ _FOUND = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>"
 _SEPARATOR, _FIRST_WORD = 1, 2
 
 
-class Phrases:
-    """The different windows of a block of benchmark items, and which items hold each."""
+class Phrases(NamedTuple):
+    """The different windows of a block of benchmark items, and which items hold each.
 
-    def __init__(self, items: pa.Table, window_words: int) -> None:
+    Window `i` is the `lengths[i]` of the `codes` from `starts[i]` on, and is held by the items at the `holders`
+    from `first_holders[i]` up to the next.
+    """
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    first_holders: np.ndarray
+    item_ids: list[str | None]
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> Phrases:
         words = tokenise(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
         widths = np.minimum(words.counts(), window_words)
         owners, starts = expand_ranges(words.firsts[:-1], words.firsts[1:] - np.maximum(widths - 1, 0))
         steps = np.arange(window_words)
         codes = np.pad(words.codes, (0, window_words))[starts[:, None] + steps]
-        self.codes, phrase = np.unique(np.where(steps < widths[owners, None], codes, -1), axis=0, return_inverse=True)
-        self.lengths = (self.codes >= 0).sum(axis=1)
-        self.vocabulary = words.vocabulary
-        self.item_ids = items["item_id"].to_pylist()
-        self._holders = owners[np.argsort(phrase)]
-        self._first_holders = np.searchsorted(np.sort(phrase), np.arange(len(self.codes) + 1))
-
-    def in_symbols_of(self, words: Tokens) -> np.ndarray:
-        """The phrases in a shard's symbols, with 0 for the words that the shard lacks."""
-        codes = pc.index_in(self.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy()
-        return codes[self.codes] + _FIRST_WORD
+        _, first, phrase = np.unique(np.where(steps < widths[owners, None], codes, -1), True, True, axis=0)
+        first_holders = np.searchsorted(np.sort(phrase), np.arange(len(first) + 1))
+        arrays = starts[first], widths[owners[first]], owners[np.argsort(phrase)], first_holders
+        return cls(words.vocabulary, words.codes, *map(np.int32, arrays), items["item_id"].to_pylist())
+
+    def find(self, index: FMIndex, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The window and the position of every occurrence in a shard. Windows with a word that it lacks are skipped."""
+        symbols = pc.index_in(self.vocabulary, words.vocabulary).fill_null(-1).to_numpy()[self.codes]
+        lacking = np.append(0, np.cumsum(symbols < 0))
+        tried = np.flatnonzero(lacking[self.starts + self.lengths] == lacking[self.starts])
+        spelled = symbols.take(self.starts[tried, None] + np.arange(self.lengths.max(initial=0)), mode="clip")
+        found, positions = index.find(spelled + _FIRST_WORD, self.lengths[tried])
+        return tried[found], positions
 
     def items(self, docs: np.ndarray, phrases: np.ndarray) -> Iterator[tuple[int, str | None]]:
         """Each document and item id, given the document and phrase of every occurrence."""
-        docs, phrases = np.divmod(np.unique(docs * len(self.codes) + phrases), len(self.codes))
-        pairs, holders = expand_ranges(self._first_holders[phrases], self._first_holders[phrases + 1])
+        docs, phrases = np.divmod(np.unique(docs * len(self.starts) + phrases), len(self.starts))
+        pairs, holders = expand_ranges(self.first_holders[phrases], self.first_holders[phrases + 1])
         count = len(self.item_ids)
-        for key in np.unique(docs[pairs] * count + self._holders[holders]).tolist():
+        for key in np.unique(docs[pairs] * count + self.holders[holders]).tolist():
             yield key // count, self.item_ids[key % count]
 
 
+Blocks = Callable[[], Iterable[Phrases]]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -81,23 +103,12 @@ def find_contamination(
     - `item_ids`, the `item_id`s of the items found, as sorted texts.
 
     Items without words are ignored, repeated ones count once, and one without an id hits words but is
-    not listed. With an empty benchmark nothing is hit. Texts of any length are searched whole. The
-    corpus is read once per block of the benchmark, which is `block_bytes` and at most one more item.
+    not listed. With an empty benchmark nothing is hit, and an empty corpus gives an empty table. Texts of any
+    length are searched whole. The corpus is read and indexed once. A block is `block_bytes` of the benchmark
+    and at most one more item; every shard meets every block, so many blocks call for larger shards.
     """
-    rows, restore = set_aside(docs, "text")
-    carried = [aside for aside, name in zip(rows.columns, docs.columns) if keep is None or name in keep]
-    rows = project(rows, *dict.fromkeys([*carried, "text"]))
-    rows = extend(rows, spans=f"CAST(array() AS {_SPANS})", item_ids="CAST(array() AS array<string>)")
-    *earlier, last = _blocks(benchmark, block_bytes)
-
-    def searched(rows: DataFrame, block: DataFrame, keep: Sequence[str]) -> DataFrame:
-        search = partial(_search_shard, Phrases(block.toArrow(), window_words))
-        return map_texts(rows, search, _FOUND, keep, ["spans", "item_ids"], shard_bytes)
-
-    if earlier:
-        digested = extend(rows, digest="unhex(sha2(coalesce(string(text), ''), 256))")
-        rows = _with_hits(digested, (searched(digested, block, ["digest"]) for block in earlier))
-    return restore(searched(rows, last, carried), "n_words", "n_hit", "spans", "item_ids")
+    search = partial(_search_shard, _blocks(benchmark, window_words, block_bytes))
+    return map_texts(docs, search, _FOUND, keep, slice_bytes=shard_bytes)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0) -> DataFrame:
@@ -111,8 +122,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
     return restore(replace_spans(kept) if max_hit_share else kept)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """Deal the items into ever more blocks until each is small enough."""
+def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Blocks:
+    """Deal the items into ever more blocks until each is small enough. Gives what reads them inside a task."""
     items = project(benchmark, item_id="string(item_id)", text="coalesce(text, '')").distinct()
     size, count = "octet_length(concat_ws(' ', item_id, text)) + 16", 1
     while True:
@@ -120,40 +131,36 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
         sizes = aggregate(dealt, ["block"], size=f"sum({size}) - max({size})")
         largest = aggregate(sizes, largest="coalesce(max(size), 0)").first()["largest"]
         if largest <= block_bytes:
-            return [dealt.where(f"block = {block}") for block in range(count)]
+            break
         count = count * largest // block_bytes + 1
+    if count == 1:
+        return partial(iter, [Phrases.of(items.toArrow(), window_words)])
 
+    def prepare(block: pa.Table) -> pa.Table:
+        return pa.table({"phrases": [pickle.dumps(tuple(Phrases.of(block, window_words)))]})
 
-def _with_hits(rows: DataFrame, searches: Iterable[DataFrame]) -> DataFrame:
-    """Give each row the `spans` and `item_ids` that any of the searches found for its `digest`.
+    return partial(_read_blocks, stored(dealt.groupBy("block").applyInArrow(prepare, "phrases binary")).inputFiles())
 
-    Only hits are stored, once per different text and search, so copies of a text add nothing to its lists.
-    """
-    found = ("spans", "item_ids")
-    with scratch_tables(rows.sparkSession) as store:
-        hits = [store(search.where("n_hit > 0").select("digest", *found).distinct()) for search in searches]
-        gathered = {name: f"flatten(collect_list({name}))" for name in found}
-        by_text = stored(aggregate(reduce(DataFrame.union, hits), ["digest"], **gathered))
-    joined = join_lookup(rows.drop(*found), by_text, "digest", "left")
-    return extend(joined, **{name: f"coalesce({name}, array())" for name in found})
 
+def _read_blocks(uris: Sequence[str]) -> Iterator[Phrases]:
+    for files, path in map(located, map(unquote, uris)):
+        with pq.ParquetFile(path, filesystem=files) as table:
+            for block in table.iter_batches(batch_size=1, use_threads=False):
+                yield Phrases(*pickle.loads(block["phrases"][0].as_buffer()))
 
-def _search_shard(phrases: Phrases, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> tuple:
-    """Index one shard, search it for the phrases, and merge the hits into those of earlier blocks."""
+
+def _search_shard(blocks: Blocks, texts: pa.Array) -> tuple:
+    """Index one shard, search it for the phrases of every block, and merge the hits."""
     words = tokenise(texts, ALPHANUMERIC, lower=True)
     index = FMIndex(np.insert(words.codes + _FIRST_WORD, words.firsts[1:], _SEPARATOR))
-    found, starts = index.find(phrases.in_symbols_of(words), phrases.lengths)
     origins = words.firsts + np.arange(len(texts) + 1)
 
-    known = item_ids.to_pylist()
-    for doc, item_id in phrases.items(np.searchsorted(origins, starts, "right") - 1, found):
-        known[doc].append(item_id)
-
-    earlier, shift = spans.flatten(), np.repeat(origins[:-1], pc.list_value_length(spans).to_numpy())
-    starts, ends = merged_ranges(
-        np.concatenate([starts, earlier.field("first_word").to_numpy() + shift]),
-        np.concatenate([starts + phrases.lengths[found], earlier.field("end_word").to_numpy() + shift]),
-    )
+    (starts, ends), known = np.zeros((2, 0), np.int64), [[] for _ in range(len(texts))]
+    for phrases in blocks():
+        found, positions = phrases.find(index, words)
+        for doc, item_id in phrases.items(np.searchsorted(origins, positions, "right") - 1, found):
+            known[doc].append(item_id)
+        starts, ends = merged_ranges(np.append(starts, positions), np.append(ends, positions + phrases.lengths[found]))
     docs = np.searchsorted(origins, starts, "right") - 1
     hit = np.bincount(docs, ends - starts, len(texts)).astype(np.int64)
     merged = lists(_spans(words, docs, starts - docs, ends - docs), docs, len(texts))

@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from tabfit.llm.decontamination import decontaminate, find_contamination
 from tabfit.llm.fm_index import FMIndex, WaveletTree, suffix_array
-from tabfit.operators import partitioning
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, with_clashes
 
 SYMBOLS = st.lists(st.integers(1, 3), max_size=200)
@@ -25,10 +24,10 @@ def words(text):
     return [word.encode().lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
 
 
-def scanned(text):
+def scanned(text, items=ITEMS):
     """The number of words, the places of the hit ones and the items found, by trying every window everywhere."""
     own, hit, found = words(text), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in items:
         width = min(len(words(item)), 10)
         windows = {tuple(words(item)[at : at + width]) for at in range(len(words(item)) - width + 1)} - {()}
         for at in range(len(own)):
@@ -81,20 +80,19 @@ def test_hits_equal_a_plain_scan_however_corpus_and_benchmark_are_divided(spark,
     assert [len(row.spans) for row in rows[-7:]] == [1, 0, 0, 1, 1, 1, 1]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
-def test_hits_of_earlier_blocks_reach_every_copy_and_the_texts_are_not_rewritten(
-    spark, monkeypatch, out, broadcast_bytes
-):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(partitioning, "ROWS_PER_SALT", 5)
-    texts = [*ODD_TEXTS, *[f"{ITEM} short one {OTHER}"] * 12]
-    with_clashes(documents(spark, texts, doc_id=[None, 1] * 10), "digest", "_salt").write.parquet(out)
-    docs = spark.read.parquet(out)
-    divided = find_contamination(docs, benchmark(spark), block_bytes=100)
+def test_a_benchmark_of_several_blocks_reaches_every_copy_in_one_scan_of_the_corpus(spark):
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    texts, seen = [*ODD_TEXTS, *[f"{ITEM} short one {OTHER}"] * 12], spark.sparkContext.accumulator(0)
+    docs = with_clashes(documents(spark, texts, doc_id=[None, 1] * 10), "digest", "_salt").drop("odd.name")
+    divided = find_contamination(docs.mapInArrow(count, docs.schema), benchmark(spark), block_bytes=100)
     assert bag(divided.selectExpr("to_json(struct(*))")) == bag(
         find_contamination(docs, benchmark(spark)).selectExpr("to_json(struct(*))")
     )
-    assert set(docs.inputFiles()) < set(divided.inputFiles())
+    assert seen.value == len(texts)
 
 
 def test_clean_rows_stay_as_they_are_and_hits_are_dropped_or_cut(spark):
