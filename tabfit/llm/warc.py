@@ -15,24 +15,23 @@ import json
 import posixpath
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.sql import text
+from tabfit.llm.storage import located
 from tabfit.llm.warc_records import BLANK_LINE, PIECE_BYTES, copy_as_members, read_header
-from tabfit.operators.partitioning import broadcast_if_small
+from tabfit.operators.partitioning import join_lookup
 from tabfit.sources.files import qualified
 from tabfit.sources.outputs import OutputFolder
 from tabfit.sources.scratch import scratch_folder, scratch_tables
@@ -61,31 +60,43 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captu
     others are `revisit`s of it, without the payload. A record's id is `<urn:page:ID>`. Null html is an
     empty payload, a null url is `about:blank`, and control characters in a url become `%20`. A null id
     is the smallest, and is written as nothing. Repeated rows give equal records; other columns are ignored.
+    A page of any length is one whole record.
     """
     hashed = extend(project(pages, "page_id", "url", payload="coalesce(html, '')"), digest="sha1(payload)")
     large = hashed.where(f"octet_length(payload) >= {min_revisit_bytes}")
     counted = aggregate(large, ["digest"], original="max(page_id)", copies="count(*)")
     with scratch_tables(pages.sparkSession) as store:
-        originals = broadcast_if_small(store(counted.where("copies > 1").drop("copies")))
-        typed = extend(hashed.join(originals, "digest", "left"), revisit="NOT coalesce(original, page_id) <=> page_id")
+        joined = join_lookup(hashed, store(counted.where("copies > 1").drop("copies")), "digest", "left")
+        typed = extend(joined, revisit="NOT coalesce(original, page_id) <=> page_id")
         options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": BLANK_LINE.decode()}
         _records(typed, captured or datetime.now(UTC)).write.options(**options).text(folder)
 
 
-def normalise_archives(spark: SparkSession, source: str, folder: str, level: int = COMPRESSION_LEVEL) -> DataFrame:
+def name_by_path(source: str) -> str:
+    """A file's own name, made unique by a digest of its whole path."""
+    return f"{posixpath.basename(source).partition('.')[0]}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def normalise_archives(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    level: int = COMPRESSION_LEVEL,
+    name: Callable[[str], str] = name_by_path,
+) -> DataFrame:
     """Rewrite each gzip archive under `source` with one member per record, and return the index of all.
 
     Every archive is inflated once, as a stream, whatever members it had. Its records keep their bytes and
     order. It goes to `archives` in `folder`, beside a sidecar `.index.jsonl` with each record's `offset`,
     `length`, `record_type`, `record_id` and `target_uri`; the table `index` adds the `archive`. Files
-    appear whole and under fixed names, so a task may be repeated. A damaged archive fails the job.
+    appear whole and under a fixed `name`, so a task may be repeated. A damaged archive fails the job.
     """
     out, schema = OutputFolder(spark, folder, "archives"), StructType.fromDDL(_INDEX)
     target, arrow_schema = qualified(spark, out.path("archives")), to_arrow_schema(schema)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        entries = (entry for path in paths for entry in _normalise(path, target, level))
+        entries = (entry for path in paths for entry in _normalise(path, f"{target}/{name(path)}.warc.gz", level))
         while some := list(islice(entries, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -95,11 +106,17 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
 def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
     """Write the pages as `write_pages` does, make the archives seekable, and return their index.
 
-    An empty table gives an empty index.
+    Archives are numbered by the partition of their pages, so a rerun replaces them. If an earlier run had more
+    partitions, its surplus archives are not deleted, but no longer in the index. An empty table gives an empty one.
     """
+
+    def name_by_number(stream: str) -> str:
+        _, partition, *_, part = posixpath.basename(stream).partition(".")[0].split("-")
+        return f"pages-{partition}-{part}"
+
     with scratch_folder(pages.sparkSession) as scratch:
         write_pages(pages, f"{scratch}/streams", min_revisit_bytes)
-        return normalise_archives(pages.sparkSession, f"{scratch}/streams", folder)
+        return normalise_archives(pages.sparkSession, f"{scratch}/streams", folder, name=name_by_number)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -145,10 +162,8 @@ def _records(typed: DataFrame, captured: datetime) -> DataFrame:
     return project(blocks, value=f"concat(concat_ws({line_end}, 'WARC/1.1', {lines}), {blank}, block)")
 
 
-def _normalise(source: str, folder: str, level: int) -> Iterator[dict]:
-    stem = posixpath.basename(source).partition(".")[0]
-    archive = f"{folder}/{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
-    files, path = _located(source)
+def _normalise(source: str, archive: str, level: int) -> Iterator[dict]:
+    files, path = located(source)
     with (
         files.open_input_stream(path, compression="gzip") as inflated,
         _published(f"{archive}.index.jsonl") as sidecar,
@@ -172,7 +187,7 @@ def _normalise(source: str, folder: str, level: int) -> Iterator[dict]:
 
 def _read_members(entries: Iterator[dict]) -> Iterator[dict]:
     for archive, members in groupby(entries, itemgetter("archive")):
-        files, path = _located(archive)
+        files, path = located(archive)
         with io.BufferedReader(files.open_input_file(path), READ_RANGE_BYTES) as stream:
             for member in members:
                 stream.seek(member["offset"])
@@ -185,14 +200,10 @@ def _read_members(entries: Iterator[dict]) -> Iterator[dict]:
                 yield {"fields": fields, "http_header": header, "payload": payload}
 
 
-def _located(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 @contextmanager
 def _published(uri: str) -> Iterator[BinaryIO]:
     """A new file that is hidden from readers until it is complete. A failed one leaves no draft behind."""
-    files, path = _located(uri)
+    files, path = located(uri)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     files.create_dir(posixpath.dirname(path))
     stream = files.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES)
