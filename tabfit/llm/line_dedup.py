@@ -35,6 +35,7 @@ def drop_shared_lines(
 
     A null or empty text is one empty line and stays as it is; a text that loses all lines is empty.
     Rows with one id count as one document. So do all rows without an id, which is the smallest of all.
+    Texts and lines of any length count whole, and an empty table gives an empty one.
     """
     rows, restore = set_aside(docs, "doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:

@@ -47,7 +47,7 @@ class QualityModel:
         - `score`, and `kept`, if it has not failed and scores at least `min_score`; a tie is kept.
 
         Texts are read whole, and equal ones get equal verdicts. A null or empty text counts and scores
-        0 throughout, and fails.
+        0 throughout, and fails. An empty table gives an empty one.
         """
 
         def verdicts(texts: pa.Array) -> tuple:

@@ -105,7 +105,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[
 
     A span is the `kind`, `start` and exclusive `end` of a whole match, in code points. The matches of
     one kind are leftmost and never overlap; an invalid one is dropped, and hides those inside it. Every
-    row is scanned whole, repeated or not, without a shuffle. A null or empty text has no spans.
+    row is scanned whole, repeated or not, without a shuffle. A null or empty text has no spans, and an
+    empty table gives an empty one.
     """
 
     def scan(texts: pa.Array) -> list[list]:
