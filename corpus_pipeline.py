@@ -1,7 +1,8 @@
 """From raw documents to training shards: drop toxic text, near copies and benchmark leaks, then mix and shard.
 
 Every stage takes the documents that the one before it kept, and the folder of input tables. Stages
-leave all columns as they are, extra ones too, and turn an empty table into an empty one.
+leave all columns as they are, extra ones too, take texts of any length whole, and turn an empty table
+into an empty one.
 
     python corpus_pipeline.py /data/corpus /results/run1
 """
@@ -22,15 +23,20 @@ from tabfit.llm.texts import SMALL_BATCHES, send_small_batches
 from tabfit.llm.toxicity import drop_toxic
 from tabfit.session import build_session, default_settings
 from tabfit.sources.outputs import OutputFolder
+from tabfit.sources.scratch import releasing_tables
 from tabfit.sources.tables import read_table
 
+# A copy left in training costs more than one dropped in error, so the pipeline links more than the report does.
 # At 80% similarity, 40 bands miss a pair about once in eight million times.
 NEAR_COPIES = MinHash(min_percent=80, bands=40)
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the labelled input documents rejects. Null and empty texts stay."""
+    """Drop what a chain fitted on the labelled input documents rejects. Null and empty texts stay.
+
+    Repeated rows all stay or all go.
+    """
     send_small_batches(spark)
     chain = jobs.toxicity_chain(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, chain)
@@ -43,7 +49,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that quote ten words in a row of a benchmark item. Null and empty texts stay.
+
+    Repeated rows all stay or all go.
+    """
     send_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -70,13 +79,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`. Each one's result is written under its name and read again.
 
-    The session's settings are afterwards as they were.
+    A stage's intermediate tables are removed when it ends, and the session's settings are afterwards as they were.
     """
     out = OutputFolder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     with default_settings(spark, SMALL_BATCHES):
         for name, stage in STAGES:
-            docs = out.table(name, stage(spark, docs, sf_dir))
+            with releasing_tables(spark):
+                docs = out.table(name, stage(spark, docs, sf_dir))
     return docs
 
 
