@@ -74,9 +74,10 @@ def _leaves_band(gap: int, first: int, second: int) -> float:
     """
     total, chances, least, tail = first + second, np.ones(1), 0, 0.0
     for dealt in range(1, total + 1):
-        taken = chances * (first - least - np.arange(len(chances))) / (total - dealt + 1)
-        chances = np.concatenate([chances - taken, [0]])
-        chances[1:] += taken
+        places, in_first = total - dealt + 1, first - least - np.arange(len(chances))
+        per_place = chances / places
+        chances = np.concatenate([per_place * (places - in_first), [0]])
+        chances[1:] += per_place * in_first
         start = max((dealt * first - gap) // total + 1 - least, 0)
         stop = max((dealt * first + gap - 1) // total + 1 - least, start)
         tail += chances[:start].sum() + chances[stop:].sum()
