@@ -16,8 +16,8 @@ def folder(tmp_path_factory):
     train = {"country": ["a", None, "B"], "total_female": [1.0, 1.0, 3.0], "total_male": [8.0, None, 2.0]}
     train = odd_tables.with_columns(odd_tables.trips(3, 0, "trip"), **plain | train, total_cost=[0.0, 2.0, 3.0])
     test = odd_tables.with_columns(odd_tables.new_trips(4), **plain | {"country": ["a", "A", "A", None]})
-    folder = tmp_path_factory.mktemp("four")
-    return odd_tables.write_tables(folder, trips_train=train.take([0, 1, 2, 2]), trips_test=test)
+    folder, feed = tmp_path_factory.mktemp("four"), odd_tables.feed().take([0] * 5)
+    return odd_tables.write_tables(folder, trips_train=train.take([0, 1, 2, 2]), trips_test=test, trip_feed=feed)
 
 
 def test_levels_are_counted_and_coded_in_code_point_order(spark, folder):
@@ -49,7 +49,8 @@ def test_monomials_are_products_of_z_scores(spark, folder):
 
 
 def test_repeated_rows_are_counted(spark, folder):
-    assert sorted(row[1:] for row in exploration.duplicate_rows(spark, folder).collect()) == [(4, 3, 1), (4, 4, 0)]
+    counted = exploration.duplicate_rows(spark, folder).drop("table_name")
+    assert sorted(counted.collect()) == [(4, 3, 1), (4, 4, 0), (5, 1, 4)]
 
 
 def test_correlations_use_the_rows_that_have_both_values(spark, folder):
