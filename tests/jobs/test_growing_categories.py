@@ -108,3 +108,10 @@ def test_the_lasso_stops_at_its_limit_and_goes_on_from_its_own_table(spark, odd_
     again = any_table.lasso_series_effects(spark, odd_dir, start=f"{out}/coefficients").first()
     assert (stopped.n_iter, stopped.converged, again.n_iter, again.converged) == (1, False, 1, True)
     assert stopped.total_loss > resumed.total_loss == pytest.approx(again.total_loss)
+
+
+@pytest.mark.parametrize("columns, fitted", [({"series_id": 1}, True), ({"y": None}, False)])
+def test_the_lasso_takes_a_single_series_and_a_table_without_targets(spark, tmp_path, columns, fitted):
+    readings = odd_tables.with_columns(odd_tables.observations(), **columns)
+    terms = any_table.lasso_series_effects(spark, odd_tables.write_tables(tmp_path, observations=readings)).collect()
+    assert [(row.coefficient is not None, row.converged) for row in terms] == [(fitted, fitted)] * 7
