@@ -26,7 +26,8 @@ from tabfit.operators.summaries import summarise
 # Up to this many indicators, sums are a whole matrix; beyond, only those of levels that occur together.
 MAX_DENSE_INDICATORS = 512
 
-_EVERYTHING: Part = ("_everything", 0)
+# The scheme of `as_one_part`.
+WHOLE = "_everything"
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,17 @@ def cross_products(packed: PackedRows) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            for _, sums in _chunk_sums(layout, target, chunk, _EVERYTHING[:1], centred=False):
+            for _, sums in _chunk_sums(layout, target, chunk, [WHOLE], centred=False):
                 yield pa.record_batch(sums.entries(), schema=pa.schema({"i": "int32", "j": "int32", "total": "f8"}))
 
-    partial_sums = _as_one_part(packed).frame.mapInArrow(entries, "i int, j int, total double")
+    partial_sums = as_one_part(packed).frame.mapInArrow(entries, "i int, j int, total double")
     return aggregate(partial_sums, ["i", "j"], total="sum(total)").where("total != 0")
 
 
 def design_moments(packed: PackedRows) -> Sums:
     """The moments of all rows."""
-    parts = moments_by_part(_as_one_part(packed), [_EVERYTHING[0]])
-    return parts.get(_EVERYTHING, moments_of(packed.layout))
+    parts = moments_by_part(as_one_part(packed), [WHOLE])
+    return parts.get((WHOLE, 0), moments_of(packed.layout))
 
 
 def moments_by_part(packed: PackedRows, columns: Sequence[str]) -> dict[Part, Sums]:
@@ -100,8 +101,9 @@ def is_narrow(layout: Layout) -> bool:
     return layout.n_terms - len(layout.monomials) <= MAX_DENSE_INDICATORS
 
 
-def _as_one_part(packed: PackedRows) -> PackedRows:
-    return replace(packed, frame=extend(packed.frame, **{_EVERYTHING[0]: "0"}))
+def as_one_part(packed: PackedRows) -> PackedRows:
+    """The same rows, all in fold 0 of the scheme `WHOLE`."""
+    return replace(packed, frame=extend(packed.frame, **{WHOLE: "0"}))
 
 
 def _chunk_sums(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.algebra.estimators import NEGLIGIBLE, Fit
 from tabfit.frames import aggregate, extend, fetch, local_frame, project
 from tabfit.functions.sql import texts
+from tabfit.operators.crossed_ridge import CrossedEffects
 from tabfit.operators.design import Design
 from tabfit.operators.level_sums import LevelTable
 from tabfit.operators.models import importance_table
@@ -22,7 +23,7 @@ _COEFFICIENTS = "model string, position int, coefficient double"
 
 @dataclass(frozen=True)
 class Refits:
-    """Each of the `fits` has the coefficients at its `positions`; those of an absorbed category are in `levels`.
+    """Each of the `fits` has the coefficients at its `positions`; those of wide categories are in `levels`.
 
     The `predictor` has one column per model, for rows that have gone through `attach`.
     """
@@ -30,7 +31,7 @@ class Refits:
     fits: dict[str, Fit]
     positions: dict[str, np.ndarray]
     predictor: Predictor
-    levels: LevelTable | None = None
+    levels: LevelTable | CrossedEffects | None = None
 
     def attach(self, packed: PackedRows) -> PackedRows:
         """The rows with whatever the predictor must look up for them."""
@@ -46,13 +47,17 @@ class Refits:
 
     def coefficients(self, spark: SparkSession, design: Design) -> DataFrame:
         """Every `model`'s `coefficient` for each `term` that it has; null if its fit failed."""
+        return self.terms(spark, design).select("model", "term", "coefficient")
+
+    def terms(self, spark: SparkSession, design: Design) -> DataFrame:
+        """The `coefficients` with each term's `position` and `kind`."""
         held = pd.concat(
             pd.DataFrame({"model": model, "position": self.positions[model], "coefficient": fit.coefficients})
             for model, fit in self.fits.items()
         )
         table = local_frame(spark, held, _COEFFICIENTS)
         table = table.union(self._level_coefficients()) if self.levels else table.coalesce(1)
-        return table.join(design.term_table(spark), "position").select("model", "term", "coefficient")
+        return table.join(design.term_table(spark), "position")
 
     def importance(self, spark: SparkSession, design: Design, limit: int) -> DataFrame:
         """The `importance_table`, for which only each model's `limit` largest levels are collected."""

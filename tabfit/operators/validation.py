@@ -4,7 +4,8 @@ The first pass collects the moments of every fold. Each training set is a sum of
 candidates are fitted without the rows. The second pass scores all of them on their held-out folds.
 
 A category with many levels is absorbed, so that its sums and coefficients stay tables; see `level_sums`.
-That needs the other categories to be narrow, and the estimators to be of the built-in kinds.
+That needs the other categories to be narrow, and the estimators to be of the built-in kinds. Ridge searches keep
+any number of wide categories in tables, at the price of more passes; see `crossed_ridge`.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import SparkSession
 from tabfit.algebra.absorbed import can_absorb
 from tabfit.algebra.estimators import ElasticNet, Estimator, Fit, Ridge
 from tabfit.algebra.moments import Sums
-from tabfit.operators.cross_products import FoldMoments, is_narrow
+from tabfit.operators.cross_products import WHOLE, FoldMoments, as_one_part
+from tabfit.operators.crossed_ridge import CrossedRidge, wide_categories
 from tabfit.operators.level_sums import LevelSums
-from tabfit.operators.packed import Layout, PackedRows, Part, Target
+from tabfit.operators.packed import PackedRows, Part, Target
 from tabfit.operators.refits import Refits
 from tabfit.operators.scoring import LinearPredictor, Predictor, measure_errors
 
@@ -34,6 +36,10 @@ SUMMARY_SCHEMA = ", ".join(f"{score}_mean double, {score}_std double" for score
 
 # Fitting this many coefficients takes less time than starting the tasks that would share the work.
 MAX_LOCAL_COEFFICIENTS = 30_000
+# Up to this many sums, collecting those of several wide categories is cheaper than iterating over tables.
+MAX_COLLECTED_SUMS = 1 << 22
+
+SearchSums = FoldMoments | LevelSums | CrossedRidge
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,7 @@ class Validation:
     """Held-out scores, one row per scheme, fold, model and candidate, and the sums behind them."""
 
     scores: pd.DataFrame
-    sums: FoldMoments | LevelSums
+    sums: SearchSums
     target: Target
     typical: float
 
@@ -116,35 +122,30 @@ class Validation:
 
     def refit(self, chosen: Mapping[Grid, int], scheme: str) -> Refits:
         """Fit one candidate of each of some validated grids on all rows of a scheme, without reading those."""
-        sums, everything = self.sums, (scheme, None)
-        if isinstance(sums, FoldMoments):
-            moments = sums.training(scheme)
-            fits = {grid.model: grid.fit(candidate, moments) for grid, candidate in chosen.items()}
-            coefficients = np.stack([grid.widened(fits[grid.model], sums.n_terms) for grid in chosen])
-            positions = {grid.model: grid.positions(sums.n_terms) for grid in chosen}
-            return Refits(fits, positions, LinearPredictor(coefficients, self.target))
-        problems = {grid: sums.problem(everything, grid.positions(sums.moments.n_terms)) for grid in chosen}
-        fittings = [(everything, problems[grid].fit(grid.candidates[candidate])) for grid, candidate in chosen.items()]
-        fits, rules = zip(*sums.run(fittings))
-        positions = {grid.model: sums.positions(problem.terms) for grid, problem in problems.items()}
-        return Refits(dict(zip(positions, fits)), positions, sums.predictor(rules), sums.effects(rules, everything))
+        return _refit(self.sums, self.target, chosen, scheme)
 
 
 def cross_validate(packed: PackedRows, grids: Mapping[str, Sequence[Grid]]) -> Validation:
     """Fit and score every candidate in every fold; `grids` lists the models of each scheme."""
-    absorbing = _absorbs(packed.layout, [grid for models in grids.values() for grid in models])
-    levels = LevelSums.of(packed, packed.layout.widest, list(grids)) if absorbing else None
-    moments = levels.moments if levels else FoldMoments.collect(packed, list(grids))
+    sums = _sums_for(packed, grids)
+    moments = sums if isinstance(sums, FoldMoments) else sums.moments
     trials = [(part, grid) for part in moments.parts for grid in grids[part[0]]]
-    predictors, n_terms = _fit_absorbed(levels, trials) if levels else _fit_collected(packed, moments, trials)
+    fit = {FoldMoments: _fit_collected, LevelSums: _fit_absorbed, CrossedRidge: _fit_crossed}[type(sums)]
+    attached, predictors, n_terms = fit(packed, sums, trials)
 
     labels = [(*part, grid.model, candidate) for part, grid in trials for candidate in range(len(grid.candidates))]
     scores = pd.DataFrame(labels, columns=["scheme", "fold", "model", "candidate"]).assign(n_terms=n_terms)
     scores["place"] = scores.groupby(["scheme", "fold"]).cumcount()
     typical = packed.target.predictions(np.mean([part.mean[-1] for part in moments.parts.values()]))
-    errors = measure_errors(levels.table.attach(packed) if levels else packed, predictors, typical)
+    errors = measure_errors(attached, predictors, typical)
     scores = scores.merge(errors.rename(columns={"candidate": "place"})).drop(columns="place")
-    return Validation(scores, levels or moments, packed.target, typical)
+    return Validation(scores, sums, packed.target, typical)
+
+
+def fit_each(packed: PackedRows, estimators: Mapping[str, Estimator]) -> Refits:
+    """Fit some named models on all rows, keeping wide categories in tables wherever a search would."""
+    grids = [Grid(model, (estimator,)) for model, estimator in estimators.items()]
+    return _refit(_sums_for(as_one_part(packed), {WHOLE: grids}), packed.target, dict.fromkeys(grids, 0), WHOLE)
 
 
 def choose_by_squared_error(
@@ -226,25 +227,60 @@ def mark_lowest(losses: Sequence[float]) -> np.ndarray:
     return np.arange(len(losses)) == np.nanargmin(np.asarray(losses))
 
 
-def _absorbs(layout: Layout, grids: Sequence[Grid]) -> bool:
-    if is_narrow(layout) or not is_narrow(layout.without(layout.widest)):
-        return False
-    return all(grid.terms is None and all(map(can_absorb, grid.candidates)) for grid in grids)
+def _sums_for(packed: PackedRows, grids: Mapping[str, Sequence[Grid]]) -> SearchSums:
+    """Reduce the rows to tables if the design is wide and the models allow it, and otherwise to collected sums."""
+    layout, models = packed.layout, [grid for own in grids.values() for grid in own]
+    wide, candidates = wide_categories(layout), [candidate for grid in models for candidate in grid.candidates]
+    if wide and all(grid.terms is None for grid in models) and all(map(can_absorb, candidates)):
+        if len(wide) == 1:
+            return LevelSums.of(packed, layout.widest, list(grids))
+        plain_ridge = all(isinstance(own, Ridge) for own in candidates) and not any(grid.without for grid in models)
+        if plain_ridge and not _has_few_sums(packed):
+            return CrossedRidge.of(packed, list(grids))
+    return FoldMoments.collect(packed, list(grids))
+
+
+def _has_few_sums(packed: PackedRows) -> bool:
+    """Whether the terms are few enough to collect their products, or else the rows in which they can meet."""
+    layout = packed.layout
+    per_row = (len(layout.monomials) + len(layout.indicators) + 1) ** 2
+    return layout.n_terms**2 <= MAX_COLLECTED_SUMS or packed.frame.count() * per_row <= MAX_COLLECTED_SUMS
+
+
+def _refit(sums: SearchSums, target: Target, chosen: Mapping[Grid, int], scheme: str) -> Refits:
+    everything, names = (scheme, None), [grid.model for grid in chosen]
+    if isinstance(sums, FoldMoments):
+        moments = sums.training(scheme)
+        fits = {grid.model: grid.fit(candidate, moments) for grid, candidate in chosen.items()}
+        coefficients = np.stack([grid.widened(fits[grid.model], sums.n_terms) for grid in chosen])
+        positions = {grid.model: grid.positions(sums.n_terms) for grid in chosen}
+        return Refits(fits, positions, LinearPredictor(coefficients, target))
+    if isinstance(sums, CrossedRidge):
+        fits, levels = sums.fit([(everything, grid.candidates[own].penalty) for grid, own in chosen.items()])
+        positions = dict.fromkeys(names, sums.blocks.crossing.narrow_positions)
+        return Refits(dict(zip(names, fits)), positions, sums.predictor(fits, range(len(fits))), levels)
+    problems = {grid: sums.problem(everything, grid.positions(sums.moments.n_terms)) for grid in chosen}
+    fittings = [(everything, problems[grid].fit(grid.candidates[candidate])) for grid, candidate in chosen.items()]
+    fits, rules = zip(*sums.run(fittings))
+    positions = {grid.model: sums.positions(problem.terms) for grid, problem in problems.items()}
+    return Refits(dict(zip(names, fits)), positions, sums.predictor(rules), sums.effects(rules, everything))
 
 
 def _fit_collected(
     packed: PackedRows, moments: FoldMoments, trials: Sequence[tuple[Part, Grid]]
-) -> tuple[dict[Part, Predictor], np.ndarray]:
-    """For each held-out part, a predictor of all its trials' candidates; and how many terms each one fitted."""
+) -> tuple[PackedRows, dict[Part, Predictor], np.ndarray]:
+    """The rows to score; for each held-out part, a predictor of all its candidates; and how many terms each fitted."""
     training, stacked = {part: moments.training(*part) for part in moments.parts}, defaultdict(list)
     fitted = fit_grids(packed.frame.sparkSession, [(grid, training[part]) for part, grid in trials])
     for (part, _), (coefficients, _) in zip(trials, fitted):
         stacked[part].append(coefficients)
     predictors = {part: LinearPredictor(np.vstack(rows), packed.target) for part, rows in stacked.items()}
-    return predictors, np.concatenate([n_terms for _, n_terms in fitted])
+    return packed, predictors, np.concatenate([n_terms for _, n_terms in fitted])
 
 
-def _fit_absorbed(levels: LevelSums, trials: Sequence[tuple[Part, Grid]]) -> tuple[dict[Part, Predictor], np.ndarray]:
+def _fit_absorbed(
+    packed: PackedRows, levels: LevelSums, trials: Sequence[tuple[Part, Grid]]
+) -> tuple[PackedRows, dict[Part, Predictor], np.ndarray]:
     """The same, with every candidate of every trial advancing in the same passes over the levels."""
     fittings, rules = [], defaultdict(list)
     for part, grid in trials:
@@ -254,4 +290,16 @@ def _fit_absorbed(levels: LevelSums, trials: Sequence[tuple[Part, Grid]]) -> tup
     for (part, _), (_, rule) in zip(fittings, fitted):
         rules[part].append(rule)
     predictors = {part: levels.predictor(own, part) for part, own in rules.items()}
-    return predictors, np.array([fit.n_terms for fit, _ in fitted], float)
+    return levels.table.attach(packed), predictors, np.array([fit.n_terms for fit, _ in fitted], float)
+
+
+def _fit_crossed(
+    packed: PackedRows, crossed: CrossedRidge, trials: Sequence[tuple[Part, Grid]]
+) -> tuple[PackedRows, dict[Part, Predictor], np.ndarray]:
+    """The same for ridge candidates on several wide categories."""
+    models, numbers = [(part, ridge.penalty) for part, grid in trials for ridge in grid.candidates], defaultdict(list)
+    fits, levels = crossed.fit(models)
+    for number, (part, _) in enumerate(models):
+        numbers[part].append(number)
+    predictors = {part: crossed.predictor(fits, own) for part, own in numbers.items()}
+    return levels.attach(packed), predictors, np.array([fit.n_terms for fit in fits], float)
