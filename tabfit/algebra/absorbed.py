@@ -182,44 +182,45 @@ class AbsorbedProblem:
         return replace(fit, message=STOPPED, converged=False), rule
 
     def _least_squares(self) -> Fitting:
-        solved = self._solved((yield self._rule(0.0)))
-        return self._done(self._rule(solved.coefficients)) if solved.success else self._failed(solved.message)
+        solved = self.solved((yield self.rule(0.0)))
+        return self._done(self.rule(solved.coefficients)) if solved.success else self._failed(solved.message)
 
     def _selected(self, threshold: float) -> Fitting:
-        full = self._solved((yield self._rule(0.0)))
+        full = self.solved((yield self.rule(0.0)))
         if not full.success:
             return self._failed(full.message)
         inverse_factor = np.zeros((self.moments.n_terms, len(self.terms)))
         inverse_factor[self.terms] = full.inverse_factor
         critical = t_critical(full.dof, np.clip(threshold, SMALLEST_P, 1 - SMALLEST_P))
         limit = float(critical * np.sqrt(full.sigma2)) if min(threshold, full.sigma2) > 0 else np.inf
-        screen = Screen(self._rule(full.coefficients).weights, inverse_factor, limit)
+        screen = Screen(self.rule(full.coefficients).weights, inverse_factor, limit)
         strengths = ratio(np.abs(full.coefficients), np.sqrt(full.unit_variance), 0.0)[1:]
-        totals = yield replace(self._rule(0.0), screen=screen)
+        totals = yield replace(self.rule(0.0), screen=screen)
         if not totals.used and not (strengths > limit).any():
             screen = replace(screen, limit=strengths.max(initial=totals.strength) * (1 - 1e-12))
-            totals = yield replace(self._rule(0.0), screen=screen)
+            totals = yield replace(self.rule(0.0), screen=screen)
 
         kept = np.append(True, strengths > screen.limit)
         coefficients = np.zeros(len(kept))
-        coefficients[kept] = replace(self, terms=self.terms[kept])._solved(totals).coefficients
-        fit, rule = self._done(replace(self._rule(coefficients), screen=screen))
+        coefficients[kept] = replace(self, terms=self.terms[kept]).solved(totals).coefficients
+        fit, rule = self._done(replace(self.rule(coefficients), screen=screen))
         return replace(fit, n_terms=int(kept.sum() + totals.used)), rule
 
-    def _solved(self, totals: LevelTotals) -> LeastSquares:
+    def solved(self, totals: LevelTotals) -> LeastSquares:
         """Least squares within the used levels, around the origin. Each of them costs a degree of freedom."""
         own, places = self.moments.select(self.terms), [*self.terms, -1]
         factor = factor_of_gram(own.gram - totals.relief[np.ix_(places, places)], own.floors(DEPENDENCE))
         return LeastSquares.from_factor(factor, own.n - totals.used, own.tss, own.all_zero)
 
-    def _rule(self, centred: np.ndarray | float) -> LevelRule:
+    def rule(self, centred: np.ndarray | float) -> LevelRule:
+        """The unpenalised rule for these coefficients around the origin."""
         weights = np.append(np.zeros(self.moments.n_terms), -1.0)
         weights[self.terms] = centred
         return LevelRule(weights)
 
     def _weights(self, coefficients: np.ndarray) -> np.ndarray:
         """Move the intercept to the origin; `_coefficients` moves it back."""
-        weights = self._rule(coefficients).weights
+        weights = self.rule(coefficients).weights
         weights[0] += (weights[1:] * self.moments.origin).sum()
         return weights
 
@@ -230,4 +231,4 @@ class AbsorbedProblem:
         return Fit(self._coefficients(rule.weights), len(self.terms) + self.n_levels, iterations=iterations), rule
 
     def _failed(self, message: str) -> tuple[Fit, LevelRule]:
-        return Fit.failed(self.moments.select(self.terms), message), self._rule(np.nan)
+        return Fit.failed(self.moments.select(self.terms), message), self.rule(np.nan)

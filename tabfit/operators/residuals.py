@@ -144,14 +144,19 @@ def fitted_with_leverage(solved: LeastSquares) -> Predictor:
 
 def influence(packed: PackedRows, solved: LeastSquares, keep: Sequence[str]) -> DataFrame:
     """The columns `keep` with each row's `leverage` and `cooks_distance` in the fit `solved`."""
-    target, spread = packed.target, fitted_with_leverage(solved)
+    return influence_by(packed, fitted_with_leverage(solved), solved.n_terms * solved.sigma2, keep)
+
+
+def influence_by(packed: PackedRows, spread: Predictor, noise: float, keep: Sequence[str]) -> DataFrame:
+    """The same for any `spread` like `fitted_with_leverage`. `noise` is the error variance times the terms."""
+    target = packed.target
 
     def measure(block: Block) -> np.ndarray:
         fitted, leverage = spread(block).T
         return np.column_stack([leverage, target.responses(block.actual) - fitted])
 
     measured = predict_columns(packed, measure, ["leverage", "residual"], keep)
-    scale = f"{number(solved.n_terms * solved.sigma2)} * pow(1 - leverage, 2)"
+    scale = f"{number(noise)} * pow(1 - leverage, 2)"
     measured = extend(measured, _distance=f"try_divide(residual * residual * leverage, {scale})")
     distance = (
         f"CASE WHEN leverage > {number(MAX_LEVERAGE)} THEN NULL"
@@ -160,10 +165,11 @@ def influence(packed: PackedRows, solved: LeastSquares, keep: Sequence[str]) ->
     return project(measured, *keep, "leverage", cooks_distance=distance)
 
 
-def check_leverages(total: float, solved: LeastSquares) -> None:
+def check_leverages(total: float, solved: LeastSquares, n_terms: int | None = None) -> None:
     """Fail unless the leverages of a successful fit add up to its number of terms, as they must."""
-    if solved.success and not np.isclose(total, solved.n_terms, rtol=1e-4):
-        raise ArithmeticError(f"the leverages add up to {total}, not to {solved.n_terms}")
+    n_terms = n_terms or solved.n_terms
+    if solved.success and not np.isclose(total, n_terms, rtol=1e-4):
+        raise ArithmeticError(f"the leverages add up to {total}, not to {n_terms}")
 
 
 def _plotting_position(n: int) -> str:

@@ -20,13 +20,14 @@ from tabfit.functions.values import level, soft_threshold
 from tabfit.operators import kernel, residuals
 from tabfit.operators.cross_products import cross_products, design_moments
 from tabfit.operators.design import Design
-from tabfit.operators.models import LinearModel, fit_model, importance_table
+from tabfit.operators.level_regression import HeldRegression, fit_least_squares
+from tabfit.operators.models import LinearModel, fit_model
 from tabfit.operators.packed import Block, Target, pack
 from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.preparation import Preparation, Recipe
-from tabfit.operators.regression import COEFFICIENT_TESTS
 from tabfit.operators.scoring import predict_columns
 from tabfit.operators.splits import Cut, cut_rows, first_share, sample_rows
+from tabfit.operators.validation import fit_each
 from tabfit.plans import settings
 from tabfit.plans.settings import COST_KERNEL, COST_LASSO, COST_RIDGE, LOG_COST
 from tabfit.session import concurrently
@@ -76,8 +77,7 @@ def trip_cross_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate and test every term's effect on the log cost. All numbers are null if the fit fails."""
-    training = Training.on(read_labelled(spark, data_dir))
-    return training.per_term(training.moments.least_squares().coefficient_tests(), COEFFICIENT_TESTS)
+    return _least_squares(read_labelled(spark, data_dir)).coefficient_tests(spark)
 
 
 def select_by_pvalue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,9 +126,10 @@ def lasso_trip_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def top_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the 40 largest coefficients of least squares and of ridge. Writes `feature_importance`."""
     outputs = OutputFolder(spark, output_dir, "top_coefficients")
-    training = Training.on(read_labelled(spark, data_dir))
-    fits = {"ols": Ols().fit(training.moments), "ridge": COST_RIDGE.fit(training.moments)}
-    importance = importance_table(spark, training.design, fits, settings.TOP_COEFFICIENTS)
+    trips = read_labelled(spark, data_dir)
+    design = Preparation(ROLES).fit(trips).design
+    fits = fit_each(pack(design, trips, LOG_COST), {"ols": Ols(), "ridge": COST_RIDGE})
+    importance = fits.importance(spark, design, settings.TOP_COEFFICIENTS)
     outputs.report("feature_importance", importance)
     return importance
 
@@ -191,11 +192,12 @@ def leverage_and_influence(spark: SparkSession, data_dir: str, output_dir: str |
     Writes that table as `influence`, and fails if the leverages do not add up to the number of terms.
     """
     outputs = OutputFolder(spark, output_dir, "leverage_and_influence")
-    training = Training.on(read_labelled(spark, data_dir))
-    solved = training.moments.least_squares()
-    packed = pack(training.design, training.trips.where(str(solved.success)), LOG_COST, keep=[ID])
-    influence = outputs.table("influence", residuals.influence(packed.distinct(), solved, [ID, "copies"]))
-    residuals.check_leverages(aggregate(influence, total="sum(copies * leverage)").first()["total"], solved)
+    trips = read_labelled(spark, data_dir)
+    fit = _least_squares(trips)
+    packed = pack(fit.design, trips.where(str(fit.solved.success)), LOG_COST, keep=[ID])
+    influence = outputs.table("influence", fit.influence(packed.distinct(), [ID, "copies"]))
+    total = aggregate(influence, total="sum(copies * leverage)").first()["total"]
+    residuals.check_leverages(total, fit.solved, fit.design.n_terms)
     return influence
 
 
@@ -214,6 +216,11 @@ def dev_and_holdout(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sides.where("side = 0"), sides.where("side = 1")
 
 
+def _least_squares(trips: DataFrame) -> HeldRegression:
+    design = Preparation(ROLES).fit(trips).design
+    return fit_least_squares(design, pack(design, trips, LOG_COST))
+
+
 def _design_and_support(trips: DataFrame) -> tuple[Design, Block]:
     preparation, sample = concurrently(
         trips.sparkSession,
