@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabfit.frames import aggregate, extend, extend_once, project
 from tabfit.functions.sql import text
 from tabfit.llm.columns import set_aside
-from tabfit.operators.partitioning import broadcast_if_small
+from tabfit.operators.partitioning import broadcast_if_small, join_lookup
 from tabfit.sources.scratch import scratch_tables, stored
 
 MIN_CHARACTERS = 20
@@ -42,8 +42,8 @@ def drop_shared_lines(
         lines = store(_hashed_lines(rows, min_characters))
         holders = lines.select(*_HASH, "holder").distinct()
         counted = aggregate(holders, _HASH, documents="count(*)", keeper="max(holder)")
-        shared = store(counted.where(f"documents >= {min_documents}").drop("documents"))
-        doomed = lines.join(broadcast_if_small(shared), _HASH).where("NOT holder <=> keeper")
+        shared = store(project(counted.where(f"documents >= {min_documents}"), "high", "keeper", shared_low="low"))
+        doomed = join_lookup(lines, shared, "high").where("low = shared_low AND NOT holder <=> keeper")
         cuts = stored(aggregate(doomed, ["holder", "version"], dropped="collect_set(position)"))
 
     marked = rows.join(broadcast_if_small(cuts), F.expr("doc_id <=> holder AND xxhash64(text) = version"), "left")

@@ -51,3 +51,12 @@ def test_odd_repeated_and_very_long_documents_equal_plain_python(spark, monkeypa
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_shared_lines(documents(spark, [])).count() == 0
+
+
+def test_a_line_in_every_document_is_salted_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tabfit.operators.partitioning.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tabfit.operators.partitioning.ROWS_PER_SALT", 10)
+    footer = "\nthe same footer on every single page"
+    docs = spark.createDataFrame([(at, f"page {at}{footer}") for at in range(60)], "doc_id bigint, text string")
+    kept = dict(drop_shared_lines(docs).select("doc_id", "text").collect())
+    assert kept == {at: f"page {at}{footer * (at == 59)}" for at in range(60)}
