@@ -7,7 +7,7 @@ Rayleigh-Ritz, which removes the rounding that so many updates have left among t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +25,8 @@ from tabfit.operators.partitioning import in_chunks
 from tabfit.roles import require_columns
 
 FAN_IN = 8
+# An update takes cubic time in the dimensions, so this many rows are rotated into each, if the partition has them.
+ROWS_PER_UPDATE = 256
 # Rayleigh-Ritz works in this many more directions than are asked for.
 SPARE_DIRECTIONS = 8
 # A direction with less than this share of the variance has none but for rounding.
@@ -48,8 +50,19 @@ class Spectrum:
 
     def with_rows(self, rows: np.ndarray) -> Spectrum:
         """Take in at least one more row. Many are first rotated into one update per dimension, which loses nothing."""
-        mean = rows[0] + (rows - rows[0]).mean(axis=0)
-        return self._updated(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+        return self.with_chunks([rows])
+
+    def with_chunks(self, chunks: Iterable[np.ndarray]) -> Spectrum:
+        """The same for a stream of such rows. Only one chunk and one triangle of waiting updates are ever held."""
+        spectrum, none_waiting = self, (0, 0.0, np.zeros((0, len(self.mean))))
+        count, mean, waiting = none_waiting
+        for rows in chunks:
+            own, share = rows[0] + (rows - rows[0]).mean(axis=0), len(rows) / (count + len(rows))
+            waiting = np.linalg.qr(np.vstack([waiting, rows - own, np.sqrt(count * share) * (own - mean)]), mode="r")
+            count, mean = count + len(rows), mean + share * (own - mean)
+            if count >= ROWS_PER_UPDATE * len(own):
+                spectrum, (count, mean, waiting) = spectrum._updated(count, mean, waiting), none_waiting
+        return spectrum._updated(count, mean, waiting) if count else spectrum
 
     def merged(self, other: Spectrum) -> Spectrum:
         """The spectrum of both sets of vectors."""
@@ -146,7 +159,7 @@ def _spectrum(usable: DataFrame, width: int, branches: int, fan_in: int) -> Spec
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (as_matrix(chunk["embedding"], width) for chunk in in_chunks(batches))
-        spectrum = reduce(Spectrum.with_rows, chunks, Spectrum.empty(width))
+        spectrum = Spectrum.empty(width).with_chunks(chunks)
         if spectrum.n:
             yield from as_row(TaskContext.get().partitionId(), spectrum).to_batches()
 

@@ -40,6 +40,22 @@ def test_row_by_row_in_chunks_and_merged_all_give_the_spectrum_of_the_centred_ro
         np.testing.assert_allclose(spectrum.vectors * spectrum.values @ spectrum.vectors.T, scatter, atol=1e-5)
 
 
+@pytest.mark.parametrize("rows_per_update, batches", [(256, 1), (5, 4)])
+def test_small_chunks_wait_for_a_whole_batch_of_updates(monkeypatch, rows_per_update, batches):
+    def counted(*arguments):
+        updates.append(arguments)
+        return rank_one_update(*arguments)
+
+    rows, updates = 1e6 + np.random.default_rng(2).normal(size=(200, 12)).cumsum(axis=0), []
+    monkeypatch.setattr("tabfit.llm.whitening.rank_one_update", counted)
+    monkeypatch.setattr("tabfit.llm.whitening.ROWS_PER_UPDATE", rows_per_update)
+    spectrum = Spectrum.empty(12).with_chunks(np.split(rows, 10))
+    scatter = np.cov(rows.T, bias=True) * len(rows)
+    np.testing.assert_allclose(spectrum.mean, rows.mean(axis=0), rtol=1e-14)
+    np.testing.assert_allclose(spectrum.vectors * spectrum.values @ spectrum.vectors.T, scatter, atol=1e-5)
+    assert (spectrum.n, len(updates)) == (200, 13 * batches)
+
+
 def test_whitening_far_from_zero_equals_a_dense_decomposition_and_odd_rows_get_null(spark):
     rng = np.random.default_rng(1)
     vectors = 1e7 + rng.normal(size=(300, 20)) @ rng.normal(size=(20, 20))
