@@ -55,6 +55,9 @@ class Refits:
             pd.DataFrame({"model": model, "position": self.positions[model], "coefficient": fit.coefficients})
             for model, fit in self.fits.items()
         )
+        if not self.levels and design.vocabulary.stored is None:
+            named = held.join(pd.DataFrame({"term": design.terms, "kind": design.kinds}), on="position")
+            return local_frame(spark, named, f"{_COEFFICIENTS}, term string, kind string").coalesce(1)
         table = local_frame(spark, held, _COEFFICIENTS)
         table = table.union(self._level_coefficients()) if self.levels else table.coalesce(1)
         return table.join(design.term_table(spark), "position")
