@@ -2,7 +2,7 @@
 
 A window can only be repeated if all shorter windows inside it are. So each level keeps just the passages
 that its repeated windows cover, and the next looks for windows twice as long within those, until none is
-left. Passages lie in compressed blocks of whole documents, which are stored after every level.
+left. Passages lie as coded words in compressed blocks of whole documents, which are stored after every level.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from tabfit.frames import aggregate, extend, project
 from tabfit.llm import window_counts
 from tabfit.llm.columns import ROW_KEY
+from tabfit.llm.passages import Passages
 from tabfit.llm.texts import SLICE_BYTES, SMALL_BATCHES, VALID_TEXT, slices
-from tabfit.llm.tokens import BETWEEN_SPACES, GOLDEN, Tokens, expand_ranges, tokenise
+from tabfit.llm.tokens import GOLDEN
 from tabfit.llm.window_counts import PRECEDED, QUESTIONS, REPEATED, Tally
 from tabfit.session import default_settings
 from tabfit.sources.scratch import Store, stored, successive_tables
@@ -35,7 +36,7 @@ _SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.e
 _RUN = "row_key string, first_word bigint, end_word bigint, preceded boolean"
 _BLOCK = f"block bigint, candidates bigint, passages binary, runs array<struct<{_RUN}>>"
 # Two odd multipliers give two independent hashes: one picks a window's bucket, and one is its key there.
-_MULTIPLIERS = np.array([[GOLDEN], [GOLDEN >> np.uint64(2)]])
+_MULTIPLIERS = (GOLDEN, GOLDEN >> np.uint64(2))
 
 
 def repeated_runs(
@@ -58,7 +59,7 @@ def repeated_runs(
     found = spark.createDataFrame([], f"{_RUN}, window_words bigint").limit(0)
     schema = to_arrow_schema(StructType.fromDDL(_BLOCK))
     with default_settings(spark, _SETTINGS), successive_tables(spark) as advance:
-        blocks = advance(_first_blocks(docs, block_bytes, schema))
+        blocks = advance(_first_blocks(docs, length, block_bytes, schema))
         while max_words is None or length <= max_words:
             blocks = blocks.where("candidates > 0").drop("runs")
             askers, candidates = aggregate(blocks, askers="count(*)", candidates="sum(candidates)").first()
@@ -95,46 +96,35 @@ class _Level:
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed in zip(batch["block"].to_pylist(), batch["passages"]):
-                _, _, tally, buckets = self._windows(_opened(packed))
-                yield from tally.questions(block, buckets).to_batches()
+            for block, closed in zip(batch["block"].to_pylist(), batch["passages"]):
+                _, tally = self._windows(Passages.opened(closed))
+                yield from tally.questions(block).to_batches()
 
     def _cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        passages = _opened(block["passages"][0])
-        words, starts, tally, buckets = self._windows(passages)
-        flags = tally.settled(answers, buckets)
-        (firsts, ends), preceded = (self._runs(words, starts[flags & flag > 0]) for flag in (REPEATED, PRECEDED))
+        passages = Passages.opened(block["passages"][0])
+        starts, tally = self._windows(passages)
+        flags = tally.settled(answers)
+        repeated, preceded = (passages.runs(starts[flags & flag > 0], self.length) for flag in (REPEATED, PRECEDED))
 
         runs = []
         if self.length >= self.min_words:
-            listed = _placed(passages, words, *np.hstack([(firsts, ends), preceded])).drop_columns("holder")
-            runs = listed.append_column("preceded", [np.arange(len(listed)) >= len(firsts)]).to_pylist()
-
-        firsts, ends = np.compress(ends - firsts >= self.longer, [firsts, ends], axis=1)
-        texts = [words.data[start:end] for start, end in zip(words.starts[firsts], words.ends[ends - 1])]
-        left = _placed(passages, words, firsts, ends).append_column("text", pa.array(texts, pa.binary()))
-        candidates = (ends - firsts - self.longer + 1).sum()
-        return pa.table([block["block"], [candidates], [_closed(left)], [runs]], schema=self.schema)
-
-    def _windows(self, passages: pa.Table) -> tuple[Tokens, np.ndarray, Tally, np.ndarray]:
-        """The words, the first word of each window, the windows' tally, and the bucket of each distinct one."""
-        words = tokenise(passages["text"].combine_chunks(), BETWEEN_SPACES)
-        firsts = words.firsts[:-1]
-        owners, starts = expand_ranges(firsts, np.maximum(words.firsts[1:] - self.length + 1, firsts))
-        routes, keys = _window_hashes(words.vocabulary_hashes()[words.codes], self.length).take(starts, axis=1)
-        holders = passages["holder"].to_numpy()[owners if self.length == self.min_words else []]
-        tally = Tally.of(keys.astype(self.key_type), holders)
-        buckets = np.empty(len(tally.keys), np.min_scalar_type(self.buckets))
-        buckets[tally.places] = (routes >> 32) * self.buckets >> 32
-        return words, starts, tally, buckets
-
-    def _runs(self, words: Tokens, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the end of each stretch of consecutive windows within one passage."""
-        opens = (np.diff(starts, prepend=-2) > 1) | np.isin(starts, words.firsts)
-        return starts[opens], starts[np.roll(opens, -1)] + self.length
-
-
-def _first_blocks(docs: DataFrame, block_bytes: int, schema: pa.Schema) -> DataFrame:
+            listed = passages.placed(*np.hstack([repeated, preceded])).drop_columns("holder")
+            runs = listed.append_column("preceded", [np.arange(len(listed)) >= len(repeated[0])]).to_pylist()
+
+        left = passages.cut(*np.compress(repeated[1] - repeated[0] >= self.longer, repeated, axis=1))
+        candidates = left.window_counts(self.longer).sum()
+        return pa.table([block["block"], [candidates], [left.closed()], [runs]], schema=self.schema)
+
+    def _windows(self, passages: Passages) -> tuple[np.ndarray, Tally]:
+        """The first word of each window, and the windows' tally."""
+        starts = passages.window_starts(self.length)
+        routes, keys = (passages.window_hashes(self.length, own).take(starts) for own in _MULTIPLIERS)
+        held = passages.window_counts(self.length) if self.length == self.min_words else 0
+        holders = passages.places["holder"].to_numpy().repeat(held)
+        return starts, Tally.routed(keys.astype(self.key_type, copy=False), holders, routes, self.buckets)
+
+
+def _first_blocks(docs: DataFrame, length: int, block_bytes: int, schema: pa.Schema) -> DataFrame:
     """Whole texts as passages. A row without an id is held by the largest one, so it precedes nothing."""
     holder = f"coalesce(bigint(doc_id), {np.iinfo(np.int64).max}L)"
 
@@ -142,40 +132,8 @@ def _first_blocks(docs: DataFrame, block_bytes: int, schema: pa.Schema) -> DataF
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for start, stop in slices(batch["text"], block_bytes):
-                passages = pa.table(batch[start:stop])
-                # Words are not counted yet; this estimate only sizes the buckets.
-                candidates = passages["text"].nbytes // 6 + 1
-                yield pa.record_batch([[next(numbers)], [candidates], [_closed(passages)], [[]]], schema=schema)
+                passages = Passages.of(batch[start:stop])
+                candidates = passages.window_counts(length).sum()
+                yield pa.record_batch([[next(numbers)], [candidates], [passages.closed()], [[]]], schema=schema)
 
     return project(docs, row_key=ROW_KEY, holder=holder, first_word="0L", text=VALID_TEXT).mapInArrow(pack, _BLOCK)
-
-
-def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Two hashes of the `length` words from each word on, each made from those of the window's two halves."""
-    hashes, width = np.stack([words, words]), 1
-    while width < length:
-        step = min(width, length - width)
-        mixed = hashes[:, :-step] * _MULTIPLIERS
-        mixed ^= mixed >> np.uint64(32)
-        mixed += hashes[:, step:]
-        hashes, width = mixed, width + step
-    return hashes
-
-
-def _placed(passages: pa.Table, words: Tokens, firsts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """Place runs of a block's words within their own documents."""
-    owners = np.searchsorted(words.firsts, firsts, "right") - 1
-    shift = passages["first_word"].to_numpy()[owners] - words.firsts[owners]
-    held = passages.select(["row_key", "holder"]).take(owners)
-    return held.append_column("first_word", [firsts + shift]).append_column("end_word", [ends + shift])
-
-
-def _closed(passages: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, passages.schema, options=options) as writer:
-        writer.write_table(passages)
-    return sink.getvalue().to_pybytes()
-
-
-def _opened(packed: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

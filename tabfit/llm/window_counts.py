@@ -27,69 +27,110 @@ _ANSWERS = "bucket bigint, asker bigint, flags binary"
 
 @dataclass(frozen=True)
 class Tally:
-    """Occurrences of the distinct `keys`: occurrence `i` is of `keys[places[i]]` and has the `flags[i]`.
+    """Occurrences, which when taken in `order` form runs of one key each. `opens` marks the first of every run.
 
-    `holders` has each key's smallest holder, or is empty where only repetition matters.
+    `flags` belong to the occurrences in that order. Each run has one of the rising `buckets`, one of the `keys`,
+    and its smallest holder; `holders` is empty where only repetition matters.
     """
 
+    order: np.ndarray
+    opens: np.ndarray
+    flags: np.ndarray
+    buckets: np.ndarray
     keys: np.ndarray
     holders: np.ndarray
-    places: np.ndarray
-    flags: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, holders: np.ndarray) -> Tally:
-        encoded = pa.array(keys).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        flags = np.uint8(REPEATED) * (np.bincount(places) > 1)[places]
-        if not len(holders):
-            return cls(distinct, holders, places, flags)
-        smallest = np.full(len(distinct), holders.max())
-        np.minimum.at(smallest, places, holders)
-        return cls(distinct, smallest, places, flags | np.uint8(PRECEDED) * (smallest[places] < holders))
-
-    def questions(self, asker: int, buckets: np.ndarray) -> pa.Table:
-        """One row of `QUESTIONS` for each bucket, given the bucket of each distinct key."""
-        order = np.argsort(buckets, kind="stable")
-        asked, sizes = np.unique(buckets, return_counts=True)
-        holders = _packed(self.holders[order], sizes) if len(self.holders) else _packed(self.holders, 0 * sizes)
-        columns = {"bucket": asked.astype(np.int64), "asker": np.full(len(asked), asker)}
-        return pa.table(columns | {"keys": _packed(self.keys[order], sizes), "holders": holders})
-
-    def settled(self, answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
-        """Each occurrence's flags in the whole corpus, given the answers to the `questions`."""
-        elsewhere = np.empty(len(self.keys), np.uint8)
-        elsewhere[np.argsort(buckets, kind="stable")] = _unpacked(answers.sort_by("bucket")["flags"], np.uint8)
-        return self.flags | elsewhere[self.places]
+    def of(cls, keys: np.ndarray, holders: np.ndarray, bucket: int) -> Tally:
+        """The tally of one bucket, in which every key has a single run."""
+        _, rough = _sorted_by_high_bits(np.left_shift(keys, 64 - 8 * keys.itemsize, dtype=np.uint64))
+        order = rough.take(np.argsort(keys.take(rough), kind="stable"))
+        return cls._in_order(order, keys, holders, np.broadcast_to(bucket, len(keys)))
+
+    @classmethod
+    def routed(cls, keys: np.ndarray, holders: np.ndarray, routes: np.ndarray, buckets: int) -> Tally:
+        """The tally of keys whose 64-bit `routes`, which are overwritten, deal them to some number of `buckets`.
+
+        Keys of nearly equal routes may split each other's runs. Their bucket's own tally makes up for that.
+        """
+        dealt, order = _sorted_by_high_bits(routes)
+        dealt >>= 32
+        dealt *= buckets
+        dealt >>= 32
+        return cls._in_order(order, keys, holders, dealt.astype(np.min_scalar_type(buckets)))
+
+    @classmethod
+    def _in_order(cls, order: np.ndarray, keys: np.ndarray, holders: np.ndarray, buckets: np.ndarray) -> Tally:
+        keys, edges = keys.take(order), np.ones(len(keys) + 1, bool)
+        edges[1:-1] = (keys[1:] != keys[:-1]) | (buckets[1:] != buckets[:-1])
+        opens, firsts = edges[:-1], np.flatnonzero(edges[:-1])
+        flags, smallest = np.uint8(REPEATED) * ~(opens & edges[1:]), holders
+        if len(holders):
+            holders = holders.take(order)
+            smallest = np.minimum.reduceat(holders, firsts)
+            flags |= np.uint8(PRECEDED) * (_per_occurrence(smallest, opens) < holders)
+        return cls(order, opens, flags, buckets[firsts], keys.take(firsts), smallest)
+
+    def questions(self, asker: int) -> pa.Table:
+        """One row of `QUESTIONS` for each bucket."""
+        firsts = np.flatnonzero(np.append(True, self.buckets[1:] != self.buckets[:-1]))
+        sizes = np.diff(firsts, append=len(self.keys))
+        holders = _packed(self.holders, sizes if len(self.holders) else 0 * sizes)
+        columns = {"bucket": self.buckets[firsts].astype(np.int64), "asker": np.full(len(firsts), asker)}
+        return pa.table(columns | {"keys": _packed(self.keys, sizes), "holders": holders})
+
+    def settled(self, answers: pa.Table | None = None) -> np.ndarray:
+        """The occurrences' flags in their first order: among themselves, or with `answers` in the whole corpus."""
+        ordered, flags = self.flags, np.empty_like(self.flags)
+        if answers is not None:
+            ordered = ordered | _per_occurrence(_unpacked(answers.sort_by("bucket")["flags"], np.uint8), self.opens)
+        flags[self.order] = ordered
+        return flags
 
 
 def answer(questions: DataFrame, askers: int, key_type: type) -> DataFrame:
     """Per `bucket` and `asker` of the questions: the `flags` that the other askers' keys give to its own."""
 
-    def tally(asked: pa.Table) -> tuple[Tally, np.ndarray]:
-        counted = Tally.of(_unpacked(asked["keys"], key_type), _unpacked(asked["holders"], np.int64))
-        return counted, np.broadcast_to(asked["bucket"][0].as_py(), len(counted.keys))
+    def tally(asked: pa.Table) -> Tally:
+        keys, holders = _unpacked(asked["keys"], key_type), _unpacked(asked["holders"], np.int64)
+        return Tally.of(keys, holders, asked["bucket"][0].as_py())
 
     def replies(asked: pa.Table, flags: np.ndarray) -> pa.Table:
         sizes = pc.binary_length(asked["keys"]).to_numpy() // np.dtype(key_type).itemsize
         return asked.select(["bucket", "asker"]).append_column("flags", _packed(flags, sizes))
 
     def pass_on(asked: pa.Table) -> pa.Table:
-        counted, buckets = tally(asked)
-        return counted.questions(asked["relay"][0].as_py(), buckets)
+        return tally(asked).questions(asked["relay"][0].as_py())
 
     def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        counted, buckets = tally(asked)
-        return replies(asked, counted.settled(answered, buckets))
+        return replies(asked, tally(asked).settled(answered))
 
     if askers <= MAX_ASKERS:
-        return questions.groupBy("bucket").applyInArrow(lambda asked: replies(asked, tally(asked)[0].flags), _ANSWERS)
+        return questions.groupBy("bucket").applyInArrow(lambda asked: replies(asked, tally(asked).settled()), _ANSWERS)
     relays = -(-askers // MAX_ASKERS)
     relayed = extend(questions, relay=f"pmod(xxhash64(asker), {relays})").groupBy("bucket", "relay")
     answers = answer(relayed.applyInArrow(pass_on, QUESTIONS), relays, key_type)
     return relayed.cogroup(answers.groupBy("bucket", "asker")).applyInArrow(pass_back, _ANSWERS)
 
 
+def _sorted_by_high_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort 64-bit values in place, each with its index for its low bits, and give those indices too.
+
+    A plain sort is vectorised, and several times faster than sorting indices or filling a hash table.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    values &= ~low
+    values |= np.arange(len(values), dtype=np.uint32)
+    values.sort()
+    return values, (values & low).view(np.int64)
+
+
+def _per_occurrence(per_run: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    runs = np.cumsum(opens)
+    runs -= 1
+    return per_run.take(runs)
+
+
 def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive pieces of `values`, each as one binary value."""
     offsets = (borders(sizes) * values.itemsize).astype(np.int32)

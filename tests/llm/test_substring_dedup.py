@@ -1,13 +1,19 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 import duckdb
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tabfit.llm import doubling, jobs, sql, window_counts
+from tabfit.llm.passages import Passages
 from tabfit.llm.substring_dedup import drop_repeated_passages
+from tabfit.llm.tokens import GOLDEN
+from tabfit.llm.window_counts import PRECEDED, REPEATED, Tally
 from tabfit.operators import partitioning
 from tests.compare import assert_same
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, edited, prose, with_clashes
@@ -82,6 +88,40 @@ def test_each_level_searches_only_what_was_repeated_at_the_one_before(spark, mon
     assert bag(runs) == {(100, 130, False, 13): 2, (100, 130, True, 13): 1, (100, 130, False, 26): 2}
 
 
+def passages_of(texts):
+    places = {"row_key": list(map(str, range(len(texts)))), "holder": range(len(texts)), "first_word": [0] * len(texts)}
+    return Passages.opened(pa.scalar(Passages.of(pa.record_batch(places | {"text": texts})).closed()))
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_are_told_apart():
+    keys = np.array([2**63 + 1, 2**63, 7, 2**63 + 1, 2**63 + 2, 2**63], np.uint64)
+    flags = Tally.of(keys, np.array([5, 1, 0, 2, 9, 1]), bucket=3).settled()
+    assert flags.tolist() == [REPEATED | PRECEDED, REPEATED, 0, REPEATED, 0, REPEATED]
+
+
+def test_a_run_that_an_equal_route_has_split_is_joined_by_its_bucket():
+    asked = Tally.routed(np.array([8, 9, 8], np.uint64), np.array([2, 0, 1]), np.zeros(3, np.uint64), buckets=4)
+    assert asked.keys.tolist() == [8, 9, 8]
+    answers = pa.table({"bucket": [0], "flags": [Tally.of(asked.keys, asked.holders, 0).settled().tobytes()]})
+    assert asked.settled(answers).tolist() == [REPEATED | PRECEDED, 0, REPEATED]
+
+
+@pytest.mark.parametrize("words, length", [("ab", 13), ("abcd", 8), ("abcdefgh", 4)])
+def test_all_arrangements_of_a_few_words_hash_differently(words, length):
+    passages = passages_of(list(map(" ".join, product(words, repeat=length))))
+    hashes = passages.window_hashes(length, GOLDEN)[passages.window_starts(length)]
+    assert len(np.unique(hashes)) == len(words) ** length
+
+
+def test_cut_passages_keep_their_places_and_hashes_but_no_unused_words():
+    whole = passages_of(["a b c d", "", "x c d e"])
+    cut = Passages.opened(pa.scalar(whole.cut(np.array([2, 5]), np.array([4, 8])).closed()))
+    assert cut.places.to_pydict() == {"row_key": ["0", "2"], "holder": [0, 2], "first_word": [2, 1]}
+    assert len(cut.vocabulary) == 3
+    hashes = cut.window_hashes(2, GOLDEN)[cut.window_starts(2)]
+    assert hashes.tolist() == whole.window_hashes(2, GOLDEN)[[2, 2, 6]].tolist()
+
+
 def test_a_very_long_text_keeps_its_layout_and_other_columns_stay(spark):
     long, passage = "\n".join(map(str, range(200_000))), prose("passage", 40, "west")
     texts = [passage, f"{long}\t{passage}  end\n", None, ""]
