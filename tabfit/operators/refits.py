@@ -51,16 +51,15 @@ class Refits:
 
     def terms(self, spark: SparkSession, design: Design) -> DataFrame:
         """The `coefficients` with each term's `position` and `kind`."""
-        held = pd.concat(
-            pd.DataFrame({"model": model, "position": self.positions[model], "coefficient": fit.coefficients})
-            for model, fit in self.fits.items()
-        )
         if not self.levels and design.vocabulary.stored is None:
-            named = held.join(pd.DataFrame({"term": design.terms, "kind": design.kinds}), on="position")
+            named = self._held().join(pd.DataFrame({"term": design.terms, "kind": design.kinds}), on="position")
             return local_frame(spark, named, f"{_COEFFICIENTS}, term string, kind string").coalesce(1)
-        table = local_frame(spark, held, _COEFFICIENTS)
-        table = table.union(self._level_coefficients()) if self.levels else table.coalesce(1)
-        return table.join(design.term_table(spark), "position")
+        return self.by_position(spark).join(design.term_table(spark), "position")
+
+    def by_position(self, spark: SparkSession) -> DataFrame:
+        """Every `model`'s `coefficient` at each `position` that it has."""
+        table = local_frame(spark, self._held(), _COEFFICIENTS)
+        return table.union(self._level_coefficients()) if self.levels else table.coalesce(1)
 
     def importance(self, spark: SparkSession, design: Design, limit: int) -> DataFrame:
         """The `importance_table`, for which only each model's `limit` largest levels are collected."""
@@ -74,6 +73,12 @@ class Refits:
                 fits[model], positions[model] = replace(fits[model], coefficients=both.to_numpy()), both.index
         return importance_table(spark, design, fits, limit, positions)
 
+    def _held(self) -> pd.DataFrame:
+        return pd.concat(
+            pd.DataFrame({"model": model, "position": self.positions[model], "coefficient": fit.coefficients})
+            for model, fit in self.fits.items()
+        )
+
     def _level_coefficients(self) -> DataFrame:
         long = self.levels.frame.selectExpr("position", "posexplode(effects) AS (place, effect)")
         return project(long, model=f"{texts(self.fits)}[place]", position="position", coefficient="nanvl(effect, NULL)")
