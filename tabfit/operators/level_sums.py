@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tabfit.algebra.absorbed import AbsorbedProblem, Fitting, LevelRule, LevelTotals, level_effects
 from tabfit.algebra.estimators import Fit
 from tabfit.frames import extend, to_lists
-from tabfit.operators.cross_products import FoldMoments
+from tabfit.operators.cross_products import WHOLE, FoldMoments, as_one_part, is_narrow
 from tabfit.operators.packed import JOINED, Block, Layout, PackedRows, Target, from_binary, to_binary
 from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.summaries import summarise
@@ -89,6 +89,15 @@ class LevelSums:
         frame = _sum_sorted(replace(narrow, frame=ranged), list(moments.parts), origin)
         return cls(LevelTable(frame, category), moments, origin, packed.layout, packed.target)
 
+    @classmethod
+    def of_widest(cls, packed: PackedRows) -> LevelSums:
+        """The sums of the rows that have a target, in the scheme `WHOLE`, for the only category that may be wide."""
+        layout = packed.layout
+        if not layout.indicators or not is_narrow(layout.without(layout.widest)):
+            raise ValueError("this fit needs a category, and only one may be wide; see `models.fit_model` otherwise")
+        with as_one_part(packed.labelled()).cached() as whole:
+            return cls.of(whole, layout.widest, [WHOLE])
+
     @property
     def span(self) -> slice:
         """The positions of the category's terms in the design."""

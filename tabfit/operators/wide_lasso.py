@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from tabfit.algebra.estimators import NEGLIGIBLE, CoordinateDescent
-from tabfit.frames import aggregate, extend, fetch
+from tabfit.algebra.estimators import NEGLIGIBLE, CoordinateDescent, Lasso
+from tabfit.frames import aggregate, extend, fetch, project
 from tabfit.functions.sql import number
-from tabfit.operators.cross_products import is_narrow
+from tabfit.operators.cross_products import WHOLE
 from tabfit.operators.design import Design
 from tabfit.operators.level_sums import LevelSums
-from tabfit.operators.packed import Layout, Target, pack
+from tabfit.operators.packed import Target, pack
 from tabfit.operators.refits import Refits
+from tabfit.operators.validation import mark_lowest
 
-_ALL_ROWS = ("_part", None)
+_ALL_ROWS = (WHOLE, None)
 
 
 def fit_wide_lasso(
@@ -31,13 +33,7 @@ def fit_wide_lasso(
     The widest category's block comes first and follows exactly from the others, so its own start is not read.
     An iteration reads only that category's sums, not the rows.
     """
-    spark, layout = rows.sparkSession, Layout.of(design)
-    if not layout.indicators or not is_narrow(layout.without(layout.widest)):
-        raise ValueError("block descent needs a category, and only one may be wide; see `models.fit_model` otherwise")
-    packed = pack(design, rows, target).labelled()
-    with replace(packed, frame=extend(packed.frame, **{_ALL_ROWS[0]: "0"})).cached() as packed:
-        sums = LevelSums.of(packed, layout.widest, _ALL_ROWS[:1])
-
+    spark, sums = rows.sparkSession, LevelSums.of_widest(pack(design, rows, target))
     problem = sums.problem(_ALL_ROWS)
     lasso, positions = descent.model.on_rows(problem.moments.n), sums.positions(problem.terms)
     first = None if start is None else _starting(start, design, sums.span, positions)
@@ -55,6 +51,50 @@ def fit_wide_lasso(
     )
 
 
+def wide_lasso_path(
+    design: Design, rows: DataFrame, target: Target, penalties: Sequence[float], max_iter: int = 1000, tol: float = 1e-6
+) -> tuple[pd.DataFrame, DataFrame]:
+    """The lasso from the strongest of `penalties` to the weakest; all advance in the same passes over the levels.
+
+    Gives one row per `step`, and the table of each step's selected terms with their coefficients. `nonzero` counts
+    those but the intercept, and `n_levels` those of the widest category. The step with the lowest `bic` is `chosen`,
+    with one degree of freedom per selected term (Zou, Hastie and Tibshirani, 2007). Fails without any target.
+    """
+    descents = [CoordinateDescent(Lasso(float(own)), max_iter, tol) for own in sorted(penalties, reverse=True)]
+    spark, sums = rows.sparkSession, LevelSums.of_widest(pack(design, rows, target))
+    problem, names = sums.problem(_ALL_ROWS), [str(step) for step in range(len(descents))]
+    n, gram = problem.moments.n, problem.moments.gram
+    if not (n and descents):
+        raise ValueError("a path needs a penalty and a row with a target")
+    fits, rules = zip(*sums.run([(_ALL_ROWS, problem.descend(own.model, own.max_iter, own.tol)) for own in descents]))
+    positions = dict.fromkeys(names, sums.positions(problem.terms))
+    refits = Refits(dict(zip(names, fits)), positions, sums.predictor(rules), sums.effects(rules, _ALL_ROWS))
+
+    effects = refits.levels.frame.selectExpr("posexplode(effects) AS (step, effect)")
+    sized = aggregate(effects, ["step"], n_levels=f"count_if(abs(effect) > {NEGLIGIBLE})", size="sum(abs(effect))")
+    levels, steps = fetch(sized).set_index("step").reindex(range(len(fits)), fill_value=0), []
+    for step, totals in enumerate(sums.totals([(_ALL_ROWS, rule) for rule in rules])):
+        lasso, fit, weights = descents[step].model, fits[step], rules[step].weights
+        with_level_penalty = weights @ gram @ weights - totals.gain
+        steps.append(
+            {
+                "step": step,
+                "penalty": lasso.l1,
+                "nonzero": fit.nonzero + levels["n_levels"][step],
+                "n_levels": levels["n_levels"][step],
+                "rss": max(with_level_penalty - lasso.l1 * levels["size"][step], 0.0),
+                "total_loss": with_level_penalty + lasso.penalty(fit.coefficients),
+                "n_iter": fit.iterations,
+                "converged": fit.converged,
+            }
+        )
+    path = pd.DataFrame(steps)
+    bic = n * np.log((path["rss"] / n).clip(np.finfo(float).tiny)) + np.log(n) * (path["nonzero"] + 1)
+    selected = refits.coefficients(spark, design).where(f"abs(coefficient) > {NEGLIGIBLE}")
+    coefficients = project(selected, step="int(model)", term="term", coefficient="coefficient")
+    return path.assign(bic=bic, chosen=mark_lowest(bic)), coefficients
+
+
 def _starting(start: DataFrame, design: Design, levels: slice, positions: np.ndarray) -> np.ndarray:
     others = design.term_table(start.sparkSession).where(f"position < {levels.start} OR position >= {levels.stop}")
     named = others.join(start.select("term", "coefficient"), "term")
