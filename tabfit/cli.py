@@ -25,6 +25,7 @@ from tabfit.plans import (
     readings,
     reliability,
     sampling,
+    series_models,
     streams,
     tuning,
 )
@@ -47,6 +48,7 @@ _MODULES = (
     explanation,
     reliability,
     any_table,
+    series_models,
     readings,
     gaps,
     design_matrices,

@@ -6,6 +6,8 @@ least-squares fit return no rows if it fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from tabfit.frames import aggregate, local_frame, project, split_array
 from tabfit.operators import residuals, series
 from tabfit.operators.given_folds import fold_scores, select_model
 from tabfit.operators.regression import Formula, Regression, lasso_trace, ridge_trace
+from tabfit.operators.sandwich import Sandwich
 from tabfit.operators.splits import with_folds
 from tabfit.operators.subsets import CRITERIA, compare_subsets
 from tabfit.session import concurrently
@@ -63,6 +66,33 @@ def regression_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return fit.coefficient_table()
 
 
+def robust_coefficient_tests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: Sequence[str] = ("series_id",),
+    period_minutes: int = 60,
+    lags: int = 24,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Test each coefficient without assuming even and independent noise, to see which findings survive.
+
+    The `errors` are `classical`, `hc3` for uneven noise, `clustered` for noise shared within `clusters`, and
+    `serial` for noise shared over `lags` periods. Writes their `joint_tests` of all slopes.
+    """
+    outputs, sandwich = OutputFolder(spark, output_dir, "robust_coefficient_tests"), Sandwich.of(_fit(spark, data_dir))
+    period = f"floor(unix_seconds(timestamp(observed_at)) / {60 * period_minutes})"
+    estimates = {
+        "classical": sandwich.even,
+        "hc3": sandwich.uneven,
+        "clustered": lambda: sandwich.clustered(clusters),
+        "serial": lambda: sandwich.serial(period, lags),
+    }
+    noises = dict(zip(estimates, concurrently(spark, *estimates.values())))
+    outputs.report("joint_tests", sandwich.joint_tests(noises))
+    return sandwich.coefficient_table(noises, alpha)
+
+
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the fit in one row: sums of squares, R2, error measures and the overall F test."""
     return _fit(spark, data_dir).statistics()

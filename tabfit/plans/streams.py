@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfit.frames import project, split_array
 from tabfit.functions import aggregates
 from tabfit.operators.models import LinearModel
+from tabfit.operators.table_model import TableModel
 from tabfit.plans.readings import FORMULA
+from tabfit.plans.series_models import ridge_series_model
 from tabfit.plans.settings import COST_RIDGE, LOG_COST
 from tabfit.sources import observations
 from tabfit.sources.outputs import OutputFolder
@@ -51,6 +53,24 @@ def stream_score_trips(
     return append_to_table(once.drop(SENT_AT), outputs.path("predictions"), outputs.path("checkpoint"))
 
 
+def stream_score_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score each reading with a model that has an offset for every series, appending to the table `predictions`.
+
+    The model is the latest that `predict_by_series` saved in `model_dir`, or else the default one, frozen on the
+    readings of the first call. Its offsets stay a table that each batch joins, so the stream keeps no state.
+    """
+    outputs = OutputFolder(spark, output_dir, "stream_score_readings")
+    if not model_dir and not TableModel.is_saved(spark, outputs.path("model")):
+        ridge_series_model(spark, data_dir).save(outputs.path("model"))
+    model = TableModel.load(spark, model_dir or outputs.path("model"))
+    needed = [model.roles.id, *model.roles.features]
+    scored = model.predict(read_stream(spark, data_dir, "observations", observations.SCHEMA, needed))
+    predictions = project(scored, model.roles.id, "prediction", "n_unseen")
+    return append_to_table(predictions, outputs.path("predictions"), outputs.path("checkpoint"))
+
+
 def stream_upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each trip's prediction from its latest message in the table `predictions`."""
     outputs = OutputFolder(spark, output_dir, "stream_upsert_predictions")
