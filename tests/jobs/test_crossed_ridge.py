@@ -100,3 +100,11 @@ def test_no_table_of_levels_is_collected(spark, tmp_path, out, monkeypatch):
     options = {"categories": ["shop", "item"], "penalties": [0.5, 100], "folds": 4}
     best = any_table.tune_crossed_ridge(spark, str(tmp_path), out, **SALES, **options).where("chosen").first()
     assert best.penalty == 0.5 and best.r2_mean > 0.9 and max(sizes) < levels / 5
+
+
+def test_only_the_levels_at_a_blocks_ends_travel_for_the_widest_category(spark, monkeypatch):
+    monkeypatch.setattr(cross_products, "MAX_DENSE_INDICATORS", 0)
+    rows = spark.range(1000, numPartitions=2).selectExpr("id % 200 AS shop", "id % 7 AS item", "sin(id) y", "0 fold")
+    design = Preparation(Roles("id", "y", (), ("shop", "item")), Recipe()).fit(rows).design
+    crossed = CrossedRidge.of(pack(design, rows, Target("y"), keep=["fold"]), ["fold"])
+    assert crossed.blocks.frame.selectExpr("sum(size(held))").first()[0] == 1 + 6
