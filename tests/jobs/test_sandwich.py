@@ -101,3 +101,12 @@ def test_too_few_clusters_give_nulls_and_a_row_that_fits_itself_adds_nothing(spa
 def test_a_failed_fit_has_no_tests(spark, tmp_path, columns):
     spoiled = odd_tables.with_columns(odd_tables.observations(), **columns)
     assert readings.robust_coefficient_tests(spark, odd_tables.write_tables(tmp_path, observations=spoiled)).isEmpty()
+
+
+def test_each_set_of_clusters_is_summed_once_for_all_estimates(spark, monkeypatch):
+    summed, products = [], Sandwich._products
+    monkeypatch.setattr(Sandwich, "_products", lambda own, scores: summed.append(scores) or products(own, scores))
+    rows = spark.range(60, numPartitions=1).selectExpr("id % 5 AS shop", "id % 7 AS item", "sin(id) x", "cos(id) y")
+    sandwich = Sandwich.of(Regression.fit(Formula("y", ("x",)), rows))
+    assert [sandwich.clustered(own).n_groups for own in (["shop"], ["item"], ["shop", "item"])] == [5, 7, 5]
+    assert len(summed) == 3
