@@ -10,8 +10,7 @@ so only those few pairs are scored: a handful per fold when each leaves one row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -20,8 +19,9 @@ from pyspark.sql import DataFrame
 
 from tabfit.algebra.estimators import Estimator
 from tabfit.algebra.least_squares import DEPENDENCE
+from tabfit.algebra.moment_stacks import MomentStack
 from tabfit.algebra.moments import NOISE, Moments
-from tabfit.frames import aggregate, extend, fetch, project, stack_lists
+from tabfit.frames import aggregate, extend, fetch, project, stack_lists, to_lists
 from tabfit.functions.sql import array, ident, number
 from tabfit.operators.regression import Formula
 from tabfit.operators.tiles import meet_in_tiles
@@ -33,8 +33,8 @@ FOLDS_PER_TILE, ROWS_PER_TILE = 1 << 12, 1 << 16
 _ERRORS_PER_PIECE = 1 << 18
 _SIDES = ("train", "test")
 
-# Turns a fold's training moments and its own into rows of a table.
-Describe = Callable[[Moments, Moments], Iterable[dict]]
+# Turns some folds' training moments and their own into pieces of a table, each with a row for every fold.
+Describe = Callable[[MomentStack, MomentStack], Iterable[dict[str, np.ndarray]]]
 
 
 def fold_scores(formula: Formula, rows: DataFrame, fold: str, estimator: Estimator) -> DataFrame:
@@ -49,15 +49,16 @@ def fold_scores(formula: Formula, rows: DataFrame, fold: str, estimator: Estimat
     signed = extend(formula.usable(rows), _residual=residual, _sign=f"if({residual} < 0, -1D, 1D)")
     metric = _metric(overall)
 
-    def describe(train: Moments, test: Moments) -> Iterator[dict]:
-        change = estimator.fit(train.select(range(width), width)).coefficients - reference
-        figures = {"change": change, "reach": np.linalg.norm(metric @ change)}
-        errors = np.append(-change[1:], [0, 1, 0])
+    def describe(train: MomentStack, test: MomentStack) -> Iterator[dict[str, np.ndarray]]:
+        change = train.leading(width).fit(estimator) - reference
+        figures = {"change": change, "reach": np.linalg.norm(change @ metric.T, axis=1)}
+        errors = np.hstack([-change[:, 1:], np.tile([0, 1, 0], (len(change), 1))])
         for side, own in zip(_SIDES, (train, test)):
-            mean_error, products = errors @ own.mean - change[0], own.scatter @ errors
-            figures[f"n_{side}"], figures[f"{side}_tss"] = own.n, own.centred_squares[width - 1]
-            figures[f"{side}_squared"] = np.maximum(errors @ products, 0) + own.n * mean_error**2
-            figures[f"{side}_signed"] = products[-1] + own.n * mean_error * own.mean[-1]
+            mean_error = np.vecdot(errors, own.mean) - change[:, 0]
+            products = np.einsum("fij,fj->fi", own.scatter, errors)
+            figures[f"n_{side}"], figures[f"{side}_tss"] = own.n, own.scatter[:, width - 1, width - 1]
+            figures[f"{side}_squared"] = np.maximum(np.vecdot(errors, products), 0) + own.n * mean_error**2
+            figures[f"{side}_signed"] = products[:, -1] + own.n * mean_error * own.mean[:, -1]
         yield figures
 
     sums = ", ".join(map("n_{0} bigint, {0}_tss double, {0}_squared double, {0}_signed double".format, _SIDES))
@@ -82,11 +83,12 @@ def fold_scores(formula: Formula, rows: DataFrame, fold: str, estimator: Estimat
 
 
 def select_model(formula: Formula, rows: DataFrame, fold: str, models: Mapping[str, Estimator]) -> pd.DataFrame:
-    """Compare `models` by held-out RMSE over their successful folds, from a single pass."""
+    """Compare `models` by held-out RMSE over their successful folds, from the same sums."""
 
-    def describe(train: Moments, test: Moments) -> Iterator[dict]:
+    def describe(train: MomentStack, test: MomentStack) -> Iterator[dict[str, np.ndarray]]:
         for model, estimator in models.items():
-            yield {"model": model, "rmse": np.sqrt(test.rss(estimator.fit(train).coefficients) / test.n)}
+            rss = np.array(list(map(Moments.rss, test, train.fit(estimator))))
+            yield {"model": np.full(len(test), model), "rmse": np.sqrt(rss / test.n)}
 
     fits = describe_folds(formula, rows, fold, describe, "model string, rmse double")
     scores = aggregate(fits, ["model"], n_folds="count(rmse)", rmse_mean="avg(rmse)", rmse_std="stddev_samp(rmse)")
@@ -95,43 +97,51 @@ def select_model(formula: Formula, rows: DataFrame, fold: str, models: Mapping[s
 
 
 def describe_folds(formula: Formula, rows: DataFrame, fold: str, describe: Describe, schema: str) -> DataFrame:
-    """Each `fold`, with the rows of `schema` that `describe` gives for it. Takes one pass."""
+    """Each `fold`, with the rows of `schema` that `describe` gives for it. One pass counts the folds, one sums them."""
+    usable, name = formula.usable(rows), ident(fold)
+    n, named, found = aggregate(usable, n="count(*)", named=f"count({name})", found=f"count(DISTINCT {name})").first()
+    if named < n:
+        raise ValueError(f"every row needs a fold, but {fold} is null in some")
+    if found < 2:
+        raise ValueError(f"{fold} must name at least 2 folds")
     with scratch_tables(rows.sparkSession) as store:
-        folds = store(aggregate(formula.usable(rows), [fold], _sums=formula.sums).toDF("fold", "sums"))
-        found, named = aggregate(folds, found="count(*)", named="count(fold)").first()
-        if named < found:
-            raise ValueError(f"every row needs a fold, but {fold} is null in some")
-        if found < 2:
-            raise ValueError(f"{fold} must name at least 2 folds")
-        return stored(_described(folds, found, Moments.empty(len(formula.terms)), describe, schema))
+        if found == n:
+            # A lone row is its own mean, and has no covariances to aggregate.
+            folds = project(usable, fold, _sums=array(["1D", *map(ident, formula.columns)]))
+        else:
+            folds = aggregate(usable, [fold], _sums=formula.sums)
+        return stored(_described(store(folds.toDF("fold", "sums")), found, len(formula.terms), describe, schema))
 
 
-def _described(folds: DataFrame, count: int, nothing: Moments, describe: Describe, schema: str) -> DataFrame:
+def _described(folds: DataFrame, count: int, n_terms: int, describe: Describe, schema: str) -> DataFrame:
     """Groups of folds are themselves folds of the level above, which finds the moments outside each of them."""
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        merged = sum(map(Moments.from_centred, group["sums"]), nothing)
-        return pd.DataFrame({"fold": group["group"][:1], "sums": [merged.centred()]})
+    def opened(group: pa.Table) -> MomentStack:
+        return MomentStack.from_centred(stack_lists(group["sums"], len(group["sums"][0])), n_terms)
 
-    def describe_each(group: pd.DataFrame, outside: Mapping[str, Sequence]) -> pd.DataFrame:
-        own = list(map(Moments.from_centred, group["sums"]))
-        sides = zip(group["fold"], _all_but_each(own, Moments.from_centred(outside["sums"][0])), own)
-        return pd.DataFrame([{"fold": name, **row} for name, train, test in sides for row in describe(train, test)])
+    def merge(group: pa.Table) -> pa.Table:
+        return pa.table({"fold": group["group"][:1], "sums": to_lists(opened(group).total().centred())})
+
+    def describe_each(group: pa.Table, outside: pa.Table) -> pa.Table:
+        own = opened(group)
+        pieces = describe(own.all_but_each(opened(outside)), own)
+        return pa.concat_tables(
+            pa.table([group["fold"], *map(_column, piece.values())], ["fold", *piece]) for piece in pieces
+        )
 
     groups, schema = -(-count // FOLDS_PER_GROUP), f"fold {dict(folds.dtypes)['fold']}, {schema}"
     grouped = extend(folds, group=f"pmod(xxhash64(fold), {groups})").groupBy("group")
     if groups == 1:
-        return grouped.applyInPandas(lambda group: describe_each(group, {"sums": [nothing.centred()]}), schema)
-    merged = grouped.applyInPandas(merge, "fold bigint, sums array<double>")
-    outside = _described(merged, groups, nothing, lambda train, _: [{"sums": train.centred()}], "sums array<double>")
-    return grouped.cogroup(outside.groupBy("fold")).applyInPandas(describe_each, schema)
+        nothing = pa.table({"sums": [[0.0] * (n_terms + 1)]})
+        return grouped.applyInArrow(lambda group: describe_each(group, nothing), schema)
+    merged = grouped.applyInArrow(merge, "fold bigint, sums array<double>")
+    outside = _described(merged, groups, n_terms, lambda train, _: [{"sums": train.centred()}], "sums array<double>")
+    return grouped.cogroup(outside.groupBy("fold")).applyInArrow(describe_each, schema)
 
 
-def _all_but_each(parts: Sequence[Moments], beside: Moments) -> list[Moments]:
-    """For each part, the sum of `beside` and all the other parts."""
-    before = accumulate(parts[:-1], initial=beside)
-    after = list(accumulate(parts[:0:-1], initial=Moments.empty(beside.n_terms)))
-    return [earlier + later for earlier, later in zip(before, reversed(after))]
+def _column(values: np.ndarray) -> pa.Array:
+    """A matrix as one array per row, or a vector with null for NaN."""
+    return to_lists(values) if values.ndim > 1 else pa.array(values, from_pandas=True)
 
 
 def _metric(overall: Moments) -> np.ndarray:
