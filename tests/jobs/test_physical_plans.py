@@ -87,3 +87,14 @@ def test_the_training_table_is_read_only_a_few_times(spark, odd_dir, monkeypatch
 @pytest.mark.parametrize("job", ["ingest_trip_files", "score_trip_files"])
 def test_delivered_lines_are_parsed_once(spark, odd_dir, monkeypatch, job):
     assert times_read(spark, monkeypatch, ingestion.ingest, "_data_lines", lambda: JOBS[job](spark, odd_dir)) == 1
+
+
+@pytest.mark.parametrize("own, limit", [(None, "8000"), ("3000", "3000")])
+def test_a_plain_session_splits_the_encoding_that_the_jvm_would_never_compile(spark, odd_dir, own, limit):
+    session, name = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(name)
+    if own:
+        session.conf.set(name, own)
+    predicted = ridge_cost_model(read_labelled(session, odd_dir)).predict(read_test(session, odd_dir))
+    fused = session._jvm.PythonSQLUtils.explainString(predicted._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", fused))) > 8000 and session.conf.get(name) == limit
