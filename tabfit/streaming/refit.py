@@ -22,6 +22,8 @@ from tabfit.session import concurrently
 from tabfit.streaming.standing import standing_changes
 from tabfit.streaming.upserts import INITIAL, UpsertTable
 
+STATE_ENTRIES = 2048
+
 _SUMS = "i int, j int, total double"
 _COEFFICIENTS = "term string, coefficient double, n_rows bigint"
 # The stored sums' origin is listed under this `i`.
@@ -33,7 +35,8 @@ class RunningFit:
 
     Moments add and subtract, so a batch needs only its own `changes`: the rows that no longer stand leave
     the sums, and those that stand now join. Every step reads the sums from before its batch and writes under
-    the batch's number, so a replay changes nothing.
+    the batch's number, so a replay changes nothing. See `standing_changes` for `entries`, which must stay the
+    same for as long as a checkpoint is resumed.
     """
 
     def __init__(
@@ -46,11 +49,12 @@ class RunningFit:
         key: str,
         newest: Sequence[str],
         horizon: timedelta | None = None,
+        entries: int | None = STATE_ENTRIES,
     ) -> None:
         self._spark = spark = stream.sparkSession
         self._design, self._estimator = design, estimator
         self._packed = pack(design, stream, target, keep=[key, *newest])
-        self.changes = standing_changes(self._packed.frame, key, newest, horizon)
+        self.changes = standing_changes(self._packed.frame, key, newest, horizon, entries)
         self.sums = UpsertTable(spark, f"{folder}/sums", StructType.fromDDL(_SUMS), ["i", "j"])
         self.coefficients = UpsertTable(
             spark, f"{folder}/coefficients", StructType.fromDDL(_COEFFICIENTS), ["term"]

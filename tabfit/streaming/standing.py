@@ -2,6 +2,7 @@
 
 A batch looks up only its own keys, so its work does not grow with the history. Keys that differ only in
 their last two bytes share a state entry: that bounds an entry's size, and saves serial ids most calls.
+Each entry that a batch touches costs a Python call, so large batches should hash their keys to a fixed number.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 from tabfit.frames import extend
 from tabfit.functions.sql import ident
@@ -20,7 +22,7 @@ from tabfit.streaming.feeds import first_in_each_task, seconds
 
 
 def standing_changes(
-    messages: DataFrame, key: str, newest: Sequence[str], horizon: timedelta | None = None
+    messages: DataFrame, key: str, newest: Sequence[str], horizon: timedelta | None = None, entries: int | None = None
 ) -> DataFrame:
     """Each message once it `stands` for its key, and once more, with `stands` false, when it no longer does.
 
@@ -28,43 +30,40 @@ def standing_changes(
     nothing. The first of those columns is a timestamp. With a `horizon`, a message also falls, and its key is
     forgotten, once any other is that much newer; without one, no message is ever too late. The key and
     `newest` must not be null, and neither may other whole numbers.
+
+    With `entries`, keys of any form share that many state entries. A batch then takes no more calls than that
+    however large it is, but rewrites the entries that it touches, each with its share of all standing messages.
     """
     clock = newest[0]
     counted = extend(messages, **{clock: f"unix_micros({ident(clock)})"}).select(*map(ident, messages.columns))
     columns, fields = counted.columns, counted.schema.toNullable().fields
-    key_place, order = columns.index(key), [columns.index(name) for name in newest]
-
-    def age(message: tuple) -> list:
-        return [message[place] for place in order]
 
     def update(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {message[key_place]: tuple(message) for message in state.get[0]} if state.exists else {}
-        after = dict(before)
-        for message in (row for some in arrived for row in zip(*(some[name].tolist() for name in columns))):
-            after[message[key_place]] = max(after.get(message[key_place], message), message, key=age)
+        before = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
+        known = pd.concat([*before, *(some[columns] for some in arrived if len(some))], ignore_index=True)
+        after = known.sort_values(list(newest), ascending=False, kind="stable").drop_duplicates(key)
         if horizon:
-            watermark = state.getCurrentWatermarkMs()
-            after = {name: message for name, message in after.items() if age(message)[0] // 1000 > watermark}
-        if after:
-            state.update((list(after.values()),))
+            after = after[after[clock] // 1000 > state.getCurrentWatermarkMs()]
+        if len(after):
+            state.update((pa.ipc.serialize_pandas(after, nthreads=1, preserve_index=False).to_pybytes(),))
         else:
             state.remove()
-        if horizon and after:
-            state.setTimeoutTimestamp(min(map(age, after.values()))[0] // 1000 - 1)
-        changes = [(*message, False) for name, message in before.items() if after.get(name) is not message]
-        changes += [(*message, True) for name, message in after.items() if before.get(name) is not message]
-        if changes:
-            yield pd.DataFrame(changes, columns=[*columns, "stands"], dtype=object)
+        if horizon and len(after):
+            state.setTimeoutTimestamp(int(after[clock].min()) // 1000 - 1)
+        stood, stands = known.index < sum(map(len, before)), known.index.isin(after.index)
+        if (stood != stands).any():
+            yield known.assign(stands=stands)[stood != stands]
 
     written = f"binary(string({ident(key)}))"
-    keyed = extend(first_in_each_task(counted, key, newest), _entry=f"substring({written}, 1, length({written}) - 2)")
+    entry = f"pmod(xxhash64({written}), {entries})" if entries else f"substring({written}, 1, length({written}) - 2)"
+    keyed = extend(first_in_each_task(counted, key, newest), _entry=entry)
     if horizon:
         keyed = extend(keyed, _clock=f"timestamp_micros({ident(clock)})")
         keyed = keyed.withWatermark("_clock", f"{seconds(horizon)} seconds")
     changed = keyed.groupBy("_entry").applyInPandasWithState(
         update,
         StructType([*fields, StructField("stands", BooleanType())]),
-        StructType([StructField("messages", ArrayType(StructType(fields)))]),
+        StructType([StructField("messages", BinaryType())]),
         "append",
         GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout,
     )

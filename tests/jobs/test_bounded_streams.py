@@ -150,3 +150,15 @@ def test_a_batch_touches_only_its_own_keys_however_long_the_history(narrow, tmp_
         assert counted == [{True: 200}] + [{True: 201, False: 1}] * 49 and states[-1].numRowsTotal == 100
         reads = {(own.customMetrics["rocksdbGetCount"], own.numRowsUpdated) for own in states[1:]}
         assert len(reads) == 1 and not any(own.customMetrics["rocksdbTotalBytesReadThroughIterator"] for own in states)
+
+
+def test_keys_without_a_common_start_share_a_fixed_number_of_entries_and_still_expire(narrow, tmp_path, out):
+    def count_changes(changes, _):
+        counted.append(dict(changes.groupBy("stands").count().collect()))
+
+    counted = []
+    deliver(tmp_path, "events", [events(*((f"{at}-{step}-key", at, at) for step in range(300))) for at in (1, 9)])
+    stream = feeds.read_stream(narrow, str(tmp_path), "events", SCHEMA, [], files_per_batch=1).drop("happened")
+    reports = feeds.run_batches(standing_changes(stream, "key", ["sent"], timedelta(hours=3), 4), count_changes, out)
+    assert counted == [{True: 300}, {True: 300}, {False: 300}]
+    assert max(report.stateOperators[0].numRowsTotal for report in reports) == 4
