@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tabfit.frames import aggregate, extend, fetch, project
 from tabfit.functions.sql import array, number
 from tabfit.operators.models import LinearModel
-from tabfit.operators.ordering import with_row_number
+from tabfit.operators.ordering import blocks_for, with_row_number
 from tabfit.operators.packed import pack
 from tabfit.operators.scoring import predict_columns
 from tabfit.operators.splits import SEED, order_key
@@ -49,13 +49,17 @@ def shuffled_errors(model: LinearModel, rows: DataFrame, id_column: str, seeds:
         numbered, total = with_row_number(ordered, ["shuffle", "key"], "number")
     ranked = extend(numbered, place=f"number - shuffle * {total // (len(seeds) + 1)}L")
     donors = project(ranked.where("shuffle > 0"), "place", "shuffle", donated="_parts")
-    paired = ranked.where("shuffle = 0").drop("shuffle").join(donors, "place")
-    changes = "zip_with(donated, _parts, (new, old) -> new - old)"
-    changed = paired.selectExpr("*", f"posexplode({changes}) AS (feature, change)")
-    before, after = (f"abs({model.target.prediction(own)} - _actual)" for own in ("_fitted", "(_fitted + change)"))
-    growth = fetch(aggregate(changed, ["feature", "shuffle"], growth=f"avg({after} - {before})", mae=f"avg({before})"))
+    receivers, blocks = ranked.where("shuffle = 0").drop("shuffle"), blocks_for(ranked, total)
+    paired = receivers.repartition(blocks, "place").join(donors.repartition(blocks, "place"), "place")
 
-    by_feature, baseline = growth.groupby("feature")["growth"], growth["mae"].mean()
+    def error(fitted: str) -> str:
+        return f"abs({model.target.prediction(fitted)} - _actual)"
+
+    changed = (error(f"(_fitted + (donated[{at}] - _parts[{at}]))") for at in range(len(features)))
+    means = {part: f"avg({after} - before)" for part, after in zip(parts, changed)}
+    growth = fetch(aggregate(extend(paired, before=error("_fitted")), ["shuffle"], mae="avg(before)", **means))
+
+    by_feature, baseline = growth[parts], growth["mae"].mean()
     summary = pd.DataFrame({"importance": by_feature.mean(), "importance_std": by_feature.std(ddof=0)})
-    summary = summary.mask(summary.abs() < NEGLIGIBLE_CHANGE * baseline, 0.0).reindex(range(len(features)))
+    summary = summary.mask(summary.abs() < NEGLIGIBLE_CHANGE * baseline, 0.0).reset_index(drop=True)
     return summary.assign(feature=features, baseline_mae=baseline)
