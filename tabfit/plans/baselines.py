@@ -8,11 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.algebra.estimators import Lasso, MinimumNormOls, Ridge
-from tabfit.frames import aggregate, local_frame, project
+from tabfit.frames import aggregate, fetch, local_frame, project
 from tabfit.functions.aggregates import error_metrics
-from tabfit.functions.sql import array
+from tabfit.functions.sql import array, struct
 from tabfit.operators.models import predict_with_each
-from tabfit.operators.profile import per_variable
 from tabfit.operators.splits import Cut, cut_rows, folds_with_rest_last
 from tabfit.operators.validation import SCORES_SCHEMA, SUMMARY_SCHEMA, Grid, mark_lowest
 from tabfit.plans.cost_models import Training
@@ -89,11 +88,8 @@ def evaluate_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _score_each(predictions: DataFrame) -> pd.DataFrame:
     """Per baseline, in order: the number of `rows`, the `mean` prediction, and the scores."""
-    long = predictions.selectExpr("actual", f"posexplode({array(BASELINES)}) AS (place, prediction)")
-    scores = aggregate(
-        long, ["place"], rows="count(*)", mean="avg(prediction)", **error_metrics("actual", "prediction")
-    )
-    return per_variable(scores, BASELINES, counts=["rows"])
+    each = (struct(rows="count(*)", mean=f"avg({name})", **error_metrics("actual", name)) for name in BASELINES)
+    return fetch(aggregate(predictions, scores=array(each)).selectExpr("inline(scores)"))
 
 
 def _readable_summary(spark: SparkSession, comparison: pd.DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tabfit.cli import JOBS
-from tabfit.plans import exploration, ingestion, sampling
+from tabfit.plans import baselines, exploration, ingestion, sampling
 from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.sources.trips import NUMERICS, read_labelled, read_test
 from tabfit.streaming.upserts import UpsertTable
@@ -98,3 +98,13 @@ def test_a_plain_session_splits_the_encoding_that_the_jvm_would_never_compile(sp
     predicted = ridge_cost_model(read_labelled(session, odd_dir)).predict(read_test(session, odd_dir))
     fused = session._jvm.PythonSQLUtils.explainString(predicted._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", fused))) > 8000 and session.conf.get(name) == limit
+
+
+@pytest.mark.parametrize("n, mae", [(4, [float("nan"), 1, 2]), (0, [float("nan")] * 3)])
+def test_baselines_are_scored_side_by_side_without_a_row_per_model(spark, monkeypatch, n, mae):
+    rows = spark.range(n).selectExpr("double(id) actual", "double(NULL) ols", "id + 1D ridge", "id - 2D lasso")
+    plans, collect = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda own: plans.append(plan_of(own)) or collect(own))
+    scores = baselines._score_each(rows)
+    assert list(scores["rows"]) == [n] * 3 and list(scores["mae"]) == pytest.approx(mae, nan_ok=True)
+    assert len(plans) == 1 and not re.search("explode|hashpartitioning", plans[0])
