@@ -13,7 +13,7 @@ from tabfit.functions import aggregates
 from tabfit.functions.distributions import normal_density, reported_p, with_normal_quantile
 from tabfit.functions.sql import array, ident, number, numbers, texts
 from tabfit.operators.ordering import with_previous, with_row_number, with_running_totals
-from tabfit.operators.packed import Block, PackedRows
+from tabfit.operators.packed import Block, Multiplier, PackedRows
 from tabfit.operators.profile import QUANTILE_ACCURACY, equal_width_bins
 from tabfit.operators.scoring import Predictor, predict_columns
 
@@ -133,10 +133,10 @@ def plot_lines(residuals: DataFrame) -> DataFrame:
 
 def fitted_with_leverage(solved: LeastSquares) -> Predictor:
     """Gives each row's fitted value, and the variance of that value per unit of noise."""
-    weights = np.column_stack([solved.coefficients, solved.inverse_diagonal, solved.inverse_factor])
+    weighted = Multiplier(np.column_stack([solved.coefficients, solved.inverse_diagonal, solved.inverse_factor]))
 
     def measure(block: Block) -> np.ndarray:
-        product = block.times(weights)
+        product = weighted(block)
         return np.column_stack([product[:, 0], product[:, 1] + np.einsum("rk,rk->r", product[:, 2:], product[:, 2:])])
 
     return measure
