@@ -9,6 +9,7 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabfit.algebra.estimators import Estimator
@@ -16,17 +17,18 @@ from tabfit.algebra.moments import Sums
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.aggregates import error_metrics
 from tabfit.functions.sql import array, number
-from tabfit.functions.values import level
+from tabfit.functions.values import finite, level
 from tabfit.operators.cross_products import moments_by_part, moments_of
 from tabfit.operators.design import Design
-from tabfit.operators.packed import PackedRows, Target, pack
+from tabfit.operators.numerics import NumericState
+from tabfit.operators.packed import Block, Layout, PackedRows, Target, pack
 from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.preparation import Recipe, fit_preparations
 from tabfit.operators.scoring import LinearPredictor, measure_errors, predict_columns
 from tabfit.operators.validation import SCORES
 from tabfit.operators.vocabulary import learn_vocabulary
 from tabfit.roles import Roles
-from tabfit.session import concurrently
+from tabfit.session import concurrently, short_methods
 
 _TRAINING, _HELD_OUT = 0, 1
 
@@ -40,6 +42,20 @@ class Trial:
     held_out: str
 
 
+@dataclass(frozen=True)
+class _TrialLayout(Layout):
+    """Reads rows that were packed by `raw`. Each of `steps` makes a numeric from the raw one at a place."""
+
+    raw: Layout
+    steps: tuple[tuple[int, NumericState, bool], ...]
+
+    def unpack(self, batch: pa.RecordBatch | pa.Table) -> Block:
+        block, numerics = self.raw.unpack(batch), np.empty((self.n_numerics, len(batch)))
+        for values, (place, state, scale) in zip(numerics, self.steps):
+            values[:] = state.prepare(block.numerics[place], scale)
+        return replace(block, layout=self, numerics=numerics)
+
+
 class Learner(Protocol):
     """Implement this to cross-validate any model that can be fitted on a DataFrame."""
 
@@ -94,8 +110,9 @@ def run_trials(
     """Prepare, fit and score each trial on its own rows; all trials share the same passes.
 
     Returns one row per trial with `n_train`, `n_terms`, and for its held-out rows `n_rows`, `mae`, `rmse`,
-    `r2` and `n_unseen`, those with a level that it never saw. The rows are encoded once, with every
-    trial's numerics and all levels; a trial's own levels are those that its sums have counted.
+    `r2` and `n_unseen`, those with a level that it never saw. The rows are encoded once, with their raw
+    numerics and all levels. Tasks prepare each trial's numerics, so that a cached row grows by only a byte
+    per trial; a trial's own levels are those that its sums have counted.
     """
     variants = [(trial.recipe, trial.training) for trial in trials]
     vocabulary, preparations = concurrently(
@@ -104,16 +121,23 @@ def run_trials(
         lambda: fit_preparations(rows, replace(roles, categories=()), variants),
     )
     own_numerics = [list(preparation.design.numerics.values()) for preparation in preparations]
-    numerics = list(dict.fromkeys(value for own in own_numerics for value in own))
-    named = {f"numeric_{place}": value for place, value in enumerate(numerics)}
-    shared = Design(roles.features, named, vocabulary, drop_first=False)
+    steps = {
+        state.prepared(own.recipe.scale): (place, state, own.recipe.scale)
+        for own in preparations
+        for place, state in enumerate(own.numerics)
+    }
+    numerics = list(steps)
+    raw = Design(roles.features, {name: finite(name) for name in roles.numerics}, vocabulary, drop_first=False)
+    shared = replace(raw, numerics={f"numeric_{place}": value for place, value in enumerate(numerics)})
+    layout = _TrialLayout(**vars(Layout.of(shared)), raw=Layout.of(raw), steps=tuple(steps.values()))
     sides = {
         f"trial_{index}": (
-            f"CASE WHEN {trial.training} THEN {_TRAINING} WHEN {trial.held_out} THEN {_HELD_OUT} END"
+            f"tinyint(CASE WHEN {trial.training} THEN {_TRAINING} WHEN {trial.held_out} THEN {_HELD_OUT} END)"
         )
         for index, trial in enumerate(trials)
     }
-    with pack(shared, extend(rows, **sides), target, keep=list(sides)).cached() as packed:
+    encoded = replace(pack(raw, extend(rows, **sides), target, keep=list(sides)), layout=layout)
+    with short_methods(rows.sparkSession), encoded.cached() as packed:
         moments = moments_by_part(packed, list(sides))
         training = {side: moments.get((side, _TRAINING), moments_of(packed.layout)) for side in sides}
         predictors, sizes = {}, []
