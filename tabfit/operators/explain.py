@@ -9,10 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabfit.algebra.moments import Sums
 from tabfit.frames import aggregate, cached, extend, fetch, local_frame, project
@@ -110,14 +113,17 @@ class Explanation:
         scored = design.with_linear(design.encode(self.rows), {"prediction": self.model.fit.coefficients})
         return project(scored, id_column, "prediction", **columns)
 
-    def waterfalls(self, by_row: DataFrame, id_column: str, steps: int = 10) -> DataFrame:
+    def waterfalls(self, by_row: DataFrame, id_column: str, steps: int = 10, written: bool = False) -> DataFrame:
         """Running sums from the base value for the lowest, median and highest prediction.
 
-        Each example takes its `steps` largest contributions among the top terms, in rising order.
+        Each example takes its `steps` largest contributions among the top terms, in rising order. If `by_row`
+        was `written` and is read straight from its files, only those that hold the examples are read in full.
         """
         shaps = array(f"shap_{rank}" for rank in self.top["rank"])
         first = f"min({struct(id=ident(id_column), prediction='prediction', shaps=shaps)})"
-        examples = aggregate(_examples(by_row), ["example"], own=first)
+        names = _example_names(by_row)
+        candidates = _first_rows(by_row, id_column, names) if written else by_row
+        examples = aggregate(extend(candidates, example=names), ["example"], own=first)
         terms = extend(
             examples.selectExpr("example", "own", "posexplode(own.shaps) AS (place, shap)"),
             position=f"{array(self.top['position'])}[place]",
@@ -146,8 +152,8 @@ def _scaled(value: str, low: str, high: str) -> str:
     return f"({value} - {low}) / ({high} - {low} + {number(_RANGE_PADDING)})"
 
 
-def _examples(rows: DataFrame) -> DataFrame:
-    """The rows whose `prediction` is the lowest, the median or the highest, named in `example`."""
+def _example_names(rows: DataFrame) -> str:
+    """An expression that names the rows whose `prediction` is the lowest, median or highest, and drops the others."""
 
     def ranks(n: int) -> tuple[int, int, int]:
         return 0, math.ceil(n / 2) - 1, n - 1
@@ -159,4 +165,17 @@ def _examples(rows: DataFrame) -> DataFrame:
         for name, rank in zip(("low", "median", "high"), ranks(found.n))
     ]
     # A generator, not a filter: Catalyst would copy the whole model into a filter's condition.
-    return extend(rows, example=f"explode(array_remove({array(names)}, ''))")
+    return f"explode(array_remove({array(names)}, ''))"
+
+
+def _first_rows(table: DataFrame, id_column: str, names: str) -> DataFrame:
+    """The rows with each example's smallest id, picked by conditions that let the scan skip files and pages."""
+    located = project(table, "prediction", id=ident(id_column), file="_metadata.file_name")
+    in_files = aggregate(extend(located, example=names), ["example", "file"], own="min(struct(id, prediction))")
+    firsts = extend(in_files, place="rank() OVER (PARTITION BY example ORDER BY own)").where("place = 1").collect()
+    wanted = [
+        F.col(ident(id_column)).eqNullSafe(key) & (F.col("prediction") == prediction)
+        for key, prediction in {row["example"]: row["own"] for row in firsts}.values()
+    ]
+    in_their_files = F.col("_metadata.file_name").isin([row["file"] for row in firsts])
+    return table.where(in_their_files & reduce(or_, wanted, F.lit(False)))

@@ -34,7 +34,7 @@ def explain_ridge_model(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def write_contributions() -> None:
         contributions = outputs.table("contributions", explanation.by_row(ID))
-        outputs.report("waterfalls", explanation.waterfalls(contributions, ID))
+        outputs.report("waterfalls", explanation.waterfalls(contributions, ID, written=True))
 
     concurrently(
         spark,
