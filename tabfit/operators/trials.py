@@ -16,12 +16,12 @@ from tabfit.algebra.estimators import Estimator
 from tabfit.algebra.moments import Sums
 from tabfit.frames import aggregate, extend, project
 from tabfit.functions.aggregates import error_metrics
-from tabfit.functions.sql import array, number
+from tabfit.functions.sql import any_of, array, number
 from tabfit.functions.values import finite, level
 from tabfit.operators.cross_products import moments_by_part, moments_of
 from tabfit.operators.design import Design
 from tabfit.operators.numerics import NumericState
-from tabfit.operators.packed import Block, Layout, PackedRows, Target, pack
+from tabfit.operators.packed import Block, Layout, Multiplier, PackedRows, Target, pack
 from tabfit.operators.partitioning import join_lookup
 from tabfit.operators.preparation import Recipe, fit_preparations
 from tabfit.operators.scoring import LinearPredictor, measure_errors, predict_columns
@@ -147,10 +147,11 @@ def run_trials(
             coefficients[0, terms] = estimator.fit(own.select(terms)).coefficients
             predictors[side, _HELD_OUT] = LinearPredictor(coefficients, target)
             sizes.append({"n_train": own.n, "n_terms": len(terms)})
+        held_out = replace(packed, frame=packed.frame.where(any_of(f"{side} = {_HELD_OUT}" for side in sides)))
         errors, unseen = concurrently(
             rows.sparkSession,
-            lambda: measure_errors(packed, predictors, target.predictions(training["trial_0"].mean[-1])),
-            lambda: _count_unseen(packed, training),
+            lambda: measure_errors(held_out, predictors, target.predictions(training["trial_0"].mean[-1])),
+            lambda: _count_unseen(held_out, training),
         )
     scores = errors.set_index("scheme").reindex(list(sides))[["n_rows", *SCORES]].fillna({"n_rows": 0})
     return scores.reset_index(drop=True).join(pd.DataFrame(sizes)).assign(n_unseen=unseen)
@@ -166,6 +167,6 @@ def _count_unseen(packed: PackedRows, training: Mapping[str, Sums]) -> list[int]
     absent = np.column_stack([np.append(1, own.mean[:-1]) == 0 for own in training.values()]).astype(float)
     absent[: len(packed.layout.monomials)] = 0
     names = [f"in_{side}" for side in training]
-    counted = predict_columns(packed, lambda block: block.times(absent), names, keep=list(training))
+    counted = predict_columns(packed, Multiplier(absent), names, keep=list(training))
     counts = array(f"count_if({side} = {_HELD_OUT} AND in_{side} > 0)" for side in training)
     return aggregate(counted, counts=counts).first()["counts"]

@@ -38,3 +38,14 @@ def test_tasks_prepare_numerics_as_the_expressions_do(spark, log, scale):
     values, state = [None, np.nan, np.inf, -np.inf, -3.0, 0.0, 7.5], NumericState("x", log, 4, 2.0, 1.0, 1.0, 0.5, 1.5)
     rows = spark.createDataFrame([(value,) for value in values], "x double").selectExpr(state.prepared(scale))
     assert state.prepare(np.array(values, float), scale) == pytest.approx([own for (own,) in rows.collect()], rel=1e-14)
+
+
+def test_only_held_out_rows_are_scored(spark, monkeypatch):
+    def watched(score):
+        return lambda packed, *rest, **named: sizes.append(packed.frame.count()) or score(packed, *rest, **named)
+
+    sizes = []
+    for name in ("measure_errors", "predict_columns"):
+        monkeypatch.setattr(trials, name, watched(getattr(trials, name)))
+    scores = run(spark, trials.Trial(Recipe(), "id > 19", "id < 2"), trials.Trial(Recipe(), "id > 29", "id < 20"))
+    assert sizes == [20, 20] and list(scores["n_rows"]) == [2, 20] and list(scores["n_unseen"]) == [2, 3]
