@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tabfit.cli import JOBS
-from tabfit.plans import baselines, exploration, ingestion, sampling
+from tabfit.plans import baselines, exploration, ingestion, sampling, streams
 from tabfit.plans.cost_models import ridge_cost_model
 from tabfit.sources.trips import NUMERICS, read_labelled, read_test
 from tabfit.streaming.upserts import UpsertTable
@@ -84,6 +84,11 @@ def test_the_training_table_is_read_only_a_few_times(spark, odd_dir, monkeypatch
     assert times_read(spark, monkeypatch, module, "read_train", lambda: JOBS[job](spark, odd_dir)) == scans
 
 
+def test_a_frozen_model_takes_one_pass_each_for_levels_numerics_and_sums(spark, odd_dir, monkeypatch):
+    job = streams.stream_closed_windows
+    assert times_read(spark, monkeypatch, streams, "read_labelled", lambda: job(spark, odd_dir)) == 3
+
+
 @pytest.mark.parametrize("job", ["ingest_trip_files", "score_trip_files"])
 def test_delivered_lines_are_parsed_once(spark, odd_dir, monkeypatch, job):
     assert times_read(spark, monkeypatch, ingestion.ingest, "_data_lines", lambda: JOBS[job](spark, odd_dir)) == 1
