@@ -69,7 +69,7 @@ class RunningFit:
 
     def update(self, changes: DataFrame, batch: int) -> None:
         """Take in one batch of `self.changes`, and write the current coefficients."""
-        moves = replace(self._packed, frame=extend(changes, stands="int(stands)")).labelled()
+        moves = replace(self._packed, frame=extend(changes, stands="int(stands)")).labelled().only(["stands"])
         before, moved = concurrently(
             self._spark, lambda: self._stored_sums(before=batch), lambda: moments_by_part(moves, ["stands"])
         )

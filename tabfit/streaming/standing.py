@@ -32,7 +32,8 @@ def standing_changes(
     `newest` must not be null, and neither may other whole numbers.
 
     With `entries`, keys of any form share that many state entries. A batch then takes no more calls than that
-    however large it is, but rewrites the entries that it touches, each with its share of all standing messages.
+    however large it is, but rewrites the entries that it changes, each with its share of all standing messages.
+    With a `horizon`, it also rewrites those that it only touches, since their timeouts must be renewed.
     """
     clock = newest[0]
     counted = extend(messages, **{clock: f"unix_micros({ident(clock)})"}).select(*map(ident, messages.columns))
@@ -44,15 +45,16 @@ def standing_changes(
         after = known.sort_values(list(newest), ascending=False, kind="stable").drop_duplicates(key)
         if horizon:
             after = after[after[clock] // 1000 > state.getCurrentWatermarkMs()]
-        if len(after):
-            state.update((pa.ipc.serialize_pandas(after, nthreads=1, preserve_index=False).to_pybytes(),))
-        else:
+        stood, stands = known.index < sum(map(len, before)), known.index.isin(after.index)
+        moved = stood != stands
+        if not len(after):
             state.remove()
+        elif moved.any():
+            state.update((pa.ipc.serialize_pandas(after, nthreads=1, preserve_index=False).to_pybytes(),))
         if horizon and len(after):
             state.setTimeoutTimestamp(int(after[clock].min()) // 1000 - 1)
-        stood, stands = known.index < sum(map(len, before)), known.index.isin(after.index)
-        if (stood != stands).any():
-            yield known.assign(stands=stands)[stood != stands]
+        if moved.any():
+            yield known.assign(stands=stands)[moved]
 
     written = f"binary(string({ident(key)}))"
     entry = f"pmod(xxhash64({written}), {entries})" if entries else f"substring({written}, 1, length({written}) - 2)"

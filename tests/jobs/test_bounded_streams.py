@@ -162,3 +162,15 @@ def test_keys_without_a_common_start_share_a_fixed_number_of_entries_and_still_e
     reports = feeds.run_batches(standing_changes(stream, "key", ["sent"], timedelta(hours=3), 4), count_changes, out)
     assert counted == [{True: 300}, {True: 300}, {False: 300}]
     assert max(report.stateOperators[0].numRowsTotal for report in reports) == 4
+
+
+@pytest.mark.parametrize("horizon, renewed, fallen", [(None, 0, []), (timedelta(hours=3), 1, ["a", "b"])])
+def test_redeliveries_rewrite_an_entry_only_to_renew_its_timeout(narrow, tmp_path, out, horizon, renewed, fallen):
+    changes, first = [], events(("a", 2, 2), ("b", 2, 2))
+    deliver(tmp_path, "events", [first, events(("a", 2, 2), ("b", 1, 1)), events(("other", 9, 9))])
+    stream = feeds.read_stream(narrow, str(tmp_path), "events", SCHEMA, [], files_per_batch=1).drop("happened")
+    standing = standing_changes(stream, "key", ["sent"], horizon)
+    reports = feeds.run_batches(standing, lambda rows, _: changes.extend(rows.collect()), out)
+    assert [report.stateOperators[0].numRowsUpdated for report in reports[:3]] == [1, renewed, 1]
+    assert sorted(row.key for row in changes if row.stands) == ["a", "b", "other"]
+    assert sorted(row.key for row in changes if not row.stands) == fallen
